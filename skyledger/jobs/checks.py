@@ -45,7 +45,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that cannot be loaded to a dead-letter table, untouched. Returns each with its reason."""
-    letters = Warehouse.scratch(spark).save("dead_letters", dead_letters(decode(spread(Dataset(spark, data_dir).messages()))))
+    decoded = decode(spread(Dataset(spark, data_dir).messages(), "msg_offset"))
+    letters = Warehouse.scratch(spark).save("dead_letters", dead_letters(decoded))
     return letters.select(*MESSAGE_ID, "reason", F.octet_length("msg_value").cast("bigint").alias("value_bytes"))
 
 

@@ -23,7 +23,7 @@ from skyledger.streaming.replay import replay
 
 
 def _replay_topics(spark: SparkSession, data_dir: str, job_for: Callable[[DataFrame], StreamJob], *topics: str) -> None:
-    replay(Dataset(spark, data_dir).messages(*topics), "appended_at", job_for)
+    replay(Dataset(spark, data_dir).messages(*topics), "appended_at", "msg_offset", job_for)
 
 
 def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     feeds, topics = data.feeds(), TableTopics(warehouse)
     publisher = Publisher(warehouse, topics, feeds, data.cities())
-    replay(data.payloads(), "fetched_at", lambda landed: publish_continuously(landed, publisher))
+    replay(data.payloads(), "fetched_at", "fetch_id", lambda landed: publish_continuously(landed, publisher))
     messages = topics.read([feed.topic for feed in feeds.values()]).withColumn("key", F.col("msg_key").cast("string"))
     return valid_records(messages).groupBy("topic", F.col("key").alias("msg_key"), "metric").agg(
         F.count("*").alias("message_count"),

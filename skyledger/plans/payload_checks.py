@@ -18,7 +18,7 @@ TIME_AXIS_KEYS = ("time", "interval")
 
 def _answers(payloads: DataFrame, feeds: Feeds) -> DataFrame:
     answered = payloads.where(F.col("feed").isin(list(feeds)) & (F.col("http_status") == HTTP_OK))
-    return with_sections(spread(answered), feeds)
+    return with_sections(spread(answered, "fetch_id"), feeds)
 
 
 def _hourly(feeds: Feeds) -> Feeds:

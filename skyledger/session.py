@@ -26,7 +26,6 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -79,16 +78,21 @@ def run_together(spark: SparkSession, actions: list[Callable[[], T]], at_once: i
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of expensive work per row.
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of a scan of a few small files, ahead of expensive work per row.
 
-    JSON text compresses so well that a single split can hold minutes of parsing. A large input has
-    enough splits of its own and is returned as it is.
+    JSON text compresses so well that one row group, which only one task can read, may hold minutes of
+    parsing. ``by`` is a column with many different values. A large input is returned as it is.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 >= cores:
+    files = len(rows.inputFiles())
+    if files * 2 > cores:
         return rows
-    return rows.repartition(cores)
+    splits = rows.rdd.getNumPartitions()
+    is_narrow = splits <= 2 * cores if files else splits * 2 <= cores
+    return rows.repartition(cores, by) if is_narrow else rows
 
 
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -81,4 +81,4 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 def valid_records(messages: DataFrame, *topics: str) -> DataFrame:
     """Decode a batch or a stream and keep the valid messages, of all topics unless some are named."""
     wanted = messages.where(F.col("topic").isin(*topics)) if topics else messages
-    return valid_only(decode(spread(wanted)))
+    return valid_only(decode(spread(wanted, "msg_offset")))

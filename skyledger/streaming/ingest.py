@@ -25,7 +25,7 @@ def load_continuously(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Load every message, whatever its run and however late, into the stores of its topic."""
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        with cached(decode(spread(batch))) as decoded:
+        with cached(decode(spread(batch, "msg_offset"))) as decoded:
             loads = [
                 partial(Loader(warehouse, topic).store, decoded.where(F.col("topic") == topic), load)
                 for topic in topics_in(decoded)

@@ -12,11 +12,11 @@ from skyledger.session import defaults_for_unset
 from skyledger.stores.table import Load
 
 # State lives in RocksDB, on disk, so that it can outgrow the heap. It is saved as a log of changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_SETTINGS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -41,9 +41,14 @@ class StreamJob:
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # Adaptive execution cannot merge state partitions, so Spark's default of 200 is a poor fit for any cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with defaults_for_unset(spark, {**STATE_SETTINGS, **partitions}):
+        settings = {
+            # Adaptive execution cannot merge state partitions, so their number should follow the cluster's size.
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            # No result here waits for a watermark, so a batch without data would have nothing to write.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            **({} if spark.conf.get(STATE_STORE, None) else ROCKSDB_SETTINGS),
+        }
+        with defaults_for_unset(spark, settings):
             return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, checkpoint: str) -> None:

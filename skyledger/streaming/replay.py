@@ -23,13 +23,16 @@ def waves(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     return [rows.where(time < bounds[0]), *between, rows.where(time >= bounds[-1])]
 
 
-def replay(rows: DataFrame, arrival: str, job_for: Callable[[DataFrame], StreamJob], batches: int = 3) -> None:
+def replay(
+    rows: DataFrame, arrival: str, position: str, job_for: Callable[[DataFrame], StreamJob], batches: int = 3
+) -> None:
     """Land the rows in a folder wave by wave, and have the job that streams the folder catch up after each.
 
     The job is stopped between waves and resumes from its checkpoint, as it would under a scheduler.
+    ``position`` is a column that numbers the rows, by which a small wave is shared among files.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
     for wave in waves(rows, arrival, batches):
-        spread(wave).write.mode("append").parquet(f"{folder}/inbox")
+        spread(wave, position).write.mode("append").parquet(f"{folder}/inbox")
         job_for(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")).catch_up(f"{folder}/checkpoint")
