@@ -12,21 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
+from skyledger.functions.expressions import computed_once
+
 JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
-    """Add expensive columns so that each is evaluated once per row.
-
-    Catalyst copies a projected expression into every filter that uses it, which would parse the same
-    text many times. It does not look through a generator.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add the struct ``name`` with the text of ``fields``; null unless ``text`` is exactly one JSON object.
 

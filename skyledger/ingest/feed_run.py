@@ -53,7 +53,7 @@ def run_feeds(
     if not chosen:
         raise ValueError("no feed was named")
     topics = topics or TableTopics(warehouse)
-    own_load = Load(f"{load.writer}/{','.join(sorted(chosen))}", load.number) if load else None
+    own_load = load.part(",".join(sorted(chosen))) if load else None
     sent = Publisher(warehouse, topics, chosen, cities).publish(payloads.where(F.col("feed").isin(list(chosen))), own_load)
     run_together(warehouse.spark, [partial(Loader(warehouse, topic).load_pending, topics.read([topic])) for topic in sent])
 

@@ -42,7 +42,7 @@ class Publisher:
 
         sent = self._publish(PositionalParser(positional), positional, payloads.where(~has_custom_parser), load)
         for parser, feeds in custom:
-            own_load = Load(f"{load.writer}/{parser.name}", load.number) if load else None
+            own_load = load.part(parser.name) if load else None
             sent.update(self._publish(parser, feeds, payloads.where(F.col("feed").isin(*feeds)), own_load))
         return sent
 

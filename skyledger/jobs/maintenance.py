@@ -20,7 +20,7 @@ from skyledger.sources.feeds import AIR_QUALITY, HOURLY_WEATHER
 from skyledger.sources.messages import valid_records
 from skyledger.stores.table import Load
 from skyledger.stores.warehouse import Warehouse
-from skyledger.streaming.replay import waves
+from skyledger.streaming.replay import split_by_time
 
 _FIRST_BATCH = Load("topic", 0)
 
@@ -50,10 +50,18 @@ def time_range_extract(
 
 def lake_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
     """Load the lake in several appends, then merge the files that they leave. Returns each partition as read back."""
-    lake = copy_lake(Warehouse.scratch(spark), *waves(Dataset(spark, data_dir).air_quality_lake(), "ingested_at", appends))
+    rows, shares = Dataset(spark, data_dir).air_quality_lake(), [part / appends for part in range(1, appends)]
+    lake = copy_lake(Warehouse.scratch(spark), *split_by_time(rows, "ingested_at", shares))
     before = compact(lake).select("city", "domain", F.col("files").alias("files_before"))
-    runs_in_files = lake.read_with_files().groupBy("city", "domain", "file_name", "run_id").agg(
-        F.count("*").alias("rows"), F.sum("value").alias("total"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    runs_in_files = (
+        lake.read_with_files()
+        .groupBy("city", "domain", "file_name", "run_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("value").alias("total"),
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+        )
     )
     after = runs_in_files.groupBy("city", "domain").agg(
         F.sum("rows").alias("row_count"),

@@ -1,14 +1,11 @@
-"""The streaming jobs, run over a stored topic or landing table in several batches with a restart after each."""
+"""The streaming jobs, run over a stored topic or landing table in several batches and across a restart."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.times import HOUR
 from skyledger.ingest.publisher import Publisher
 from skyledger.operators.readings import stacked
 from skyledger.sources.dataset import Dataset
@@ -16,14 +13,15 @@ from skyledger.sources.feeds import AIR_QUALITY, CURRENT_WEATHER, HOURLY_WEATHER
 from skyledger.sources.messages import topics_in, valid_records
 from skyledger.stores.topics import TableTopics
 from skyledger.stores.warehouse import Warehouse
-from skyledger.streaming import records, views
 from skyledger.streaming.ingest import load_continuously, publish_continuously
-from skyledger.streaming.job import StreamJob
+from skyledger.streaming.records import Pm25WithWind, UniqueRecords
 from skyledger.streaming.replay import replay
+from skyledger.streaming.views import KpiWindows, LatestSnapshots, LiveHeatMap, Pm25Alerts, RunStatus, View
 
 
-def _replay_topics(spark: SparkSession, data_dir: str, job_for: Callable[[DataFrame], StreamJob], *topics: str) -> None:
-    replay(Dataset(spark, data_dir).messages(*topics), "appended_at", "msg_offset", job_for)
+def _after_replay(view: View, messages: DataFrame) -> DataFrame:
+    replay(messages, "appended_at", "msg_offset", view.follow)
+    return view.read()
 
 
 def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,71 +31,62 @@ def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = Publisher(warehouse, topics, feeds, data.cities())
     replay(data.payloads(), "fetched_at", "fetch_id", lambda landed: publish_continuously(landed, publisher))
     messages = topics.read([feed.topic for feed in feeds.values()]).withColumn("key", F.col("msg_key").cast("string"))
-    return valid_records(messages).groupBy("topic", F.col("key").alias("msg_key"), "metric").agg(
-        F.count("*").alias("message_count"),
-        F.count_distinct("run_id").alias("run_count"),
-        F.max("event_time").alias("last_event_time"),
-        F.max("value").alias("max_value"),
+    return (
+        valid_records(messages)
+        .groupBy("topic", F.col("key").alias("msg_key"), "metric")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_distinct("run_id").alias("run_count"),
+            F.max("event_time").alias("last_event_time"),
+            F.max("value").alias("max_value"),
+        )
     )
 
 
 def stream_topics_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all topics into their analytic tables and lakes as messages arrive. Returns the lakes."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_topics(spark, data_dir, lambda messages: load_continuously(messages, warehouse))
-    lakes = {topic: warehouse.lake(topic).read() for topic in topics_in(Dataset(spark, data_dir).messages())}
+    messages, warehouse = Dataset(spark, data_dir).messages(), Warehouse.scratch(spark)
+    replay(messages, "appended_at", "msg_offset", lambda stream: load_continuously(stream, warehouse))
+    lakes = {topic: warehouse.lake(topic).read() for topic in topics_in(messages)}
     return stacked(lakes, "topic") if lakes else schemas.empty(spark, {"topic": "string", **schemas.RECORD})
 
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one message of every record that a retried publisher sent again. Overlap between runs stays."""
-    output = Warehouse.scratch(spark).table("unique_records", records.UNIQUE_RECORDS)
-    _replay_topics(spark, data_dir, lambda messages: records.drop_redelivered(messages, output))
-    return output.read().drop("event_month")
+    return _after_replay(UniqueRecords(Warehouse.scratch(spark)), Dataset(spark, data_dir).messages())
 
 
 def stream_weather_air_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each PM2.5 message the wind speed that the same scheduled run fetched for that city and hour."""
-    output = Warehouse.scratch(spark).table("pm25_with_wind", records.PM25_WITH_WIND)
-
-    def join(messages: DataFrame) -> StreamJob:
-        # A replay delivers messages in the order of their appending, so none is ever behind the watermark.
-        return records.join_pm25_with_wind(messages, output, max_delay=HOUR)
-
-    _replay_topics(spark, data_dir, join, AIR_QUALITY.topic, HOURLY_WEATHER.topic)
-    return output.read().drop("event_month")
+    messages = Dataset(spark, data_dir).messages(AIR_QUALITY.topic, HOURLY_WEATHER.topic)
+    return _after_replay(Pm25WithWind(Warehouse.scratch(spark)), messages)
 
 
 def stream_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each city's newest current-weather values."""
-    view = views.LatestSnapshots(Warehouse.scratch(spark))
-    _replay_topics(spark, data_dir, view.follow, CURRENT_WEATHER.topic)
-    return view.read()
+    messages = Dataset(spark, data_dir).messages(CURRENT_WEATHER.topic)
+    return _after_replay(LatestSnapshots(Warehouse.scratch(spark)), messages)
 
 
 def stream_kpi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cards as a stream: maxima over one-day windows that advance every six hours."""
-    view = views.KpiWindows(Warehouse.scratch(spark))
-    _replay_topics(spark, data_dir, view.follow, CURRENT_WEATHER.topic)
-    return view.read()
+    messages = Dataset(spark, data_dir).messages(CURRENT_WEATHER.topic)
+    return _after_replay(KpiWindows(Warehouse.scratch(spark)), messages)
 
 
 def stream_air_quality_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-by-day heat map kept current from its topic, with later runs correcting earlier values."""
-    view = views.LiveHeatMap(Warehouse.scratch(spark))
-    _replay_topics(spark, data_dir, view.follow, AIR_QUALITY.topic)
-    return view.read()
+    messages = Dataset(spark, data_dir).messages(AIR_QUALITY.topic)
+    return _after_replay(LiveHeatMap(Warehouse.scratch(spark)), messages)
 
 
 def stream_pm25_alerts(spark: SparkSession, data_dir: str, limit: float = 55) -> DataFrame:
     """One alert per city and day on which PM2.5 passes a limit, however many runs repeat the reading."""
-    view = views.Pm25Alerts(Warehouse.scratch(spark), limit)
-    _replay_topics(spark, data_dir, view.follow, AIR_QUALITY.topic)
-    return view.read()
+    messages = Dataset(spark, data_dir).messages(AIR_QUALITY.topic)
+    return _after_replay(Pm25Alerts(Warehouse.scratch(spark), limit), messages)
 
 
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each waiting run had fully arrived on its topic, and whether that took at most three minutes."""
-    view = views.RunStatus(Warehouse.scratch(spark), Dataset(spark, data_dir).runs())
-    _replay_topics(spark, data_dir, view.follow)
-    return view.read()
+    data = Dataset(spark, data_dir)
+    return _after_replay(RunStatus(Warehouse.scratch(spark), data.runs()), data.messages())

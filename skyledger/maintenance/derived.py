@@ -10,14 +10,15 @@ from skyledger.functions.aggregates import greatest_row
 from skyledger.functions.times import day_of
 from skyledger.operators.readings import READING, SERIES, latest_copies, narrowed, with_month
 from skyledger.scratch import materialize
-from skyledger.stores.table import LOAD_ID, Layout, Load
-from skyledger.stores.warehouse import Warehouse, by_month
+from skyledger.stores.layouts import LOAD_ID, Layout, by_month
+from skyledger.stores.table import Load
+from skyledger.stores.warehouse import Warehouse
 
 
 class LatestReadings:
     """A table with one row per reading, in month partitions, in which overlapping runs update each other."""
 
-    COLUMNS = {name: schemas.ANALYTIC[name] for name in (*READING, "value", "ingested_at")}
+    COLUMNS = schemas.pick(schemas.ANALYTIC, *READING, "value", "ingested_at")
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.table = warehouse.table(name, by_month({**self.COLUMNS, "inserted_by": "string"}))

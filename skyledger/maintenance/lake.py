@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +15,31 @@ from skyledger.functions.times import at, month_of
 from skyledger.operators.joins import lookup
 from skyledger.operators.readings import with_month
 from skyledger.scratch import materialize_measured
-from skyledger.stores.table import FILE_NO, LOAD_ID, Table
+from skyledger.stores.table import Table
 
 ROWS_PER_FILE = 10_000_000
+# A partition is left alone up to this many times the files it needs, so one small append costs no large rewrite.
+TOLERATED_SCATTER = 1.25
 
 
 class VerificationFailed(RuntimeError):
     """Rows that were written are not the rows that were read. Nothing has been removed."""
 
 
-def _verify(rows: DataFrame, columns: list[str], expected: tuple, what: str) -> None:
-    found = tuple(rows.agg(F.count("*"), checksum(*columns)).first())
+class _Fingerprint(NamedTuple):
+    rows: int
+    checksum: int
+
+
+def _fingerprint(rows: DataFrame, columns: Sequence[str]) -> _Fingerprint:
+    count, total = rows.agg(F.count("*"), checksum(*columns)).first()
+    return _Fingerprint(count, int(total))
+
+
+def _verify(rows: DataFrame, columns: Sequence[str], expected: _Fingerprint, what: str) -> None:
+    found = _fingerprint(rows, columns)
     if found != expected:
-        raise VerificationFailed(f"{what}: expected (rows, checksum) {expected}, found {found}")
+        raise VerificationFailed(f"{what}: expected (rows, checksum) {tuple(expected)}, found {tuple(found)}")
 
 
 def compact(lake: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -33,27 +47,27 @@ def compact(lake: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
 
     Returns each partition's ``rows`` and ``files`` as they were before.
     """
-    partition, columns = list(lake.layout.partition_by), [*lake.layout.columns, LOAD_ID]
+    partition, columns = list(lake.layout.partition_by), list(lake.layout.stored)
     stored = lake.read_with_files()
-    files = stored.groupBy(*partition, "file_name").agg(F.count("*").alias("rows"), checksum(*columns).alias("checksum"))
-    inventory = files.groupBy(*partition).agg(
-        F.count("*").alias("files"), F.sum("rows").alias("rows"), F.sum("checksum").alias("checksum")
-    )
-    target_files = F.ceil(F.col("rows") / rows_per_file)
-    is_scattered = F.col("files") > target_files
-    inventory, scattered = materialize_measured(
-        inventory,
-        "inventory",
-        rows=F.sum(F.when(is_scattered, F.col("rows"))),
-        checksum=F.sum(F.when(is_scattered, F.col("checksum"))),
+    inventory = (
+        stored.groupBy(*partition, "file_name")
+        .agg(F.count("*").alias("rows"), checksum(*columns).alias("checksum"))
+        .groupBy(*partition)
+        .agg(F.count("*").alias("files"), F.sum("rows").alias("rows"), F.sum("checksum").alias("checksum"))
+        .withColumn("target_files", F.ceil(F.col("rows") / rows_per_file))
     )
+    is_scattered = F.col("files") > F.col("target_files") * TOLERATED_SCATTER
+    totals = {name: F.sum(F.when(is_scattered, F.col(name))) for name in ("rows", "checksum")}
+    inventory, scattered = materialize_measured(inventory, "inventory", **totals)
     if scattered["rows"]:
-        plan = inventory.where(is_scattered).select(*partition, target_files.alias("target_files"))
+        rows = lookup(stored, inventory.where(is_scattered).select(*partition, "target_files"), partition)
         file_no = F.pmod(F.xxhash64("file_name", "row_index"), F.col("target_files"))
-        expected = (scattered["rows"], scattered["checksum"])
+        tasks = max(lake.spark.sparkContext.defaultParallelism, scattered["rows"] // rows_per_file)
+        expected = _Fingerprint(scattered["rows"], int(scattered["checksum"]))
         lake.replace_partitions(
-            lookup(stored, plan, partition).withColumn(FILE_NO, file_no),
+            rows.repartition(tasks, *partition, file_no),
             verify=partial(_verify, columns=columns, expected=expected, what=f"compacted rows of {lake.name}"),
+            shuffle=False,
         )
     return inventory.select(*partition, "rows", "files")
 
@@ -64,34 +78,45 @@ def archive_before(lake: Table, archive: Table, cutoff: datetime) -> int:
     Rows keep their ``load_id``. A rerun can therefore tell a row that it has archived already from an equal
     row of a later load.
     """
-    partition, columns = list(lake.layout.partition_by), [*lake.layout.columns, LOAD_ID]
+    partition, columns = list(lake.layout.partition_by), list(lake.layout.stored)
     stored = lake.read_with_files().select(*columns)
     is_old = F.col("event_time") < at(cutoff)
     touched = stored.groupBy(*partition).agg(
         F.count_if(is_old).alias("old_rows"),
         F.count_if(~is_old).alias("live_rows"),
+        checksum(*columns, where=is_old).alias("old_checksum"),
         checksum(*columns, where=~is_old).alias("live_checksum"),
         month_of(F.min("event_time")).alias("first_month"),
     )
     touched = touched.where(F.col("old_rows") > 0)
-    totals = {name: F.sum(name) for name in ("old_rows", "live_rows", "live_checksum")}
+    totals = {name: F.sum(name) for name in ("old_rows", "live_rows", "old_checksum", "live_checksum")}
     touched, total = materialize_measured(touched, "touched", first_month=F.min("first_month"), **totals)
     if not total["count"]:
         return 0
 
-    def not_archived() -> DataFrame:
-        archived = archive.read_with_loads().where(F.col("event_month") >= total["first_month"])
-        return stored.where(is_old).exceptAll(archived.select(*columns))
-
-    archive.insert(with_month(archive.begin(None, not_archived())), total["old_rows"])
-    if not not_archived().isEmpty():
-        raise VerificationFailed(f"{archive.name} lacks rows that were to be moved from {lake.name}")
-
+    old = _Fingerprint(total["old_rows"], int(total["old_checksum"]))
+    _add_to_archive(archive, stored.where(is_old), old, total["first_month"])
     if total["live_rows"]:
-        expected = (total["live_rows"], total["live_checksum"])
+        live = _Fingerprint(total["live_rows"], int(total["live_checksum"]))
         lake.replace_partitions(
             lookup(stored.where(~is_old), touched.select(*partition), partition),
-            verify=partial(_verify, columns=columns, expected=expected, what=f"live rows of {lake.name}"),
+            verify=partial(_verify, columns=columns, expected=live, what=f"live rows of {lake.name}"),
         )
     lake.drop_partitions(touched.where(F.col("live_rows") == 0).select(*partition).toLocalIterator())
-    return total["old_rows"]
+    return old.rows
+
+
+def _add_to_archive(archive: Table, rows: DataFrame, added: _Fingerprint, first_month: int) -> None:
+    """Append those of the rows that the archive does not hold yet, and check that it has grown by exactly them."""
+    columns = rows.columns
+
+    def archived() -> DataFrame:
+        return archive.read_with_loads().where(F.col("event_month") >= first_month).select(*columns)
+
+    before = _fingerprint(archived(), columns)
+    if before.rows:
+        rows, missing = materialize_measured(rows.exceptAll(archived()), "unarchived", checksum=checksum(*columns))
+        added = _Fingerprint(missing["count"], int(missing["checksum"]))
+    archive.insert(archive.begin(None, with_month(rows)))
+    expected = _Fingerprint(before.rows + added.rows, before.checksum + added.checksum)
+    _verify(archived(), columns, expected, f"archived rows of {archive.name}")

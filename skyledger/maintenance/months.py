@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import at, month_number
-from skyledger.stores.table import Table
+from skyledger.session import collect_few
+from skyledger.stores.table import MAX_CALENDAR_PARTITIONS, Table
 
 
 def read_range(table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
@@ -26,12 +27,12 @@ def read_range(table: Table, since: datetime | None = None, until: datetime | No
 
 def expired_months(table: Table, cutoff: date) -> list[int]:
     """The table's months that end before the cutoff. The cutoff's own month is kept whole."""
-    months = [int(name.removeprefix("event_month=")) for name in table.partition_names()]
-    return sorted(month for month in months if month < month_number(cutoff))
+    months = table.read().where(F.col("event_month") < month_number(cutoff)).select("event_month").distinct()
+    return sorted(row.event_month for row in collect_few(months, MAX_CALENDAR_PARTITIONS, "months"))
 
 
 def apply_retention(table: Table, cutoff: date) -> list[int]:
-    """Drop the expired months from the catalog and from storage, and return them. No other file is touched."""
+    """Drop the partitions of the expired months, and return those months. No other partition is touched."""
     months = expired_months(table, cutoff)
     table.drop_partitions([month] for month in months)
     return months

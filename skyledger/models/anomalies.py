@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import computed_once
+from skyledger.functions.expressions import computed_once
 from skyledger.operators.joins import lookup
 from skyledger.plans.quality import PLAUSIBLE_RANGES, in_standard_units
 from skyledger.plans.weather import city_hours

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.aggregates import greatest_row
+from skyledger.functions.expressions import built_once
 from skyledger.functions.times import month_of, whole_seconds
 
 SERIES = ("city", "metric")
@@ -22,7 +23,8 @@ READING = (*SERIES, "event_time")
 
 def latest_copies(rows: DataFrame) -> DataFrame:
     """One row per reading, with the ``ingested_at`` and ``value`` of its newest copy; on a tie the greatest value."""
-    return rows.groupBy(*READING).agg(greatest_row("ingested_at", "value").alias("latest")).select(*READING, "latest.*")
+    latest = greatest_row("ingested_at", "value").alias("latest")
+    return rows.groupBy(*READING).agg(latest).select(*READING, "latest.*")
 
 
 def latest_of(rows: DataFrame, *metrics: str) -> DataFrame:
@@ -42,14 +44,17 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 def narrowed(records: DataFrame) -> DataFrame:
     """Records as an analytic table holds them: single precision, whole seconds, no run and no null unit."""
-    changed = records.withColumns(
-        {
-            "event_time": whole_seconds("event_time"),
-            "ingested_at": whole_seconds("ingested_at"),
-            "unit": F.coalesce("unit", F.lit("")),
-        }
-    )
-    return changed.select(*[F.col(name).cast(kind) for name, kind in schemas.ANALYTIC.items()])
+    return records.select(*_analytic_columns())
+
+
+@built_once
+def _analytic_columns() -> list[Column]:
+    changed = {
+        "event_time": whole_seconds("event_time"),
+        "ingested_at": whole_seconds("ingested_at"),
+        "unit": F.coalesce("unit", F.lit("")),
+    }
+    return [changed.get(name, F.col(name)).cast(kind).alias(name) for name, kind in schemas.ANALYTIC.items()]
 
 
 def stacked(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

@@ -14,6 +14,7 @@ from skyledger.operators.readings import stacked
 
 KPI_METRICS = ("temperature_c", "humidity_pct", "wind_speed_kmh")
 SNAPSHOT_METRICS = (*KPI_METRICS, "precipitation_mm")
+HEAT_MAP_METRICS = ("pm2_5", "ozone")
 
 
 def per_day_and_city(rows: DataFrame, *measures: Column) -> DataFrame:
@@ -23,7 +24,7 @@ def per_day_and_city(rows: DataFrame, *measures: Column) -> DataFrame:
 
 def heat_map_means() -> list[Column]:
     """The two measures of a heat-map cell."""
-    return [mean_or_nan(value_of(metric)).alias(f"avg_{metric}") for metric in ("pm2_5", "ozone")]
+    return [mean_or_nan(value_of(metric)).alias(f"avg_{metric}") for metric in HEAT_MAP_METRICS]
 
 
 def _newest_first(chart: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import computed_once, json_elements
+from skyledger.functions.expressions import computed_once
+from skyledger.functions.json_text import json_elements
 from skyledger.functions.times import HOUR, day_of, epoch_micros, micros, parse_time
 from skyledger.session import spread
 from skyledger.sources.api import FORECAST_DAYS, PAST_DAYS, request_window

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
+TIME = "timestamp_ntz"
+
 CITY = {"city": "string", "latitude": "double", "longitude": "double"}
 
 FEED_FIELD = dict.fromkeys(["feed", "api_field", "section", "metric", "domain", "source"], "string")
@@ -17,7 +19,7 @@ FEED_RUN = {
     "run_no": "bigint",
     "feed": "string",
     "run_id": "string",
-    "started_at": "timestamp_ntz",
+    "started_at": TIME,
     "state": "string",
     "produced_count": "bigint",
 }
@@ -27,7 +29,7 @@ PAYLOAD = {
     "feed": "string",
     "run_id": "string",
     "city": "string",
-    "fetched_at": "timestamp_ntz",
+    "fetched_at": TIME,
     "http_status": "int",
     "body": "string",
 }
@@ -36,7 +38,7 @@ MESSAGE = {
     "topic": "string",
     "partition_no": "bigint",
     "msg_offset": "bigint",
-    "appended_at": "timestamp_ntz",
+    "appended_at": TIME,
     "msg_key": "binary",
     "msg_value": "binary",
 }
@@ -45,7 +47,7 @@ CONSUMER_OFFSET = {"topic": "string", "partition_no": "bigint", "committed_offse
 
 # One measured value at full precision: what a parser returns.
 MEASUREMENT = {
-    "event_time": "timestamp_ntz",
+    "event_time": TIME,
     "city": "string",
     "latitude": "double",
     "longitude": "double",
@@ -54,7 +56,7 @@ MEASUREMENT = {
     "value": "double",
     "unit": "string",
     "source": "string",
-    "ingested_at": "timestamp_ntz",
+    "ingested_at": TIME,
 }
 
 # A measurement and the run that fetched it: what a message carries and the lake holds.
@@ -72,6 +74,11 @@ POLLUTANTS = ("pm2_5", "pm10", "ozone", "nitrogen_dioxide", "sulphur_dioxide")
 SENTINEL = -999
 
 
+def pick(columns: Columns, *names: str) -> dict[str, str]:
+    """Some of the columns, in the order given."""
+    return {name: columns[name] for name in names}
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a Spark DDL string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

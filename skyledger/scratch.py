@@ -6,6 +6,7 @@ expiry rule.
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 from typing import Any
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return folder.rstrip("/") if ":/" in folder else os.path.abspath(folder)
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))

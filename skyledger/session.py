@@ -19,11 +19,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and stream batches run the same plans again and again. These two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # On one machine, opening a file is cheap, while every side file that Hadoop creates costs a process.
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.buffer.pageSize": "4m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -78,21 +83,15 @@ def run_together(spark: SparkSession, actions: list[Callable[[], T]], at_once: i
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of a scan of a few small files, ahead of expensive work per row.
+def spread(rows: DataFrame, by: str, shares_per_core: int = 1) -> DataFrame:
+    """Give every core a share of a scan of only a few files, ahead of expensive work per row.
 
     JSON text compresses so well that one row group, which only one task can read, may hold minutes of
-    parsing. ``by`` is a column with many different values. A large input is returned as it is.
+    parsing. ``by`` is a column with many different values. Any other input is returned as it is.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    if files * 2 > cores:
-        return rows
-    splits = rows.rdd.getNumPartitions()
-    is_narrow = splits <= 2 * cores if files else splits * 2 <= cores
-    return rows.repartition(cores, by) if is_narrow else rows
+    is_narrow = not rows.isStreaming and 0 < 2 * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores * shares_per_core, by) if is_narrow else rows
 
 
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:

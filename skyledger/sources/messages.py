@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -9,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json_text import computed_once, parse_number, with_json_object
+from skyledger.functions.expressions import built_once, computed_once
+from skyledger.functions.json_text import parse_number, with_json_object
 from skyledger.functions.times import parse_time
 from skyledger.session import collect_few, spread
 from skyledger.sources.feeds import topic_of
@@ -21,6 +24,8 @@ MAX_TOPICS = 10_000
 
 _NUMBERS = ("latitude", "longitude", "value")
 _TIMES = ("event_time", "ingested_at")
+# The start of a JSON escape that may stand for a letter, a digit or an underscore.
+_ESCAPED_ASCII = r"\\u00[3-7]"
 
 
 def topics_in(messages: DataFrame) -> list[str]:
@@ -45,27 +50,37 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     text = F.col("msg_value").cast("string")
     opened = with_json_object(messages, "json", F.when(F.is_valid_utf8(text), text), list(schemas.RECORD))
-    json = F.col("json")
-    typed = computed_once(
-        opened,
-        **{name: parse_number(json[name]) for name in _NUMBERS},
-        **{name: parse_time(json[name]) for name in _TIMES},
-    )
+    return computed_once(opened, **_typed_fields()).withColumns(_verdict()).withColumns(_evidence()).drop("json")
+
+
+@built_once
+def _typed_fields() -> dict[str, Column]:
+    return {
+        **{name: parse_number(F.col(f"json.{name}")) for name in _NUMBERS},
+        **{name: parse_time(F.col(f"json.{name}")) for name in _TIMES},
+    }
 
-    def any_null(columns: list[Column]) -> Column:
-        return reduce(or_, [column.isNull() for column in columns])
+
+@built_once
+def _verdict() -> dict[str, Column]:
+    """The record's text fields and the ``reason``."""
+
+    def any_null(*names: str) -> Column:
+        return reduce(or_, map(F.isnull, names))
 
     reason = (
-        F.when(F.col("msg_value").isNull(), "no_value")
-        .when(json.isNull(), "bad_json")
-        .when(any_null([json[name] for name in schemas.RECORD if name != "unit"]), "missing_field")
-        .when(any_null([F.col(name) for name in _NUMBERS]), "bad_number")
-        .when(any_null([F.col(name) for name in _TIMES]), "bad_time")
+        F.when(any_null("msg_value"), "no_value")
+        .when(any_null("json"), "bad_json")
+        .when(any_null(*[f"json.{name}" for name in schemas.RECORD if name != "unit"]), "missing_field")
+        .when(any_null(*_NUMBERS), "bad_number")
+        .when(any_null(*_TIMES), "bad_time")
     )
-    labels = {name: json[name] for name in schemas.RECORD if name not in _NUMBERS + _TIMES}
-    labels["unit"] = F.coalesce(json.unit, F.lit(""))
-    raw = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("msg_key", "msg_value")}
-    return typed.withColumns({**labels, "reason": reason}).withColumns(raw).drop("json")
+    labels = {name: F.col(f"json.{name}") for name in schemas.RECORD if name not in _NUMBERS + _TIMES}
+    return {**labels, "unit": F.coalesce("json.unit", F.lit("")), "reason": reason}
+
+
+def _evidence() -> dict[str, Column]:
+    return {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("msg_key", "msg_value")}
 
 
 def valid_only(decoded: DataFrame) -> DataFrame:
@@ -82,3 +97,19 @@ def valid_records(messages: DataFrame, *topics: str) -> DataFrame:
     """Decode a batch or a stream and keep the valid messages, of all topics unless some are named."""
     wanted = messages.where(F.col("topic").isin(*topics)) if topics else messages
     return valid_only(decode(spread(wanted, "msg_offset")))
+
+
+def records_of(messages: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
+    """The valid messages of one metric for each of some topics.
+
+    A message that holds neither the metric's name nor an escape that could spell it is not parsed at all
+    (Palkar et al., "Filter Before You Parse", 2018).
+    """
+    text = F.col("msg_value").cast("string")
+    possible, wanted = [], []
+    for topic, metric in metrics.items():
+        is_plain = re.fullmatch(r"\w+", metric, re.ASCII)
+        on_topic = F.col("topic") == topic
+        possible.append(on_topic & (text.contains(metric) | text.rlike(_ESCAPED_ASCII)) if is_plain else on_topic)
+        wanted.append(on_topic & (F.col("metric") == metric))
+    return valid_records(messages.where(reduce(or_, possible))).where(reduce(or_, wanted))

@@ -1,19 +1,16 @@
-"""A managed catalog table with writes that are safe to repeat.
+"""A catalog table with writes that are safe to repeat.
 
 Plain Parquet tables have no transactions, so two habits stand in for them. Every row carries the
-``load_id`` of the write that added it, which lets a repeated append add only what is missing. And rows
-that replace partitions are first written to a staging table, so a replacement can always be finished.
+``load_id`` of the write that added it, which lets a repeated append add only what is missing. And no file
+is overwritten: rows that replace partitions go to a new folder, at which the catalog is then pointed.
 Progress is noted in table properties. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
-import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from itertools import islice
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +18,15 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.session import collect_few
+from skyledger.stores.catalog import CatalogEntry, Partition, identifier
+from skyledger.stores.layouts import LOAD_ID, Layout
 
-LOAD_ID = "load_id"
-# An optional column of written rows: those of one partition with the same number share a file.
-FILE_NO = "file_no"
+MAX_CALENDAR_PARTITIONS = 100_000
 
-ROWS_PER_WRITER = 300_000
-MAX_TOUCHED_PARTITIONS = 100_000
-
-_REPLACING = "skyledger.replacing"
-_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# The version whose partitions are taking the place of older ones; empty if there is none.
+_INCOMING = "skyledger.incoming"
+# The last version for which all of those older partitions were dropped.
+_CLEARED = "skyledger.cleared"
 
 
 @dataclass(frozen=True)
@@ -45,44 +41,28 @@ class Load:
         """The ``load_id`` of its rows."""
         return f"{self.writer}:{self.number}"
 
-
-@dataclass(frozen=True)
-class Layout:
-    """The columns of a table and how its rows are arranged in folders and files.
-
-    Rows that agree in ``cluster_by`` are written by the same task unless there are too many for one;
-    ``None`` writes rows where they are, without a shuffle.
-    """
-
-    columns: schemas.Columns
-    partition_by: tuple[str, ...] = ()
-    order_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] | None = ()
-    file_format: str = "parquet"
+    def part(self, name: str) -> Load:
+        """A share of this load that is written, and retried, on its own."""
+        return Load(f"{self.writer}/{name}", self.number)
 
 
 class Table:
     """A table that is created by its first write and reads as empty until then."""
 
-    def __init__(self, spark: SparkSession, name: str, layout: Layout):
+    def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout, managed: bool = False):
         self.spark = spark
         self.name = name
+        self.location = location
         self.layout = layout
-        self._staging = f"{name}__staging"
-        data = {column: kind for column, kind in layout.columns.items() if column not in layout.partition_by}
-        self._stored = {**data, LOAD_ID: "string", **{column: layout.columns[column] for column in layout.partition_by}}
+        self._entry = CatalogEntry(spark, name, location, layout.partition_by, managed)
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.name)
+        """Whether the table has been created."""
+        return self._entry.exists()
 
     def create_if_absent(self) -> None:
         """Create the table; an existing one is left as it is."""
-        partitions = ", ".join(self.layout.partition_by)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schemas.ddl(self._stored)}) USING {self.layout.file_format} "
-            + (f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions})" if partitions else "")
-        )
+        self._entry.create_if_absent(self.layout.stored, self.layout.file_format)
 
     def read(self) -> DataFrame:
         """The rows under the declared columns."""
@@ -96,32 +76,47 @@ class Table:
         """The rows and their ``load_id``. A replacement that was stopped midway is seen as if it had finished."""
         columns = [*self.layout.columns, LOAD_ID]
         if not self.exists():
-            return schemas.empty(self.spark, self._stored).select(*columns)
-        rows = self._scan(self.name).select(*columns)
-        if _REPLACING not in self._properties():
+            return schemas.empty(self.spark, self.layout.stored).select(*columns)
+        rows = self._with_empty_labels(self._entry.scan()).select(*columns)
+        version = self._entry.properties().get(_INCOMING)
+        if not version:
             return rows
-        staged, partition = self._scan(self._staging).select(*columns), list(self.layout.partition_by)
+        incoming, partition = self._read_version(version).select(*columns), list(self.layout.partition_by)
         if not partition:
-            return staged
-        return rows.join(staged.select(*partition).distinct(), partition, "left_anti").select(*columns).union(staged)
+            return incoming
+        return incoming.unionByName(rows.join(incoming.select(*partition).distinct(), partition, "left_anti"))
 
     def read_with_files(self) -> DataFrame:
         """The rows, their ``load_id``, and the ``file_name`` and ``row_index`` at which each is stored."""
         self._ready_to_write()
-        return self._scan(self.name, "_metadata.file_name", "_metadata.row_index")
+        return self._with_empty_labels(self._entry.scan().select("*", "_metadata.file_name", "_metadata.row_index"))
+
+    def superseded_files(self) -> DataFrame:
+        """``file_path`` and ``file_size`` of the files of replaced or dropped partitions that are still in storage.
+
+        They are safe to delete once no query that started earlier is running. Call this while nothing writes.
+        """
+        if not self.exists():
+            return schemas.empty(self.spark, {"file_path": "string", "file_size": "bigint"})
+        self._ready_to_write()
+        parent, _, folder = self.location.rpartition("/")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stored = reader.load(f"{parent}/{{{folder},{folder}.versions}}")
+        in_use = self._entry.scan().select("_metadata.file_path").distinct()
+        return stored.select("_metadata.file_path", "_metadata.file_size").join(in_use, "file_path", "left_anti")
 
     def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions into which ``rows`` fall, in a table partitioned by at most one calendar column."""
+        """A filter for the partitions that ``rows`` fall into. The table has one per day or month, or none at all."""
         if not self.layout.partition_by:
             return F.lit(True)
         (column,) = self.layout.partition_by
-        touched = collect_few(rows.select(column).distinct(), MAX_TOUCHED_PARTITIONS, f"values of {column}")
+        touched = collect_few(rows.select(column).distinct(), MAX_CALENDAR_PARTITIONS, f"values of {column}")
         return F.col(column).isin([row[0] for row in touched])
 
     def append(self, rows: DataFrame, load: Load | None = None, row_count: int | None = None) -> str:
         """Append rows and return their ``load_id``. Repeating a ``load`` adds only the rows that it still lacks.
 
-        ``row_count``, if known, keeps a small write from being scattered over many tasks and files.
+        ``row_count``, or a bound on it, helps to share out a small write.
         """
         load_id = load.id if load else uuid4().hex
         missing = self.begin(load, rows.select(*self.layout.columns))
@@ -133,127 +128,114 @@ class Table:
         properties = self._ready_to_write()
         if load is None:
             return rows
-        if self._last_load(load.writer, properties) >= load.number:
+        if _last_load(load.writer, properties) >= load.number:
             return rows.exceptAll(self.read_load(load.id).select(*rows.columns))
         self.note(load)
         return rows
 
     def insert(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Append rows that bring their own ``load_id``. Call ``begin`` first."""
-        self._arranged(rows, row_count).write.insertInto(self.name)
+        self.layout.in_file_order(self.layout.shared_out(rows, row_count)).write.insertInto(self.name)
 
     def replace_partitions(
-        self, rows: DataFrame, load: Load | None = None, verify: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Replace every partition that ``rows`` fall into (or a table without partitions) by those rows.
 
-        ``rows`` have a ``load_id`` and may be computed from the table itself. ``verify`` gets the staged rows
-        and raises to leave the table untouched. ``load`` is noted in the same step that makes the change final.
+        ``rows`` may be computed from the table itself, and keep their ``load_id`` if they have one. ``verify``
+        gets the rows as written and raises to leave the table untouched. ``load`` is noted in the same step
+        that makes the change final. Without ``shuffle`` each row is written by the task that it is in.
         """
+        if self.layout.file_format != "parquet":
+            raise ValueError(f"{self.name} is a {self.layout.file_format} table; use that format's own upkeep")
         self._ready_to_write()
-        columns = {**self._stored, FILE_NO: "bigint"} if FILE_NO in rows.columns else self._stored
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._staging}")
-        self.spark.sql(f"CREATE TABLE {self._staging} ({schemas.ddl(columns)}) USING parquet")
-        rows.select(*columns).write.insertInto(self._staging)
+        version = uuid4().hex
+        if LOAD_ID not in rows.columns:
+            rows = rows.withColumn(LOAD_ID, F.lit(load.id if load else version))
+        rows = self.layout.in_file_order(self.layout.shared_out(rows) if shuffle else rows)
+        rows.write.partitionBy(*self.layout.partition_by).parquet(self._folder_of(version))
         if verify:
-            verify(self._scan(self._staging))
-        self._set_properties({_REPLACING: "true", **({self._load_key(load.writer): load.number} if load else {})})
-        self._finish_replacement()
+            verify(self._read_version(version))
+        self._entry.set_properties({_INCOMING: version, **({_load_key(load.writer): load.number} if load else {})})
+        self._switch_to(version)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``, once per ``load``.
 
-        Both arguments of ``combine`` have a ``load_id``, and so must its result. ``rows`` are read twice.
+        Both arguments of ``combine`` have a ``load_id``. If the table has partitions, ``rows`` are read twice.
         """
-        properties = self._ready_to_write()
-        if load and self._last_load(load.writer, properties) >= load.number:
-            return
-        stored = self.read_with_loads().where(self.partitions_of(rows))
-        self.replace_partitions(combine(stored, rows.withColumn(LOAD_ID, F.lit(load.id if load else uuid4().hex))), load)
-
-    def partition_names(self) -> list[str]:
-        """The partitions as the catalog lists them, such as ``event_month=202601``."""
-        self._ready_to_write()
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        if _last_load(load.writer, self._ready_to_write()) < load.number:
+            stored = self.read_with_loads().where(self.partitions_of(rows))
+            self.replace_partitions(combine(stored, rows.withColumn(LOAD_ID, F.lit(load.id))), load)
 
-    def drop_partitions(self, partitions: Iterable[Sequence]) -> None:
-        """Have the catalog drop partitions, each given by its values, together with their data."""
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Take whole partitions out of the table. Only a managed table's files are deleted with them."""
         self._ready_to_write()
-        remaining = iter(partitions)
-        while chunk := list(islice(remaining, 100)):
-            clauses, values = [], {}
-            for number, partition in enumerate(chunk):
-                names = {column: f"{column}_{number}" for column in self.layout.partition_by}
-                clauses.append("PARTITION (" + ", ".join(f"{column} = :{name}" for column, name in names.items()) + ")")
-                values.update(zip(names.values(), [str(value) or _EMPTY_PARTITION_VALUE for value in partition]))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}", args=values)
+        if self._entry.managed:
+            self._entry.drop_partitions(partitions)
+            return
+        # Had the partition been dropped, a late row would register its folder again, old files and all.
+        for partition in partitions:
+            self._entry.set_location(self._folder_of(uuid4().hex), partition)
 
     def last_load(self, writer: str) -> int:
         """The highest load number noted for a writer; -1 if there is none."""
-        return self._last_load(writer, self._properties()) if self.exists() else -1
+        return _last_load(writer, self._entry.properties() if self.exists() else {})
 
     def note(self, load: Load) -> None:
         """Record ``load`` as its writer's latest, in one catalog update."""
-        self._set_properties({self._load_key(load.writer): load.number})
-
-    def _scan(self, name: str, *extra: str) -> DataFrame:
-        # Another session, such as that of a stream, may have written since this one last listed the files.
-        self.spark.catalog.refreshTable(name)
-        # A folder name cannot hold an empty string, so Spark reads such a partition value back as null.
-        labels = [column for column in self.layout.partition_by if self._stored[column] == "string"]
-        rows = self.spark.table(name).select("*", *extra)
-        return rows.fillna("", labels) if labels else rows
-
-    def _arranged(self, rows: DataFrame, row_count: int | None) -> DataFrame:
-        layout = self.layout
-        writers = []
-        if row_count is not None:
-            most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writers = [max(1, min(most, math.ceil(row_count / ROWS_PER_WRITER)))]
-        if FILE_NO in rows.columns:
-            rows = rows.repartition(*writers, *layout.partition_by, FILE_NO)
-        elif layout.cluster_by is not None:
-            # Unlike a repartition, a rebalance lets Spark split the task of a hot city.
-            rows = rows.hint("rebalance", *writers, *[F.col(column) for column in layout.cluster_by])
-        order = [*layout.partition_by, *layout.order_by]
-        rows = rows.select(*self._stored)
-        return rows.sortWithinPartitions(*order) if order else rows
+        self._entry.set_properties({_load_key(load.writer): load.number})
 
     def _ready_to_write(self) -> dict[str, str]:
         """Create the table or finish a stopped replacement, as needed, and return the table's properties."""
         if not self.exists():
             self.create_if_absent()
             return {}
-        properties = self._properties()
-        if _REPLACING in properties:
-            self._finish_replacement()
+        properties = self._entry.properties()
+        if version := properties.get(_INCOMING):
+            self._switch_to(version, is_cleared=properties.get(_CLEARED) == version)
         return properties
 
-    def _finish_replacement(self) -> None:
-        staged = self._scan(self._staging)
-        row_count = staged.count() if self.layout.partition_by else None
-        self._arranged(staged, row_count).write.insertInto(self.name, overwrite=True)
-        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_REPLACING}')")
-        self.spark.sql(f"DROP TABLE {self._staging}")
-
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-
-    def _set_properties(self, properties: Mapping[str, object]) -> None:
-        assignments = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignments})")
+    def _switch_to(self, version: str, is_cleared: bool = False) -> None:
+        """Point the catalog at a version. All drops are noted before any add, so a rerun drops no new partition."""
+        if not self.layout.partition_by:
+            self._entry.set_location(self._folder_of(version))
+        else:
+            folders = self._partition_folders(version)
+            if not is_cleared:
+                self._entry.drop_partitions(folders)
+                self._entry.set_properties({_CLEARED: version})
+            self._entry.add_partitions(folders)
+        self._entry.set_properties({_INCOMING: ""})
+
+    def _partition_folders(self, version: str) -> dict[Partition, str]:
+        depth = len(self.layout.partition_by)
+        folders = {unquote(file).rpartition("/")[0] for file in self._read_version(version).inputFiles()}
+        return {
+            tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[-depth:]): folder
+            for folder in folders
+        }
+
+    def _folder_of(self, version: str) -> str:
+        return f"{self.location}.versions/{version}"
+
+    def _read_version(self, version: str) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ddl(self.layout.stored))
+        return self._with_empty_labels(reader.parquet(self._folder_of(version)))
+
+    def _with_empty_labels(self, rows: DataFrame) -> DataFrame:
+        """A folder name cannot hold an empty string, so Spark reads such a partition value back as null."""
+        labels = [column for column in self.layout.partition_by if self.layout.columns[column] == "string"]
+        return rows.fillna("", labels) if labels else rows
 
-    @staticmethod
-    def _load_key(writer: str) -> str:
-        return f"skyledger.load.{identifier(writer)}"
 
-    def _last_load(self, writer: str, properties: Mapping[str, str]) -> int:
-        return int(properties.get(self._load_key(writer), -1))
+def _load_key(writer: str) -> str:
+    return f"skyledger.load.{identifier(writer)}"
 
 
-def identifier(name: str) -> str:
-    """``name`` if it is a plain lower-case identifier, else a stand-in that no other name shares."""
-    if re.fullmatch(r"[a-z][a-z0-9_]{0,63}", name):
-        return name
-    plain = re.sub(r"[^a-z0-9]+", "_", name.lower())[:40]
-    return f"x{plain}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+def _last_load(writer: str, properties: Mapping[str, str]) -> int:
+    return int(properties.get(_load_key(writer), -1))

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import at, utc_now
-from skyledger.stores.table import LOAD_ID, Layout, Load, Table
+from skyledger.stores.layouts import LOAD_ID, TOPIC
+from skyledger.stores.table import Load, Table
 from skyledger.stores.warehouse import Warehouse, store_name
 
-TOPIC = Layout(schemas.MESSAGE, cluster_by=None)
-
 # ``monotonically_increasing_id`` numbers the rows of a task in its lowest 33 bits.
 _ROW_BITS = 33
 _PUBLISHER = "publisher"

@@ -2,37 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import schemas
 from skyledger.operators.readings import with_month
 from skyledger.scratch import new_folder
 from skyledger.sources.feeds import TOPIC_SUFFIX
-from skyledger.stores.table import Layout, Table, identifier
-
-
-def by_month(columns: schemas.Columns) -> Layout:
-    """Month partitions whose files are sorted by city, time and metric, so a city's rows can be found by skipping."""
-    order = tuple(column for column in ("city", "event_time", "metric") if column in columns)
-    return Layout({**columns, "event_month": "int"}, ("event_month",), order, ("event_month", "city"))
-
-
-def by_day(columns: schemas.Columns, day: str = "day") -> Layout:
-    """Day partitions whose files are sorted by city, for tables in which new data touches only a few days."""
-    return Layout({**columns, day: "date"}, (day,), ("city",), (day, "city"))
-
-
-ANALYTIC = by_month(schemas.ANALYTIC)
-LAKE = Layout(schemas.RECORD, ("city", "domain"), ("event_time", "metric"), ("city", "domain"))
-ARCHIVE = by_month(schemas.RECORD)
-LANDING = Layout(schemas.PAYLOAD, cluster_by=None)
-PAYLOAD_QUARANTINE = Layout({**schemas.PAYLOAD, "reason": "string"})
-DEAD_LETTERS = Layout({**schemas.MESSAGE, "reason": "string"})
-PRODUCED_RUNS = Layout({"feed": "string", "run_id": "string", "produced_count": "bigint"})
-LOADED_RUNS = Layout({"topic": "string", "run_id": "string", "loaded_count": "bigint"})
+from skyledger.stores import layouts
+from skyledger.stores.catalog import identifier, quoted
+from skyledger.stores.table import Table
 
 
 def store_name(topic: str) -> str:
@@ -40,65 +21,93 @@ def store_name(topic: str) -> str:
     return identifier(topic.removesuffix(TOPIC_SUFFIX) if topic.endswith(TOPIC_SUFFIX) else f"topic {topic}")
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """Hands out the tables of a database. They outlive the session if its catalog does, as a metastore's does."""
+    """Hands out the tables of a database. Get one from ``open`` or ``scratch``."""
 
-    spark: SparkSession
-    database: str
-    lake_format: str = "parquet"
+    def __init__(self, spark: SparkSession, database: str, location: str, lake_format: str = "parquet"):
+        if identifier(database) != database:
+            raise ValueError(f"{database!r} is not a plain lower-case database name")
+        if not location.startswith("/") and ":/" not in location:
+            raise ValueError(f"{location!r} is neither an absolute path nor a URI")
+        self.spark = spark
+        self.database = database
+        self.location = location.rstrip("/")
+        self.lake_format = lake_format
+        self._is_scratch = False
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str, lake_format: str = "parquet") -> Warehouse:
-        """Use ``database``, and create it at ``location`` if the catalog does not have it yet."""
-        if identifier(database) != database:
-            raise ValueError(f"{database!r} is not a plain lower-case database name")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :location", args={"location": location})
-        return cls(spark, database, lake_format)
+        """A lasting warehouse, created at ``location`` on first use. It needs a catalog that lasts too.
+
+        Its tables are external, so no job ever deletes one of their files; see ``Table.superseded_files``.
+        """
+        warehouse = cls(spark, database, location, lake_format)
+        if not spark.catalog.databaseExists(database):
+            warehouse._claim_location()
+            warehouse._create_database()
+        return warehouse
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls.open(spark, f"skyledger_{uuid4().hex}", new_folder(spark, "warehouse"))
+        """A new warehouse for this run, in the cluster's shared folder. Dropped partitions leave storage at once."""
+        warehouse = cls(spark, f"skyledger_{uuid4().hex}", new_folder(spark, "warehouse"))
+        warehouse._is_scratch = True
+        warehouse._create_database()
+        return warehouse
 
-    def table(self, name: str, layout: Layout) -> Table:
+    def table(self, name: str, layout: layouts.Layout) -> Table:
         """Any table of the warehouse."""
-        return Table(self.spark, f"{self.database}.{name}", layout)
+        return Table(self.spark, f"{self.database}.{name}", f"{self.location}/{name}", layout, self._is_scratch)
 
     def save(self, name: str, rows: DataFrame, monthly: bool = False) -> DataFrame:
         """Append ``rows`` to a table with their own columns, by month if asked to, and read that write back."""
         columns = dict(rows.dtypes)
-        table = self.table(name, by_month(columns) if monthly else Layout(columns))
+        table = self.table(name, layouts.by_month(columns) if monthly else layouts.Layout(columns))
         return table.read_load(table.append(with_month(rows) if monthly else rows)).select(*columns)
 
     def analytic(self, topic: str) -> Table:
         """A topic's table for dashboards: single precision, in month partitions."""
-        return self.table(f"{store_name(topic)}_metrics", ANALYTIC)
+        return self.table(f"{store_name(topic)}_metrics", layouts.ANALYTIC)
 
     def lake(self, topic: str) -> Table:
         """A topic's records at full precision and with their run, partitioned by city and domain."""
-        return self.table(f"{store_name(topic)}_lake", replace(LAKE, file_format=self.lake_format))
+        return self.table(f"{store_name(topic)}_lake", replace(layouts.LAKE, file_format=self.lake_format))
 
     def archive(self, topic: str) -> Table:
         """Old rows of a topic's lake, in month partitions."""
-        return self.table(f"{store_name(topic)}_archive", ARCHIVE)
+        return self.table(f"{store_name(topic)}_archive", layouts.ARCHIVE)
 
     def dead_letters(self, topic: str) -> Table:
         """A topic's messages that could not be loaded, untouched, each with its reason."""
-        return self.table(f"{store_name(topic)}_dead_letters", DEAD_LETTERS)
+        return self.table(f"{store_name(topic)}_dead_letters", layouts.DEAD_LETTERS)
 
     def loaded_runs(self, topic: str) -> Table:
         """How many of a topic's messages each write of a loader stored for each run."""
-        return self.table(f"{store_name(topic)}_loaded_runs", LOADED_RUNS)
+        return self.table(f"{store_name(topic)}_loaded_runs", layouts.LOADED_RUNS)
 
     def landing(self) -> Table:
         """API answers as they were fetched."""
-        return self.table("api_payloads", LANDING)
+        return self.table("api_payloads", layouts.LANDING)
 
     def payload_quarantine(self) -> Table:
         """Payloads that gave no records, untouched, each with its reason."""
-        return self.table("payload_quarantine", PAYLOAD_QUARANTINE)
+        return self.table("payload_quarantine", layouts.PAYLOAD_QUARANTINE)
 
     def produced_runs(self) -> Table:
         """How many messages each write of the publisher sent for each run."""
-        return self.table("produced_runs", PRODUCED_RUNS)
+        return self.table("produced_runs", layouts.PRODUCED_RUNS)
+
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE {self.database} LOCATION {quoted(self.location)}")
+
+    def _claim_location(self) -> None:
+        """Leave a mark, so that a catalog that knows nothing of the files here cannot load everything again."""
+        try:
+            self.spark.sql(f"SELECT {quoted(self.database)}").write.text(f"{self.location}/_warehouse")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            raise RuntimeError(
+                f"{self.location} holds a warehouse, but this session's catalog has no database {self.database}; "
+                "connect to the metastore that it was created in"
+            ) from error

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.ingest.loader import Loader
 from skyledger.ingest.publisher import Publisher
-from skyledger.session import cached, run_together, spread
+from skyledger.session import cached, run_together
 from skyledger.sources.messages import decode, topics_in
 from skyledger.stores.table import Load
 from skyledger.stores.warehouse import Warehouse
@@ -25,7 +25,7 @@ def load_continuously(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Load every message, whatever its run and however late, into the stores of its topic."""
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        with cached(decode(spread(batch, "msg_offset"))) as decoded:
+        with cached(decode(batch)) as decoded:
             loads = [
                 partial(Loader(warehouse, topic).store, decoded.where(F.col("topic") == topic), load)
                 for topic in topics_in(decoded)

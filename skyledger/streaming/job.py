@@ -51,6 +51,14 @@ class StreamJob:
         with defaults_for_unset(spark, settings):
             return writer.option("checkpointLocation", checkpoint).start()
 
-    def catch_up(self, checkpoint: str) -> None:
-        """Process everything that has arrived since the checkpoint, then stop."""
-        self.start(checkpoint).awaitTermination()
+    def catch_up(self, checkpoint: str, timeout_seconds: int | None = None) -> bool:
+        """Process everything that has arrived since the checkpoint, then stop.
+
+        Returns False if the time ran out first. The next call then takes up the unfinished batch.
+        """
+        query = self.start(checkpoint)
+        try:
+            query.awaitTermination(timeout_seconds)
+            return not query.isActive
+        finally:
+            query.stop()

@@ -1,4 +1,4 @@
-"""Streams of records that need to remember earlier messages, in Spark's state store."""
+"""Streams of records in which what a message gives depends on the messages before it."""
 
 from __future__ import annotations
 
@@ -8,66 +8,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.times import HOUR, epoch_micros, micros
+from skyledger.functions.times import HOUR, day_of
 from skyledger.operators.readings import READING, with_month
+from skyledger.session import cached
 from skyledger.sources.feeds import AIR_QUALITY, HOURLY_WEATHER
-from skyledger.sources.messages import valid_records
+from skyledger.sources.messages import records_of, valid_records
 from skyledger.sources.runs import RUN
-from skyledger.stores.table import Table
-from skyledger.stores.warehouse import by_month
+from skyledger.stores.layouts import LOAD_ID, by_day, by_month
+from skyledger.stores.table import Load
+from skyledger.stores.warehouse import Warehouse
 from skyledger.streaming.job import StreamJob
 
-UNIQUE_RECORDS = by_month(
-    {"topic": "string", **{name: schemas.RECORD[name] for name in ("run_id", *READING, "value", "ingested_at")}}
-)
-PM25_WITH_WIND = by_month(
-    {"run_id": "string", "city": "string", "event_time": "timestamp_ntz", "pm2_5": "double", "wind_speed_kmh": "double"}
-)
 
+class UniqueRecords:
+    """Each record (a run's reading) once, however often and however far apart it was sent."""
 
-def _appending(rows: DataFrame, table: Table, output_mode: str = "append") -> StreamJob:
-    return StreamJob(with_month(rows), table.append, output_mode)
+    def __init__(self, warehouse: Warehouse):
+        columns = {"topic": "string", **schemas.pick(schemas.RECORD, "run_id", *READING, "value", "ingested_at")}
+        self.table = warehouse.table("unique_records", by_month(columns))
 
+    def follow(self, messages: DataFrame) -> StreamJob:
+        """The job that appends new records. Spark's state store remembers the old ones.
 
-def drop_redelivered(messages: DataFrame, output: Table) -> StreamJob:
-    """Append each record (a run's reading) once, however often and however far apart it was sent.
+        ``dropDuplicates`` would shuffle every repeat to the one task of its key. An aggregation combines repeats
+        first; a key is new if it has been seen at the time of only one batch. The least copy is taken and not
+        just any, so that a batch that is run again gives the same rows.
+        """
+        seen = valid_records(messages).withColumn("batch_time", F.current_timestamp())
+        records = seen.groupBy(*RUN, *READING).agg(
+            F.min(F.struct("ingested_at", "value")).alias("copy"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        return StreamJob(with_month(records.where("is_new").select("*", "copy.*")), self.table.append, "update")
 
-    ``dropDuplicates`` would shuffle every repeat to the one task of its key. An aggregation combines repeats
-    first; a key is new if it has been seen at the time of only one batch.
-    """
-    seen = valid_records(messages).withColumn("batch_time", F.current_timestamp())
-    records = seen.groupBy(*RUN, *READING).agg(
-        F.first("value").alias("value"),
-        F.first("ingested_at").alias("ingested_at"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return _appending(records.where("is_new"), output, "update")
-
-
-def join_pm25_with_wind(
-    messages: DataFrame, output: Table, within: timedelta = 48 * HOUR, max_delay: timedelta | None = None
-) -> StreamJob:
-    """Pair PM2.5 and wind-speed messages of the same run, city and time that were appended ``within`` each other.
-
-    By default every message is remembered, so the order of arrival never matters. If no message is ever
-    read more than ``max_delay`` after a younger one, give that bound and old state is released.
+    def read(self) -> DataFrame:
+        """The records up to the last batch."""
+        return self.table.read().drop("event_month")
+
+
+class Pm25WithWind:
+    """Pairs of PM2.5 and wind-speed messages of one run, city and time that were appended ``within`` each other.
+
+    A stream-stream join would keep all repeats of a key in one task, and drop what falls behind its watermark.
+    Here both sides are kept in a table by day of appending. A batch is joined to the days within its reach
+    only, by ordinary joins, in which Spark splits a hot key.
     """
-    key = ["run_id", "city", "event_time"]
-
-    def side(topic: str, metric: str) -> DataFrame:
-        appended = epoch_micros("appended_at")
-        rows = valid_records(messages, topic).where(F.col("metric") == metric)
-        rows = rows.select(*key, F.col("value").alias(metric), F.timestamp_micros(appended).alias(f"{metric}_at"))
-        return rows.withWatermark(f"{metric}_at", f"{max_delay.total_seconds():.0f} seconds") if max_delay else rows
-
-    air, wind = side(AIR_QUALITY.topic, "pm2_5"), side(HOURLY_WEATHER.topic, "wind_speed_kmh")
-    air_at, wind_at = F.col("pm2_5_at"), F.col("wind_speed_kmh_at")
-    # Spark reads how long to keep state from interval bounds. Those follow the session's clock changes,
-    # so they are given some room and the exact bound is stated beside them.
-    loosely = F.lit(within + 2 * HOUR)
-    close = wind_at.between(air_at - loosely, air_at + loosely)
-    close &= F.abs(F.unix_micros(air_at) - F.unix_micros(wind_at)) <= micros(within)
-    for name in key:
-        wind = wind.withColumnRenamed(name, f"wind_{name}")
-        close &= F.col(name) == F.col(f"wind_{name}")
-    return _appending(air.join(wind, close).select(*key, "pm2_5", "wind_speed_kmh"), output)
+
+    KEY = ("run_id", "city", "event_time")
+    METRICS = {AIR_QUALITY.topic: "pm2_5", HOURLY_WEATHER.topic: "wind_speed_kmh"}
+
+    def __init__(self, warehouse: Warehouse, within: timedelta = 48 * HOUR):
+        self.within = within
+        key = schemas.pick(schemas.RECORD, *self.KEY)
+        sides = {**key, "metric": "string", "value": "double", "appended_at": schemas.TIME}
+        pairs = {**key, **dict.fromkeys(self.METRICS.values(), "double")}
+        self.sides = warehouse.table("pm25_with_wind_sides", by_day(sides))
+        self.table = warehouse.table("pm25_with_wind", by_month(pairs))
+
+    def follow(self, messages: DataFrame) -> StreamJob:
+        """The job that appends each pair as soon as its second message has come."""
+        records = records_of(messages, self.METRICS).withColumn("day", day_of("appended_at"))
+        return StreamJob(records.select(*self.sides.layout.columns), self._join_batch)
+
+    def read(self) -> DataFrame:
+        """The pairs up to the last batch."""
+        return self.table.read().drop("event_month")
+
+    def _join_batch(self, batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            first, last = batch.agg(F.min("appended_at"), F.max("appended_at")).first()
+            if first is None:
+                return
+            in_reach = F.col("day").between((first - self.within).date(), (last + self.within).date())
+            earlier = self.sides.read_with_loads().where(in_reach & (F.col(LOAD_ID) != load.id)).drop(LOAD_ID)
+            pairs = self._pairs(batch, batch.unionByName(earlier)).unionByName(self._pairs(earlier, batch))
+            self.table.append(with_month(pairs), load)
+            self.sides.append(batch, load)
+
+    def _pairs(self, with_air: DataFrame, with_wind: DataFrame) -> DataFrame:
+        def side(rows: DataFrame, metric: str, time: str) -> DataFrame:
+            own = rows.where(F.col("metric") == metric)
+            return own.select(*self.KEY, F.col("value").alias(metric), F.col("appended_at").alias(time))
+
+        air, wind = side(with_air, "pm2_5", "air_at"), side(with_wind, "wind_speed_kmh", "wind_at")
+        return air.join(wind, list(self.KEY)).where(F.abs(F.col("air_at") - F.col("wind_at")) <= F.lit(self.within))

@@ -1,8 +1,9 @@
-"""Feeding stored rows to a streaming job in the order in which they once arrived."""
+"""Feeding stored rows to a streaming job, as if they were arriving now."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,26 +14,30 @@ from skyledger.session import spread
 from skyledger.streaming.job import StreamJob
 
 
-def waves(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """All rows, cut by their time of ``arrival`` into ``count`` consecutive parts of about the same size."""
-    cuts = rows.agg(F.percentile_approx(arrival, [part / count for part in range(1, count)], 1000)).first()[0]
+def split_by_time(rows: DataFrame, time: str, shares: Sequence[float]) -> list[DataFrame]:
+    """All rows in consecutive parts, cut where about each of the rising ``shares`` of them has gone by."""
+    cuts = rows.agg(F.percentile_approx(time, list(shares), 1000)).first()[0] if shares else None
     if not cuts:
         return [rows]
-    time, bounds = F.col(arrival), [at(cut) for cut in cuts]
-    between = [rows.where((time >= start) & (time < end)) for start, end in zip(bounds, bounds[1:])]
-    return [rows.where(time < bounds[0]), *between, rows.where(time >= bounds[-1])]
+    moment, bounds = F.col(time), [at(cut) for cut in cuts]
+    between = [rows.where((moment >= start) & (moment < end)) for start, end in zip(bounds, bounds[1:])]
+    return [rows.where(moment < bounds[0]), *between, rows.where(moment >= bounds[-1])]
 
 
 def replay(
     rows: DataFrame, arrival: str, position: str, job_for: Callable[[DataFrame], StreamJob], batches: int = 3
 ) -> None:
-    """Land the rows in a folder wave by wave, and have the job that streams the folder catch up after each.
+    """Stream all rows through a job in about so many batches, with a stop and a restart before the last.
 
-    The job is stopped between waves and resumes from its checkpoint, as it would under a scheduler.
-    ``position`` is a column that numbers the rows, by which a small wave is shared among files.
+    The earlier rows by ``arrival`` land in a folder, and the job works through them and stops. Then the rest
+    lands, and the job resumes from its checkpoint, as it would under a scheduler. ``position`` is a column
+    that numbers the rows.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    for wave in waves(rows, arrival, batches):
-        spread(wave, position).write.mode("append").parquet(f"{folder}/inbox")
-        job_for(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")).catch_up(f"{folder}/checkpoint")
+    inbox = f"{folder}/inbox"
+    for part, part_batches in zip(split_by_time(rows, arrival, [1 - 1 / batches]), (batches - 1, 1)):
+        spread(part, position, part_batches).write.mode("append").parquet(inbox)
+        files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / part_batches))
+        job_for(reader.parquet(inbox)).catch_up(f"{folder}/checkpoint")

@@ -1,63 +1,93 @@
 """Stored results that are brought up to date after every batch of a topic.
 
 Late messages must count however late they are, so no watermark could ever release these aggregates
-from a state store. The stored table is the state instead: each batch is aggregated on its own and merged
-into the days that it touches, and all other days stay on disk unread.
+from a state store. Tables are the state instead: each batch is condensed on its own and combined with
+the days that it touches, and all other days stay on disk unread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.aggregates import greatest_row, value_of
-from skyledger.functions.times import day_of
+from skyledger.functions.expressions import named
+from skyledger.functions.times import day_of, midnight
 from skyledger.operators.readings import READING, SERIES, latest_copies
-from skyledger.plans.dashboards import KPI_METRICS, heat_map_means, per_day_and_city
+from skyledger.plans.dashboards import HEAT_MAP_METRICS, KPI_METRICS, heat_map_means, per_day_and_city
 from skyledger.plans.run_checks import arrival_status
+from skyledger.schemas import TIME
 from skyledger.session import cached
 from skyledger.sources.feeds import AIR_QUALITY, CURRENT_WEATHER
-from skyledger.sources.messages import valid_records
+from skyledger.sources.messages import records_of, valid_records
 from skyledger.sources.runs import RUN
-from skyledger.stores.table import LOAD_ID, Layout, Load, Table
-from skyledger.stores.warehouse import Warehouse, by_day
+from skyledger.stores.layouts import Layout, by_day
+from skyledger.stores.table import Load, Table
+from skyledger.stores.warehouse import Warehouse
 from skyledger.streaming.job import StreamJob
 
-TIME = "timestamp_ntz"
+Step = Callable[[DataFrame], DataFrame]
 
 
-def _merging(records: DataFrame, table: Table, keys: Sequence[str], combine: Callable[[], list[Column]]) -> StreamJob:
+class View(Protocol):
+    """A stored result that follows a stream of messages."""
+
+    def follow(self, messages: DataFrame) -> StreamJob:
+        """The job that keeps the result current."""
+
+    def read(self) -> DataFrame:
+        """The result as of the last batch."""
+
+
+def _merging(records: DataFrame, table: Table, keys: Sequence[str], measures: dict[str, Column]) -> StreamJob:
     """Keep ``table`` equal to ``records`` grouped by ``keys``.
 
-    The aggregates must give their own input columns back, so that they apply to a batch and to earlier results alike.
+    The measures must give their own input columns back, so that they apply to a batch and to earlier results alike.
     """
+    aggregates = named(measures)
 
     def combined(stored: DataFrame, update: DataFrame) -> DataFrame:
-        return stored.unionByName(update).groupBy(*keys).agg(*combine()).withColumn(LOAD_ID, F.lit("merged"))
+        return stored.unionByName(update).groupBy(*keys).agg(*aggregates)
 
     def merge_batch(batch: DataFrame, load: Load) -> None:
-        with cached(batch.groupBy(*keys).agg(*combine())) as update:
+        with cached(batch.groupBy(*keys).agg(*aggregates)) as update:
             table.merge(update, combined, load)
 
     return StreamJob(records, merge_batch)
 
 
+def _summarizing(records: DataFrame, details: Table, condense: Step, table: Table, summarize: Step) -> StreamJob:
+    """Keep a daily ``table`` current whose rows cannot be updated from themselves, like a count of distinct values.
+
+    Each batch is condensed and appended to ``details``. The days that it touches are then summarized afresh.
+    """
+
+    def refresh_days(batch: DataFrame, load: Load) -> None:
+        with cached(condense(batch).withColumn("day", day_of("event_time"))) as update:
+            touched_days = details.partitions_of(update)
+            details.append(update, load)
+        table.replace_partitions(summarize(condense(details.read().where(touched_days))), load)
+
+    return StreamJob(records, refresh_days)
+
+
 class LatestSnapshots:
     """Each city's newest current-weather value of every metric. A late message about an older time changes nothing."""
 
     ORDER = ("event_time", "ingested_at", "value")
 
     def __init__(self, warehouse: Warehouse):
-        columns = {name: schemas.RECORD[name] for name in (*SERIES, *self.ORDER)}
-        self.table = warehouse.table("latest_snapshots", Layout(columns, order_by=SERIES))
+        self.columns = schemas.pick(schemas.RECORD, *SERIES, *self.ORDER)
+        self.table = warehouse.table("latest_snapshots", Layout(self.columns, order_by=SERIES, cluster_by=None))
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
-        records = valid_records(messages, CURRENT_WEATHER.topic)
-        return _merging(records, self.table, SERIES, lambda: [greatest_row(*self.ORDER)[name].alias(name) for name in self.ORDER])
+        records, newest = valid_records(messages, CURRENT_WEATHER.topic), greatest_row(*self.ORDER)
+        return _merging(records.select(*self.columns), self.table, SERIES, {name: newest[name] for name in self.ORDER})
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
@@ -75,13 +105,16 @@ class KpiWindows:
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
         windowed = valid_records(messages, CURRENT_WEATHER.topic).select(
-            "city", F.window("event_time", self.length, self.slide), *[value_of(name).alias(name) for name in KPI_METRICS]
+            "city",
+            F.window("event_time", self.length, self.slide).start.alias("window_start"),
+            *[value_of(name).alias(name) for name in KPI_METRICS],
         )
-        windowed = windowed.withColumns({"window_start": F.col("window.start"), "day": day_of("window.start")})
-        return _merging(windowed, self.table, ["day", "city", "window_start"], lambda: [F.max(n).alias(n) for n in KPI_METRICS])
+        windowed = windowed.withColumn("day", day_of("window_start"))
+        maxima = {name: F.max(name) for name in KPI_METRICS}
+        return _merging(windowed, self.table, ["day", "city", "window_start"], maxima)
 
     def read(self) -> DataFrame:
-        """The cards as of the last batch. A missing metric is stored as null, so that a negative value can follow it."""
+        """The cards as of the last batch. A missing metric is stored as null, so that a negative value can follow."""
         return self.table.read().drop("day").fillna(0.0, list(KPI_METRICS))
 
 
@@ -90,85 +123,79 @@ class Pm25Alerts:
 
     def __init__(self, warehouse: Warehouse, limit: float = 55):
         self.limit = limit
-        columns = {"city": "string", "raised_at": TIME, "times_over": f"array<{TIME}>", "peak_value": "double"}
-        self.table = warehouse.table("pm25_alerts", by_day(columns))
+        excesses = {"city": "string", "event_time": TIME, "appended_at": TIME, "value": "double"}
+        alerts = {"city": "string", "raised_at": TIME, "first_event_time": TIME, "hours_over": "bigint"}
+        self.excesses = warehouse.table("pm25_excesses", by_day(excesses))
+        self.table = warehouse.table("pm25_alerts", by_day({**alerts, "peak_value": "double"}))
 
     def follow(self, messages: DataFrame) -> StreamJob:
-        """The job that keeps the table current. An alert holds its distinct times, which one day bounds."""
-        over = valid_records(messages, AIR_QUALITY.topic).where(value_of("pm2_5") > self.limit)
-        over = over.select(
-            "city",
-            day_of("event_time").alias("day"),
-            F.col("appended_at").alias("raised_at"),
-            F.array("event_time").alias("times_over"),
-            F.col("value").alias("peak_value"),
-        )
-        return _merging(over, self.table, ["day", "city"], self._combined)
+        """The job that keeps the table current."""
+        over = records_of(messages, {AIR_QUALITY.topic: "pm2_5"}).where(F.col("value") > self.limit)
+        over = over.select("city", "event_time", "appended_at", "value")
+        return _summarizing(over, self.excesses, self._per_time, self.table, self._per_day)
 
     def read(self) -> DataFrame:
         """The alerts as of the last batch."""
-        return self.table.read().select(
-            "city",
-            "day",
-            "raised_at",
-            F.array_min("times_over").alias("first_event_time"),
-            F.array_size("times_over").cast("bigint").alias("hours_over"),
-            "peak_value",
+        return self.table.read().select("city", "day", "raised_at", "first_event_time", "hours_over", "peak_value")
+
+    @staticmethod
+    def _per_time(over: DataFrame) -> DataFrame:
+        return over.groupBy("city", "event_time").agg(
+            F.min("appended_at").alias("appended_at"), F.max("value").alias("value")
         )
 
     @staticmethod
-    def _combined() -> list[Column]:
-        return [
-            F.min("raised_at").alias("raised_at"),
-            F.array_distinct(F.flatten(F.collect_set("times_over"))).alias("times_over"),
-            F.max("peak_value").alias("peak_value"),
-        ]
+    def _per_day(times: DataFrame) -> DataFrame:
+        return per_day_and_city(
+            times,
+            F.min("appended_at").alias("raised_at"),
+            F.min("event_time").alias("first_event_time"),
+            F.count("*").alias("hours_over"),
+            F.max("value").alias("peak_value"),
+        )
 
 
 class LiveHeatMap:
     """The air-quality heat map over the newest copy of each reading, so that later runs correct earlier ones."""
 
     def __init__(self, warehouse: Warehouse):
-        copies = {name: schemas.RECORD[name] for name in (*READING, "ingested_at", "value")}
-        self.copies = warehouse.table("heat_map_copies", by_day(copies))
-        self.table = warehouse.table("heat_map", by_day({"city": "string", "avg_pm2_5": "double", "avg_ozone": "double"}))
+        self.columns = schemas.pick(schemas.RECORD, *READING, "ingested_at", "value")
+        cells = {"city": "string", "avg_pm2_5": "double", "avg_ozone": "double"}
+        self.copies = warehouse.table("heat_map_copies", by_day(self.columns))
+        self.table = warehouse.table("heat_map", by_day(cells))
 
     def follow(self, messages: DataFrame) -> StreamJob:
-        """The job that keeps the table current. Other pollutants matter only in that they make a cell exist."""
-        records = valid_records(messages, AIR_QUALITY.topic)
-        is_shown = F.col("metric").isin("pm2_5", "ozone")
-        marker = {"metric": F.lit(""), "event_time": day_of("event_time").cast(TIME)}
-        records = records.withColumns({name: F.when(is_shown, F.col(name)).otherwise(value) for name, value in marker.items()})
-        return StreamJob(records, self._update)
+        """The job that keeps the table current. Other pollutants only make a cell exist, so one row stands for them."""
+        is_shown = F.col("metric").isin(*HEAT_MAP_METRICS)
+        stand_in = {"metric": F.lit(""), "event_time": midnight(day_of("event_time"))}
+        records = valid_records(messages, AIR_QUALITY.topic).select(*self.columns)
+        records = records.withColumns(
+            {name: F.when(is_shown, F.col(name)).otherwise(value) for name, value in stand_in.items()}
+        )
+        return _summarizing(records, self.copies, latest_copies, self.table, self._cells)
 
     def read(self) -> DataFrame:
         """The heat map as of the last batch."""
         return self.table.read().select("day", "city", "avg_pm2_5", "avg_ozone")
 
-    def _update(self, records: DataFrame, load: Load) -> None:
-        with cached(latest_copies(records).withColumn("day", day_of("event_time"))) as update:
-            touched_days = self.copies.partitions_of(update)
-            self.copies.append(update, load)
-        cells = per_day_and_city(latest_copies(self.copies.read().where(touched_days)), *heat_map_means())
-        self.table.replace_partitions(cells.withColumn(LOAD_ID, F.lit(load.id)))
+    @staticmethod
+    def _cells(readings: DataFrame) -> DataFrame:
+        return per_day_and_city(readings, *heat_map_means())
 
 
 class RunStatus:
     """Whether each run that waits for its load has fully arrived on its topic, and whether it did so in time."""
 
-    ARRIVALS = Layout({"topic": "string", "run_id": "string", "appended_at": TIME, "messages": "bigint"}, order_by=RUN)
-    STATUS = Layout(
-        {"feed": "string", "run_id": "string", "arrived_count": "bigint", "first_at": TIME, "completed_at": TIME, "status": "string"}
-    )
-
     def __init__(self, warehouse: Warehouse, runs: DataFrame):
         self.runs = runs
-        self.arrivals = warehouse.table("run_arrivals", self.ARRIVALS)
-        self.table = warehouse.table("run_status", self.STATUS)
+        arrivals = {"topic": "string", "run_id": "string", "appended_at": TIME, "messages": "bigint"}
+        progress = {"arrived_count": "bigint", "first_at": TIME, "completed_at": TIME, "status": "string"}
+        self.arrivals = warehouse.table("run_arrivals", Layout(arrivals, order_by=RUN, cluster_by=None))
+        self.table = warehouse.table("run_status", Layout({"feed": "string", "run_id": "string", **progress}))
 
     def follow(self, messages: DataFrame) -> StreamJob:
-        """The job that keeps the table current. All runs are counted, as messages come before a run is marked published."""
-        return StreamJob(valid_records(messages), self._update)
+        """The job that keeps the table current. All runs are counted: messages come before a run is marked published."""
+        return StreamJob(valid_records(messages).select(*RUN, "appended_at"), self._update)
 
     def read(self) -> DataFrame:
         """The status as of the last batch."""
@@ -176,5 +203,4 @@ class RunStatus:
 
     def _update(self, records: DataFrame, load: Load) -> None:
         self.arrivals.append(records.groupBy(*RUN, "appended_at").agg(F.count("*").alias("messages")), load)
-        status = arrival_status(self.arrivals.read(), self.runs)
-        self.table.replace_partitions(status.withColumn(LOAD_ID, F.lit(load.id)))
+        self.table.replace_partitions(arrival_status(self.arrivals.read(), self.runs), load)
