@@ -1,7 +1,9 @@
-"""Aggregates over the tall tables, which have one row per city, time and metric."""
+"""Aggregates and their arguments for the tall tables, which have one row per city, time and metric."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,14 @@ def value_of(metric: str) -> Column:
     return F.when(F.col("metric") == metric, F.col("value"))
 
 
-def max_or_zero(values: Column, kind: str = "float") -> Column:
-    """The greatest value, or 0 without one: a KPI card always shows a number."""
-    return F.coalesce(F.max(values), F.lit(0).cast(kind))
+def for_metric(constants: Mapping[str, object]) -> Column:
+    """A constant that depends on the row's metric; null for a metric that is not listed."""
+    return F.coalesce(*[F.when(F.col("metric") == metric, F.lit(value)) for metric, value in constants.items()])
+
+
+def max_or(values: Column, otherwise: float | None) -> Column:
+    """The greatest of some single-precision values, or ``otherwise`` without one."""
+    return F.coalesce(F.max(values), F.lit(otherwise).cast("float"))
 
 
 def mean_or_nan(values: Column) -> Column:

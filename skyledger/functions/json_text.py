@@ -30,10 +30,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[
     wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}'))
     parsed = F.col("_wrapper")
     is_one_object = parsed.whole & parsed.corrupt.isNull() & (F.array_size(parsed.documents) == 1)
+    # Whatever shares an operator with ``from_json`` is interpreted, so the text is prepared in one of its own.
     return (
-        computed_once(rows, _wrapper=F.from_json(wrapped, schema, _STRICT))
+        computed_once(rows.withColumn("_wrapped", wrapped), _wrapper=F.from_json("_wrapped", schema, _STRICT))
         .withColumn(name, F.when(is_one_object, F.get(parsed.documents, 0)))
-        .drop("_wrapper")
+        .drop("_wrapped", "_wrapper")
     )
 
 

@@ -6,7 +6,7 @@ time zone and shift those that fall into a daylight-saving gap. Nothing here dep
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1)
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"T\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
@@ -35,11 +36,14 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The moment in UTC, without a zone. One that has no zone is taken as UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def at(moment: datetime) -> Column:
-    """A literal time. A moment without a zone is taken as UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A literal time."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def day_of(time: Column | str) -> Column:
@@ -57,20 +61,20 @@ def month_of(time: Column | str) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
-def month_number(moment: datetime) -> int:
+def month_number(moment: date) -> int:
     """``month_of`` for a Python date or time."""
     return moment.year * 100 + moment.month
 
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
-    since_epoch = _column(time) - at(datetime(1970, 1, 1))
+    since_epoch = _column(time) - at(EPOCH)
     return F.call_function("div", since_epoch, F.lit(timedelta(microseconds=1)))
 
 
 def from_epoch_micros(count: Column) -> Column:
     """The inverse of ``epoch_micros``."""
-    return F.timestamp_add("MICROSECOND", count, at(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", count, at(EPOCH))
 
 
 def whole_spans(count: Column, span: timedelta) -> Column:

@@ -1,19 +1,24 @@
-"""Running feeds from end to end: publish, load, and compare the two counts."""
+"""Running feeds from end to end: fetch, publish, load, and compare the counts."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import EPOCH, SECOND, in_utc
 from skyledger.ingest.loader import Loader
 from skyledger.ingest.publisher import Publisher
 from skyledger.session import run_together
-from skyledger.sources.feeds import BUILT_IN_FEEDS, Feeds, feed_named, feeds_of, topic_of
+from skyledger.sources import api
+from skyledger.sources.feeds import BUILT_IN_FEEDS, Feed, Feeds, feed_named, feeds_of, topic_of
 from skyledger.sources.runs import RUN
+from skyledger.stores.layouts import LOAD_ID
 from skyledger.stores.table import Load
 from skyledger.stores.topics import TableTopics, Topics
 from skyledger.stores.warehouse import Warehouse
@@ -46,22 +51,64 @@ def run_feeds(
 ) -> DataFrame:
     """Take the payloads of one or more named feeds through their topics into their analytic tables and lakes.
 
-    An unknown name is refused before anything is written. Give the scheduler's run as ``load`` to make
-    a retry harmless. Returns the ``run_report`` of these feeds; with ``strict`` an incomplete run is an error.
+    An unknown name is refused before anything is written. Give the scheduler's run as ``load`` to make a retry
+    harmless. Returns the ``run_report`` of the payloads' runs; with ``strict`` an incomplete one is an error.
     """
     chosen = feeds_of(feed_named(feeds, name) for name in ([names] if isinstance(names, str) else names))
     if not chosen:
         raise ValueError("no feed was named")
     topics = topics or TableTopics(warehouse)
+    payloads = payloads.where(F.col("feed").isin(list(chosen)))
     own_load = load.part(",".join(sorted(chosen))) if load else None
-    sent = Publisher(warehouse, topics, chosen, cities).publish(payloads.where(F.col("feed").isin(list(chosen))), own_load)
-    run_together(warehouse.spark, [partial(Loader(warehouse, topic).load_pending, topics.read([topic])) for topic in sent])
+    sent = Publisher(warehouse, topics, chosen, cities).publish(payloads, own_load)
+    loads = [partial(Loader(warehouse, topic).load_pending, topics.read([topic])) for topic in sent]
+    run_together(warehouse.spark, loads)
 
-    report = run_report(warehouse, [feed.topic for feed in chosen.values()])
+    own_runs = payloads.select(topic_of("feed").alias("topic"), "run_id").distinct()
+    report = run_report(warehouse, [feed.topic for feed in chosen.values()]).join(own_runs, list(RUN), "left_semi")
+    _check(report, ", ".join(chosen), strict)
+    return report
+
+
+def _check(report: DataFrame, feeds: str, strict: bool) -> None:
     totals = report.agg(F.count("*"), F.sum("produced_count"), F.sum("loaded_count"), F.count_if(~F.col("complete")))
     runs, produced, loaded, incomplete = totals.first()
-    summary = f"{', '.join(chosen)}: {runs} runs, {produced or 0} produced, {loaded or 0} loaded, {incomplete} incomplete"
+    summary = f"{feeds}: {runs} runs, {produced or 0} produced, {loaded or 0} loaded, {incomplete} incomplete"
     if incomplete and strict:
         raise IncompleteRuns(summary)
     log.log(logging.WARNING if incomplete else logging.INFO, summary)
-    return report
+
+
+@dataclass(frozen=True)
+class ScheduledRun:
+    """One run of one feed, from the API to both stores. Running it again finishes it and doubles nothing."""
+
+    warehouse: Warehouse
+    feed: Feed
+    endpoint: str
+    scheduled_at: datetime
+    past_days: int = api.PAST_DAYS
+    transport: api.Transport = api.http_get
+
+    @property
+    def run_id(self) -> str:
+        """What the run's payloads, messages and lake rows are marked with."""
+        return f"scheduled__{in_utc(self.scheduled_at):%Y-%m-%dT%H:%M:%S}+00:00"
+
+    def run(self, cities: DataFrame, topics: Topics | None = None, strict: bool = False) -> DataFrame:
+        """Fetch, publish and load. Returns the run's report."""
+        feeds, payloads = feeds_of([self.feed]), self.land(cities)
+        return run_feeds(self.warehouse, self.feed.name, payloads, cities, feeds, topics, self._load, strict)
+
+    def land(self, cities: DataFrame) -> DataFrame:
+        """Request the cities that this run has not requested yet, and return all its landed payloads."""
+        landing, load = self.warehouse.landing(), self._load.part(self.feed.name)
+        plan = api.request_plan(cities, feeds_of([self.feed]), in_utc(self.scheduled_at).date(), self.past_days)
+        unasked = plan.join(landing.begin(load, plan.select("city")), "city", "left_semi")
+        answers = api.fetch(unasked, {self.feed.name: self.endpoint}, self.run_id, self.transport)
+        landing.insert(answers.withColumn(LOAD_ID, F.lit(load.id)))
+        return landing.read_load(load.id)
+
+    @property
+    def _load(self) -> Load:
+        return Load("schedule", (in_utc(self.scheduled_at) - EPOCH) // SECOND)

@@ -51,8 +51,11 @@ class Publisher:
         rejected = F.col("reason").isNotNull()
         with cached(parser.judge(payloads, self.cities)) as judged:
             # All unregistered names fall into one group, so there is at most one row more than there are feeds.
-            totals = judged.groupBy(F.when(registered, F.col("feed")).alias("feed"))
-            totals = totals.agg(F.sum("record_count").alias("records"), F.count_if(rejected).alias("rejected")).collect()
+            totals = (
+                judged.groupBy(F.when(registered, F.col("feed")).alias("feed"))
+                .agg(F.sum("record_count").alias("records"), F.count_if(rejected).alias("rejected"))
+                .collect()
+            )
 
             writes, sent = [], {}
             for total in totals:

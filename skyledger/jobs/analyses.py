@@ -49,7 +49,8 @@ def short_gap_interpolation(spark: SparkSession, data_dir: str, max_gap_hours: i
 def city_hour_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weather and air quality side by side, one row per city and hour, in month partitions."""
     data = Dataset(spark, data_dir)
-    return Warehouse.scratch(spark).save("city_hours", weather.city_hours(data.hourly_weather(), data.air_quality()), monthly=True)
+    hours = weather.city_hours(data.hourly_weather(), data.air_quality())
+    return Warehouse.scratch(spark).save("city_hours", hours, monthly=True)
 
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

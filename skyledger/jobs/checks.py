@@ -22,7 +22,8 @@ CHECKED_AT = datetime(2026, 3, 1)
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every payload that yields no records to the quarantine, untouched. Returns each with its reason."""
     data, quarantine = Dataset(spark, data_dir), Warehouse.scratch(spark).payload_quarantine()
-    quarantine.append(PositionalParser(data.feeds()).judge(data.payloads(), data.cities()).where(F.col("reason").isNotNull()))
+    judged = PositionalParser(data.feeds()).judge(data.payloads(), data.cities())
+    quarantine.append(judged.where(F.col("reason").isNotNull()))
     return quarantine.read().select("fetch_id", "feed", "run_id", "city", "reason")
 
 
@@ -43,6 +44,17 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_checks.schema_drift(data.payloads(), data.feeds())
 
 
+def api_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests and unusable answers per feed and day, and how many cities were left without any data."""
+    data = Dataset(spark, data_dir)
+    return payload_checks.daily_api_health(data.payloads(), data.cities(), data.feeds())
+
+
+def run_states_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's runs per day by state, including the days on which the scheduler started none."""
+    return run_checks.daily_run_states(Dataset(spark, data_dir).runs())
+
+
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that cannot be loaded to a dead-letter table, untouched. Returns each with its reason."""
     decoded = decode(spread(Dataset(spark, data_dir).messages(), "msg_offset"))
@@ -87,7 +99,14 @@ def city_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CHECKED
 
 def missing_hour_ranges(spark: SparkSession, data_dir: str, run_date: date = CHECKED_AT.date()) -> DataFrame:
     """The holes in the hourly series, and how many days back a backfill on ``run_date`` must reach for each."""
-    return store_checks.missing_hours(Dataset(spark, data_dir).analytic_tables(HOURLY_WEATHER.name, AIR_QUALITY.name), run_date)
+    hourly_tables = Dataset(spark, data_dir).analytic_tables(HOURLY_WEATHER.name, AIR_QUALITY.name)
+    return store_checks.missing_hours(hourly_tables, run_date)
+
+
+def backfill_request_plan(spark: SparkSession, data_dir: str, run_date: date = CHECKED_AT.date()) -> DataFrame:
+    """The API requests that would close every hole in the hourly series: one per feed and city that has any."""
+    data = Dataset(spark, data_dir)
+    return store_checks.backfill_requests(missing_hour_ranges(spark, data_dir, run_date), data.cities(), data.feeds())
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger import schemas
 from skyledger.operators.readings import stacked, with_month
 from skyledger.session import run_together
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.feeds import AIR_QUALITY, BUILT_IN_FEEDS, Feed
+from skyledger.sources.feeds import AIR_QUALITY, BUILT_IN_FEEDS, TABLE_SUFFIX, Feed
 from skyledger.stores.table import Table
 from skyledger.stores.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def copy_analytic_tables(
     data: Dataset, warehouse: Warehouse, feeds: Iterable[Feed] = BUILT_IN_FEEDS.values()
 ) -> dict[str, Table]:
     """Copy the feeds' analytic tables into month partitions. Returns the copies by table name."""
-    tables = {f"{feed.name}_metrics": warehouse.analytic(feed.topic) for feed in feeds}
+    tables = {feed.name + TABLE_SUFFIX: warehouse.analytic(feed.topic) for feed in feeds}
 
     def copy(name: str) -> None:
         tables[name].append(with_month(data.table(name, schemas.ANALYTIC)))

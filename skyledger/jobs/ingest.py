@@ -17,7 +17,7 @@ from skyledger.ingest.feed_run import run_feeds
 from skyledger.ingest.loader import Loader
 from skyledger.ingest.publisher import Publisher
 from skyledger.jobs.copies import copy_analytic_tables, rows_per_month
-from skyledger.operators.readings import stacked
+from skyledger.operators.readings import READING, stacked
 from skyledger.plans.dashboards import daily_trends
 from skyledger.scratch import materialize
 from skyledger.session import run_together
@@ -94,11 +94,12 @@ def run_all_feeds(spark: SparkSession, data_dir: str, names: Sequence[str] = tup
     run_feeds(warehouse, names, data.payloads(), data.cities(), feeds)
     key = ["table_name", "event_month"]
     counts = rows_per_month(tables, "rows_after").join(before, key, "left").fillna(0, ["rows_before"])
-    return counts.select(*key, "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_after")
+    added = F.col("rows_after") - F.col("rows_before")
+    return counts.select(*key, "rows_before", added.alias("rows_added"), "rows_after")
 
 
 def ingest_then_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest hourly weather into a copy of its table, then chart daily temperature and precipitation from that table."""
+    """Ingest hourly weather into a copy of its table, then chart daily temperature and precipitation from it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     (table,) = copy_analytic_tables(data, warehouse, [HOURLY_WEATHER]).values()
     run_feeds(warehouse, HOURLY_WEATHER.name, data.payloads(), data.cities(), data.feeds())
@@ -165,7 +166,7 @@ def load_restart_between_sinks(spark: SparkSession, data_dir: str, topic: str =
     Loader(warehouse, topic).load_pending(messages)
 
     stores = {"analytic": warehouse.analytic(topic), "lake": warehouse.lake(topic)}
-    rows = stacked({name: table.read().select("city", "metric", "event_time", "value") for name, table in stores.items()}, "store")
+    rows = stacked({name: table.read().select(*READING, "value") for name, table in stores.items()}, "store")
     return rows.groupBy("city", "metric", day_of("event_time").alias("day")).agg(
         *[F.count_if(F.col("store") == name).alias(f"{name}_rows") for name in stores],
         F.max(F.when(F.col("store") == "lake", F.col("value"))).alias("lake_max_value"),

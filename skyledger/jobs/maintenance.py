@@ -26,13 +26,14 @@ _FIRST_BATCH = Load("topic", 0)
 
 
 def monthly_retention(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 2, 10)) -> DataFrame:
-    """Drop the months that end before the cutoff from each analytic table. Returns each month's rows before and after."""
+    """Drop the months that end before the cutoff from each analytic table. Returns the rows before and after."""
     tables = copy_analytic_tables(Dataset(spark, data_dir), Warehouse.scratch(spark))
     before = materialize(rows_per_month(tables, "rows_before"), "rows-before")
     for table in tables.values():
         apply_retention(table, cutoff)
     counts = before.join(rows_per_month(tables, "rows_after"), ["table_name", "event_month"], "left")
-    return counts.select(*before.columns, F.col("rows_after").isNull().alias("dropped"), "rows_after").fillna(0, ["rows_after"])
+    after = F.col("rows_after")
+    return counts.select(*before.columns, after.isNull().alias("dropped"), F.zeroifnull(after).alias("rows_after"))
 
 
 def time_range_extract(
@@ -45,7 +46,8 @@ def time_range_extract(
     warehouse = Warehouse.scratch(spark)
     tables = copy_analytic_tables(Dataset(spark, data_dir), warehouse)
     rows = stacked({name: read_range(table, since, until) for name, table in tables.items()})
-    return warehouse.save("extract", rows.select("table_name", "event_time", "city", "metric", "value", "unit", "ingested_at"))
+    extract = rows.select("table_name", "event_time", "city", "metric", "value", "unit", "ingested_at")
+    return warehouse.save("extract", extract)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
@@ -77,7 +79,8 @@ def lake_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> Dat
 def lake_archive(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 2, 1)) -> DataFrame:
     """Move the lake's rows from before the cutoff to its archive. Returns what each city has in both places."""
     warehouse = Warehouse.scratch(spark)
-    lake, archive = copy_lake(warehouse, Dataset(spark, data_dir).air_quality_lake()), warehouse.archive(AIR_QUALITY.topic)
+    lake = copy_lake(warehouse, Dataset(spark, data_dir).air_quality_lake())
+    archive = warehouse.archive(AIR_QUALITY.topic)
     archive_before(lake, archive, cutoff)
     is_live = F.col("place") == "live"
     return (

@@ -32,4 +32,5 @@ def statement(job: str) -> str:
     body = read(f"{job}.sql")
     if not shared:
         return body
-    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in shared.items()) + f"\nSELECT * FROM (\n{body})"
+    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in shared.items())
+    return f"WITH {tables}\nSELECT * FROM (\n{body})"

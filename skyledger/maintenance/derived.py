@@ -14,6 +14,8 @@ from skyledger.stores.layouts import LOAD_ID, Layout, by_month
 from skyledger.stores.table import Load
 from skyledger.stores.warehouse import Warehouse
 
+_INITIAL = Load("initial", 0)
+
 
 class LatestReadings:
     """A table with one row per reading, in month partitions, in which overlapping runs update each other."""
@@ -25,7 +27,7 @@ class LatestReadings:
 
     def initialize(self, analytic: DataFrame) -> None:
         """Fill the empty table from an analytic table."""
-        self.table.append(with_month(latest_copies(analytic)).withColumn("inserted_by", F.lit("initial")), Load("initial", 0))
+        self.table.append(with_month(latest_copies(analytic)).withColumn("inserted_by", F.lit(_INITIAL.id)), _INITIAL)
 
     def upsert(self, records: DataFrame, load: Load) -> None:
         """Merge records in. The newer copy of a reading wins, and only the months that they fall into are rewritten."""
@@ -34,7 +36,8 @@ class LatestReadings:
 
     def actions(self, load: Load) -> DataFrame:
         """The whole table, and whether the last merge, ``load``, ``inserted``, ``updated`` or ``kept`` each row."""
-        action = F.when(F.col("inserted_by") == load.id, "inserted").when(F.col(LOAD_ID) == load.id, "updated").otherwise("kept")
+        is_new, is_changed = F.col("inserted_by") == load.id, F.col(LOAD_ID) == load.id
+        action = F.when(is_new, "inserted").when(is_changed, "updated").otherwise("kept")
         return self.table.read_with_loads().select(*self.COLUMNS, action.alias("action"))
 
     @staticmethod
@@ -73,7 +76,7 @@ class DailyRollup:
 
     def initialize(self, analytic: DataFrame) -> None:
         """Fill the empty table from an analytic table."""
-        self.table.append(self._summary(analytic), Load("initial", 0))
+        self.table.append(self._summary(analytic), _INITIAL)
 
     def fold_in(self, records: DataFrame, load: Load) -> None:
         """Add records to the summary. Sums must not be added twice, so a ``load`` that was applied is skipped."""

@@ -62,10 +62,11 @@ def compact(lake: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     if scattered["rows"]:
         rows = lookup(stored, inventory.where(is_scattered).select(*partition, "target_files"), partition)
         file_no = F.pmod(F.xxhash64("file_name", "row_index"), F.col("target_files"))
+        rows = rows.select(*columns, file_no.alias("file_no"))
         tasks = max(lake.spark.sparkContext.defaultParallelism, scattered["rows"] // rows_per_file)
         expected = _Fingerprint(scattered["rows"], int(scattered["checksum"]))
         lake.replace_partitions(
-            rows.repartition(tasks, *partition, file_no),
+            rows.repartition(tasks, *partition, "file_no"),
             verify=partial(_verify, columns=columns, expected=expected, what=f"compacted rows of {lake.name}"),
             shuffle=False,
         )

@@ -7,21 +7,21 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import at, month_number
+from skyledger.functions.times import at, in_utc, month_number
 from skyledger.session import collect_few
 from skyledger.stores.table import MAX_CALENDAR_PARTITIONS, Table
 
 
 def read_range(table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-    """The rows with ``since <= event_time < until``, given as UTC times without a zone.
+    """The rows with ``since <= event_time < until``.
 
     Spark cannot tell from a bound on ``event_time`` which month folders to skip, so both bounds are stated twice.
     """
     rows, month, time = table.read(), F.col("event_month"), F.col("event_time")
     if since is not None:
-        rows = rows.where((month >= month_number(since)) & (time >= at(since)))
+        rows = rows.where((month >= month_number(in_utc(since))) & (time >= at(since)))
     if until is not None:
-        rows = rows.where((month <= month_number(until - timedelta(microseconds=1))) & (time < at(until)))
+        rows = rows.where((month <= month_number(in_utc(until) - timedelta(microseconds=1))) & (time < at(until)))
     return rows
 
 

@@ -1,21 +1,19 @@
 """Hours whose values are each plausible but do not fit together, such as high PM2.5 beside low PM10.
 
 Every city is modelled as one multivariate normal distribution, and an hour is scored by its Mahalanobis
-distance over the metrics that it has. Spark computes the moments and the scores; only the inversion of
-one small matrix per city and set of metrics runs in numpy.
+distance over the metrics that it has. Spark aggregates the moments and joins them back to the hours, which
+are then scored batch by batch, wherever they lie.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import computed_once
+from skyledger.functions.expressions import built_once, computed_once
+from skyledger.models import mahalanobis
 from skyledger.operators.joins import lookup
 from skyledger.plans.quality import PLAUSIBLE_RANGES, in_standard_units
 from skyledger.plans.weather import city_hours
@@ -31,16 +29,18 @@ METRICS = (*SYMMETRIC, *SKEWED)
 MIN_HOURS = 48
 # One hour in ten thousand scores higher by chance.
 THRESHOLD = 3.72
-# No combination of metrics is trusted to vary less than this share of a single one.
-MIN_EIGENVALUE = 0.01
 
 
 def plausible_hours(hourly: DataFrame, air_quality: DataFrame) -> DataFrame:
-    """The city hours with every value in range: ``values`` in the order of ``METRICS``, the skewed ones as logarithms."""
+    """Each city hour's ``values`` in the order of ``METRICS``, the skewed ones as logarithms.
+
+    A value out of range is left to the range check and counts as missing here, so that one broken source
+    does not hide what happens in the others.
+    """
     hours = city_hours(in_standard_units(hourly), in_standard_units(air_quality))
-    in_range = [F.coalesce(F.col(name).between(*limits), F.lit(True)) for name, limits in PLAUSIBLE_RANGES.items()]
-    values = F.array(*[F.col(name) for name in SYMMETRIC], *[F.log1p(name) for name in SKEWED])
-    return hours.where(reduce(and_, in_range)).select("city", "event_time", values.alias("values"))
+    plausible = {name: F.when(F.col(name).between(*PLAUSIBLE_RANGES[name]), F.col(name)) for name in METRICS}
+    values = F.array(*SYMMETRIC, *[F.log1p(name) for name in SKEWED])
+    return hours.withColumns(plausible).select("city", "event_time", values.alias("values"))
 
 
 def fit_profiles(hours: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
@@ -48,69 +48,37 @@ def fit_profiles(hours: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
 
     The mean is null for a metric that has too few hours or never varies, which takes it out of the model.
     """
-    values = [F.col("values")[index] for index in range(len(METRICS))]
-    means = [F.when((F.count(value) >= min_hours) & (F.min(value) < F.max(value)), F.avg(value)) for value in values]
-    covariances = [F.covar_pop(values[row], values[column]) for row in range(len(values)) for column in range(row, len(values))]
-    return hours.groupBy("city").agg(F.array(*means).alias("means"), F.array(*covariances).alias("covariances"))
+    return hours.groupBy("city").agg(*_moments(min_hours))
 
 
-def precision_matrix(covariances: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """The flattened inverse of the covariance of the present metrics, with zeros for the others."""
-    size = len(present)
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = np.nan_to_num(np.asarray(covariances, dtype=float))
-    chosen = np.ix_(present, present)
-    covariance = (upper + np.triu(upper, 1).T)[chosen]
-    scale = np.outer(*[np.sqrt(np.diag(covariance))] * 2)
-    # Covariances of pairs come from different hours and need not fit together, hence the floor.
-    eigenvalues, vectors = np.linalg.eigh(covariance / scale)
-    precision = np.zeros((size, size))
-    precision[chosen] = (vectors / np.maximum(eigenvalues, MIN_EIGENVALUE)) @ vectors.T / scale
-    return precision.ravel()
+@built_once
+def _moments(min_hours: int) -> list[Column]:
+    values = [F.get("values", index) for index in range(len(METRICS))]
+    means = [F.when((F.count(value) >= min_hours) & (F.min(value) < F.max(value)), F.avg(value)) for value in values]
+    covariances = [F.covar_pop(one, other) for one, other in combinations_with_replacement(values, 2)]
+    return [F.array(*means).alias("means"), F.array(*covariances).alias("covariances")]
 
 
 def score_hours(hours: DataFrame, profiles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``metric_count``, ``score``, ``is_anomaly`` and ``suspect_metric`` to the hours with two or more modelled metrics.
+    """Add ``metric_count``, ``score``, ``is_anomaly`` and ``suspect_metric`` to hours with several modelled metrics.
 
     The score is on the scale of a standard normal variable whatever the number of metrics (Wilson and
     Hilferty, 1931). The suspect is the metric that lies farthest from what the others predict for it.
     """
-    send_with_tasks(precision_matrix)
-    size = len(METRICS)
-
-    @F.pandas_udf("array<double>")
-    def invert(covariances: pd.Series, present: pd.Series) -> pd.Series:
-        return pd.Series([precision_matrix(one, np.asarray(mask, dtype=bool)) for one, mask in zip(covariances, present)])
-
-    centred = lookup(hours, profiles.select("city", "means"), ["city"])
-    centred = computed_once(centred, offsets=F.zip_with("values", "means", lambda value, mean: value - mean)).drop("means")
-    centred = computed_once(
-        centred,
-        present=F.transform("offsets", lambda offset: offset.isNotNull()),
-        metric_count=F.array_size(F.array_compact("offsets")),
-    ).where(F.col("metric_count") >= 2)
-    patterns = centred.select("city", "present").distinct().join(profiles, "city")
-    precisions = materialize(patterns.select("city", "present", invert("covariances", "present").alias("precision")), "precisions")
-
-    offsets = [F.coalesce(F.col("offsets")[index], F.lit(0.0)) for index in range(size)]
-    precision, pulls, count = F.col("precision"), F.col("pulls"), F.col("metric_count")
-    pulled = computed_once(
-        lookup(centred, precisions, ["city", "present"]),
-        pulls=F.array(*[sum(precision[row * size + column] * offsets[column] for column in range(size)) for row in range(size)]),
-    )
-    squared_distance = F.greatest(sum(offset * pulls[index] for index, offset in enumerate(offsets)), F.lit(0.0))
-    variance = 2 / (9 * count)
-    surprises = [
-        F.struct(F.try_divide(F.pow(pulls[index], 2), precision[index * (size + 1)]).alias("surprise"), F.lit(name).alias("metric"))
-        for index, name in enumerate(METRICS)
-    ]
-    score = F.round((F.cbrt(squared_distance / count) - (1 - variance)) / F.sqrt(variance), 6)
-    return pulled.select(
+    send_with_tasks(mahalanobis.distances)
+    measure = F.arrow_udf(mahalanobis.distances, "count int, squared double, suspect int")
+    count = F.col("distance.count")
+    share = F.try_divide(F.lit(1), count)
+    variance = share * 2 / 9
+    score = F.round((F.cbrt(F.col("distance.squared") * share) - (1 - variance)) / F.sqrt(variance), 6)
+    profiled = lookup(hours, profiles, ["city"])
+    measured = computed_once(profiled, distance=measure("city", "values", "means", "covariances"))
+    return measured.where(count >= 2).select(
         *hours.columns,
-        count,
+        count.alias("metric_count"),
         score.alias("score"),
         (score > threshold).alias("is_anomaly"),
-        F.greatest(*surprises).metric.alias("suspect_metric"),
+        F.get(F.lit(list(METRICS)), F.col("distance.suspect")).alias("suspect_metric"),
     )
 
 

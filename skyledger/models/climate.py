@@ -33,7 +33,7 @@ def city_medians(hourly: DataFrame) -> DataFrame:
 
 def climate_clusters(hourly: DataFrame, clusters: int = 4) -> DataFrame:
     """Each city's medians and its k-means ``cluster`` on their standard scores, numbered from the coldest centre."""
-    moments = {f"{kind}_{name}": measure(name) for name in MEDIANS for kind, measure in (("mean", F.avg), ("sd", F.stddev_pop))}
+    moments = {f"mean_{name}": F.avg(name) for name in MEDIANS} | {f"sd_{name}": F.stddev_pop(name) for name in MEDIANS}
     cities, measured = materialize_measured(city_medians(hourly), "medians", **moments)
     if not measured["count"]:
         return cities.withColumn("cluster", F.lit(0))

@@ -19,7 +19,7 @@ MAX_PM25 = 1000
 
 
 def pm25_examples(hourly: DataFrame, air_quality: DataFrame) -> DataFrame:
-    """The city hours with a plausible PM2.5 reading (``actual``) and a plausible wind speed, and their precipitation."""
+    """The city hours with a plausible PM2.5 reading (``actual``) and wind speed, and their precipitation."""
     weather = ["wind_speed_kmh", "precipitation_mm"]
     hours = city_hours(hourly.where(F.col("metric").isin(weather)), air_quality.where(F.col("metric") == "pm2_5"))
     usable = F.col("pm2_5").between(0, MAX_PM25) & F.col("wind_speed_kmh").between(*PLAUSIBLE_RANGES["wind_speed_kmh"])
@@ -57,10 +57,12 @@ class Pm25Model:
         """Learn from ``pm25_examples``, which are read twice."""
         means = {"level": F.log1p("actual"), **{f"mean_{name}": term for name, term in _terms().items()}}
         levels = examples.groupBy("city").agg(
-            F.avg("actual").alias("baseline"), *[F.round(F.avg(term), DIGITS).alias(name) for name, term in means.items()]
+            F.avg("actual").alias("baseline"),
+            *[F.round(F.avg(term), DIGITS).alias(name) for name, term in means.items()],
         )
         levels = materialize(levels, "pm25-levels")
-        return cls(levels, fit_linear(lookup(examples, levels, ["city"]), _features(), F.log1p("actual") - F.col("level")))
+        above_level = F.log1p("actual") - F.col("level")
+        return cls(levels, fit_linear(lookup(examples, levels, ["city"]), _features(), above_level))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Pm25Model:

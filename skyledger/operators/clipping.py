@@ -7,13 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.expressions import named
 from skyledger.scratch import materialize, materialize_measured
 
-WINDOW_VALUES = 20_000
+WINDOW_VALUES = 100_000
 
 # A value exactly on the limit is kept, whatever the last bits of the standard deviation are.
 _ON_THE_LIMIT = 1 + 1e-9
 
+# Gives every row some aggregates of its group.
+_AddTotals = Callable[[DataFrame, dict[str, Column]], DataFrame]
+
 
 def sigma_clip(
     rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int, window_values: int = WINDOW_VALUES
@@ -23,63 +27,71 @@ def sigma_clip(
     Each pass discards the values more than ``sigmas`` population standard deviations from the mean of
     those still kept. All work is done on a histogram of ``value``. Groups with at most ``window_values``
     distinct values make all their passes after a single shuffle; larger ones stay spread over the
-    cluster and take one aggregation and one join per pass.
+    cluster, and get their totals by aggregations and joins.
     """
     keys = list(keys)
-    histogram = rows.groupBy(*keys, F.col("value").cast("double").alias("value")).agg(F.count("*").alias("weight"))
-    histogram = materialize(histogram.withColumn("discarded_in", F.lit(None).cast("int")), "histogram")
+    histogram = rows.groupBy(*keys, F.col("value").cast("double").alias("value")).count()
+    histogram = materialize(histogram.withColumns({"kept": F.col("count"), "discarded_in": F.lit(0)}), "histogram")
     sizes = histogram.groupBy(*keys).count()
     large, measured = materialize_measured(sizes.where(F.col("count") > window_values).select(*keys), "large-groups")
-
-    group = Window.partitionBy(*keys)
-    clipped = histogram.join(large, keys, "left_anti") if measured["count"] else histogram
-    for number in range(1, max_passes + 1):
-        clipped = _discard(clipped.withColumns(_moments(lambda total: total.over(group))), number, sigmas)
-
-    if measured["count"]:
-        spread_out = histogram.join(large, keys, "left_semi")
-        for number in range(1, max_passes + 1):
-            moments = spread_out.groupBy(*keys).agg(*_named(_moments()))
-            spread_out, outcome = materialize_measured(
-                _discard(spread_out.join(moments, keys), number, sigmas), "clipped", last=F.max("discarded_in")
-            )
+    clipping = _Clipping(keys, sigmas, max_passes)
+    if not measured["count"]:
+        return clipping.of_small_groups(histogram)
+    small_groups = clipping.of_small_groups(histogram.join(large, keys, "left_anti"))
+    return small_groups.unionByName(clipping.of_large_groups(histogram.join(large, keys, "left_semi")))
+
+
+class _Clipping:
+    """The passes over a histogram, in which ``kept`` is a value's count, or 0 once it has been discarded."""
+
+    def __init__(self, keys: list[str], sigmas: float, max_passes: int):
+        self.keys = keys
+        self.numbers = range(1, max_passes + 1)
+        kept, value = F.col("kept"), F.col("value")
+        self.mean = F.col("_total") / F.col("_kept")
+        self.spread = F.sqrt(F.col("_squares") / F.col("_kept"))
+        # Squares are summed after the mean is known, so that a high level costs the spread no digits.
+        self.sums = {"_kept": F.sum(kept), "_total": F.sum(kept * value)}
+        self.squares = {"_squares": F.sum(kept * (value - self.mean) * (value - self.mean))}
+        self.too_far = (kept > 0) & (F.abs(value - self.mean) > sigmas * _ON_THE_LIMIT * self.spread)
+        self.still_kept = F.when(self.too_far, 0).otherwise(kept)
+
+    def of_small_groups(self, histogram: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*self.keys)
+
+        def add_totals(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+            return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+
+        for number in self.numbers:
+            histogram = self._one_pass(histogram, number, add_totals)
+        return self._summary(histogram, add_totals)
+
+    def of_large_groups(self, histogram: DataFrame) -> DataFrame:
+        def add_totals(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+            return rows.join(materialize(rows.groupBy(*self.keys).agg(*named(totals)), "totals"), self.keys)
+
+        for number in self.numbers:
+            clipped = self._one_pass(histogram, number, add_totals)
+            histogram, outcome = materialize_measured(clipped, "clipped", last=F.max("discarded_in"))
             if outcome["last"] != number:
                 break
-        clipped = clipped.unionByName(spread_out)
-
-    summary = clipped.groupBy(*keys).agg(
-        F.sum("weight").alias("count"), F.coalesce(F.max("discarded_in"), F.lit(0)).alias("passes"), *_named(_moments())
-    )
-    mean, spread = _mean_and_spread()
-    return summary.select(*keys, "count", "kept", "passes", mean.alias("mean"), spread.alias("spread"))
-
-
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def _moments(over: Callable[[Column], Column] = lambda total: total) -> dict[str, Column]:
-    """Aggregates over the values still kept, from which ``_mean_and_spread`` follows."""
-    is_kept = F.col("discarded_in").isNull()
-    weight, value = F.when(is_kept, F.col("weight")), F.when(is_kept, F.col("value"))
-    totals = {
-        "kept": F.sum(weight),
-        "total": F.sum(weight * value),
-        "squares": F.sum(weight * value * value),
-        "least": F.min(value),
-        "greatest": F.max(value),
-    }
-    return {name: over(total) for name, total in totals.items()}
-
-
-def _mean_and_spread() -> tuple[Column, Column]:
-    constant = F.col("least") == F.col("greatest")
-    mean = F.col("total") / F.col("kept")
-    variance = F.greatest(F.col("squares") / F.col("kept") - mean * mean, F.lit(0.0))
-    return F.when(constant, F.col("least")).otherwise(mean), F.when(constant, 0.0).otherwise(F.sqrt(variance))
-
-
-def _discard(histogram: DataFrame, number: int, sigmas: float) -> DataFrame:
-    mean, spread = _mean_and_spread()
-    too_far = (spread > 0) & (F.abs(F.col("value") - mean) > sigmas * _ON_THE_LIMIT * spread)
-    return histogram.withColumn("discarded_in", F.coalesce("discarded_in", F.when(too_far, number))).drop(*_moments())
+        return self._summary(histogram, add_totals)
+
+    def _with_moments(self, histogram: DataFrame, add_totals: _AddTotals) -> DataFrame:
+        return add_totals(add_totals(histogram, self.sums), self.squares)
+
+    def _one_pass(self, histogram: DataFrame, number: int, add_totals: _AddTotals) -> DataFrame:
+        discarded_in = F.coalesce(F.when(self.too_far, number), "discarded_in")
+        return self._with_moments(histogram, add_totals).select(
+            *self.keys, "value", "count", self.still_kept.alias("kept"), discarded_in.alias("discarded_in")
+        )
+
+    def _summary(self, histogram: DataFrame, add_totals: _AddTotals) -> DataFrame:
+        groups = self._with_moments(histogram, add_totals).groupBy(*self.keys)
+        return groups.agg(
+            F.sum("count").alias("count"),
+            F.sum("kept").alias("kept"),
+            F.max("discarded_in").alias("passes"),
+            F.max(self.mean).alias("mean"),
+            F.max(self.spread).alias("spread"),
+        )

@@ -31,15 +31,15 @@ def least_connected(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         return links.join(links.groupBy(*key).agg(F.least(F.min(other), node).alias("least")), key)
 
     # Links always point from the greater node to the lesser.
-    links = edges.where(node != other).select(*by, F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+    downwards = link(F.greatest(node, other), F.least(node, other))
+    links = edges.where(node != other).select(*by, F.inline(F.array(downwards)))
     before = None
     while True:
         both_ways = links.select(*by, F.inline(F.array(link(node, other), link(other, node))))
         large_star = with_least(both_ways).where(other > node).select(*by, other.alias("node"), least.alias("other"))
-        small_star = with_least(large_star).select(*by, F.when(other == least, node).otherwise(other).alias("node"), least)
-        links, state = materialize_measured(
-            small_star.withColumnRenamed("least", "other").distinct(), "links", checksum=checksum(*key, "other")
-        )
+        moved = link(F.when(other == least, node).otherwise(other), least)
+        small_star = with_least(large_star).select(*by, F.inline(F.array(moved)))
+        links, state = materialize_measured(small_star.distinct(), "links", checksum=checksum(*key, "other"))
         if state == before or not state["count"]:
             return links.withColumnRenamed("other", "root")
         before = state
@@ -64,19 +64,22 @@ def proximity_regions(places: DataFrame, by: Sequence[str], link_km: float) -> D
     )
     cells = materialize(cells.withColumn("node", F.col("first.place")), "cells")
     roots = least_connected(_cell_links(places, cells, by, link_km), by)
-    labelled = cells.join(roots, [*by, "node"], "left").select(*cell, "size", F.coalesce("root", "node").alias("region"))
+    region = F.coalesce("root", "node").alias("region")
+    labelled = cells.join(roots, [*by, "node"], "left").select(*cell, "size", region)
     sizes = labelled.groupBy(*by, "region").agg(F.sum("size").alias("region_size"))
     return places.join(labelled.join(sizes, [*by, "region"]), cell).select(*by, "place", "region", "region_size")
 
 
 def _cell_links(places: DataFrame, cells: DataFrame, by: Sequence[str], link_km: float) -> DataFrame:
     """The pairs of cells (``node``, ``other``) between which some two places are within the distance."""
-    # A link is at most sqrt(3) sides long, so it ends at most two cells away. Steps above 62 look forward only.
+    # A link is at most sqrt(3) sides long, so it ends within a cube of 5 x 5 x 5 cells. These are numbered from 0
+    # to 124, with the cell itself as 62. The higher numbers look forward only, so each pair is met once.
     step = F.col("step")
     offsets = (F.floor(step / 25) - 2, F.floor(step / 5) % 5 - 2, step % 5 - 2)
     nearby = F.struct(*[(F.col("cell")[axis] + offset).alias(axis) for axis, offset in zip(geo.AXES, offsets)])
     others = cells.select(*by, F.col("cell").alias("target"), F.struct("size", "first", "low", "high").alias("there"))
     here, there = F.col("first"), F.col("there")
+    between_firsts = geo.distance_km(here.latitude, here.longitude, there.first.latitude, there.first.longitude)
     pairs = (
         cells.withColumn("step", F.explode(F.sequence(F.lit(63), F.lit(124))))
         .withColumn("target", nearby)
@@ -88,7 +91,7 @@ def _cell_links(places: DataFrame, cells: DataFrame, by: Sequence[str], link_km:
             "target",
             "node",
             there.first.place.alias("other"),
-            (geo.distance_km(here.latitude, here.longitude, there.first.latitude, there.first.longitude) <= link_km).alias("linked"),
+            (between_firsts <= link_km).alias("linked"),
             (F.col("size") + there.size > 2).alias("has_more"),
         )
     )

@@ -66,7 +66,8 @@ def nearest_within(
             break
         candidates.append(probes.join(sites.drop("point").join(crowded, cell, "left_anti"), cell))
         side /= SHRINK
-        sites = materialize(sites.join(crowded, cell, "left_semi").withColumn("part", geo.cell_of(point, side)), "sites")
+        sites = sites.join(crowded, cell, "left_semi")
+        sites = materialize(sites.withColumn("part", geo.cell_of(point, side)), "sites")
         probes = materialize(_promising_parts(probes, sites, cell, identity, radius_km), "probes")
         sites = sites.drop("cell").withColumnRenamed("part", "cell")
 

@@ -7,7 +7,7 @@ slice carries totals and neighbours over the cuts. Results are exact wherever th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -45,6 +45,14 @@ class GroupOrder:
         cuts, found = materialize_measured(cuts.agg(F.array_sort(F.collect_set("cut")).alias("_cuts")), "cuts")
         return cls(keys, order, cuts if found["count"] else None)
 
+    def applied_to(self, rows: DataFrame, work: Callable[[DataFrame, GroupOrder], DataFrame]) -> DataFrame:
+        """Do ``work`` on the cut groups and on the others apart, so that only the cut ones pay for extra passes."""
+        if self.cuts is None:
+            return work(rows, self)
+        keys, cut_groups = list(self.keys), F.broadcast(self.cuts.select(*self.keys))
+        of_whole_groups = work(rows.join(cut_groups, keys, "left_anti"), GroupOrder(self.keys, self.order))
+        return of_whole_groups.unionByName(work(rows.join(cut_groups, keys, "left_semi"), self))
+
     def running_total(self, rows: DataFrame, weight: Column, name: str, group_total: str | None = None) -> DataFrame:
         """Add the sum of ``weight`` up to and including each row and, if asked for, over its whole group."""
         sliced = self._sliced(rows).withColumn("_weight", weight)
@@ -73,7 +81,7 @@ class GroupOrder:
         """Add the value of a never-null ``column`` in the row after; null in the last row of a group."""
         return self._neighbour(rows, column, name, F.lead, F.min_by)
 
-    def _neighbour(self, rows, column, name, shift, at_edge) -> DataFrame:
+    def _neighbour(self, rows: DataFrame, column: str, name: str, shift: Callable, at_edge: Callable) -> DataFrame:
         sliced = self._sliced(rows)
         result = sliced.withColumn(name, shift(column).over(self._window()))
         if self.cuts is not None:
@@ -95,7 +103,8 @@ class GroupOrder:
             steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n)
         )
         joined = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
-        return joined.select(*rows.columns, F.when(cuts.isNotNull(), passed).alias("_slice"))
+        # The rows are read twice from here on: for the summaries of the slices, and for the windows.
+        return materialize(joined.select(*rows.columns, F.when(cuts.isNotNull(), passed).alias("_slice")), "sliced")
 
     def _carried(self, result: DataFrame, sliced: DataFrame, summary: Column, **carries: Column) -> DataFrame:
         """Join ``carries``, which are windows over one ``_summary`` per slice, to the rows of each slice."""

@@ -6,7 +6,7 @@ edge is either a short overlap of rows or a summary of the block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_micros, from_epoch_micros, micros, whole_spans
 
-BLOCK = timedelta(days=7)
+BLOCK = timedelta(days=2)
 
 
 def with_lookback(rows: DataFrame, lookback: timedelta, block: timedelta = BLOCK) -> DataFrame:
@@ -37,6 +37,27 @@ def in_block(series: Sequence[str], *ties: str) -> WindowSpec:
     return Window.partitionBy(*series, "block").orderBy("tick", *ties)
 
 
+def trailing_means(readings: DataFrame, series: Sequence[str], period: Column) -> DataFrame:
+    """Add ``window_count`` and ``window_mean`` over the ``period`` (in microseconds) that ends with each reading.
+
+    A sliding frame adds all its rows up again for every row, which is quadratic in a dense series. With
+    blocks as long as the period, a window is the start of one block and the end of the block before, and
+    both are running totals.
+    """
+    tick, phase, own = epoch_micros("event_time"), F.col("phase"), F.col("own")
+    placed = readings.select("*", F.pmod(tick, period).alias("phase"), F.explode(F.lit([True, False])).alias("own"))
+    placed = placed.withColumn("block_start", tick - phase + F.when(own, 0).otherwise(period))
+    block = Window.partitionBy(*series, "block_start")
+    parts = [
+        (F.when(own, F.col("value")), block.orderBy(phase).rangeBetween(Window.unboundedPreceding, 0)),
+        (F.when(~own, F.col("value")), block.orderBy(phase.desc()).rangeBetween(Window.unboundedPreceding, -1)),
+    ]
+    count = sum(F.count(value).over(frame) for value, frame in parts)
+    total = sum(F.coalesce(F.sum(value).over(frame), F.lit(0.0)) for value, frame in parts)
+    windows = placed.withColumns({"window_count": count, "total": total}).where(own)
+    return windows.select(*readings.columns, "window_count", F.expr("total / window_count").alias("window_mean"))
+
+
 def stretches(
     readings: DataFrame,
     series: Sequence[str],
@@ -55,45 +76,19 @@ def stretches(
     Stretches are first found within each block. Only a block's first and last piece can go on in another
     block, so the second window sees at most two rows per block of a series.
     """
+    steps = (micros(min_step), micros(max_step))
 
-    def numbered(rows: DataFrame, order: WindowSpec, may_join: Column) -> DataFrame:
-        joins = may_join & (F.col("start") - F.lag("end").over(order)).between(micros(min_step), micros(max_step))
-        if same_value:
-            joins &= F.col("peak.value") == F.lag("peak.value").over(order)
-        opened = rows.withColumn("opens", F.when(joins, 0).otherwise(1))
-        return opened.withColumn("piece", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-
-    merged = [
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sum("reading_count").alias("reading_count"),
-        F.sum("total").alias("total"),
-        F.max("peak").alias("peak"),
-    ]
-    tick = F.col("tick")
-    within = Window.partitionBy(*series, "block").orderBy("start")
-    singles = readings.withColumn("tick", epoch_micros("event_time")).select(
-        *series,
-        whole_spans(tick, block).alias("block"),
-        tick.alias("start"),
-        tick.alias("end"),
-        F.lit(1).alias("reading_count"),
-        F.col("value").alias("total"),
-        F.struct("value", (-tick).alias("earliness")).alias("peak"),
-    )
-    on_edge = F.lag("end").over(within).isNull() | F.lead("start").over(within).isNull()
-    pieces = (
-        numbered(singles.withColumn("on_edge", on_edge), within, F.lit(True))
-        .groupBy(*series, "block", "piece")
-        .agg(*merged, F.max("on_edge").alias("on_edge"))
-        .where(F.col("on_edge") | (F.col("reading_count") >= min_readings))
-        .withColumn("inside_block", F.when(~F.col("on_edge"), F.col("block")))
-    )
+    def follows(start: Column, end_before: Column, value: Column, value_before: Column) -> Column:
+        in_step = (start - end_before).between(*steps)
+        return in_step & (value == value_before) if same_value else in_step
+
+    pieces = _pieces_within_blocks(readings, series, follows, min_readings, block)
     across = Window.partitionBy(*series, "inside_block").orderBy("start")
+    continues = (F.col("block") != F.lag("block").over(across)) & follows(
+        F.col("start"), F.lag("end").over(across), F.col("peak.value"), F.lag("peak.value").over(across)
+    )
     return (
-        numbered(pieces, across, F.col("block") != F.lag("block").over(across))
-        .groupBy(*series, "inside_block", "piece")
-        .agg(*merged)
+        _merged(pieces.withColumn("continues", continues), [*series, "inside_block"])
         .where(F.col("reading_count") >= min_readings)
         .select(
             *series,
@@ -105,3 +100,52 @@ def stretches(
             (F.col("total") / F.col("reading_count")).alias("avg_value"),
         )
     )
+
+
+def _pieces_within_blocks(
+    readings: DataFrame, series: Sequence[str], follows: Callable[..., Column], min_readings: int, block: timedelta
+) -> DataFrame:
+    """The stretches of each block that are long enough or touch its edge. ``inside_block`` is null for the latter."""
+    start, value = F.col("start"), F.col("value")
+    within = Window.partitionBy(*series, "block").orderBy(start)
+    links = {
+        "continues": follows(start, F.lag(start).over(within), value, F.lag(value).over(within)),
+        "is_continued": follows(F.lead(start).over(within), start, F.lead(value).over(within), value),
+    }
+    on_edge = F.isnull("continues") | F.isnull("is_continued")
+    as_piece = {
+        "end": start,
+        "reading_count": F.lit(1),
+        "total": value,
+        "peak": F.struct(value, (-start).alias("earliness")),
+        "on_edge": on_edge,
+    }
+    singles = (
+        readings.select(*series, epoch_micros("event_time").alias("start"), value)
+        .withColumn("block", whole_spans(start, block))
+        .withColumns(links)
+        .where(on_edge | F.col("continues") | F.col("is_continued") | F.lit(min_readings <= 1))
+        .withColumns(as_piece)
+    )
+    return (
+        _merged(singles, [*series, "block"])
+        .where(F.col("on_edge") | (F.col("reading_count") >= min_readings))
+        .withColumn("inside_block", F.when(~F.col("on_edge"), F.col("block")))
+    )
+
+
+def _merged(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join each piece that ``continues`` to the one before it in its group."""
+    so_far = Window.partitionBy(*group).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        pieces.withColumn("stretch_no", F.count_if(~F.col("continues").eqNullSafe(True)).over(so_far))
+        .groupBy(*group, "stretch_no")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("reading_count").alias("reading_count"),
+            F.sum("total").alias("total"),
+            F.max("peak").alias("peak"),
+            F.max("on_edge").alias("on_edge"),
+        )
+    )

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
+from skyledger.functions.aggregates import for_metric
+from skyledger.functions.expressions import named
 from skyledger.functions.times import HOUR, micros
 from skyledger.operators.clipping import sigma_clip
 from skyledger.operators.components import proximity_regions
 from skyledger.operators.nearest import cells_in_reach, nearest_within, search_side
 from skyledger.operators.readings import READING, SERIES, latest_copies, latest_of, with_month, without_sentinels
-from skyledger.operators.series import in_block, stretches, with_lookback
+from skyledger.operators.series import stretches, trailing_means
 from skyledger.plans.dashboards import per_day_and_city
 from skyledger.scratch import materialize
 
@@ -52,19 +54,11 @@ def monthly_rollup(air_quality: DataFrame) -> DataFrame:
 
 def rolling_means(air_quality: DataFrame) -> DataFrame:
     """For each reading the mean over its pollutant's trailing period; null if too few readings fall into it."""
-    counts, means = [], []
-    for metric, (period, needed) in AVERAGING.items():
-        trailing = in_block(SERIES).rangeBetween(1 - micros(period), 0)
-        value = F.when(F.col("metric") == metric, F.col("value"))
-        counts.append(F.count(value).over(trailing))
-        means.append(F.when(counts[-1] >= needed, F.avg(value).over(trailing)))
-    readings = latest_of(air_quality, *AVERAGING).where(_IS_AMOUNT)
-    return (
-        with_lookback(readings, max(period for period, _ in AVERAGING.values()))
-        .withColumns({"window_count": F.greatest(*counts), "rolling_mean": F.coalesce(*means)})
-        .where("own")
-        .select(*READING, "window_count", "rolling_mean")
-    )
+    period = for_metric({metric: micros(length) for metric, (length, _) in AVERAGING.items()})
+    needed = for_metric({metric: count for metric, (_, count) in AVERAGING.items()})
+    windows = trailing_means(latest_of(air_quality, *AVERAGING).where(_IS_AMOUNT), SERIES, period)
+    mean = F.when(F.col("window_count") >= needed, F.col("window_mean"))
+    return windows.select(*READING, "window_count", mean.alias("rolling_mean"))
 
 
 def episodes(
@@ -89,7 +83,8 @@ def daily_ranking(air_quality: DataFrame, places: int = 10, min_readings: int =
     # Both broadcasts hold at most ``places`` rows per calendar day.
     standing = F.struct((-F.col("avg_pm2_5")).alias("lowness"), "city")
     day_before = daily.select(F.date_add("day", 1).alias("day"), "city", standing.alias("standing"))
-    own = day_before.join(F.broadcast(leaders.select("day", "city")), ["day", "city"]).withColumnRenamed("standing", "own")
+    leading = F.broadcast(leaders.select("day", "city"))
+    own = day_before.join(leading, ["day", "city"]).withColumnRenamed("standing", "own")
     previous = (
         day_before.drop("city")
         .join(F.broadcast(own), "day")
@@ -104,7 +99,8 @@ def weather_correlation(hourly: DataFrame, air_quality: DataFrame, min_pairs: in
 
     def side(rows: DataFrame, name: str, value: str) -> DataFrame:
         readings = without_sentinels(latest_copies(rows))
-        return readings.select("city", "event_time", F.col("metric").alias(name), F.col("value").cast("double").alias(value))
+        renamed = {name: F.col("metric"), value: F.col("value").cast("double")}
+        return readings.select("city", "event_time", *named(renamed))
 
     pairs = side(hourly, "weather_metric", "x").join(side(air_quality, "pollutant", "y"), ["city", "event_time"])
     is_defined = (F.count("*") >= min_pairs) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
@@ -117,7 +113,8 @@ def weather_correlation(hourly: DataFrame, air_quality: DataFrame, min_pairs: in
 def baselines(air_quality: DataFrame, sigmas: float = 3, max_passes: int = 10) -> DataFrame:
     """The normal level and spread of each series, once its spikes and sentinels have been clipped away."""
     clipped = sigma_clip(latest_copies(air_quality), SERIES, sigmas, max_passes)
-    return clipped.withColumnsRenamed({"count": "reading_count", "kept": "kept_count", "passes": "rounds", "mean": "baseline"})
+    names = {"count": "reading_count", "kept": "kept_count", "passes": "rounds", "mean": "baseline"}
+    return clipped.withColumnsRenamed(names)
 
 
 def nearest_fill(air_quality: DataFrame, cities: DataFrame, radius_km: float = 100) -> DataFrame:
@@ -125,7 +122,8 @@ def nearest_fill(air_quality: DataFrame, cities: DataFrame, radius_km: float = 1
     covered = materialize(daily_pm25(air_quality).join(cities, "city").drop("reading_count"), "covered")
     # A city is tried only on the days on which some cell around it is covered.
     point = F.col("point")
-    covered_cells = geo.with_point(covered).select("day", geo.cell_of(point, search_side(radius_km)).alias("cell")).distinct()
+    home_cell = geo.cell_of(point, search_side(radius_km))
+    covered_cells = geo.with_point(covered).select("day", home_cell.alias("cell")).distinct()
     blank = (
         geo.with_point(cities)
         .withColumn("cell", F.explode(cells_in_reach(point, radius_km)))

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.aggregates import greatest_row, max_or_zero, mean_or_nan, value_of
+from skyledger.functions.aggregates import greatest_row, max_or, mean_or_nan, value_of
+from skyledger.functions.expressions import named
 from skyledger.functions.times import DAY, at, day_of
 from skyledger.operators.readings import stacked
 
@@ -31,10 +32,11 @@ def _newest_first(chart: DataFrame) -> DataFrame:
     return chart.orderBy(F.desc("day"), "city")
 
 
-def kpi_cards(current: DataFrame, as_of: datetime) -> DataFrame:
-    """Each city's maxima from one day before ``as_of`` on; 0 for a metric that it lacks."""
+def kpi_cards(current: DataFrame, as_of: datetime, missing: float | None = 0) -> DataFrame:
+    """Each city's maxima from one day before ``as_of`` on; ``missing`` for a metric that it lacks."""
     recent = current.where(F.col("event_time") >= at(as_of - DAY))
-    return recent.groupBy("city").agg(*[max_or_zero(value_of(name)).alias(name) for name in KPI_METRICS]).orderBy("city")
+    maxima = [max_or(value_of(name), missing).alias(name) for name in KPI_METRICS]
+    return recent.groupBy("city").agg(*maxima).orderBy("city")
 
 
 def snapshot_cards(current: DataFrame, as_of: datetime) -> DataFrame:
@@ -45,15 +47,11 @@ def snapshot_cards(current: DataFrame, as_of: datetime) -> DataFrame:
     ]
     known = current.where(F.col("event_time") <= at(as_of))
     snapshot_time = F.col("snapshot_time")
+    values = {name: F.when(F.col(name).event_time == snapshot_time, F.col(name).value) for name in SNAPSHOT_METRICS}
     return (
         known.groupBy("city")
         .agg(F.max("event_time").alias("snapshot_time"), *newest)
-        .select(
-            "city",
-            snapshot_time,
-            *[F.when(F.col(name).event_time == snapshot_time, F.col(name).value).alias(name) for name in SNAPSHOT_METRICS],
-            (snapshot_time < at(as_of - DAY)).alias("stale"),
-        )
+        .select("city", snapshot_time, *named(values), (snapshot_time < at(as_of - DAY)).alias("stale"))
     )
 
 

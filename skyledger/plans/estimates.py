@@ -24,7 +24,8 @@ def percentiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     keys = ["table_name", "metric", "event_month"]
     found = F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     groups = with_month(stacked(tables)).groupBy(*keys).agg(F.count("*").alias("row_count"), found.alias("found"))
-    return groups.select(*keys, "row_count", *[F.col("found")[index].alias(name) for index, name in enumerate(PERCENTILES)])
+    picks = [F.get("found", index).alias(name) for index, name in enumerate(PERCENTILES)]
+    return groups.select(*keys, "row_count", *picks)
 
 
 def duplication(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,7 +38,11 @@ def duplication(tables: Mapping[str, DataFrame]) -> DataFrame:
     return (
         with_month(stacked(tables))
         .groupBy("table_name", "event_month")
-        .agg(F.count("*").alias("row_count"), distinct(*READING).alias("approx_readings"), distinct("city").alias("approx_cities"))
+        .agg(
+            F.count("*").alias("row_count"),
+            distinct(*READING).alias("approx_readings"),
+            distinct("city").alias("approx_cities"),
+        )
         .withColumn("copies_per_reading", F.col("row_count") / F.col("approx_readings"))
     )
 

@@ -24,7 +24,8 @@ def is_forecast() -> Column:
 
 def latest_with_copy_count(rows: DataFrame) -> DataFrame:
     """One row per reading: its newest copy's value, unit and ``ingested_at``, and the number of ``copies``."""
-    grouped = rows.groupBy(*READING).agg(greatest_row("ingested_at", "value", "unit").alias("latest"), F.count("*").alias("copies"))
+    latest = greatest_row("ingested_at", "value", "unit").alias("latest")
+    grouped = rows.groupBy(*READING).agg(latest, F.count("*").alias("copies"))
     return grouped.select(*READING, "latest.value", "latest.unit", "latest.ingested_at", "copies")
 
 
@@ -32,7 +33,9 @@ def precipitation_overcount(hourly: DataFrame) -> DataFrame:
     """Per day and city, precipitation summed over all copies beside the sum over the newest ones."""
     readings = hourly.where(F.col("metric") == "precipitation_mm").groupBy("city", "event_time")
     readings = readings.agg(
-        F.count("*").alias("copies"), F.sum("value").alias("total"), greatest_row("ingested_at", "value").alias("latest")
+        F.count("*").alias("copies"),
+        F.sum("value").alias("total"),
+        greatest_row("ingested_at", "value").alias("latest"),
     )
     latest_total = F.col("latest_total_mm")
     return per_day_and_city(
@@ -46,7 +49,10 @@ def precipitation_overcount(hourly: DataFrame) -> DataFrame:
 
 def revisions(rows: DataFrame, order: GroupOrder | None = None) -> DataFrame:
     """The versions of each reading, numbered, each valid from its ``ingested_at`` until the value next changed."""
-    order = order or GroupOrder.fitted_to(rows, READING, ["ingested_at"])
+    return (order or GroupOrder.fitted_to(rows, READING, ["ingested_at"])).applied_to(rows, _versions)
+
+
+def _versions(rows: DataFrame, order: GroupOrder) -> DataFrame:
     loads = rows.groupBy(*READING, "ingested_at").agg(F.max("value").alias("value"))
     changes = order.previous(loads, "value", "value_before").where(~F.col("value").eqNullSafe(F.col("value_before")))
     versions = order.following(order.running_total(changes, F.lit(1), "version_no"), "ingested_at", "valid_to")
@@ -59,10 +65,14 @@ def known_as_of(lake: DataFrame, as_of: datetime) -> DataFrame:
     """Each reading as the lake knew it at ``as_of``, and whether it has been revised since."""
     order = ("ingested_at", "value", "run_id")
     copies = lake.groupBy(*READING).agg(
-        greatest_row(*order, where=F.col("ingested_at") <= at(as_of)).alias("then"), greatest_row(*order[:2]).alias("now")
+        greatest_row(*order, where=F.col("ingested_at") <= at(as_of)).alias("then"),
+        greatest_row("ingested_at", "value").alias("now"),
+    )
+    known = copies.where(F.isnotnull("then")).select(*READING, "then.*", "now")
+    revised = F.col("now.value") != F.col("value")
+    return known.select(
+        *READING, "value", "ingested_at", "run_id", is_forecast().alias("is_forecast"), revised.alias("revised")
     )
-    known = copies.where(F.col("then").isNotNull()).select(*READING, "then.value", "then.ingested_at", "then.run_id", "now")
-    return known.withColumns({"is_forecast": is_forecast(), "revised": F.col("now.value") != F.col("value")}).drop("now")
 
 
 def forecast_errors(hourly: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import computed_once
+from skyledger.functions.expressions import computed_once, named
 from skyledger.functions.json_text import json_elements
 from skyledger.functions.times import HOUR, day_of, epoch_micros, micros, parse_time
 from skyledger.session import spread
 from skyledger.sources.api import FORECAST_DAYS, PAST_DAYS, request_window
 from skyledger.sources.feeds import HOURLY_SECTION, Feeds, feeds_literal, feeds_of
-from skyledger.sources.payloads import HTTP_OK, member, unit_of, with_sections
+from skyledger.sources.payloads import HTTP_OK, PositionalParser, member, unit_of, with_sections
 
 # Members of a section that describe its time axis and are no measurements.
 TIME_AXIS_KEYS = ("time", "interval")
@@ -38,13 +40,14 @@ def window_coverage(
     """Per hourly answer, how its times lie relative to the requested window, and how many of its hours are missing."""
     start, end = request_window(day_of("fetched_at"), past_days, forecast_days)
 
-    def entries(condition) -> Column:
+    def entries(condition: Callable[[Column], Column]) -> Column:
         return F.array_size(F.filter("times", condition)).cast("bigint")
 
     def inside(time: Column) -> Column:
         return (time >= start) & (time < end)
 
     whole_hours = F.filter("times", lambda time: inside(time) & (epoch_micros(time) % micros(HOUR) == 0))
+    hours_missing = 24 * (past_days + forecast_days) - F.array_size(F.array_distinct(whole_hours))
     return _with_times(payloads, feeds).select(
         "fetch_id",
         "feed",
@@ -52,7 +55,7 @@ def window_coverage(
         entries(lambda time: time < start).alias("times_before"),
         entries(lambda time: time >= end).alias("times_after"),
         entries(lambda time: time.isNull()).alias("times_bad"),
-        (24 * (past_days + forecast_days) - F.array_size(F.array_distinct(whole_hours))).cast("bigint").alias("hours_missing"),
+        hours_missing.cast("bigint").alias("hours_missing"),
     )
 
 
@@ -97,5 +100,31 @@ def schema_drift(payloads: DataFrame, feeds: Feeds) -> DataFrame:
             unit_of(api_field).alias("unit"),
             F.array_contains("entry.fields.api_field", api_field).alias("listed"),
         )
-        .agg(F.count("*").alias("payload_count"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("payload_count"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
+def daily_api_health(payloads: DataFrame, cities: DataFrame, feeds: Feeds) -> DataFrame:
+    """Per feed and day, the requests for registered cities that failed, and the cities for which all of them did."""
+    reason = F.col("reason")
+    judged = PositionalParser(feeds).judge(payloads.where(F.col("feed").isin(list(feeds))), cities)
+    counts = {
+        "requests": F.count("*"),
+        "http_errors": F.count_if(reason == "http_error"),
+        "bad_answers": F.count_if(reason != "http_error"),
+    }
+    return (
+        judged.where(~reason.eqNullSafe("unknown_city"))
+        .groupBy("feed", day_of("fetched_at").alias("day"), "city")
+        .agg(*named(counts), F.bool_and(reason.isNotNull()).alias("has_no_data"))
+        .groupBy("feed", "day")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.count("*").alias("cities_asked"),
+            F.count_if("has_no_data").alias("cities_without_data"),
+        )
     )

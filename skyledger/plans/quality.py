@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.aggregates import greatest_row
+from skyledger.functions.aggregates import for_metric, greatest_row
+from skyledger.functions.expressions import named
 from skyledger.functions.times import HOUR, from_epoch_micros, micros
 from skyledger.operators.readings import READING, SERIES, latest_copies, stacked
 from skyledger.operators.series import in_block, stretches, with_lookback
@@ -33,16 +33,11 @@ CONVERSIONS = {
 }
 
 
-def _for_metric(values: Mapping[str, object]) -> Column:
-    """A constant that depends on the row's metric; null for a metric that is not listed."""
-    return F.coalesce(*[F.when(F.col("metric") == metric, F.lit(value)) for metric, value in values.items()])
-
-
 def implausibility() -> Column:
     """``sentinel``, ``too_low`` or ``too_high`` for a value outside its metric's range; null for any other row."""
     value = F.col("value")
-    least = _for_metric({metric: low for metric, (low, _) in PLAUSIBLE_RANGES.items()})
-    greatest = _for_metric({metric: high for metric, (_, high) in PLAUSIBLE_RANGES.items()})
+    least = for_metric({metric: low for metric, (low, _) in PLAUSIBLE_RANGES.items()})
+    greatest = for_metric({metric: high for metric, (_, high) in PLAUSIBLE_RANGES.items()})
     too_low = F.when(value == schemas.SENTINEL, "sentinel").otherwise("too_low")
     return F.when(value < least, too_low).when(value > greatest, "too_high")
 
@@ -54,19 +49,20 @@ def in_standard_units(rows: DataFrame) -> DataFrame:
     null for a row that needed nothing.
     """
     value, unit = F.col("value").cast("double"), F.col("unit")
-    standard = _for_metric(STANDARD_UNITS)
-    converted = F.coalesce(
-        *[F.when((F.col("metric") == metric) & (unit == source), rule(value)) for (metric, source), rule in CONVERSIONS.items()]
-    )
-    deviates = unit != standard
-    status = F.when(converted.isNotNull(), "converted").when(deviates & (unit == ""), "assumed").when(deviates, "unknown")
+    standard = for_metric(STANDARD_UNITS)
+    conversions = [
+        F.when((F.col("metric") == metric) & (unit == source), rule(value))
+        for (metric, source), rule in CONVERSIONS.items()
+    ]
+    converted, deviates = F.coalesce(*conversions), unit != standard
+    outcome = F.when(converted.isNotNull(), "converted").when(unit == "", "assumed").otherwise("unknown")
     return rows.withColumns(
         {
             "stored_unit": unit,
             "stored_value": F.col("value"),
             "value": F.when(deviates & (unit != ""), converted).otherwise(value),
             "unit": F.coalesce(standard, unit),
-            "status": status,
+            "status": F.when(deviates, outcome),
         }
     )
 
@@ -84,12 +80,12 @@ def snapshots_beside_hourly(current: DataFrame, hourly: DataFrame, tolerance: ti
     Both feeds are merged into one series and the last hourly reading is carried forward, so no pairs are formed.
     """
     both = stacked({"hourly": hourly, "snapshot": current}, "feed")
-    feed = F.col("feed")
-    readings = both.groupBy(*READING).agg(
-        *[greatest_row("ingested_at", "value", where=feed == name).value.alias(name) for name in ("hourly", "snapshot")]
-    )
+    latest = {
+        feed: greatest_row("ingested_at", "value", where=F.col("feed") == feed).value for feed in ("hourly", "snapshot")
+    }
+    readings = both.groupBy(*READING).agg(*named(latest))
     so_far = in_block(SERIES).rowsBetween(Window.unboundedPreceding, 0)
-    last_hourly = F.last(F.when(F.col("hourly").isNotNull(), F.struct("tick", "hourly")), ignorenulls=True).over(so_far)
+    last_hourly = F.last(F.when(F.isnotnull("hourly"), F.struct("tick", "hourly")), ignorenulls=True).over(so_far)
     partner = F.when(F.col("tick") - F.col("last.tick") <= micros(tolerance), F.col("last"))
     return (
         with_lookback(readings, tolerance)

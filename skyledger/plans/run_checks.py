@@ -8,20 +8,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import epoch_micros, micros
+from skyledger.functions.times import day_of, epoch_micros, micros
 from skyledger.operators.joins import lookup
 from skyledger.operators.ordering import GroupOrder
 from skyledger.operators.readings import READING
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_measured
 from skyledger.sources.runs import RUN, logged_runs, waiting_runs
 from skyledger.stores.positions import PARTITION
 
 LOAD_DEADLINE = timedelta(seconds=180)
+RUN_STATES = ("queued", "published", "success", "failed")
 
 
 def _against_log(records: DataFrame, log: DataFrame, run: Sequence[str], count_name: str) -> DataFrame:
     """Each run of either side with its logged columns, its number of records and of distinct readings."""
-    counts = records.groupBy(*run).agg(F.count("*").alias(count_name), F.count_distinct(*READING).alias("distinct_count"))
+    counts = records.groupBy(*run).agg(
+        F.count("*").alias(count_name), F.count_distinct(*READING).alias("distinct_count")
+    )
     return counts.join(log, list(run), "full").fillna(0, [count_name, "distinct_count"])
 
 
@@ -35,8 +38,9 @@ def topic_completeness(records: DataFrame, runs: DataFrame) -> DataFrame:
         .when(arrived > produced, "surplus")
         .otherwise("complete")
     )
-    compared = _against_log(records, logged_runs(runs), RUN, "arrived_count").where((arrived > 0) | (state == "published"))
-    return compared.select(*RUN, produced, arrived, "distinct_count", status.alias("status"))
+    compared = _against_log(records, logged_runs(runs), RUN, "arrived_count")
+    listed = compared.where((arrived > 0) | (state == "published"))
+    return listed.select(*RUN, produced, arrived, "distinct_count", status.alias("status"))
 
 
 def lake_completeness(lake: DataFrame, runs: DataFrame, feed: str) -> DataFrame:
@@ -63,8 +67,12 @@ def arrival_status(arrivals: DataFrame, runs: DataFrame, deadline: timedelta = L
 
     ``arrivals`` holds ``messages``, a count, per run and ``appended_at``, possibly in several parts.
     """
-    waiting = materialize(waiting_runs(runs).select("feed", *RUN, "produced_count"), "waiting-runs")
-    arrivals = lookup(arrivals, waiting.drop("feed"), RUN)
+    waiting, ids = materialize_measured(
+        waiting_runs(runs).drop("state"), "waiting-runs", first=F.min("run_id"), last=F.max("run_id")
+    )
+    # Run ids mostly rise with time, so their range lets the scan skip the arrivals of runs that are long done.
+    recent = arrivals.where(F.col("run_id").between(F.lit(ids["first"]), F.lit(ids["last"])))
+    arrivals = lookup(recent, waiting.drop("feed"), RUN)
     per_moment = arrivals.groupBy(*RUN, "produced_count", "appended_at").agg(F.sum("messages").alias("messages"))
     so_far = GroupOrder.fitted_to(arrivals, RUN, ["appended_at"]).running_total(per_moment, F.col("messages"), "so_far")
     progress = so_far.groupBy(*RUN).agg(
@@ -78,6 +86,17 @@ def arrival_status(arrivals: DataFrame, runs: DataFrame, deadline: timedelta = L
     return joined.select("feed", "run_id", "arrived_count", "first_at", "completed_at", status.alias("status"))
 
 
+def daily_run_states(runs: DataFrame) -> DataFrame:
+    """Per feed and day, its runs by state. Days between its first and last run on which none started have zeros."""
+    days = runs.groupBy("feed", day_of("started_at").alias("day")).agg(
+        F.count("*").alias("run_count"),
+        *[F.count_if(F.col("state") == state).alias(state) for state in RUN_STATES],
+        F.sum("produced_count").alias("produced_count"),
+    )
+    calendar = days.groupBy("feed").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    return calendar.join(days, ["feed", "day"], "left").fillna(0)
+
+
 def partition_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per topic partition: the backlog, whether the position has expired, and the share of its most frequent key."""
     offset, committed = F.col("msg_offset"), F.col("committed_offset")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import DAY, HOUR, at, day_of, from_epoch_micros, micros, month_of
 from skyledger.operators.readings import READING, SERIES, count_on_each_side, narrowed, stacked
+from skyledger.sources.api import FORECAST_DAYS
+from skyledger.sources.feeds import TABLE_SUFFIX, Feeds, feeds_literal
 
 
 def reconcile(analytic: DataFrame, lake: DataFrame) -> DataFrame:
@@ -29,11 +31,15 @@ def reconcile(analytic: DataFrame, lake: DataFrame) -> DataFrame:
     )
 
 
-def freshness(tables: Mapping[str, DataFrame], cities: DataFrame, as_of: datetime, max_age: timedelta = DAY) -> DataFrame:
+def freshness(
+    tables: Mapping[str, DataFrame], cities: DataFrame, as_of: datetime, max_age: timedelta = DAY
+) -> DataFrame:
     """Per table and city, whether its last load is ``fresh``, ``stale`` or has ``never`` happened."""
     stored = stacked(tables).select("table_name", *READING, "ingested_at", F.lit(False).alias("registered"))
-    registered = cities.select(F.explode(F.lit(list(tables))).alias("table_name"), "city", F.lit(True).alias("registered"))
+    every_table = F.explode(F.lit(list(tables))).alias("table_name")
+    registered = cities.select(every_table, "city", F.lit(True).alias("registered"))
     last = F.col("last_ingested_at")
+    status = F.when(last.isNull(), "never").when(last < at(as_of - max_age), "stale").otherwise("fresh")
     return (
         stored.unionByName(registered, allowMissingColumns=True)
         .groupBy("table_name", "city")
@@ -43,7 +49,7 @@ def freshness(tables: Mapping[str, DataFrame], cities: DataFrame, as_of: datetim
             F.max("event_time").alias("last_event_time"),
             F.count_distinct("metric").alias("metric_count"),
         )
-        .withColumn("status", F.when(last.isNull(), "never").when(last < at(as_of - max_age), "stale").otherwise("fresh"))
+        .withColumn("status", status)
     )
 
 
@@ -54,10 +60,11 @@ def missing_hours(tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     before sees one row per day, however many copies are stored.
     """
     series = ["table_name", *SERIES]
-    days = stacked(tables).groupBy(*series, (F.unix_date(day_of("event_time")).cast("bigint") * 24).alias("first_hour"))
-    days = days.agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("event_time"))).alias("mask"))
-    first_hour, mask = F.col("first_hour"), F.col("mask")
-    present = F.filter(F.sequence(first_hour, first_hour + 23), lambda hour: F.getbit(mask, (hour - first_hour).cast("int")) == 1)
+    midnight_hour = F.unix_date(day_of("event_time")).cast("bigint") * 24
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("event_time"))
+    days = stacked(tables).groupBy(*series, midnight_hour.alias("first_hour")).agg(F.bit_or(hour_bit).alias("mask"))
+    first_hour = F.col("first_hour")
+    present = F.filter(F.sequence(first_hour, first_hour + 23), lambda _, place: F.getbit("mask", place) == 1)
     hours, before, after = F.col("hours"), F.col("before"), F.col("after")
     last_hour_before = F.lag(F.array_max(hours)).over(Window.partitionBy(*series).orderBy(first_hour))
     gap_start = from_epoch_micros((before + 1) * micros(HOUR))
@@ -76,18 +83,51 @@ def missing_hours(tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     )
 
 
+def backfill_requests(gaps: DataFrame, cities: DataFrame, feeds: Feeds) -> DataFrame:
+    """One request per feed and registered city that closes all its ``missing_hours``, ready for ``api.fetch``.
+
+    It asks only for the fields that have holes, and no further back than the oldest of them.
+    """
+    entry = F.filter(feeds_literal(feeds), lambda one: F.concat(one.feed, F.lit(TABLE_SUFFIX)) == F.col("table_name"))
+    api_field = F.filter("fields", lambda field: field.metric == F.col("metric")).api_field
+    needs = (
+        gaps.select("*", F.inline(entry))
+        .withColumn("api_field", F.explode(api_field))
+        .groupBy("feed", "section", "city")
+        .agg(
+            F.array_join(F.sort_array(F.collect_set("api_field")), ",").alias("fields"),
+            F.greatest(F.max("past_days"), F.lit(0)).alias("past_days"),
+            F.sum("missing_hours").alias("missing_readings"),
+        )
+    )
+    return needs.join(cities, "city").select(
+        "feed",
+        "section",
+        *schemas.CITY,
+        "fields",
+        F.lit("UTC").alias("timezone"),
+        "past_days",
+        F.lit(FORECAST_DAYS).alias("forecast_days"),
+        "missing_readings",
+    )
+
+
 def arrival_lags(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, month and days of lag: rows, rows that came after their month had ended, and first copies."""
-    rows = stacked(tables)
-    first_copies = rows.groupBy("table_name", *READING).agg(F.min("ingested_at").alias("ingested_at"))
-    events = stacked({"stored": rows.select(*first_copies.columns), "first": first_copies}, "kind")
-    is_stored = F.col("kind") == "stored"
-    return events.groupBy(
-        "table_name",
-        month_of("event_time").alias("event_month"),
-        F.datediff(day_of("ingested_at"), day_of("event_time")).alias("lag_days"),
-    ).agg(
-        F.count_if(is_stored).alias("row_count"),
-        F.count_if(is_stored & (month_of("ingested_at") > month_of("event_time"))).alias("after_month_end"),
-        F.count_if(~is_stored).alias("first_arrivals"),
+    days = stacked({name: _arrivals_by_day(rows) for name, rows in tables.items()})
+    after_month_end = F.when(month_of("load_day") > month_of("day"), F.col("rows")).otherwise(0)
+    lag_days = F.datediff("load_day", "day")
+    return days.groupBy("table_name", month_of("day").alias("event_month"), lag_days.alias("lag_days")).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(after_month_end).alias("after_month_end"),
+        F.sum("first_copies").alias("first_arrivals"),
     )
+
+
+def _arrivals_by_day(rows: DataFrame) -> DataFrame:
+    """Counts of ``rows`` and of ``first_copies`` by the ``day`` of their event and their ``load_day``."""
+    days = [day_of("event_time").alias("day"), day_of("ingested_at").alias("load_day")]
+    first_copies = rows.groupBy(*READING).agg(F.min("ingested_at").alias("ingested_at"))
+    stored = rows.groupBy(*days).agg(F.count("*").alias("rows"))
+    first = first_copies.groupBy(*days).agg(F.count("*").alias("first_copies"))
+    return stored.unionByName(first, allowMissingColumns=True).fillna(0)

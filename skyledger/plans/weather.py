@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.aggregates import greatest_row, value_of
+from skyledger.functions.expressions import named
 from skyledger.functions.times import HOUR, epoch_micros, from_epoch_micros, micros
 from skyledger.operators.ordering import GroupOrder, exact_quantiles
 from skyledger.operators.readings import SERIES, latest_copies, stacked, without_sentinels
@@ -36,20 +37,21 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
 
 def city_hours(hourly: DataFrame, air_quality: DataFrame) -> DataFrame:
     """One row per city and time with a column for each weather metric and pollutant, made in a single shuffle."""
-    columns = {"weather": schemas.WEATHER_METRICS, "air": schemas.POLLUTANTS}
-    latest = [
-        greatest_row("ingested_at", "value", where=(F.col("feed") == feed) & (F.col("metric") == metric)).value.alias(metric)
-        for feed, metrics in columns.items()
-        for metric in metrics
-    ]
-    return stacked({"weather": hourly, "air": air_quality}, "feed").groupBy("city", "event_time").agg(*latest)
+    metrics = {"weather": schemas.WEATHER_METRICS, "air": schemas.POLLUTANTS}
+    latest = {
+        metric: greatest_row("ingested_at", "value", where=(F.col("feed") == feed) & (F.col("metric") == metric)).value
+        for feed in metrics
+        for metric in metrics[feed]
+    }
+    return stacked({"weather": hourly, "air": air_quality}, "feed").groupBy("city", "event_time").agg(*named(latest))
 
 
 def daily_cycle(hourly: DataFrame) -> DataFrame:
     """Exact quartiles of each city's metrics by UTC hour of day."""
     hour_of_day = F.hour("event_time")
     order = GroupOrder.fitted_to(hourly.withColumn("hour_of_day", hour_of_day), [*SERIES, "hour_of_day"], ["value"])
-    return exact_quantiles(without_sentinels(latest_copies(hourly)).withColumn("hour_of_day", hour_of_day), order, QUARTILES)
+    readings = without_sentinels(latest_copies(hourly)).withColumn("hour_of_day", hour_of_day)
+    return exact_quantiles(readings, order, QUARTILES)
 
 
 def interpolated_gaps(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:

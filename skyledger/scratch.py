@@ -7,7 +7,6 @@ expiry rule.
 from __future__ import annotations
 
 import os
-import re
 import tempfile
 from typing import Any
 from uuid import uuid4
@@ -15,6 +14,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.expressions import named
+from skyledger.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/") if ":/" in folder else os.path.abspath(folder)
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
@@ -45,6 +47,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and take ``count`` and the given aggregates in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    written = materialize(rows.observe(observation, F.count("*").alias("count"), *named), purpose)
+    written = materialize(rows.observe(observation, F.count("*").alias("count"), *named(measures)), purpose)
     return written, observation.get

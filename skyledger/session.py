@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,23 +20,22 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Loads and stream batches run the same plans again and again. These two let them reuse compiled code.
+    # Loads and stream batches run the same plans again and again, and should find their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On one machine, opening a file is cheap, while every side file that Hadoop creates costs a process.
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     "spark.buffer.pageSize": "4m",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+}
+
+# Spark's defaults expect remote storage. A local disk opens and lists files at once, so a scan of a few
+# megabytes, which are millions of readings, is worth sharing among the cores.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
 
@@ -46,21 +46,32 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """
     builder = SparkSession.builder.appName("skyledger").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.master(f"local[{local_cores}]").config(map={**LOCAL_SETTINGS, **LOCAL_DISK_SETTINGS})
         builder = builder.config("spark.sql.shuffle.partitions", str(local_cores))
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def defaults_for_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not chosen itself, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``set_defaults`` for the length of the block."""
+    keys = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in keys:
             spark.conf.unset(key)
 
 

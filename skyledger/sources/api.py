@@ -28,7 +28,7 @@ TIMEOUT_SECONDS = 45.0
 Transport = Callable[[str, float], tuple[int, str]]
 
 
-def request_window(day: Column, past_days: int = PAST_DAYS, forecast_days: int = FORECAST_DAYS) -> tuple[Column, Column]:
+def request_window(day: Column, past_days: int, forecast_days: int) -> tuple[Column, Column]:
     """The start (inclusive) and end (exclusive) of the hours that a request made on ``day`` asks for."""
     return midnight(F.date_sub(day, past_days)), midnight(F.date_add(day, forecast_days))
 
@@ -58,7 +58,8 @@ def request_url(endpoint: str, request: Mapping) -> str:
     """The address for one row of a request plan."""
     optional = {name: request[name] for name in ("past_days", "forecast_days") if request[name] is not None}
     place = {name: request[name] for name in ("latitude", "longitude")}
-    query = urlencode({**place, request["section"]: request["fields"], **optional, "timezone": request["timezone"]}, safe=",")
+    fields = {request["section"]: request["fields"]}
+    query = urlencode({**place, **fields, **optional, "timezone": request["timezone"]}, safe=",")
     return f"{endpoint}{'&' if '?' in endpoint else '?'}{query}"
 
 
@@ -105,7 +106,8 @@ def fetch(
             status, body = transport(url, timeout)
         except (OSError, HTTPException):
             status, body = None, None
-        return {**request, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), "http_status": status, "body": body}
+        fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        return {**request, "fetched_at": fetched_at, "http_status": status, "body": body}
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = 32 * requests_per_task
@@ -116,6 +118,6 @@ def fetch(
                     yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
 
     shared_out = plan.repartition(tasks or plan.sparkSession.sparkContext.defaultParallelism, "feed", "city")
-    answers = shared_out.mapInArrow(answer_batches, schemas.ddl({name: schemas.PAYLOAD[name] for name in arrow_schema.names}))
-    identified = answers.withColumn("run_id", F.lit(run_id))
-    return identified.withColumn("fetch_id", F.xxhash64("feed", "run_id", "city", "fetched_at")).select(*schemas.PAYLOAD)
+    answers = shared_out.mapInArrow(answer_batches, schemas.ddl(schemas.pick(schemas.PAYLOAD, *arrow_schema.names)))
+    fetch_id = F.xxhash64("feed", F.lit(run_id), "city", "fetched_at")
+    return answers.withColumns({"fetch_id": fetch_id, "run_id": F.lit(run_id)}).select(*schemas.PAYLOAD)

@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.sources.feeds import BUILT_IN_FEEDS, Feeds, read_feeds
+from skyledger.session import LOCAL_DISK_SETTINGS, is_local, set_defaults
+from skyledger.sources.feeds import BUILT_IN_FEEDS, TABLE_SUFFIX, Feeds, read_feeds
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads ``<folder>/<table>.parquet``, a file or a directory, against the declared schema of the table."""
+    """Reads ``<folder>/<table>.parquet``, a file or a directory, against the declared schema of the table.
+
+    A local session that reads a local folder gets the ``LOCAL_DISK_SETTINGS`` that it has not chosen itself.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        if is_local(self.spark) and urlsplit(str(self.folder)).scheme in ("", "file"):
+            set_defaults(self.spark, LOCAL_DISK_SETTINGS)
+
     def table(self, name: str, columns: schemas.Columns) -> DataFrame:
         """Any table of the folder."""
         return self.spark.read.schema(schemas.ddl(columns)).parquet(f"{str(self.folder).rstrip('/')}/{name}.parquet")
@@ -66,5 +75,5 @@ class Dataset:
 
     def analytic_tables(self, *feeds: str) -> dict[str, DataFrame]:
         """Analytic tables by table name, of all built-in feeds unless some are named."""
-        names = [f"{feed}_metrics" for feed in feeds or BUILT_IN_FEEDS]
+        names = [feed + TABLE_SUFFIX for feed in feeds or BUILT_IN_FEEDS]
         return {name: self.table(name, schemas.ANALYTIC) for name in names}

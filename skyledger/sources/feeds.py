@@ -14,6 +14,7 @@ from skyledger import schemas
 from skyledger.session import collect_few
 
 TOPIC_SUFFIX = "_raw"
+TABLE_SUFFIX = "_metrics"
 MAX_REGISTRY_ROWS = 10_000
 
 # The section of an answer that holds one value per field. Every other section holds parallel arrays.

@@ -45,8 +45,8 @@ class CatalogEntry:
     spark: SparkSession
     name: str
     location: str
-    partition_by: Sequence[str]
-    managed: bool
+    partition_by: Sequence[str] = ()
+    managed: bool = False
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""

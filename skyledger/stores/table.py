@@ -22,6 +22,8 @@ from skyledger.stores.catalog import CatalogEntry, Partition, identifier
 from skyledger.stores.layouts import LOAD_ID, Layout
 
 MAX_CALENDAR_PARTITIONS = 100_000
+# Replacements are written beside the table's own folder, under its name and this ending.
+VERSIONS_SUFFIX = ".versions"
 
 # The version whose partitions are taking the place of older ones; empty if there is none.
 _INCOMING = "skyledger.incoming"
@@ -91,20 +93,6 @@ class Table:
         self._ready_to_write()
         return self._with_empty_labels(self._entry.scan().select("*", "_metadata.file_name", "_metadata.row_index"))
 
-    def superseded_files(self) -> DataFrame:
-        """``file_path`` and ``file_size`` of the files of replaced or dropped partitions that are still in storage.
-
-        They are safe to delete once no query that started earlier is running. Call this while nothing writes.
-        """
-        if not self.exists():
-            return schemas.empty(self.spark, {"file_path": "string", "file_size": "bigint"})
-        self._ready_to_write()
-        parent, _, folder = self.location.rpartition("/")
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        stored = reader.load(f"{parent}/{{{folder},{folder}.versions}}")
-        in_use = self._entry.scan().select("_metadata.file_path").distinct()
-        return stored.select("_metadata.file_path", "_metadata.file_size").join(in_use, "file_path", "left_anti")
-
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter for the partitions that ``rows`` fall into. The table has one per day or month, or none at all."""
         if not self.layout.partition_by:
@@ -221,7 +209,7 @@ class Table:
         }
 
     def _folder_of(self, version: str) -> str:
-        return f"{self.location}.versions/{version}"
+        return f"{self.location}{VERSIONS_SUFFIX}/{version}"
 
     def _read_version(self, version: str) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(self.layout.stored))
@@ -233,6 +221,13 @@ class Table:
         return rows.fillna("", labels) if labels else rows
 
 
+def files_in_use(entry: CatalogEntry) -> DataFrame:
+    """The ``file_path`` of every file of a Parquet table that holds rows."""
+    if entry.properties().get(_INCOMING):
+        raise RuntimeError(f"a replacement in {entry.name} was stopped midway; run its job again first")
+    return entry.scan().select("_metadata.file_path").distinct()
+
+
 def _load_key(writer: str) -> str:
     return f"skyledger.load.{identifier(writer)}"
 

@@ -8,12 +8,13 @@ from uuid import uuid4
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import schemas
 from skyledger.operators.readings import with_month
 from skyledger.scratch import new_folder
-from skyledger.sources.feeds import TOPIC_SUFFIX
+from skyledger.sources.feeds import TABLE_SUFFIX, TOPIC_SUFFIX
 from skyledger.stores import layouts
-from skyledger.stores.catalog import identifier, quoted
-from skyledger.stores.table import Table
+from skyledger.stores.catalog import CatalogEntry, identifier, quoted
+from skyledger.stores.table import VERSIONS_SUFFIX, Table, files_in_use
 
 
 def store_name(topic: str) -> str:
@@ -39,7 +40,7 @@ class Warehouse:
     def open(cls, spark: SparkSession, database: str, location: str, lake_format: str = "parquet") -> Warehouse:
         """A lasting warehouse, created at ``location`` on first use. It needs a catalog that lasts too.
 
-        Its tables are external, so no job ever deletes one of their files; see ``Table.superseded_files``.
+        Its tables are external, so no job ever deletes one of their files; see ``superseded_files``.
         """
         warehouse = cls(spark, database, location, lake_format)
         if not spark.catalog.databaseExists(database):
@@ -67,7 +68,7 @@ class Warehouse:
 
     def analytic(self, topic: str) -> Table:
         """A topic's table for dashboards: single precision, in month partitions."""
-        return self.table(f"{store_name(topic)}_metrics", layouts.ANALYTIC)
+        return self.table(store_name(topic) + TABLE_SUFFIX, layouts.ANALYTIC)
 
     def lake(self, topic: str) -> Table:
         """A topic's records at full precision and with their run, partitioned by city and domain."""
@@ -97,6 +98,27 @@ class Warehouse:
         """How many messages each write of the publisher sent for each run."""
         return self.table("produced_runs", layouts.PRODUCED_RUNS)
 
+    def superseded_files(self) -> DataFrame:
+        """``file_path`` and ``file_size`` of the files in the Parquet tables' folders that hold none of their rows.
+
+        They are safe to delete once no query that started earlier is running. Call this while nothing writes.
+        """
+        superseded = schemas.empty(self.spark, {"file_path": "string", "file_size": "bigint"})
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        for name in [table.name for table in self.spark.catalog.listTables(self.database) if not table.isTemporary]:
+            if name.endswith("_lake") and self.lake_format != "parquet":
+                continue
+            try:
+                stored = reader.load(f"{self.location}/{{{name},{name}{VERSIONS_SUFFIX}}}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            in_use = files_in_use(CatalogEntry(self.spark, f"{self.database}.{name}", f"{self.location}/{name}"))
+            files = stored.select("_metadata.file_path", "_metadata.file_size")
+            superseded = superseded.union(files.join(in_use, "file_path", "left_anti"))
+        return superseded
+
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE {self.database} LOCATION {quoted(self.location)}")
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import defaults_for_unset
+from skyledger.session import is_local, temporary_defaults
 from skyledger.stores.table import Load
 
 # State lives in RocksDB, on disk, so that it can outgrow the heap. It is saved as a log of changes.
@@ -16,7 +16,16 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_SETTINGS = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On one machine every side file that Hadoop creates costs a process, and a stream with a class loader of its
+# own would compile all its code again after each restart.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -47,8 +56,9 @@ class StreamJob:
             # No result here waits for a watermark, so a batch without data would have nothing to write.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             **({} if spark.conf.get(STATE_STORE, None) else ROCKSDB_SETTINGS),
+            **(LOCAL_SETTINGS if is_local(spark) else {}),
         }
-        with defaults_for_unset(spark, settings):
+        with temporary_defaults(spark, settings):
             return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, checkpoint: str, timeout_seconds: int | None = None) -> bool:

@@ -194,7 +194,7 @@ class RunStatus:
         self.table = warehouse.table("run_status", Layout({"feed": "string", "run_id": "string", **progress}))
 
     def follow(self, messages: DataFrame) -> StreamJob:
-        """The job that keeps the table current. All runs are counted: messages come before a run is marked published."""
+        """The job that keeps the table current. It counts all runs, as messages arrive before a run is published."""
         return StreamJob(valid_records(messages).select(*RUN, "appended_at"), self._update)
 
     def read(self) -> DataFrame:
