@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def database_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -24,10 +23,10 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Doubles may differ in their last digits. Everything else must be equal, and null is not NaN."""
-    found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows
     found, expected = _in_order(found), _in_order(expected)
     for name in found.column_names:
