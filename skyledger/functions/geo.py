@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.expressions import built_once
+
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
@@ -33,9 +35,14 @@ def chord(kilometres: float) -> float:
 
 def with_point(places: DataFrame) -> DataFrame:
     """Add ``point``, the struct (x, y, z) of ``latitude`` and ``longitude`` on the unit sphere."""
+    return places.withColumn("point", _point())
+
+
+@built_once
+def _point() -> Column:
     north, east = F.radians("latitude"), F.radians("longitude")
     coordinates = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    return places.withColumn("point", F.struct(*[value.alias(axis) for axis, value in zip(AXES, coordinates)]))
+    return F.struct(*[value.alias(axis) for axis, value in zip(AXES, coordinates)])
 
 
 def cell_of(point: Column, side: float) -> Column:

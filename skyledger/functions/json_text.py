@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from skyledger.functions.expressions import computed_once
+from skyledger.functions.expressions import built_once, computed_once
 
 JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
@@ -25,17 +25,24 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[
     ``from_json`` stops at the end of the first value and ignores what follows. Parsing the text inside
     a wrapper whose last key has to be reached makes trailing text an error too.
     """
+    # Whatever shares an operator with ``from_json`` is interpreted, so the text is prepared in one of its own.
+    wrapped = rows.withColumn("_wrapped", F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}')))
+    parsed = computed_once(wrapped, _wrapper=_parsed_wrapper(tuple(fields)))
+    return parsed.withColumn(name, _only_document()).drop("_wrapped", "_wrapper")
+
+
+@built_once
+def _parsed_wrapper(fields: tuple[str, ...]) -> Column:
     document = StructType([StructField(field, StringType()) for field in fields])
     schema = StructType().add("documents", ArrayType(document)).add("whole", BooleanType()).add("corrupt", StringType())
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}'))
-    parsed = F.col("_wrapper")
-    is_one_object = parsed.whole & parsed.corrupt.isNull() & (F.array_size(parsed.documents) == 1)
-    # Whatever shares an operator with ``from_json`` is interpreted, so the text is prepared in one of its own.
-    return (
-        computed_once(rows.withColumn("_wrapped", wrapped), _wrapper=F.from_json("_wrapped", schema, _STRICT))
-        .withColumn(name, F.when(is_one_object, F.get(parsed.documents, 0)))
-        .drop("_wrapped", "_wrapper")
-    )
+    return F.from_json("_wrapped", schema, _STRICT)
+
+
+@built_once
+def _only_document() -> Column:
+    wrapper = F.col("_wrapper")
+    is_one_object = wrapper.whole & wrapper.corrupt.isNull() & (F.array_size(wrapper.documents) == 1)
+    return F.when(is_one_object, F.get(wrapper.documents, 0))
 
 
 def json_members(text: Column) -> Column:

@@ -49,10 +49,10 @@ class Publisher:
     def _publish(self, parser: PayloadParser, feeds: Feeds, payloads: DataFrame, load: Load | None) -> dict[str, int]:
         registered = F.col("feed").isin(list(feeds))
         rejected = F.col("reason").isNotNull()
-        with cached(parser.judge(payloads, self.cities)) as judged:
+        with cached(parser.vet(payloads, self.cities)) as vetted:
             # All unregistered names fall into one group, so there is at most one row more than there are feeds.
             totals = (
-                judged.groupBy(F.when(registered, F.col("feed")).alias("feed"))
+                vetted.groupBy(F.when(registered, F.col("feed")).alias("feed"))
                 .agg(F.sum("record_count").alias("records"), F.count_if(rejected).alias("rejected"))
                 .collect()
             )
@@ -61,15 +61,15 @@ class Publisher:
             for total in totals:
                 if total.records:
                     topic = feeds[total.feed].topic
-                    messages = encode(parser.records(judged.where(F.col("feed") == total.feed)))
+                    messages = encode(parser.records(vetted.where(F.col("feed") == total.feed)))
                     writes.append(partial(self.topics.publish, topic, messages, load))
                     sent[topic] = total.records
             if any(total.rejected for total in totals):
-                writes.append(partial(self.warehouse.payload_quarantine().append, judged.where(rejected), load))
-            run_together(judged.sparkSession, writes)
+                writes.append(partial(self.warehouse.payload_quarantine().append, vetted.where(rejected), load))
+            run_together(vetted.sparkSession, writes)
 
             # A run's count is saved last: it tells the loader that all its messages are on the topic.
             if any(total.feed is not None for total in totals):
-                runs = judged.where(registered).groupBy("feed", "run_id")
+                runs = vetted.where(registered).groupBy("feed", "run_id")
                 self.warehouse.produced_runs().append(runs.agg(F.sum("record_count").alias("produced_count")), load)
         return sent

@@ -64,7 +64,7 @@ def monthly_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_quality_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing 24-hour means of PM2.5 and 8-hour means of ozone, the form in which air quality is judged."""
+    """Trailing 24-hour means of PM2.5 and 8-hour means of ozone, the form in which air quality is assessed."""
     return air_quality.rolling_means(Dataset(spark, data_dir).air_quality())
 
 

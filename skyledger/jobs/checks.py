@@ -12,7 +12,7 @@ from skyledger.plans import estimates, payload_checks, quality, run_checks, stor
 from skyledger.session import run_together, spread
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import AIR_QUALITY, BUILT_IN_FEEDS, HOURLY_WEATHER
-from skyledger.sources.messages import MESSAGE_ID, dead_letters, decode, valid_records
+from skyledger.sources.messages import MESSAGE_ID, dead_letters, decode, segment, valid_records
 from skyledger.sources.payloads import PositionalParser
 from skyledger.stores.warehouse import Warehouse
 
@@ -22,8 +22,8 @@ CHECKED_AT = datetime(2026, 3, 1)
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every payload that yields no records to the quarantine, untouched. Returns each with its reason."""
     data, quarantine = Dataset(spark, data_dir), Warehouse.scratch(spark).payload_quarantine()
-    judged = PositionalParser(data.feeds()).judge(data.payloads(), data.cities())
-    quarantine.append(judged.where(F.col("reason").isNotNull()))
+    vetted = PositionalParser(data.feeds()).vet(data.payloads(), data.cities())
+    quarantine.append(vetted.where(F.col("reason").isNotNull()))
     return quarantine.read().select("fetch_id", "feed", "run_id", "city", "reason")
 
 
@@ -57,7 +57,7 @@ def run_states_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that cannot be loaded to a dead-letter table, untouched. Returns each with its reason."""
-    decoded = decode(spread(Dataset(spark, data_dir).messages(), "msg_offset"))
+    decoded = decode(spread(Dataset(spark, data_dir).messages(), segment()))
     letters = Warehouse.scratch(spark).save("dead_letters", dead_letters(decoded))
     return letters.select(*MESSAGE_ID, "reason", F.octet_length("msg_value").cast("bigint").alias("value_bytes"))
 

@@ -1,8 +1,8 @@
--- uses: judged_payloads
+-- uses: vetted_payloads
 WITH per_city AS (
     SELECT feed, fetched_at::DATE AS day, city, count(*) AS requests,
         count(*) FILTER (reason = 'http_error') AS http_errors, count(*) FILTER (reason <> 'http_error') AS bad_answers
-    FROM judged_payloads
+    FROM vetted_payloads
     WHERE reason IS NULL OR reason NOT IN ('unknown_feed', 'unknown_city')
     GROUP BY ALL
 )

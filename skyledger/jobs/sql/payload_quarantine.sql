@@ -1,2 +1,2 @@
--- uses: judged_payloads
-SELECT fetch_id, feed, run_id, city, reason FROM judged_payloads WHERE reason IS NOT NULL
+-- uses: vetted_payloads
+SELECT fetch_id, feed, run_id, city, reason FROM vetted_payloads WHERE reason IS NOT NULL

@@ -10,7 +10,7 @@ from skyledger.ingest.publisher import Publisher
 from skyledger.operators.readings import stacked
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import AIR_QUALITY, CURRENT_WEATHER, HOURLY_WEATHER
-from skyledger.sources.messages import topics_in, valid_records
+from skyledger.sources.messages import segment, topics_in, valid_records
 from skyledger.stores.topics import TableTopics
 from skyledger.stores.warehouse import Warehouse
 from skyledger.streaming.ingest import load_continuously, publish_continuously
@@ -20,7 +20,7 @@ from skyledger.streaming.views import KpiWindows, LatestSnapshots, LiveHeatMap,
 
 
 def _after_replay(view: View, messages: DataFrame) -> DataFrame:
-    replay(messages, "appended_at", "msg_offset", view.follow)
+    replay(messages, "appended_at", segment(), view.follow)
     return view.read()
 
 
@@ -46,7 +46,7 @@ def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topics_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all topics into their analytic tables and lakes as messages arrive. Returns the lakes."""
     messages, warehouse = Dataset(spark, data_dir).messages(), Warehouse.scratch(spark)
-    replay(messages, "appended_at", "msg_offset", lambda stream: load_continuously(stream, warehouse))
+    replay(messages, "appended_at", segment(), lambda stream: load_continuously(stream, warehouse))
     lakes = {topic: warehouse.lake(topic).read() for topic in topics_in(messages)}
     return stacked(lakes, "topic") if lakes else schemas.empty(spark, {"topic": "string", **schemas.RECORD})
 

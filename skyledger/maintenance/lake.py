@@ -80,7 +80,7 @@ def archive_before(lake: Table, archive: Table, cutoff: datetime) -> int:
     row of a later load.
     """
     partition, columns = list(lake.layout.partition_by), list(lake.layout.stored)
-    stored = lake.read_with_files().select(*columns)
+    stored = lake.read_with_files()
     is_old = F.col("event_time") < at(cutoff)
     touched = stored.groupBy(*partition).agg(
         F.count_if(is_old).alias("old_rows"),
@@ -96,7 +96,7 @@ def archive_before(lake: Table, archive: Table, cutoff: datetime) -> int:
         return 0
 
     old = _Fingerprint(total["old_rows"], int(total["old_checksum"]))
-    _add_to_archive(archive, stored.where(is_old), old, total["first_month"])
+    _add_to_archive(archive, stored.where(is_old).select(*columns), old, total["first_month"])
     if total["live_rows"]:
         live = _Fingerprint(total["live_rows"], int(total["live_checksum"]))
         lake.replace_partitions(

@@ -58,6 +58,9 @@ class _Clipping:
 
     def of_small_groups(self, histogram: DataFrame) -> DataFrame:
         group = Window.partitionBy(*self.keys)
+        # Spark sizes tasks by their bytes, and would leave all these passes to very few.
+        tasks = int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        histogram = histogram.repartition(tasks, *self.keys)
 
         def add_totals(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
             return rows.withColumns({name: total.over(group) for name, total in totals.items()})

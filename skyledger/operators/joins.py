@@ -1,4 +1,4 @@
-"""Joining many rows to a dimension that grows with the data."""
+"""Joining many rows to a table with one row per key, when a single key may hold most of those rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.sampling import MIN_SLICE_ROWS, SAMPLED_PER_SLICE, sample_for_slicing
+from skyledger.scratch import materialize_measured
+
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 32
 
 
 def lookup(
@@ -18,16 +20,37 @@ def lookup(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``facts`` to a dimension with one row per key, when a single key may hold most of the facts.
+    """An ``inner`` or ``left`` join to a dimension that grows with the data.
 
-    The dimension is measured first, so it should be a stored table. A small one is broadcast. A large
-    one is replicated ``SALTS`` times and every fact picks a replica, which spreads a hot key over that
-    many tasks. ``how`` is any join type that keeps no unmatched dimension rows.
+    The dimension is measured first, so it should be a stored table. It is broadcast only if it is small.
     """
     size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    # Any replica gives the same answer, but a retried task must pick the same one, so the salt is a hash.
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS)))
-    replicas = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1).cast("bigint"))))
-    return salted.join(replicas.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted_join(facts, dimension, keys, hot_keys(facts, keys), how)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame | None:
+    """The keys with too many rows for one task, each with the number of ``_salts`` it needs; None if there are none."""
+    sample = sample_for_slicing(rows.select(*keys), min_slice_rows)
+    if sample is None:
+        return None
+    needs = sample.groupBy(*keys).agg(F.ceil(F.count("*") / SAMPLED_PER_SLICE).alias("_salts"))
+    hot, found = materialize_measured(needs.where(F.col("_salts") > 1), "hot-keys")
+    return hot if found["count"] else None
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """A shuffled join in which each of the ``hot_keys`` is shared among tasks. Only their dimension rows are copied."""
+    keys = list(keys)
+    if hot is None:
+        return facts.join(dimension, keys, how)
+    salts = F.coalesce("_salts", F.lit(1))
+    # Any copy gives the same answer, but a retried task must pick the same one, so the salt is a hash.
+    one_salt = F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    salted = facts.join(F.broadcast(hot), keys, "left").select(*facts.columns, one_salt)
+    copied = dimension.join(F.broadcast(hot), keys, "left").select(*dimension.columns, every_salt)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +19,12 @@ def cells_in_reach(point: Column, radius_km: float) -> Column:
     """The eight cells of ``search_side(radius_km)`` that together hold every place within the radius."""
     side = search_side(radius_km)
     corner = {axis: F.floor(point[axis] / side - 0.5) for axis in geo.AXES}
-    return F.array(
-        *[
-            F.struct(*[(corner[axis] + step).alias(axis) for axis, step in zip(geo.AXES, steps)])
-            for steps in product((0, 1), repeat=3)
-        ]
-    )
+
+    def cell(number: Column) -> Column:
+        steps = {axis: F.getbit(number, F.lit(bit)) for bit, axis in enumerate(geo.AXES)}
+        return F.struct(*[(corner[axis] + steps[axis]).alias(axis) for axis in geo.AXES])
+
+    return F.transform(F.sequence(F.lit(0), F.lit(7)), cell)
 
 
 def search_side(radius_km: float) -> float:

@@ -13,13 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.operators.sampling import MAX_SLICES, MIN_SLICE_ROWS, SAMPLED_PER_SLICE, sample_for_slicing
 from skyledger.scratch import materialize, materialize_measured
 
-MIN_SLICE_ROWS = 50_000
-# Bounds the sample, the cuts and the slice summaries, so all three can be broadcast.
-MAX_SLICES = 2048
-SAMPLED_PER_SLICE = 64
-
 
 @dataclass(frozen=True)
 class GroupOrder:
@@ -34,14 +30,11 @@ class GroupOrder:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS
     ) -> GroupOrder:
         """Choose cuts from a sample of ``rows``, which may be any cheap input with the same spread of keys."""
-        total = rows.count()
-        slice_rows = max(min_slice_rows, total // MAX_SLICES)
-        if total <= slice_rows:
+        sample = sample_for_slicing(rows.select(*keys, F.struct(*order).alias("cut")), min_slice_rows)
+        if sample is None:
             return cls(keys, order)
-        stride = min(SAMPLED_PER_SLICE, slice_rows)
-        sample = rows.select(*keys, F.struct(*order).alias("cut")).sample(stride / slice_rows, seed=1)
         ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
-        cuts = ranked.where(F.col("rank") % stride == 0).groupBy(*keys)
+        cuts = ranked.where(F.col("rank") % SAMPLED_PER_SLICE == 0).groupBy(*keys)
         cuts, found = materialize_measured(cuts.agg(F.array_sort(F.collect_set("cut")).alias("_cuts")), "cuts")
         return cls(keys, order, cuts if found["count"] else None)
 

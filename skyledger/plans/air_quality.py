@@ -19,7 +19,7 @@ from skyledger.operators.series import stretches, trailing_means
 from skyledger.plans.dashboards import per_day_and_city
 from skyledger.scratch import materialize
 
-# The period over which each pollutant is judged, and the readings needed in it: three quarters of its hours.
+# The period over which each pollutant is assessed, and the readings needed in it: three quarters of its hours.
 AVERAGING = {"pm2_5": (24 * HOUR, 18), "ozone": (8 * HOUR, 6)}
 
 _IS_AMOUNT = "value >= 0"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import greatest_row
 from skyledger.functions.times import HOUR, at, epoch_micros, whole_spans
+from skyledger.operators.joins import hot_keys, salted_join
 from skyledger.operators.ordering import GroupOrder
 from skyledger.operators.readings import READING, latest_copies, without_sentinels
 from skyledger.plans.dashboards import per_day_and_city
@@ -79,11 +80,11 @@ def forecast_errors(hourly: DataFrame) -> DataFrame:
     """Per metric and whole hours of lead, the bias and size of the error of forecasts against later reports."""
     rows = without_sentinels(hourly)
     actuals = latest_copies(rows.where(~is_forecast())).select(*READING, F.col("value").alias("actual"))
-    forecasts = rows.where(is_forecast()).select(*READING, "ingested_at", "value").distinct()
+    forecasts = rows.where(is_forecast()).select(*READING, "ingested_at", "value")
     lead_hours = -whole_spans(epoch_micros("ingested_at") - epoch_micros("event_time"), HOUR)
     error = F.col("value").cast("double") - F.col("actual").cast("double")
     return (
-        forecasts.join(actuals, list(READING))
+        salted_join(forecasts.distinct(), actuals, READING, hot_keys(forecasts, READING))
         .groupBy("metric", lead_hours.cast("int").alias("lead_hours"))
         .agg(
             F.count("*").alias("pair_count"),

@@ -111,14 +111,14 @@ def schema_drift(payloads: DataFrame, feeds: Feeds) -> DataFrame:
 def daily_api_health(payloads: DataFrame, cities: DataFrame, feeds: Feeds) -> DataFrame:
     """Per feed and day, the requests for registered cities that failed, and the cities for which all of them did."""
     reason = F.col("reason")
-    judged = PositionalParser(feeds).judge(payloads.where(F.col("feed").isin(list(feeds))), cities)
+    vetted = PositionalParser(feeds).vet(payloads.where(F.col("feed").isin(list(feeds))), cities)
     counts = {
         "requests": F.count("*"),
         "http_errors": F.count_if(reason == "http_error"),
         "bad_answers": F.count_if(reason != "http_error"),
     }
     return (
-        judged.where(~reason.eqNullSafe("unknown_city"))
+        vetted.where(~reason.eqNullSafe("unknown_city"))
         .groupBy("feed", day_of("fetched_at").alias("day"), "city")
         .agg(*named(counts), F.bool_and(reason.isNotNull()).alias("has_no_data"))
         .groupBy("feed", "day")

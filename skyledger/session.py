@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 T = TypeVar("T")
 
@@ -24,9 +24,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Without its native library, Hadoop starts a process to set the permissions of each local file that it writes.
+_LINUX_JVM_OPTIONS = " -Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages"
+
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m" + (_LINUX_JVM_OPTIONS if sys.platform == "linux" else "")
+    ),
     "spark.buffer.pageSize": "4m",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
@@ -94,7 +99,7 @@ def run_together(spark: SparkSession, actions: list[Callable[[], T]], at_once: i
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame, by: str, shares_per_core: int = 1) -> DataFrame:
+def spread(rows: DataFrame, by: Column | str, shares_per_core: int = 1) -> DataFrame:
     """Give every core a share of a scan of only a few files, ahead of expensive work per row.
 
     JSON text compresses so well that one row group, which only one task can read, may hold minutes of
@@ -107,7 +112,7 @@ def spread(rows: DataFrame, by: str, shares_per_core: int = 1) -> DataFrame:
 
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of something that is small by nature, such as a registry. More than ``limit`` is an error."""
-    found = rows.coalesce(1).limit(limit + 1).collect()
+    found = rows.limit(limit + 1).collect()
     if len(found) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return found

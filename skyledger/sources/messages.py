@@ -21,6 +21,7 @@ MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 ARRIVAL_ORDER = ("appended_at", "partition_no", "msg_offset")
 
 MAX_TOPICS = 10_000
+SEGMENT_MESSAGES = 256
 
 _NUMBERS = ("latitude", "longitude", "value")
 _TIMES = ("event_time", "ingested_at")
@@ -33,6 +34,11 @@ def topics_in(messages: DataFrame) -> list[str]:
     return sorted(row.topic for row in collect_few(messages.select("topic").distinct(), MAX_TOPICS, "topics"))
 
 
+def segment() -> Column:
+    """A number that neighbouring offsets share. Work divided by it has no hot key, yet keeps like messages together."""
+    return F.floor(F.col("msg_offset") / SEGMENT_MESSAGES)
+
+
 def encode(records: DataFrame) -> DataFrame:
     """``topic``, ``msg_key`` and ``msg_value`` for records that have a ``feed`` and times as ISO 8601 text."""
     return records.select(
@@ -50,7 +56,8 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     text = F.col("msg_value").cast("string")
     opened = with_json_object(messages, "json", F.when(F.is_valid_utf8(text), text), list(schemas.RECORD))
-    return computed_once(opened, **_typed_fields()).withColumns(_verdict()).withColumns(_evidence()).drop("json")
+    typed = computed_once(opened, **_typed_fields())
+    return typed.withColumns(_labels_and_reason()).withColumns(_evidence()).drop("json")
 
 
 @built_once
@@ -62,7 +69,7 @@ def _typed_fields() -> dict[str, Column]:
 
 
 @built_once
-def _verdict() -> dict[str, Column]:
+def _labels_and_reason() -> dict[str, Column]:
     """The record's text fields and the ``reason``."""
 
     def any_null(*names: str) -> Column:
@@ -96,7 +103,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 def valid_records(messages: DataFrame, *topics: str) -> DataFrame:
     """Decode a batch or a stream and keep the valid messages, of all topics unless some are named."""
     wanted = messages.where(F.col("topic").isin(*topics)) if topics else messages
-    return valid_only(decode(spread(wanted, "msg_offset")))
+    return valid_only(decode(spread(wanted, segment())))
 
 
 def records_of(messages: DataFrame, metrics: Mapping[str, str]) -> DataFrame:

@@ -70,7 +70,7 @@ LAKE = Layout(schemas.RECORD, ("city", "domain"), ("event_time", "metric"), ("ci
 ARCHIVE = by_month(schemas.RECORD)
 LANDING = Layout(schemas.PAYLOAD, cluster_by=None)
 TOPIC = Layout(schemas.MESSAGE, cluster_by=None)
-POSITIONS = Layout({**schemas.CONSUMER_OFFSET, "load_no": "bigint"})
+POSITIONS = Layout(schemas.CONSUMER_OFFSET, cluster_by=None)
 PAYLOAD_QUARANTINE = Layout({**schemas.PAYLOAD, "reason": "string"})
 DEAD_LETTERS = Layout({**schemas.MESSAGE, "reason": "string"})
 PRODUCED_RUNS = Layout({"feed": "string", "run_id": "string", "produced_count": "bigint"}, cluster_by=None)

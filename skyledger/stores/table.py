@@ -117,7 +117,8 @@ class Table:
         if load is None:
             return rows
         if _last_load(load.writer, properties) >= load.number:
-            return rows.exceptAll(self.read_load(load.id).select(*rows.columns))
+            written = self.read_load(load.id).select(*rows.columns)
+            return rows if written.isEmpty() else rows.exceptAll(written)
         self.note(load)
         return rows
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import at
@@ -25,13 +25,13 @@ def split_by_time(rows: DataFrame, time: str, shares: Sequence[float]) -> list[D
 
 
 def replay(
-    rows: DataFrame, arrival: str, position: str, job_for: Callable[[DataFrame], StreamJob], batches: int = 3
+    rows: DataFrame, arrival: str, position: Column | str, job_for: Callable[[DataFrame], StreamJob], batches: int = 3
 ) -> None:
     """Stream all rows through a job in about so many batches, with a stop and a restart before the last.
 
     The earlier rows by ``arrival`` land in a folder, and the job works through them and stops. Then the rest
-    lands, and the job resumes from its checkpoint, as it would under a scheduler. ``position`` is a column
-    that numbers the rows.
+    lands, and the job resumes from its checkpoint, as it would under a scheduler. ``position`` has many
+    different values, and by it a small input is shared among files.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")

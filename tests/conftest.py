@@ -26,8 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
-            # Many short queries run sooner with only the quick compiler, and with code shared between sessions.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Lets the sessions of jobs that run side by side share their compiled code.
             "spark.sql.artifact.isolation.enabled": "false",
         },
     )

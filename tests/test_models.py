@@ -1,4 +1,4 @@
-"""Models are judged on rows that they have not seen."""
+"""Models are scored on rows that they have not seen."""
 
 import random
 

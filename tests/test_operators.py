@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, micros
 from skyledger.operators.clipping import sigma_clip
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import hot_keys, lookup, salted_join
 from skyledger.operators.ordering import GroupOrder, exact_quantiles
 from skyledger.operators.readings import READING
 from skyledger.operators.series import stretches, trailing_means
 from skyledger.plans.history import revisions
-from tests.building import bag, frame, hour, readings
+from tests.building import bag, column, frame, hour, readings
 
 VALUES = {"key": "string", "place": "int", "value": "double"}
 
@@ -42,10 +42,15 @@ def series():
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_gives_the_same_rows_salted_as_broadcast(spark, groups, how):
+def test_every_way_of_looking_up_gives_the_rows_of_a_plain_join(spark, groups, how):
     facts = groups_frame(spark, groups)
-    dimension = frame(spark, {"key": "string", "label": "int"}, [{"key": "hot", "label": 1}, {"key": "unused"}])
-    assert bag(lookup(facts, dimension, ["key"], how, broadcast_bytes=0)) == bag(facts.join(dimension, "key", how))
+    dimension = frame(spark, {"key": "string"}, [{"key": key} for key in ("hot", "small", "unused")])
+    dimension = dimension.withColumn("label", F.upper("key"))
+    hot, expected = hot_keys(facts, ["key"], min_slice_rows=100), bag(facts.join(dimension, "key", how))
+    assert column(hot, "key") == ["hot"]
+    assert bag(salted_join(facts, dimension, ["key"], hot, how)) == expected
+    assert bag(lookup(facts, dimension, ["key"], how)) == expected
+    assert bag(lookup(facts, dimension, ["key"], how, broadcast_bytes=0)) == expected
 
 
 def test_totals_and_neighbours_carry_over_the_cuts_of_a_hot_group(spark, groups):

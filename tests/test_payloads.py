@@ -16,12 +16,12 @@ T0, T1, T2 = "2026-01-01T00:00", "2026-01-01T01:00", "2026-01-01T02:00"
 POSITIONAL = PositionalParser(BUILT_IN_FEEDS)
 
 
-def judged(spark, parser, payloads):
-    return parser.judge(frame(spark, schemas.PAYLOAD, payloads), frame(spark, schemas.CITY, CITIES))
+def vetted(spark, parser, payloads):
+    return parser.vet(frame(spark, schemas.PAYLOAD, payloads), frame(spark, schemas.CITY, CITIES))
 
 
 def parsed(spark, parser, *payloads):
-    return parser.records(judged(spark, parser, payloads))
+    return parser.records(vetted(spark, parser, payloads))
 
 
 def test_a_snapshot_gives_a_record_per_listed_field_with_a_value(spark):
@@ -66,7 +66,7 @@ def test_a_payload_is_rejected_whole_for_its_first_fault_and_keeps_its_body(spar
         ("bad_time", {"hourly": {"time": ["2026-02-30T00:00"], "temperature_2m": [1]}}, {}),
     ]
     payloads = [payload(number, body, **changes) for number, (_, body, changes) in enumerate(cases)]
-    outcome = judged(spark, POSITIONAL, payloads)
+    outcome = vetted(spark, POSITIONAL, payloads)
     expected = [(sent["fetch_id"], reason, sent["body"], 0) for sent, (reason, _, _) in zip(payloads, cases)]
     assert bag(outcome, "fetch_id", "reason", "body", "record_count") == Counter(expected)
     assert POSITIONAL.records(outcome).isEmpty()
@@ -110,7 +110,7 @@ def test_records_of_a_hand_written_parser_are_checked(spark):
         {},
         "[]",
     ]
-    outcome = judged(spark, CustomParser("echo"), [payload(number, body) for number, body in enumerate(bodies)])
+    outcome = vetted(spark, CustomParser("echo"), [payload(number, body) for number, body in enumerate(bodies)])
     reasons = [row.reason for row in outcome.orderBy("fetch_id").collect()]
     assert reasons == [None, "missing_field", "bad_value", "bad_time", "parser_error: KeyError('record')", "bad_json"]
 

@@ -72,7 +72,7 @@ def test_copies_are_combined_before_their_only_shuffle(data, plan_of):
 
 def test_payloads_become_records_without_a_shuffle_or_python(data, tmp_path, plan_of):
     parser = PositionalParser(BUILT_IN_FEEDS)
-    plan = plan_of(parser.records(parser.judge(in_many_files(data.payloads(), tmp_path), data.cities())))
+    plan = plan_of(parser.records(parser.vet(in_many_files(data.payloads(), tmp_path), data.cities())))
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
@@ -85,7 +85,8 @@ def test_a_message_is_parsed_once_and_without_a_shuffle(data, tmp_path, plan_of)
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    facts = session.range(10_000).withColumn("city", F.lit("hot"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = session.range(2_000_000, numPartitions=1).withColumn("city", F.lit("hot"))
     cities = session.range(1).select(F.concat(F.lit("hot"), F.repeat(F.lit("x"), F.col("id"))).alias("city"))
     assert largest_task_share(lookup(facts, cities, ["city"], broadcast_bytes=0)) < 0.3
 
