@@ -30,6 +30,6 @@ def refresh_charts(warehouse: Warehouse, as_of: datetime, since: datetime | None
         "chart_latest_pm25": dashboards.latest_pm25(air_quality),
         "chart_air_quality": dashboards.air_quality_heat_map(air_quality),
     }
-    tables = {name: warehouse.table(name, Layout(dict(rows.dtypes), cluster_by=None)) for name, rows in charts.items()}
+    tables = {name: warehouse.table(name, Layout(dict(rows.dtypes), shuffled=False)) for name, rows in charts.items()}
     run_together(warehouse.spark, [partial(tables[name].replace_partitions, rows) for name, rows in charts.items()])
     return tables

@@ -68,7 +68,6 @@ class DailyRollup:
         },
         partition_by=("event_month",),
         order_by=KEY,
-        cluster_by=("event_month", "city"),
     )
 
     def __init__(self, warehouse: Warehouse, name: str):

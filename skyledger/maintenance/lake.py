@@ -15,9 +15,9 @@ from skyledger.functions.times import at, month_of
 from skyledger.operators.joins import lookup
 from skyledger.operators.readings import with_month
 from skyledger.scratch import materialize_measured
+from skyledger.stores.layouts import ROWS_PER_FILE
 from skyledger.stores.table import Table
 
-ROWS_PER_FILE = 10_000_000
 # A partition is left alone up to this many times the files it needs, so one small append costs no large rewrite.
 TOLERATED_SCATTER = 1.25
 
@@ -102,6 +102,7 @@ def archive_before(lake: Table, archive: Table, cutoff: datetime) -> int:
         lake.replace_partitions(
             lookup(stored.where(~is_old), touched.select(*partition), partition),
             verify=partial(_verify, columns=columns, expected=live, what=f"live rows of {lake.name}"),
+            shuffle=False,
         )
     lake.drop_partitions(touched.where(F.col("live_rows") == 0).select(*partition).toLocalIterator())
     return old.rows

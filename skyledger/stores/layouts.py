@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.times import day_of
 
 # Every stored row names the write that added it.
 LOAD_ID = "load_id"
 
-# One task writes this many rows in seconds, so a write of that size has no partition worth splitting.
-SMALL_WRITE_ROWS = 1_000_000
+# One task writes this many rows in about a second, so such a write has no city worth splitting.
+SMALL_WRITE_ROWS = 200_000
+MIN_TASK_ROWS = 25_000
+ROWS_PER_FILE = 10_000_000
 
 
 @dataclass(frozen=True)
 class Layout:
     """The columns of a table, its partitions, and the order of the rows in each file.
 
-    Rows that agree in ``cluster_by`` are written by the same task unless there are too many for one;
-    ``None`` writes rows where they are, without a shuffle.
+    The rows of a table that is not ``shuffled`` are written by the tasks that they are in.
     """
 
     columns: schemas.Columns
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] | None = ()
+    shuffled: bool = True
     file_format: str = "parquet"
 
     @property
@@ -37,15 +40,26 @@ class Layout:
         return {**data, LOAD_ID: "string", **{name: self.columns[name] for name in self.partition_by}}
 
     def shared_out(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
-        """The rows in the tasks that are to write them."""
-        if self.cluster_by is None:
+        """The rows in the tasks that are to write them. Give ``row_count`` only if they are cheap to read twice."""
+        if not self.shuffled:
             return rows
-        is_small = row_count is not None and row_count <= SMALL_WRITE_ROWS
-        if is_small and self.partition_by and self.cluster_by == self.partition_by:
-            # Spark would merge so few rows into one task, which then opens every partition's file in turn.
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_by)
-        # Unlike a repartition, a rebalance lets Spark split the task of a hot city.
-        return rows.hint("rebalance", *[F.col(name) for name in self.cluster_by])
+        if row_count is None or "city" not in self.partition_by:
+            return self._rebalanced(rows)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if row_count <= SMALL_WRITE_ROWS:
+            # Spark would merge so few rows into one task, which then opens every city's file in turn.
+            return rows.repartition(cores, *self.partition_by)
+        # Equal ranges split a hot city and leave a small one whole. Their last key splits even equal rows.
+        tasks = max(min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / ROWS_PER_FILE))
+        return rows.repartitionByRange(tasks, *self.partition_by, *self.order_by, F.spark_partition_id())
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Keep a partition, or where cities share files a city's day, in one task, unless Spark finds it too large."""
+        keys = [*self.partition_by, "city"] if "city" in self.order_by else [*self.partition_by]
+        if {"city", "event_time"} <= set(self.order_by):
+            rows = rows.withColumn("_event_day", day_of("event_time"))
+            keys.append("_event_day")
+        return rows.hint("rebalance", *map(F.col, keys))
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """The stored columns of the rows, sorted within each task."""
@@ -57,21 +71,21 @@ class Layout:
 def by_month(columns: schemas.Columns) -> Layout:
     """Month partitions whose files are sorted by city, time and metric, so a city's rows can be found by skipping."""
     order = tuple(column for column in ("city", "event_time", "metric") if column in columns)
-    return Layout({**columns, "event_month": "int"}, ("event_month",), order, ("event_month", "city"))
+    return Layout({**columns, "event_month": "int"}, ("event_month",), order)
 
 
 def by_day(columns: schemas.Columns) -> Layout:
     """Day partitions whose files are sorted by city, for tables in which new data touches only a few days."""
-    return Layout({**columns, "day": "date"}, ("day",), ("city",), ("day", "city"))
+    return Layout({**columns, "day": "date"}, ("day",), ("city",))
 
 
 ANALYTIC = by_month(schemas.ANALYTIC)
-LAKE = Layout(schemas.RECORD, ("city", "domain"), ("event_time", "metric"), ("city", "domain"))
+LAKE = Layout(schemas.RECORD, ("city", "domain"), ("event_time", "metric"))
 ARCHIVE = by_month(schemas.RECORD)
-LANDING = Layout(schemas.PAYLOAD, cluster_by=None)
-TOPIC = Layout(schemas.MESSAGE, cluster_by=None)
-POSITIONS = Layout(schemas.CONSUMER_OFFSET, cluster_by=None)
+LANDING = Layout(schemas.PAYLOAD, shuffled=False)
+TOPIC = Layout(schemas.MESSAGE, shuffled=False)
+POSITIONS = Layout(schemas.CONSUMER_OFFSET, shuffled=False)
 PAYLOAD_QUARANTINE = Layout({**schemas.PAYLOAD, "reason": "string"})
 DEAD_LETTERS = Layout({**schemas.MESSAGE, "reason": "string"})
-PRODUCED_RUNS = Layout({"feed": "string", "run_id": "string", "produced_count": "bigint"}, cluster_by=None)
-LOADED_RUNS = Layout({"topic": "string", "run_id": "string", "loaded_count": "bigint"}, cluster_by=None)
+PRODUCED_RUNS = Layout({"feed": "string", "run_id": "string", "produced_count": "bigint"}, shuffled=False)
+LOADED_RUNS = Layout({"topic": "string", "run_id": "string", "loaded_count": "bigint"}, shuffled=False)

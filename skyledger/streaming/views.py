@@ -82,7 +82,7 @@ class LatestSnapshots:
 
     def __init__(self, warehouse: Warehouse):
         self.columns = schemas.pick(schemas.RECORD, *SERIES, *self.ORDER)
-        self.table = warehouse.table("latest_snapshots", Layout(self.columns, order_by=SERIES, cluster_by=None))
+        self.table = warehouse.table("latest_snapshots", Layout(self.columns, order_by=SERIES, shuffled=False))
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
@@ -190,7 +190,7 @@ class RunStatus:
         self.runs = runs
         arrivals = {"topic": "string", "run_id": "string", "appended_at": TIME, "messages": "bigint"}
         progress = {"arrived_count": "bigint", "first_at": TIME, "completed_at": TIME, "status": "string"}
-        self.arrivals = warehouse.table("run_arrivals", Layout(arrivals, order_by=RUN, cluster_by=None))
+        self.arrivals = warehouse.table("run_arrivals", Layout(arrivals, order_by=RUN, shuffled=False))
         self.table = warehouse.table("run_status", Layout({"feed": "string", "run_id": "string", **progress}))
 
     def follow(self, messages: DataFrame) -> StreamJob:

@@ -91,7 +91,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark):
     assert largest_task_share(lookup(facts, cities, ["city"], broadcast_bytes=0)) < 0.3
 
 
-def test_the_rows_of_a_hot_city_are_written_by_several_tasks(spark):
+def test_even_equal_rows_of_a_lake_are_written_by_several_tasks(spark):
+    rows = spark.range(8000, numPartitions=8).withColumns(dict.fromkeys(layouts.LAKE.columns, F.lit(1)))
+    assert largest_task_share(layouts.LAKE.shared_out(rows, row_count=8 * layouts.ROWS_PER_FILE)) < 0.3
+
+
+def test_a_hot_city_is_split_in_a_write_of_unknown_size(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     rows = session.range(400_000, numPartitions=8).withColumns({"city": F.lit("hot"), "domain": F.lit("weather")})
