@@ -1,13 +1,12 @@
-"""Weather and air-quality feeds on Spark. Each command is one task for a scheduler, and safe to retry."""
+"""What each command does. A function's docstring is its command's help text."""
 
 from __future__ import annotations
 
 import argparse
 import importlib
 import inspect
-import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -19,87 +18,39 @@ from skyledger.jobs.catalog import Job, all_jobs
 from skyledger.maintenance.charts import refresh_charts
 from skyledger.maintenance.lake import archive_before, compact
 from skyledger.maintenance.months import apply_retention, expired_months
+from skyledger.maintenance.repair import replay_into_lake, restore_from_lake
 from skyledger.session import build_session
-from skyledger.sources.api import PAST_DAYS
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import BUILT_IN_FEEDS, TOPIC_SUFFIX, feed_named
 from skyledger.sources.kafka import KafkaTopics
+from skyledger.sources.messages import valid_records
 from skyledger.stores.table import Table
+from skyledger.stores.topics import TableTopics, Topics
 from skyledger.stores.warehouse import Warehouse
+from skyledger.streaming import records, views
+from skyledger.streaming.ingest import load_continuously
 
 Options = argparse.Namespace
 
+VIEWS = {
+    "unique_records": records.UniqueRecords,
+    "pm25_with_wind": records.Pm25WithWind,
+    "latest_snapshots": views.LatestSnapshots,
+    "kpi_windows": views.KpiWindows,
+    "heat_map": views.LiveHeatMap,
+    "pm25_alerts": views.Pm25Alerts,
+}
+
 _FROM_TEXT = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("skyledger").setLevel(logging.INFO)
-    options.command(options)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
-    parser.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable[[Options], None], on_warehouse: bool = True) -> Callable:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(command=run)
-        if on_warehouse:
-            added.add_argument("--database", required=True, help="the warehouse's name in the catalog")
-            added.add_argument("--location", required=True, help="the warehouse's folder")
-            added.add_argument("--lake-format", default="parquet", help="parquet, or delta with its connector")
-        return added.add_argument
-
-    command("list", _list_jobs, on_warehouse=False)
-
-    option = command("job", _run_job, on_warehouse=False)
-    option("name", choices=all_jobs(), metavar="name")
-    option("parameters", nargs="*", metavar="parameter=value")
-    option("--data", required=True, help="the folder of the input tables")
-    option("--output", help="a new folder for the result; without it the first rows are printed")
-
-    option = command("run", _run_feed)
-    option("feed")
-    option("--data", required=True, help="the folder with the table cities, and feed_fields for an added feed")
-    option("--endpoint", required=True, help="the API's address for this feed")
-    option("--at", required=True, type=datetime.fromisoformat, help="the scheduled time, which names the run")
-    option("--past-days", type=int, default=PAST_DAYS, help="raise this to backfill")
-    option("--parser", metavar="MODULE:NAME", help="a registered parser, and the module that registers it")
-    option("--kafka", metavar="SERVERS", help="use these brokers in place of the warehouse's topic tables")
-    option("--strict", action="store_true", help="fail if the loaded count is not the produced count")
-
-    option = command("charts", _refresh_charts)
-    option("--as-of", type=datetime.fromisoformat, help="the time of the KPI cards; now by default")
-    option("--since", type=datetime.fromisoformat, help="where the trends start")
-
-    option = command("retention", _retention)
-    option("feed")
-    option("--cutoff", required=True, type=date.fromisoformat)
-    option("--apply", action="store_true", help="drop the months; without this they are only listed")
-
-    option = command("compact", _compact)
-    option("feed")
-
-    option = command("archive", _archive)
-    option("feed")
-    option("--cutoff", required=True, type=datetime.fromisoformat)
-
-    option = command("superseded", _list_superseded)
-    option("--output", required=True, help="a new folder for the list, as CSV")
-    return parser
-
-
-def _list_jobs(options: Options) -> None:
+def list_jobs(options: Options) -> None:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(options: Options) -> None:
+def run_job(options: Options) -> None:
     """Run a ready-made job over a folder of tables."""
     job = all_jobs()[options.name]
     parameters = _job_parameters(job, options.parameters)
@@ -110,7 +61,7 @@ def _run_job(options: Options) -> None:
         result.show(truncate=40)
 
 
-def _run_feed(options: Options) -> None:
+def run_feed(options: Options) -> None:
     """Fetch one feed for all cities, publish it and load it into both stores."""
     warehouse = _warehouse(options)
     data = Dataset(warehouse.spark, options.data)
@@ -119,39 +70,63 @@ def _run_feed(options: Options) -> None:
         module, _, name = options.parser.partition(":")
         importlib.import_module(module)
         feed = replace(feed, parser=name)
-    topics = KafkaTopics(warehouse.spark, options.kafka) if options.kafka else None
     run = ScheduledRun(warehouse, feed, options.endpoint, options.at, options.past_days)
-    run.run(data.cities(), topics, options.strict).show(truncate=False)
+    run.run(data.cities(), _topics(warehouse, options), options.strict).show(truncate=False)
+
 
+def run_stream(options: Options) -> None:
+    """Stream the topics of some feeds into their stores or into a live view."""
+    warehouse = _warehouse(options)
+    messages = _topics(warehouse, options).stream([feed + TOPIC_SUFFIX for feed in options.feeds])
+    if options.target in VIEWS:
+        job = VIEWS[options.target](warehouse).follow(messages)
+    else:
+        job = load_continuously(messages, warehouse)
+    job.start(options.checkpoint, options.every).awaitTermination()
 
-def _refresh_charts(options: Options) -> None:
+
+def rebuild_charts(options: Options) -> None:
     """Rebuild the tables behind the dashboard."""
     for table in refresh_charts(_warehouse(options), options.as_of or utc_now(), options.since).values():
         print(f"refreshed {table.name}")
 
 
-def _retention(options: Options) -> None:
+def drop_old_months(options: Options) -> None:
     """List or drop the months of a feed's analytic table that end before a cutoff."""
     table = _existing(_warehouse(options).analytic(options.feed + TOPIC_SUFFIX))
     months = (apply_retention if options.apply else expired_months)(table, options.cutoff)
     print(f"{'dropped' if options.apply else 'would drop'} from {table.name}: {months}")
 
 
-def _compact(options: Options) -> None:
+def compact_lake(options: Options) -> None:
     """Merge the small files of a feed's lake."""
     lake = _existing(_warehouse(options).lake(options.feed + TOPIC_SUFFIX))
     compact(lake)
     print(f"compacted {lake.name}")
 
 
-def _archive(options: Options) -> None:
+def archive_lake(options: Options) -> None:
     """Move the rows before a cutoff from a feed's lake to its archive."""
     warehouse, topic = _warehouse(options), options.feed + TOPIC_SUFFIX
     moved = archive_before(_existing(warehouse.lake(topic)), warehouse.archive(topic), options.cutoff)
     print(f"archived {moved} rows")
 
 
-def _list_superseded(options: Options) -> None:
+def repair_lake(options: Options) -> None:
+    """Append the records of a feed's topic that its lake lacks."""
+    warehouse, topic = _warehouse(options), options.feed + TOPIC_SUFFIX
+    appended = replay_into_lake(warehouse.lake(topic), valid_records(_topics(warehouse, options).read([topic])))
+    print(f"appended {appended.count()} rows")
+
+
+def repair_analytic_table(options: Options) -> None:
+    """Append the rows of a feed's lake that its analytic table lacks, those of expired months included."""
+    warehouse, topic = _warehouse(options), options.feed + TOPIC_SUFFIX
+    appended = restore_from_lake(warehouse.analytic(topic), _existing(warehouse.lake(topic)).read())
+    print(f"appended {appended.count()} rows")
+
+
+def list_superseded(options: Options) -> None:
     """List the files that no table uses any more, for you to delete."""
     _warehouse(options).superseded_files().write.csv(options.output, header=True)
 
@@ -164,6 +139,10 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse.open(_session(options), options.database, options.location, options.lake_format)
 
 
+def _topics(warehouse: Warehouse, options: Options) -> Topics:
+    return KafkaTopics(warehouse.spark, options.kafka) if options.kafka else TableTopics(warehouse)
+
+
 def _existing(table: Table) -> Table:
     if not table.exists():
         raise SystemExit(f"there is no table {table.name}")

@@ -35,9 +35,10 @@ class KafkaTopics:
 
     spark: SparkSession
     bootstrap_servers: str
+    messages_per_batch: int = 100_000_000
 
     def publish(self, topic: str, messages: DataFrame, load: Load | None = None) -> None:
-        """Send the messages at least once. A repeated load sends them again; ``drop_redelivered`` undoes that."""
+        """Send the messages at least once. A repeated load sends them again; ``UniqueRecords`` undoes that."""
         writer = as_kafka_rows(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.bootstrap_servers).option("topic", topic).save()
 
@@ -46,12 +47,14 @@ class KafkaTopics:
         return as_messages(self.spark.read.format("kafka").options(**self._subscription(topics)).load())
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
-        """The topics as a stream, from their oldest message."""
-        return as_messages(self.spark.readStream.format("kafka").options(**self._subscription(topics)).load())
+        """The topics as a stream, from their oldest message. A long backlog is worked off in several batches."""
+        reader = self.spark.readStream.format("kafka").options(**self._subscription(topics))
+        return as_messages(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
 
     def _subscription(self, topics: Sequence[str]) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
+            "failOnDataLoss": "true",
         }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,10 +44,11 @@ class StreamJob:
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``; without it, stop once all input is processed."""
         spark = self.stream.sparkSession
+        query_id: Future[str] = Future()
 
         def write_batch(batch: DataFrame, number: int) -> None:
             # The query's id lives in its checkpoint. A new checkpoint counts from 0 again, but under a new id.
-            self.write(batch, Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            self.write(batch, Load(query_id.result(), number))
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -59,7 +61,9 @@ class StreamJob:
             **(LOCAL_SETTINGS if is_local(spark) else {}),
         }
         with temporary_defaults(spark, settings):
-            return writer.option("checkpointLocation", checkpoint).start()
+            query = writer.option("checkpointLocation", checkpoint).start()
+        query_id.set_result(query.id)
+        return query
 
     def catch_up(self, checkpoint: str, timeout_seconds: int | None = None) -> bool:
         """Process everything that has arrived since the checkpoint, then stop.

@@ -36,6 +36,8 @@ Step = Callable[[DataFrame], DataFrame]
 class View(Protocol):
     """A stored result that follows a stream of messages."""
 
+    table: Table
+
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the result current."""
 

@@ -1,6 +1,7 @@
 """The command line, on the session of the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,9 @@ from skyledger import schemas
 from skyledger.cli import main
 from skyledger.ingest.feed_run import run_feeds
 from skyledger.jobs.catalog import all_jobs
+from skyledger.stores.topics import TableTopics
 from tests.awkward_tables import write_tables
-from tests.building import CITIES, bag, column, frame, payload
+from tests.building import CITIES, bag, column, frame, message, payload
 
 
 @pytest.fixture
@@ -27,6 +29,8 @@ def test_every_job_is_listed_with_a_description(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(all_jobs())
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` |" in manual for name in all_jobs())
 
 
 def test_a_job_takes_parameters_and_writes_its_result(spark, sample_data, tmp_path):
@@ -44,6 +48,15 @@ def test_a_run_whose_api_cannot_be_reached_lands_its_failures(lasting, command,
     assert bag(lasting.payload_quarantine().read(), "http_status", "reason") == {(None, "http_error"): 2}
 
 
+def test_a_topic_is_streamed_into_a_view_and_repairs_both_stores(spark, lasting, command, tmp_path):
+    TableTopics(lasting).publish("air_quality_raw", frame(spark, schemas.MESSAGE, [message(0, value=60)] * 2))
+    command("stream", "pm25_alerts", "air_quality", "--checkpoint", str(tmp_path / "alerts"))
+    assert column(spark.table(f"{lasting.database}.pm25_alerts"), "peak_value") == [60]
+    assert command("replay", "air_quality") == "appended 1 rows\n"
+    assert command("restore", "air_quality") == "appended 1 rows\n"
+    assert column(lasting.analytic("air_quality_raw").read(), "value") == [60]
+
+
 def test_the_upkeep_of_a_lasting_warehouse(spark, lasting, command, tmp_path):
     body = json.dumps({"hourly": {"time": ["2026-01-31T23:00", "2026-02-01T00:00"], "precipitation": [1, 2]}})
     for run_id in ("r1", "r2"):

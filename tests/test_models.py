@@ -17,6 +17,36 @@ from skyledger.sources.dataset import Dataset
 from tests.building import bag, hour, readings
 from tests.comparing import assert_same_rows, database_over
 
+LATEST = """
+    WITH latest AS (
+        SELECT city, metric, event_time, arg_max(value, (ingested_at, value)) AS value
+        FROM (FROM hourly_weather_metrics UNION ALL FROM air_quality_metrics) GROUP BY ALL
+    )
+"""
+HELD_OUT_TEMPERATURES = """
+    SELECT city, now.event_time, now.value AS actual, earlier.value AS baseline
+    FROM latest AS now JOIN latest AS earlier USING (city, metric)
+    WHERE metric = 'temperature_c' AND now.event_time = earlier.event_time + INTERVAL 24 HOUR
+        AND now.value BETWEEN -90 AND 60 AND earlier.value BETWEEN -90 AND 60 AND now.event_time >= '2026-02-22'
+"""
+HELD_OUT_PM25 = """
+    SELECT city, event_time, air.value AS actual,
+        avg(air.value) FILTER (event_time < '2026-02-22') OVER (PARTITION BY city) AS baseline
+    FROM latest AS air JOIN latest AS wind USING (city, event_time)
+    WHERE air.metric = 'pm2_5' AND air.value BETWEEN 0 AND 1000
+        AND wind.metric = 'wind_speed_kmh' AND wind.value BETWEEN 0 AND 400
+    QUALIFY event_time >= '2026-02-22' AND baseline IS NOT NULL
+"""
+CITY_MEDIANS = """
+    SELECT city, quantile_disc(value, 0.5) FILTER (metric = 'temperature_c') AS median_temperature_c,
+        quantile_disc(value, 0.5) FILTER (metric = 'humidity_pct') AS median_humidity_pct
+    FROM latest GROUP BY city HAVING median_temperature_c + median_humidity_pct IS NOT NULL
+"""
+
+
+def stated(folder, statement):
+    return database_over(folder).sql(LATEST + statement).to_arrow_table()
+
 
 @pytest.fixture(scope="module")
 def data(spark, sample_data):
@@ -31,6 +61,7 @@ def error_ratio(predictions):
 
 def test_the_day_ahead_model_beats_yesterday_and_can_be_loaded_again(spark, data, tmp_path):
     predictions = models.temperature_day_ahead_model(spark, data.folder, model_path=str(tmp_path / "model"))
+    assert_same_rows(predictions.drop("predicted").toArrow(), stated(data.folder, HELD_OUT_TEMPERATURES))
     assert error_ratio(predictions) <= 0.95
     held_out = day_ahead_examples(data.hourly_weather()).where(F.col("event_time") >= at(models.TRAIN_UNTIL))
     assert bag(DayAheadModel.load(str(tmp_path / "model")).predict(held_out)) == bag(predictions)
@@ -47,6 +78,7 @@ def test_a_day_ahead_example_holds_nothing_from_its_last_24_hours(spark):
 
 def test_the_pm25_model_beats_the_city_mean_and_needs_only_weather(spark, data, tmp_path):
     predictions = models.pm25_from_weather_model(spark, data.folder, model_path=str(tmp_path / "model"))
+    assert_same_rows(predictions.drop("predicted").toArrow(), stated(data.folder, HELD_OUT_PM25))
     assert error_ratio(predictions) <= 0.85
     examples = pm25_examples(data.hourly_weather(), data.air_quality())
     weather = examples.where(F.col("event_time") >= at(models.TRAIN_UNTIL)).drop("actual")
@@ -57,18 +89,7 @@ def test_the_pm25_model_beats_the_city_mean_and_needs_only_weather(spark, data,
 def test_climate_clusters_are_compact_and_repeatable(spark, sample_data):
     folder = sample_data / "sf0.01"
     found = models.city_climate_clusters(spark, str(folder)).toArrow()
-    medians = database_over(folder).sql(
-        """
-        WITH latest AS (
-            SELECT city, metric, arg_max(value, (ingested_at, value)) AS value
-            FROM hourly_weather_metrics GROUP BY city, metric, event_time
-        )
-        SELECT city, quantile_disc(value, 0.5) FILTER (metric = 'temperature_c') AS median_temperature_c,
-            quantile_disc(value, 0.5) FILTER (metric = 'humidity_pct') AS median_humidity_pct
-        FROM latest GROUP BY city HAVING median_temperature_c + median_humidity_pct IS NOT NULL
-        """
-    )
-    assert_same_rows(found.drop_columns("cluster"), medians.to_arrow_table())
+    assert_same_rows(found.drop_columns("cluster"), stated(folder, CITY_MEDIANS))
     points, labels = found.select(MEDIANS).to_pandas().to_numpy(float), found["cluster"].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[labels == label].mean(axis=0) for label in range(4)])
