@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("restore", commands.repair_analytic_table)
     option("feed")
+    option("--since", type=datetime.fromisoformat, help="leave earlier events alone, such as expired months")
 
     option = command("superseded", commands.list_superseded)
     option("--output", required=True, help="a new folder for the list, as CSV")

@@ -120,9 +120,9 @@ def repair_lake(options: Options) -> None:
 
 
 def repair_analytic_table(options: Options) -> None:
-    """Append the rows of a feed's lake that its analytic table lacks, those of expired months included."""
+    """Append the rows of a feed's lake that its analytic table lacks."""
     warehouse, topic = _warehouse(options), options.feed + TOPIC_SUFFIX
-    appended = restore_from_lake(warehouse.analytic(topic), _existing(warehouse.lake(topic)).read())
+    appended = restore_from_lake(warehouse.analytic(topic), _existing(warehouse.lake(topic)).read(), options.since)
     print(f"appended {appended.count()} rows")
 
 

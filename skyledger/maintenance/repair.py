@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import at
+from skyledger.maintenance.months import read_range
 from skyledger.operators.readings import READING, count_on_each_side, narrowed, with_month
 from skyledger.scratch import materialize_measured
 from skyledger.sources.messages import ARRIVAL_ORDER
@@ -15,9 +18,15 @@ from skyledger.stores.table import Table
 RECORD_ID = ("run_id", *READING)
 
 
-def restore_from_lake(analytic: Table, lake: DataFrame) -> DataFrame:
-    """Append, once each, the lake rows that the analytic table lacks at its own precision. Returns them."""
-    compared = count_on_each_side(analytic.read(), narrowed(lake), list(schemas.ANALYTIC))
+def restore_from_lake(analytic: Table, lake: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Append, once each, the lake rows that the analytic table lacks at its own precision. Returns them.
+
+    Events before ``since`` are left alone, which keeps months that retention has dropped from coming back.
+    """
+    if since is not None:
+        since = since.replace(microsecond=0)
+        lake = lake.where(F.col("event_time") >= at(since))
+    compared = count_on_each_side(read_range(analytic, since), narrowed(lake), list(schemas.ANALYTIC))
     return analytic.read_load(analytic.append(with_month(compared.where(F.col("in_left") == 0))))
 
 

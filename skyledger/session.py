@@ -100,13 +100,14 @@ def run_together(spark: SparkSession, actions: list[Callable[[], T]], at_once: i
 
 
 def spread(rows: DataFrame, by: Column | str, shares_per_core: int = 1) -> DataFrame:
-    """Give every core a share of a scan of only a few files, ahead of expensive work per row.
+    """Give every core a share of a scan of a few small files, ahead of expensive work per row.
 
     JSON text compresses so well that one row group, which only one task can read, may hold minutes of
     parsing. ``by`` is a column with many different values. Any other input is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = not rows.isStreaming and 0 < 2 * len(rows.inputFiles()) <= cores
+    has_few_files = not rows.isStreaming and 0 < 2 * len(rows.inputFiles()) <= cores
+    is_narrow = has_few_files and rows.rdd.getNumPartitions() <= 2 * cores
     return rows.repartition(cores * shares_per_core, by) if is_narrow else rows
 
 

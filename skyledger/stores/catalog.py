@@ -52,6 +52,10 @@ class CatalogEntry:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
+    def may_drop_partitions(self) -> bool:
+        """False for a managed table that someone else has created, since its files are not ours to delete."""
+        return self.managed or self.spark.catalog.getTable(self.name).tableType == "EXTERNAL"
+
     def create_if_absent(self, columns: schemas.Columns, file_format: str) -> None:
         """Create the table; an existing one is left as it is."""
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({schemas.ddl(columns)}) USING {file_format}"]

@@ -142,6 +142,8 @@ class Table:
         if self.layout.file_format != "parquet":
             raise ValueError(f"{self.name} is a {self.layout.file_format} table; use that format's own upkeep")
         self._ready_to_write()
+        if not self._entry.may_drop_partitions():
+            raise ValueError(f"{self.name} must be an external table")
         version = uuid4().hex
         if LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(load.id if load else version))

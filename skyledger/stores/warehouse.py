@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -46,6 +47,9 @@ class Warehouse:
         if not spark.catalog.databaseExists(database):
             warehouse._claim_location()
             warehouse._create_database()
+        known_location = spark.catalog.getDatabase(database).locationUri
+        if urlsplit(known_location).path.rstrip("/") != urlsplit(warehouse.location).path:
+            raise ValueError(f"the database {database} lies at {known_location}, not at {location}")
         return warehouse
 
     @classmethod

@@ -97,6 +97,18 @@ def test_a_catalog_that_does_not_know_a_warehouse_may_not_take_it_over(spark, la
         Warehouse.open(spark, f"other_{uuid4().hex}", lasting.location)
 
 
+def test_a_warehouse_is_not_opened_at_another_location(spark, lasting):
+    with pytest.raises(ValueError, match="lies at"):
+        Warehouse.open(spark, lasting.database, f"{lasting.location}-other")
+
+
+def test_a_managed_table_in_a_lasting_warehouse_is_not_replaced(spark, lasting):
+    lake, rows = lasting.lake(TOPIC), records(spark, [{}])
+    rows.withColumn("load_id", F.lit("theirs")).write.partitionBy("city", "domain").saveAsTable(lake.name)
+    with pytest.raises(ValueError, match="external"):
+        lake.replace_partitions(rows)
+
+
 def test_names_that_differ_get_tables_that_differ():
     assert identifier("air_quality") == "air_quality"
     assert len({identifier(name) for name in ("soil", "Soil", "so il", "so_il", "so.il")}) == 5
