@@ -34,7 +34,7 @@ from skyledger.sources.feeds import (
     feeds_of,
     topic_of,
 )
-from skyledger.sources.messages import topics_in, valid_records
+from skyledger.sources.messages import topics_in, with_trusted_fields
 from skyledger.sources.runs import RUN
 from skyledger.stores.topics import TableTopics
 from skyledger.stores.warehouse import Warehouse
@@ -111,10 +111,10 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     topics = TableTopics(warehouse)
     sent = Publisher(warehouse, topics, data.feeds(), data.cities()).publish(data.payloads())
-    messages = topics.read(list(sent)).withColumn("key", F.col("msg_key"))
-    read_back = valid_records(messages).groupBy(*RUN).agg(
+    messages = with_trusted_fields(topics.read(list(sent)), "run_id", "event_time")
+    read_back = messages.groupBy(*RUN).agg(
         F.count("*").alias("produced_count"),
-        F.count_distinct("key").alias("key_count"),
+        F.count_distinct("msg_key").alias("key_count"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )

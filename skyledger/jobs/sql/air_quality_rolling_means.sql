@@ -4,5 +4,6 @@ SELECT city, metric, event_time, count(*) OVER period AS window_count,
 FROM latest_air JOIN (VALUES ('pm2_5', 24, 18), ('ozone', 8, 6)) AS periods(metric, hours, needed) USING (metric)
 WHERE value >= 0
 WINDOW period AS (
-    PARTITION BY city, metric ORDER BY event_time RANGE BETWEEN to_hours(hours) - INTERVAL 1 MICROSECOND PRECEDING AND CURRENT ROW
+    PARTITION BY city, metric ORDER BY event_time RANGE BETWEEN to_hours(hours) - INTERVAL 1 MICROSECOND PRECEDING
+        AND CURRENT ROW
 )

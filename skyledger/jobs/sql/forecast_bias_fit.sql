@@ -9,6 +9,7 @@ pairs AS (
     FROM latest AS forecast JOIN latest AS actual USING (city, event_time)
     WHERE forecast.is_forecast AND NOT actual.is_forecast
 )
-SELECT city, count(*) AS pair_count, max(slope) AS slope, max(intercept) AS intercept, sqrt(avg(pow(y - x, 2))) AS rmse_before,
+SELECT city, count(*) AS pair_count, max(slope) AS slope, max(intercept) AS intercept,
+    sqrt(avg(pow(y - x, 2))) AS rmse_before,
     sqrt(avg(pow(y - pairs.intercept - pairs.slope * x, 2))) AS rmse_after
 FROM pairs GROUP BY city HAVING count(*) >= 24 AND count(DISTINCT x) > 1

@@ -7,5 +7,6 @@ SELECT run_id, state, produced_count, coalesce(stored, 0) AS stored_count, coale
         WHEN stored_count > produced_count THEN 'surplus'
         ELSE 'complete'
     END AS status
-FROM (SELECT run_id, count(*) AS stored, count(DISTINCT (city, metric, event_time)) AS readings FROM air_quality_lake GROUP BY ALL)
+FROM (SELECT run_id, count(*) AS stored, count(DISTINCT (city, metric, event_time)) AS readings FROM air_quality_lake
+    GROUP BY ALL)
 FULL JOIN (SELECT * FROM feed_runs WHERE feed = 'air_quality' AND state IN ('success', 'failed')) USING (run_id)

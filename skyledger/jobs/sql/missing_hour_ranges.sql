@@ -8,5 +8,6 @@ gaps AS (
         lead(present) OVER (PARTITION BY table_name, city, metric ORDER BY present) - INTERVAL 1 HOUR AS gap_end
     FROM hours
 )
-SELECT *, date_diff('hour', gap_start, gap_end) + 1 AS missing_hours, (DATE '2026-03-01' - gap_start::DATE)::INTEGER AS past_days
+SELECT *, date_diff('hour', gap_start, gap_end) + 1 AS missing_hours,
+    (DATE '2026-03-01' - gap_start::DATE)::INTEGER AS past_days
 FROM gaps WHERE gap_end >= gap_start

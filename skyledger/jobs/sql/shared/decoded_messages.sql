@@ -12,11 +12,13 @@ fields AS (
 ),
 typed AS (
     SELECT *,
-        list_transform(number_texts, lambda t: CASE WHEN regexp_full_match(t, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') THEN t::DOUBLE END) AS numbers,
+        list_transform(number_texts, lambda t: CASE WHEN regexp_full_match(t, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+            THEN t::DOUBLE END) AS numbers,
         list_transform(time_texts, lambda t:
             CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?')
                 THEN try_cast(regexp_replace(t, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-                    - coalesce(nullif(regexp_extract(t, '\+(\d\d:\d\d)$|(-\d\d:\d\d)$').ltrim('+'), '')::INTERVAL, INTERVAL 0 HOUR)
+                    - coalesce(nullif(regexp_extract(t, '\+(\d\d:\d\d)$|(-\d\d:\d\d)$').ltrim('+'), '')::INTERVAL,
+                        INTERVAL 0 HOUR)
             END) AS times
     FROM fields
 )

@@ -1,5 +1,6 @@
 -- uses: narrowed_lake
-WITH analytic AS (SELECT event_time, city, latitude, longitude, domain, metric, value, unit, source, ingested_at FROM air_quality_metrics),
+WITH analytic AS (SELECT event_time, city, latitude, longitude, domain, metric, value, unit, source, ingested_at
+    FROM air_quality_metrics),
 tagged AS (
     SELECT 'analytic' AS tag, * FROM analytic
     UNION ALL SELECT 'lake', * FROM narrowed_lake

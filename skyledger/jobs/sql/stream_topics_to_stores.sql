@@ -1,2 +1,3 @@
 -- uses: valid_messages
-SELECT topic, event_time, city, latitude, longitude, domain, metric, value, unit, source, ingested_at, run_id FROM valid_messages
+SELECT topic, event_time, city, latitude, longitude, domain, metric, value, unit, source, ingested_at, run_id
+    FROM valid_messages

@@ -10,7 +10,7 @@ from skyledger.ingest.publisher import Publisher
 from skyledger.operators.readings import stacked
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import AIR_QUALITY, CURRENT_WEATHER, HOURLY_WEATHER
-from skyledger.sources.messages import segment, topics_in, valid_records
+from skyledger.sources.messages import segment, topics_in, with_trusted_fields
 from skyledger.stores.topics import TableTopics
 from skyledger.stores.warehouse import Warehouse
 from skyledger.streaming.ingest import load_continuously, publish_continuously
@@ -30,10 +30,10 @@ def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, topics = data.feeds(), TableTopics(warehouse)
     publisher = Publisher(warehouse, topics, feeds, data.cities())
     replay(data.payloads(), "fetched_at", "fetch_id", lambda landed: publish_continuously(landed, publisher))
-    messages = topics.read([feed.topic for feed in feeds.values()]).withColumn("key", F.col("msg_key").cast("string"))
+    messages = topics.read([feed.topic for feed in feeds.values()])
     return (
-        valid_records(messages)
-        .groupBy("topic", F.col("key").alias("msg_key"), "metric")
+        with_trusted_fields(messages, "metric", "run_id", "event_time", "value")
+        .groupBy("topic", F.col("msg_key").cast("string").alias("msg_key"), "metric")
         .agg(
             F.count("*").alias("message_count"),
             F.count_distinct("run_id").alias("run_count"),

@@ -27,7 +27,7 @@ SKEWED = ("wind_speed_kmh", *POLLUTANTS)
 METRICS = (*SYMMETRIC, *SKEWED)
 
 MIN_HOURS = 48
-# One hour in ten thousand scores higher by chance.
+# Were the metrics exactly normal, one hour in ten thousand would score higher by chance.
 THRESHOLD = 3.72
 
 

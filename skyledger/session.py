@@ -24,7 +24,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Without its native library, Hadoop starts a process to set the permissions of each local file that it writes.
+# Fewer page faults, and a cheaper start of the process by which Hadoop sets each local file's permissions.
 _LINUX_JVM_OPTIONS = " -Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages"
 
 LOCAL_SETTINGS = {

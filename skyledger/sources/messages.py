@@ -106,6 +106,14 @@ def valid_records(messages: DataFrame, *topics: str) -> DataFrame:
     return valid_only(decode(spread(wanted, segment())))
 
 
+def with_trusted_fields(messages: DataFrame, *names: str) -> DataFrame:
+    """Add some record columns to messages straight from ``encode``, at a fraction of the cost of checking them."""
+    as_sent = {name: "string" if name in _TIMES else schemas.RECORD[name] for name in names}
+    fields = F.from_json(F.col("msg_value").cast("string"), schemas.ddl(as_sent), {"mode": "FAILFAST"})
+    opened = messages.select("*", F.inline(F.array(fields)))
+    return opened.withColumns({name: parse_time(F.col(name)) for name in names if name in _TIMES})
+
+
 def records_of(messages: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """The valid messages of one metric for each of some topics.
 
