@@ -17,6 +17,7 @@ from skyledger.ingest.publisher import Publisher
 from skyledger.session import run_together
 from skyledger.sources import api
 from skyledger.sources.feeds import BUILT_IN_FEEDS, Feed, Feeds, feed_named, feeds_of, topic_of
+from skyledger.sources.parsers import parser_named
 from skyledger.sources.runs import RUN
 from skyledger.stores.layouts import LOAD_ID
 from skyledger.stores.table import Load
@@ -90,6 +91,10 @@ class ScheduledRun:
     past_days: int = api.PAST_DAYS
     transport: api.Transport = api.http_get
 
+    def __post_init__(self) -> None:
+        if self.feed.parser is not None:
+            parser_named(self.feed.parser)
+
     @property
     def run_id(self) -> str:
         """What the run's payloads, messages and lake rows are marked with."""

@@ -48,6 +48,16 @@ def test_a_run_whose_api_cannot_be_reached_lands_its_failures(lasting, command,
     assert bag(lasting.payload_quarantine().read(), "http_status", "reason") == {(None, "http_error"): 2}
 
 
+def test_a_run_takes_a_parser_and_refuses_an_unknown_one_before_it_fetches(lasting, command, tmp_path):
+    data = str(write_tables(tmp_path, {"cities": CITIES}))
+    run = ["run", "hourly_weather", "--data", data, "--endpoint", "nowhere://", "--at", "2026-02-01T06:00"]
+    with pytest.raises(ValueError, match="unknown parser"):
+        command(*run, "--parser", "skyledger.sources.parsers:missing")
+    assert not lasting.landing().exists()
+    command(*run, "--parser", "skyledger.sources.parsers:daily_temperature_range")
+    assert bag(lasting.payload_quarantine().read(), "reason") == {("http_error",): 2}
+
+
 def test_a_topic_is_streamed_into_a_view_and_repairs_both_stores(spark, lasting, command, tmp_path):
     TableTopics(lasting).publish("air_quality_raw", frame(spark, schemas.MESSAGE, [message(0, value=60)] * 2))
     command("stream", "pm25_alerts", "air_quality", "--checkpoint", str(tmp_path / "alerts"))
