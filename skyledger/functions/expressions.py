@@ -33,6 +33,14 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with the value evaluated once however often the body uses it.
+
+    Spark does not share repeated subexpressions inside the functions over arrays.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add expensive columns so that each is evaluated once per row.
 

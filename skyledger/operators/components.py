@@ -10,39 +10,44 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.functions.aggregates import checksum
+from skyledger.operators.joins import Measured, lookup
 from skyledger.operators.nearest import nearest_within
 from skyledger.scratch import materialize, materialize_measured
 
 
-def least_connected(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def least_connected(edges: DataFrame, by: Sequence[str], known: Measured | None = None) -> Measured:
     """For each ``node`` the least node that it is connected to, as ``root``; a root itself has no row.
 
-    ``edges`` has ``node``, ``other`` and the ``by`` columns, which name separate graphs. This is the
-    alternating large-star and small-star algorithm (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014), whose number of steps grows with the logarithm of a chain's length.
-    """
-    node, other, least = F.col("node"), F.col("other"), F.col("least")
-    key = [*by, "node"]
-
-    def link(start: Column, end: Column) -> Column:
-        return F.struct(start.alias("node"), end.alias("other"))
-
-    def with_least(links: DataFrame) -> DataFrame:
-        return links.join(links.groupBy(*key).agg(F.least(F.min(other), node).alias("least")), key)
+    ``edges`` has ``node``, ``other`` and the ``by`` columns, which name separate graphs. They are added to the
+    graph of ``known``, an earlier result.
 
-    # Links always point from the greater node to the lesser.
-    downwards = link(F.greatest(node, other), F.least(node, other))
-    links = edges.where(node != other).select(*by, F.inline(F.array(downwards)))
-    before = None
+    Every root with a lesser neighbour is hooked under the least one, the trees are flattened, and the edges move
+    to the roots. Two such steps at least halve the number of roots in a component.
+    """
+    key, roots = [*by, "node"], known
+    while True:
+        if roots is not None:
+            for end in ("node", "other"):
+                found = roots.joined_to(edges, [*by, end], "left", node=end)
+                edges = found.withColumn(end, F.coalesce("root", end)).drop("root")
+        ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+        edges, between = materialize_measured(edges.where(F.col("node") != F.col("other")).select(*by, *ends), "links")
+        hooks = edges.groupBy(*key).agg(F.min("other").alias("root"))
+        if not between["count"]:
+            return roots or Measured.written(hooks, "roots")
+        roots = _flattened(hooks if roots is None else hooks.unionByName(roots.rows), by)
+
+
+def _flattened(parents: DataFrame, by: Sequence[str]) -> Measured:
+    """Point every node of a forest at its root. Each pass halves the depth."""
+    forest = Measured.written(parents, "roots", checksum=checksum(*parents.columns))
     while True:
-        both_ways = links.select(*by, F.inline(F.array(link(node, other), link(other, node))))
-        large_star = with_least(both_ways).where(other > node).select(*by, other.alias("node"), least.alias("other"))
-        moved = link(F.when(other == least, node).otherwise(other), least)
-        small_star = with_least(large_star).select(*by, F.inline(F.array(moved)))
-        links, state = materialize_measured(small_star.distinct(), "links", checksum=checksum(*key, "other"))
-        if state == before or not state["count"]:
-            return links.withColumnRenamed("other", "root")
-        before = state
+        above = forest.joined_to(forest.rows, [*by, "root"], "left", root="above", node="root")
+        jumped = above.select(*by, "node", F.coalesce("above", "root").alias("root"))
+        flatter = Measured.written(jumped, "roots", checksum=checksum(*parents.columns))
+        if flatter.measures == forest.measures:
+            return flatter
+        forest = flatter
 
 
 def proximity_regions(places: DataFrame, by: Sequence[str], link_km: float) -> DataFrame:
@@ -65,9 +70,10 @@ def proximity_regions(places: DataFrame, by: Sequence[str], link_km: float) -> D
     cells = materialize(cells.withColumn("node", F.col("first.place")), "cells")
     roots = least_connected(_cell_links(places, cells, by, link_km), by)
     region = F.coalesce("root", "node").alias("region")
-    labelled = cells.join(roots, [*by, "node"], "left").select(*cell, "size", region)
-    sizes = labelled.groupBy(*by, "region").agg(F.sum("size").alias("region_size"))
-    return places.join(labelled.join(sizes, [*by, "region"]), cell).select(*by, "place", "region", "region_size")
+    labelled = cells.join(roots.rows, [*by, "node"], "left").select(*cell, "size", region)
+    sizes = Measured.written(labelled.groupBy(*by, "region").agg(F.sum("size").alias("region_size")), "regions")
+    regions = Measured.written(sizes.joined_to(labelled, [*by, "region"]), "regions")
+    return regions.joined_to(places, cell).select(*by, "place", "region", "region_size")
 
 
 def _cell_links(places: DataFrame, cells: DataFrame, by: Sequence[str], link_km: float) -> DataFrame:
@@ -100,7 +106,7 @@ def _cell_links(places: DataFrame, cells: DataFrame, by: Sequence[str], link_km:
     links = pairs.where("linked").select(*by, "node", "other")
     if not measured["undecided"]:
         return links
-    seekers = places.join(pairs.where(undecided), [*by, "cell"]).select(
+    seekers = lookup(places, pairs.where(undecided), [*by, "cell"]).select(
         *by, "target", "node", "other", "place", "latitude", "longitude"
     )
     sites = places.select(*by, F.col("cell").alias("target"), F.col("place").alias("site"), "latitude", "longitude")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.sampling import MIN_SLICE_ROWS, SAMPLED_PER_SLICE, sample_for_slicing
@@ -13,23 +15,51 @@ from skyledger.scratch import materialize_measured
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
+def total_bytes() -> Column:
+    """An aggregate that gives the size of all rows, as ``lookup`` measures it."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    size: int | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join to a dimension that grows with the data.
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join to a dimension that grows with the data.
 
-    The dimension is measured first, so it should be a stored table. It is broadcast only if it is small.
+    The dimension is broadcast only if it is small. Unless its ``size`` is known it is measured first, so it
+    should be a stored table.
     """
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size is None:
+        size = dimension.agg(total_bytes()).first()[0]
     if size <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, hot_keys(facts, keys), how)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """An intermediate result that was counted and sized while it was written, so joins need not read it for that."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    measures: Mapping[str, Any]
+
+    @classmethod
+    def written(cls, rows: DataFrame, purpose: str, /, **measures: Column) -> Measured:
+        """Materialize ``rows``, and take further aggregates in the same pass."""
+        written, found = materialize_measured(rows, purpose, size=total_bytes(), **measures)
+        return cls(written, found["count"], found["size"], found)
+
+    def joined_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner", /, **renamed: str) -> DataFrame:
+        """``lookup`` in these rows, after giving some of their columns new names."""
+        return lookup(facts, self.rows.withColumnsRenamed(renamed), keys, how, BROADCAST_BYTES, self.size)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame | None:
     """The keys with too many rows for one task, each with the number of ``_salts`` it needs; None if there are none."""
     sample = sample_for_slicing(rows.select(*keys), min_slice_rows)

@@ -33,9 +33,10 @@ class GroupOrder:
         sample = sample_for_slicing(rows.select(*keys, F.struct(*order).alias("cut")), min_slice_rows)
         if sample is None:
             return cls(keys, order)
-        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
-        cuts = ranked.where(F.col("rank") % SAMPLED_PER_SLICE == 0).groupBy(*keys)
-        cuts, found = materialize_measured(cuts.agg(F.array_sort(F.collect_set("cut")).alias("_cuts")), "cuts")
+        in_order = F.sort_array(F.collect_list("cut"))
+        spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLED_PER_SLICE == 0)
+        cuts = sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
+        cuts, found = materialize_measured(cuts, "cuts")
         return cls(keys, order, cuts if found["count"] else None)
 
     def applied_to(self, rows: DataFrame, work: Callable[[DataFrame, GroupOrder], DataFrame]) -> DataFrame:

@@ -61,6 +61,11 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those settings that the session has not chosen itself, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]

@@ -66,5 +66,5 @@ def test_regions_are_the_places_connected_by_short_links(spark):
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(4).sample(range(300), 300)
     edges = [{"day": 0, "node": node, "other": other} for node, other in zip(nodes, nodes[1:])]
-    roots = least_connected(frame(spark, dict.fromkeys(edges[0], "int"), edges), ["day"])
+    roots = least_connected(frame(spark, dict.fromkeys(edges[0], "int"), edges), ["day"]).rows
     assert bag(roots, "node", "root") == {(node, 0): 1 for node in range(1, 300)}
