@@ -26,7 +26,9 @@ UNDETERMINED = "und"
 PASSAGE_CHARS = 256
 # A long text would soon refer to itself rather than to the dictionary, so all of it is compressed in windows.
 WINDOW_BYTES = 4096
-COMPRESSION_LEVEL = 3
+# Lazy matching of at least six bytes: shorter matches occur by chance in every language, and only add noise.
+COMPRESSION_LEVEL = 6
+MIN_MATCH = 6
 
 _LETTER = r"\p{L}"
 _TO_SPACES = bytes.maketrans(whitespace.encode(), b" " * len(whitespace))
@@ -40,7 +42,7 @@ class LanguageModel:
     dictionaries: Mapping[str, bytes]
 
 
-def fit_language_model(documents: DataFrame, passages: int = 512) -> LanguageModel:
+def fit_language_model(documents: DataFrame, passages: int = 1024) -> LanguageModel:
     """Build a dictionary for each ``lang`` from at most that many ``passages`` of ``PASSAGE_CHARS`` characters.
 
     Each is from another text. The texts and the places in them are chosen by hash, so the same documents give the
@@ -105,9 +107,12 @@ def _normalized(texts: pa.Array) -> list[bytes]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        COMPRESSION_LEVEL, min_match=MIN_MATCH, write_content_size=False
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=COMPRESSION_LEVEL)
-    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_content_size=False)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _compressed_sizes(texts: list[bytes], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
