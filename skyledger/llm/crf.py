@@ -49,7 +49,7 @@ class ChainModel:
         return _normalized(forward * backward)[..., 1], moves * (before.T @ (after / totals))
 
 
-def fit_chain_model(features: np.ndarray, labels: np.ndarray, steps: int = 120, penalty: float = 1e-4) -> ChainModel:
+def fit_chain_model(features: np.ndarray, labels: np.ndarray, steps: int = 600, penalty: float = 1e-4) -> ChainModel:
     """Maximize the conditional likelihood per label, less an L2 ``penalty``, by gradient ascent with momentum.
 
     ``labels`` has one row per chain, and ``features`` a further axis.

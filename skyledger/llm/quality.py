@@ -24,6 +24,7 @@ LINE_FEATURES = (
 )
 
 _TRAINING_CHAIN = 32
+_TRAINING_RUN = 4
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,9 @@ def fit_line_model(
     """Learn to tell content from boilerplate, from ``labels`` of whole documents (``doc_id``, ``quality`` 0 or 1).
 
     At most ``max_lines`` lines of ``max_documents`` documents are used, chosen by a hash of the id. Each line takes
-    the label of its document. The documents are laid end to end and cut into chains, in which the model so meets
-    runs of both kinds and changes between them. Null labels are ignored. Without examples of both kinds the model
-    takes every line for content.
+    the label of its document. Short runs of lines from different documents are spliced into chains, so that the
+    model meets changes of label as well. Null labels are ignored. Without examples of both kinds the model takes
+    every line for content.
     """
     lot = F.xxhash64("doc_id")
     judged = labels.select("doc_id", (F.col("quality") > 0).alias("is_content")).dropna()
@@ -61,8 +62,8 @@ def fit_line_model(
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = over_texts(documents.sparkSession, "text", "array<array<double>>", lambda: _feature_lists)
     lines = sample.select("doc_id", "is_content", F.posexplode(features).alias("line", "features"))
-    # Every document gives its first stretch of lines before any gives a second, so a long one cannot fill the sample.
-    found = lines.orderBy(F.floor(F.col("line") / _TRAINING_CHAIN), lot, "line").limit(max_lines).collect()
+    # Every document gives its first run of lines before any gives a second, so a long one cannot fill the sample.
+    found = lines.orderBy(F.floor(F.col("line") / _TRAINING_RUN), lot, "line").limit(max_lines).collect()
     if len({row.is_content for row in found}) < 2:
         return ChainModel(np.zeros(len(LINE_FEATURES)), np.zeros((2, 2)))
     chains = -(-len(found) // _TRAINING_CHAIN)
