@@ -5,8 +5,9 @@ Documents with equal sets are reduced to one. Those that agree on a whole band o
 members outside its own class and then retired, and a bucket is closed once its members are all of one class. A
 group of near copies of any size so costs a few comparisons per member, and no link within a bucket is lost.
 
-Documents that merely share a passage do not merge like that. Most of them are ruled out by counting the
-shingles that no other candidate has, which bounds the overlap that they can reach.
+Documents that merely share a passage, and copies at the edge of the threshold, do not merge like that. Those that
+the first pivots leave undecided get new buckets by the positional prefix filter (Xiao et al., "Efficient Similarity
+Joins for Near Duplicate Detection", 2008), which loses no link and rules most of them out without any comparison.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Kernel, over_texts, struct_array
@@ -33,7 +34,7 @@ NO_SHINGLE = np.iinfo(np.uint32).max
 
 # A pivot meets the members of a crowded bucket in shares of about this many, each under a join key of its own.
 MEMBERS_PER_SHARE = 32
-PIVOT_GROWTH = 32
+PIVOT_GROWTH = 16
 
 
 class Signature(Protocol):
@@ -74,11 +75,12 @@ def similarity_classes(documents: DataFrame, signature: Signature, similarity: S
     sets = _full_sets(documents, members, similarity.width)
     roots = least_connected(_pivot_links(members, sets, similarity).unionByName(_copy_links(usable)), [])
 
-    members = _able_to_link(_undecided(members.where(~F.col("is_pivot")), roots), sets, similarity)
+    members = _prefix_buckets(_undecided(members.where(~F.col("is_pivot")), roots, similarity), sets, similarity)
     for step in count(1):
         chance = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(2**40)) / 2**40
-        is_pivot = F.col("is_outsider") & (chance * F.col("outsiders") < float(PIVOT_GROWTH**step))
-        members, left = materialize_measured(_undecided(members, roots).withColumn("is_pivot", is_pivot), "members")
+        is_pivot = F.col("is_smallest") | (chance * F.col("crowd") < float(PIVOT_GROWTH**step))
+        undecided = _undecided(members, roots, similarity)
+        members, left = materialize_measured(undecided.withColumn("is_pivot", is_pivot), "members")
         if not left["count"]:
             break
         roots = least_connected(_pivot_links(members, sets, similarity), [], roots)
@@ -136,7 +138,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("doc_id").alias("first"))
     members = Measured.written(buckets.where(F.col("crowd") > 1), "buckets").joined_to(entries, ["bucket"])
     marked = materialize(members.withColumn("is_pivot", F.col("doc_id") == F.col("first")).drop("first"), "members")
-    return marked.withColumns({"class": F.col("doc_id"), "reach": F.col("size")})
+    alone = {"class": F.col("doc_id"), "is_outsider": F.lit(True), "outsiders": F.col("crowd")}
+    return marked.withColumns({**alone, "reach": F.col("size")})
 
 
 def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -158,23 +161,31 @@ def _full_sets(documents: DataFrame, members: DataFrame, width: int) -> DataFram
 
 def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The confirmed links (``node``, ``other``) between each bucket's pivots and its members of other classes."""
-    shares = F.ceil(F.col("crowd") / MEMBERS_PER_SHARE)
-    own_share = F.pmod(F.xxhash64("doc_id"), shares).alias("share")
+    # Outsiders have the first shares, and a pivot of the largest class goes to no others.
+    of_outsiders, of_others = _shares(F.col("outsiders")), _shares(F.col("crowd") - F.col("outsiders"))
+    is_outsider, lot = F.col("is_outsider"), F.xxhash64("doc_id")
+    own_share = F.when(is_outsider, F.pmod(lot, of_outsiders)).otherwise(of_outsiders + F.pmod(lot, of_others))
+    visited = of_outsiders + F.when(is_outsider, of_others).otherwise(0)
     pivots = members.where("is_pivot").select(
         "bucket",
-        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
+        F.explode(F.sequence(F.lit(0), visited - 1)).alias("share"),
         F.struct("doc_id", "class", "size", "reach").alias("pivot"),
     )
     pivot = F.col("pivot")
     met = (
-        members.select("*", own_share)
+        members.withColumn("share", own_share)
         .join(pivots, ["bucket", "share"])
         .where(F.col("class") != pivot["class"])
         .where(~F.col("is_pivot") | (F.col("doc_id") > pivot["doc_id"]))
         .where(similarity.is_reached(F.least("reach", pivot["reach"]), F.col("size"), pivot["size"]))
     )
     once = met.groupBy("doc_id", pivot["doc_id"].alias("other")).agg(F.max("crowd").alias("crowd"))
-    return _confirmed(Measured.written(once.select("doc_id", "other", own_share), "pairs"), sets, similarity)
+    pairs = once.select("doc_id", "other", F.pmod(lot, _shares(F.col("crowd"))).alias("share"))
+    return _confirmed(Measured.written(pairs, "pairs"), sets, similarity)
+
+
+def _shares(members: Column) -> Column:
+    return F.ceil(members / MEMBERS_PER_SHARE)
 
 
 def _confirmed(pairs: Measured, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,30 +198,35 @@ def _confirmed(pairs: Measured, sets: DataFrame, similarity: Similarity) -> Data
     return linked.select(F.col("doc_id").alias("node"), "other")
 
 
-def _undecided(members: DataFrame, roots: Measured) -> DataFrame:
+def _undecided(members: DataFrame, roots: Measured, similarity: Similarity) -> DataFrame:
     """The members of buckets that still hold several classes. An *outsider* is not of its bucket's largest class."""
     rooted = roots.joined_to(members.select("bucket", "doc_id", "size", "reach"), ["doc_id"], "left", node="doc_id")
     classed = rooted.withColumn("class", F.coalesce("root", "doc_id")).drop("root")
-    classes = classed.groupBy("bucket", "class").count()
-    largest = F.max(F.struct("count", "class"))
+    classes = classed.groupBy("bucket", "class").agg(
+        F.count("*").alias("count"), F.min(F.struct("size", "doc_id")).alias("smallest")
+    )
+    largest, smallest = F.max(F.struct("count", "class")), F.col("smallest")
     buckets = classes.groupBy("bucket").agg(
         F.sum("count").alias("crowd"),
         (F.sum("count") - largest["count"]).alias("outsiders"),
         largest["class"].alias("largest"),
+        F.min(smallest).alias("smallest"),
     )
     undecided = Measured.written(buckets.where(F.col("outsiders") > 0), "buckets").joined_to(classed, ["bucket"])
-    return undecided.withColumn("is_outsider", F.col("class") != F.col("largest")).drop("largest")
+    marks = {"is_outsider": F.col("class") != F.col("largest"), "is_smallest": F.col("doc_id") == smallest["doc_id"]}
+    may_link = similarity.is_reached(F.col("reach"), F.col("size"), smallest["size"])
+    return undecided.where(may_link).withColumns(marks).drop("largest", "smallest")
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take from each member's ``reach`` the shingles that no other member has, and drop those left with too few."""
+def _prefix_buckets(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """New buckets for some documents: each shingle that may be the rarest that two linked ones have in common.
+
+    Their overlap is then at most its ``reach``, the number of a document's shingles that are no rarer.
+    """
     shingles = _among(sets, members).select(
-        "doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    holders = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"), F.max("size").alias("size")
+        "doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
     )
-    unique = holders.where(F.col("holders") == 1).groupBy("doc_id", "size").agg(F.count("*").alias("unique"))
-    counted = Measured.written(unique, "unique").joined_to(members, ["doc_id", "size"], "left")
-    narrowed = counted.withColumn("reach", F.col("size") - F.coalesce("unique", F.lit(0)))
-    return materialize(narrowed.where(similarity.is_reached(F.col("reach"), F.col("size"), F.col("reach"))), "members")
+    shared = Measured.written(shingles.groupBy("bucket").count().where(F.col("count") > 1), "shared-shingles")
+    reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
+    ranked = shared.joined_to(shingles, ["bucket"]).select("bucket", "doc_id", "size", reach.alias("reach"))
+    return materialize(ranked.where(similarity.is_reached(F.col("reach"), F.col("size"), F.col("reach"))), "members")
