@@ -104,7 +104,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
         keys = F.lit(["-" if source is None else f"+{source}" for source in weights])
         listed = F.map_from_arrays(keys, F.lit([float(weight) for weight in weights.values()]))
         return sources.withColumn("weight", F.coalesce(F.try_element_at(listed, "key"), F.lit(0.0)))
-    together = sources.withColumn("all", F.lit(True))
+    together = materialize(sources.withColumn("all", F.lit(True)), "sources")
     ranked = GroupOrder.fitted_to(together, ["all"], ["key"]).running_total(together, F.lit(1), "rank")
     weight = F.lit([float(weight) for weight in weights])[((F.col("rank") - 1) % len(weights)).cast("int")]
     return materialize(ranked.select(*sources.columns, weight.alias("weight")), "sources")
