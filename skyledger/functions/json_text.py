@@ -7,42 +7,60 @@ array into null because of one quoted element, and a caller could not tell junk
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skyledger.functions.expressions import built_once, computed_once
 
 JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# A word that no input can know.
+_MARK = f"m{uuid4().hex[:16]}"
+_CORRUPT = f"{_MARK}_corrupt"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+# The opening of a member's string whose content starts like an array or an object.
+_LOOKS_NESTED = r''':\s*+"(?=(?: |\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:[\[{]|\\u00[57][bB]))'''
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add the struct ``name`` with the text of ``fields``; null unless ``text`` is exactly one JSON object.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Parsing the text inside
-    a wrapper whose last key has to be reached makes trailing text an error too.
+    ``from_json`` stops at the end of the first value and ignores what follows. So the text is parsed as the first
+    of two elements of an array, under a key and before an element that it cannot imitate.
     """
     # Whatever shares an operator with ``from_json`` is interpreted, so the text is prepared in one of its own.
-    wrapped = rows.withColumn("_wrapped", F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}')))
+    wrapped = rows.withColumn("_wrapped", F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}')))
     parsed = computed_once(wrapped, _wrapper=_parsed_wrapper(tuple(fields)))
     return parsed.withColumn(name, _only_document()).drop("_wrapped", "_wrapper")
 
 
 @built_once
 def _parsed_wrapper(fields: tuple[str, ...]) -> Column:
-    document = StructType([StructField(field, StringType()) for field in fields])
-    schema = StructType().add("documents", ArrayType(document)).add("whole", BooleanType()).add("corrupt", StringType())
-    return F.from_json("_wrapped", schema, _STRICT)
+    document = StructType([StructField(field, StringType()) for field in (*fields, _MARK)])
+    return F.from_json("_wrapped", StructType().add(_MARK, ArrayType(document)).add(_CORRUPT, StringType()), _STRICT)
 
 
 @built_once
 def _only_document() -> Column:
     wrapper = F.col("_wrapper")
-    is_one_object = wrapper.whole & wrapper.corrupt.isNull() & (F.array_size(wrapper.documents) == 1)
-    return F.when(is_one_object, F.get(wrapper.documents, 0))
+    is_one_object = wrapper[_CORRUPT].isNull() & F.get(wrapper[_MARK], 1)[_MARK].isNotNull()
+    return F.when(is_one_object, F.get(wrapper[_MARK], 0).dropFields(_MARK))
+
+
+def seal_strings(text: Column) -> Column:
+    """JSON text in which no member's string can be opened by ``json_members`` or ``json_elements``.
+
+    Spark gives the same text for the array ``[1]`` and the string ``"[1]"``, so such a string is marked beforehand.
+    """
+    return F.regexp_replace(text, _LOOKS_NESTED, f"$0{_MARK}")
+
+
+def unsealed(leaf: Column) -> Column:
+    """A leaf of sealed JSON text as it was sent."""
+    return F.replace(leaf, F.lit(_MARK))
 
 
 def json_members(text: Column) -> Column:

@@ -16,10 +16,13 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"T\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"T(?:[01]\d|2[0-3])(?::[0-5]\d(?::[0-5]\d(?:[.,]\d+)?)?)?"
+_OFFSET = r"([+-])([01]\d|2[0-3])(?::?([0-5]\d))?"
+# ISO 8601 in extended format, and its two cases.
+ISO_TIME = rf"{_DATE}(?:{_CLOCK}(?:Z|{_OFFSET})?)?"
 _UTC_TIME = rf"^({_DATE}(?:{_CLOCK}|\z))(?:Z|\+00:00)?\z"
-_OFFSET_TIME = rf"^({_DATE}{_CLOCK})([+-])([01]\d|2[0-3])(?::?([0-5]\d))?\z"
+_OFFSET_TIME = rf"^({_DATE}{_CLOCK}){_OFFSET}\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -98,12 +101,14 @@ def parse_time(text: Column) -> Column:
     def part(group: int) -> Column:
         return F.regexp_extract(text, _OFFSET_TIME, group)
 
+    def local(time: Column) -> Column:
+        return F.replace(time, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+
     minutes_ahead = F.when(part(2) == "-", -1).otherwise(1) * (
         part(3).try_cast("int") * 60 + F.coalesce(part(4).try_cast("int"), F.lit(0))
     )
     return F.coalesce(
-        F.regexp_extract(text, _UTC_TIME, 1).try_cast("timestamp_ntz"),
-        F.timestamp_add("MINUTE", -minutes_ahead, part(1).try_cast("timestamp_ntz")),
+        local(F.regexp_extract(text, _UTC_TIME, 1)), F.timestamp_add("MINUTE", -minutes_ahead, local(part(1)))
     )
 
 

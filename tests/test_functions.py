@@ -18,6 +18,12 @@ TIMES = {
     "2026-03-07T21:30:00-05:00": datetime(2026, 3, 8, 2, 30),
     "2026-01-01T01:00+0100": datetime(2026, 1, 1),
     "2026-01-01": datetime(2026, 1, 1),
+    "2026-03-01T10": datetime(2026, 3, 1, 10),
+    "2026-03-01T10-02": datetime(2026, 3, 1, 12),
+    "2026-03-01T10:00:00,5": datetime(2026, 3, 1, 10, 0, 0, 500_000),
+    "2026-03-01T10:00:00,123456789+01:00": datetime(2026, 3, 1, 9, 0, 0, 123_456),
+    **dict.fromkeys(["2026-03-01x10:00", "2026-03-01 10:00", "2026-03-01T10:00:60", "2026-03-01Z", "0000-01-01"]),
+    **dict.fromkeys(["20260301T1000", "2026-W09-7", "2026-03-01T10:00+01:00:30", "2026-03-01T10:00\n"]),
     **dict.fromkeys(["2026-02-30T00:00", "2026-01-01T25:00", "2026-1-1", "01/02/2026 10:00", "now", "2026", "", None]),
 }
 
@@ -62,6 +68,7 @@ def test_time_conversions_are_exact_in_any_zone_and_before_1970(spark):
 def test_a_text_must_be_exactly_one_json_object(spark):
     objects = {'{"a": 1}': ("1",), ' {\n"a": "\\u00e9"}\n': ("é",), "{}": (None,), '{"A": 1}': (None,)}
     others = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]}', '[{"a": 1}]', '{"a": 1', "{'a': 1}", '{"a": NaN}']
+    others += ['{"a": 1}],"whole":true} junk', '{"a": 1}],"b":[1', '{"a": 1},{"b":[1', '{"a": 1},null', '{"a": 1},']
     expected = {**objects, **dict.fromkeys([*others, "null", "7", '"a"', "", None])}
     texts = frame(spark, {"text": "string"}, [{"text": text} for text in expected])
     assert dict(with_json_object(texts, "found", F.col("text"), ["a"]).collect()) == expected

@@ -1,5 +1,6 @@
 """From API answers to records. The answers, including the damaged ones, are made up."""
 
+import json
 from collections import Counter
 from datetime import datetime
 
@@ -48,6 +49,24 @@ def test_hourly_values_pair_with_times_by_position(spark):
     }
 
 
+def test_a_string_is_never_opened_as_an_array_or_object(spark):
+    good = {"time": [T0], "precipitation": [1]}
+    escaped = json.dumps({"hourly": {**good, "precipitation": "?1]"}}).replace("?", "\\u005B")
+    bodies = {
+        1: {"hourly": {**good, "precipitation": "[1]"}},
+        2: {"hourly": {**good, "precipitation": " \n[1]"}},
+        3: escaped,
+        4: {"hourly": {**good, "time": json.dumps([T0])}},
+        5: {"hourly": json.dumps(good)},
+        6: {"hourly": good, "hourly_units": {"precipitation": "[mm]"}},
+        7: {"hourly": good, "hourly_units": json.dumps({"precipitation": "mm"})},
+    }
+    found = vetted(spark, POSITIONAL, [payload(*numbered) for numbered in bodies.items()])
+    reasons = ["no_values"] * 3 + ["no_time"] * 2 + [None] * 2
+    assert dict(found.select("fetch_id", "reason").collect()) == dict(zip(bodies, reasons))
+    assert bag(POSITIONAL.records(found), "unit") == {("[mm]",): 1, ("",): 1}
+
+
 def test_a_payload_is_rejected_whole_for_its_first_fault_and_keeps_its_body(spark):
     good = {"hourly": {"time": [T0], "temperature_2m": [1]}}
     cases = [
