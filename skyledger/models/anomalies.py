@@ -26,7 +26,8 @@ SYMMETRIC = ("temperature_c", "humidity_pct", "surface_pressure_hpa")
 SKEWED = ("wind_speed_kmh", *POLLUTANTS)
 METRICS = (*SYMMETRIC, *SKEWED)
 
-MIN_HOURS = 48
+# A metric with fewer hours in a city is topped up to this many from the hours of all cities.
+FULL_HISTORY_HOURS = 48
 # Were the metrics exactly normal, one hour in ten thousand would score higher by chance.
 THRESHOLD = 3.72
 
@@ -43,27 +44,52 @@ def plausible_hours(hourly: DataFrame, air_quality: DataFrame) -> DataFrame:
     return hours.withColumns(plausible).select("city", "event_time", values.alias("values"))
 
 
-def fit_profiles(hours: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
+def fit_profiles(hours: DataFrame) -> DataFrame:
     """Per city the ``means`` of the metrics and the upper triangle of their ``covariances``.
 
-    The mean is null for a metric that has too few hours or never varies, which takes it out of the model.
+    A short history is mixed with the profile of all cities, the more the shorter it is. The mean is null for a
+    metric that never varies, which takes it out of the model.
     """
-    return hours.groupBy("city").agg(*_moments(min_hours))
+    pooled = hours.agg(*_moments()).first()
+    everywhere = {f"all_{name}": F.lit(pooled[name]) for name in ("means", "covariances", "varies")}
+    return hours.groupBy("city").agg(*_moments()).withColumns(everywhere).select("city", *_mixed_moments())
 
 
 @built_once
-def _moments(min_hours: int) -> list[Column]:
+def _moments() -> list[Column]:
     values = [F.get("values", index) for index in range(len(METRICS))]
-    means = [F.when((F.count(value) >= min_hours) & (F.min(value) < F.max(value)), F.avg(value)) for value in values]
-    covariances = [F.covar_pop(one, other) for one, other in combinations_with_replacement(values, 2)]
-    return [F.array(*means).alias("means"), F.array(*covariances).alias("covariances")]
+    moments = {
+        "shares": [F.least(F.count(value) / FULL_HISTORY_HOURS, F.lit(1.0)) for value in values],
+        "varies": [F.min(value) < F.max(value) for value in values],
+        "means": [F.zeroifnull(F.avg(value)) for value in values],
+        "covariances": [F.zeroifnull(F.covar_pop(*pair)) for pair in combinations_with_replacement(values, 2)],
+    }
+    return [F.array(*columns).alias(name) for name, columns in moments.items()]
+
+
+@built_once
+def _mixed_moments() -> list[Column]:
+    """The moments of a mixture in which the city has its ``shares``, and all cities together the rest."""
+    shares, gaps = F.col("shares"), F.zip_with("means", "all_means", lambda own, pooled: own - pooled)
+    rows, columns = (F.lit(list(side)) for side in zip(*combinations_with_replacement(range(len(METRICS)), 2)))
+
+    def mean(own: Column, at: Column) -> Column:
+        varies = F.when(shares[at] < 1, F.col("all_varies")[at]).otherwise(F.col("varies")[at])
+        return F.when(varies, own - (1 - shares[at]) * gaps[at])
+
+    def covariance(own: Column, at: Column) -> Column:
+        share = F.least(shares[rows[at]], shares[columns[at]])
+        return share * own + (1 - share) * (F.col("all_covariances")[at] + share * gaps[rows[at]] * gaps[columns[at]])
+
+    return [F.transform("means", mean).alias("means"), F.transform("covariances", covariance).alias("covariances")]
 
 
 def score_hours(hours: DataFrame, profiles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``metric_count``, ``score``, ``is_anomaly`` and ``suspect_metric`` to hours with several modelled metrics.
+    """Add ``metric_count``, ``score``, ``is_anomaly``, ``suspect_metric`` and ``unscored_reason`` to every hour.
 
     The score is on the scale of a standard normal variable whatever the number of metrics (Wilson and
-    Hilferty, 1931). The suspect is the metric that lies farthest from what the others predict for it.
+    Hilferty, 1931). The suspect is the metric that lies farthest from what the others predict for it. Both are
+    null, and the hour is no anomaly, if its city has ``no_profile`` or it has ``too_few_metrics`` to compare.
     """
     send_with_tasks(mahalanobis.distances)
     measure = F.arrow_udf(mahalanobis.distances, "count int, squared double, suspect int")
@@ -71,18 +97,22 @@ def score_hours(hours: DataFrame, profiles: DataFrame, threshold: float = THRESH
     share = F.try_divide(F.lit(1), count)
     variance = share * 2 / 9
     score = F.round((F.cbrt(F.col("distance.squared") * share) - (1 - variance)) / F.sqrt(variance), 6)
-    profiled = lookup(hours, profiles, ["city"])
-    measured = computed_once(profiled, distance=measure("city", "values", "means", "covariances"))
-    return measured.where(count >= 2).select(
+    blanks = {"means": len(METRICS), "covariances": len(METRICS) * (len(METRICS) + 1) // 2}
+    moments = [F.coalesce(name, F.array_repeat(F.lit(None).cast("double"), size)) for name, size in blanks.items()]
+    measured = computed_once(lookup(hours, profiles, ["city"], "left"), distance=measure("city", "values", *moments))
+    is_scored = count >= 2
+    return measured.select(
         *hours.columns,
         count.alias("metric_count"),
-        score.alias("score"),
-        (score > threshold).alias("is_anomaly"),
-        F.get(F.lit(list(METRICS)), F.col("distance.suspect")).alias("suspect_metric"),
+        F.when(is_scored, score).alias("score"),
+        (is_scored & (score > threshold)).alias("is_anomaly"),
+        F.when(is_scored, F.get(F.lit(list(METRICS)), F.col("distance.suspect"))).alias("suspect_metric"),
+        F.when(F.isnull("means"), "no_profile").when(~is_scored, "too_few_metrics").alias("unscored_reason"),
     )
 
 
 def fit_robust_profiles(hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Fit, then fit again without the anomalies, which would otherwise widen the spread that hides them."""
-    first = materialize(fit_profiles(hours), "profiles")
-    return fit_profiles(score_hours(hours, first, threshold).where(~F.col("is_anomaly")))
+    scored = score_hours(hours, materialize(fit_profiles(hours), "profiles"), threshold)
+    normal = scored.select("city", F.when(~F.col("is_anomaly"), F.col("values")).alias("values"))
+    return fit_profiles(materialize(normal, "hours"))

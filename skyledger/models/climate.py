@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -24,6 +25,10 @@ MAX_ATTEMPTS = 5
 EXPLAINED = 0.5
 
 
+class LooseClusters(UserWarning):
+    """Even the best clusters found explain less than ``EXPLAINED`` of the variance."""
+
+
 def city_medians(hourly: DataFrame) -> DataFrame:
     """The lower median of temperature and of humidity, for the cities that report both."""
     rows = hourly.where(F.col("metric").isin(*METRICS))
@@ -32,7 +37,11 @@ def city_medians(hourly: DataFrame) -> DataFrame:
 
 
 def climate_clusters(hourly: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each city's medians and its k-means ``cluster`` on their standard scores, numbered from the coldest centre."""
+    """Each city's medians and its k-means ``cluster`` on their standard scores, numbered from the coldest centre.
+
+    No cluster is empty, and every city is nearest to the mean of its own. If the cities do not fall into groups,
+    the best clusters found come with the warning ``LooseClusters``.
+    """
     moments = {f"mean_{name}": F.avg(name) for name in MEDIANS} | {f"sd_{name}": F.stddev_pop(name) for name in MEDIANS}
     cities, measured = materialize_measured(city_medians(hourly), "medians", **moments)
     if not measured["count"]:
@@ -53,18 +62,46 @@ def climate_clusters(hourly: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _k_means(points: DataFrame, clusters: int, total_variance: float) -> list[list[float]]:
-    """Centres from Lloyd's algorithm, started anew while a cluster is empty or too little variance is explained."""
+    """Centres from Lloyd's algorithm, started anew while too little variance is explained."""
     vectors = points.select(array_to_vector("point").alias("features"), "cities")
     attempts = []
     for seed in range(MAX_ATTEMPTS):
         model = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=300, initSteps=3, weightCol="cities").fit(vectors)
-        empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append((empty, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
-        if not empty and model.summary.trainingCost <= (1 - EXPLAINED) * total_variance:
-            break
-    return min(attempts)[2]
+        cost, centres = settled(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
+        if cost <= (1 - EXPLAINED) * total_variance:
+            return centres
+        attempts.append((cost, centres))
+    cost, centres = min(attempts)
+    warnings.warn(f"{clusters} clusters explain only {1 - cost / total_variance:.0%} of the variance", LooseClusters, 3)
+    return centres
+
+
+def settled(points: DataFrame, centres: list[list[float]], clusters: int) -> tuple[float, list[list[float]]]:
+    """Move centres until there are ``clusters`` and each is the mean of its points. Returns their cost, and them.
+
+    A centre without points moves to the point that is farthest from any centre.
+    """
+    scores, cities = [F.col("point")[axis] for axis in range(len(MEDIANS))], F.col("cities")
+    while True:
+        distance = F.array_min(_distances(scores, centres))
+        found = points.groupBy(_nearest(scores, centres)).agg(
+            F.array(*[F.sum(score * cities) / F.sum(cities) for score in scores]).alias("mean"),
+            F.sum(distance * cities).alias("cost"),
+            F.max(F.struct(distance, "point")).alias("farthest"),
+        )
+        groups = sorted(found.collect())
+        means = [group.mean for group in groups]
+        if len(means) < clusters:
+            means.append(max(group.farthest for group in groups).point)
+        elif max(map(math.dist, means, centres)) < 1e-8:
+            return sum(group.cost for group in groups), centres
+        centres = means
+
+
+def _distances(scores: list[Column], centres: list[list[float]]) -> Column:
+    return F.array(*[sum(F.pow(score - at, 2) for score, at in zip(scores, centre)) for centre in centres])
 
 
 def _nearest(scores: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*[sum(F.pow(score - at, 2) for score, at in zip(scores, centre)) for centre in centres])
+    distances = _distances(scores, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import at
 from skyledger.jobs import models
-from skyledger.models import anomalies
+from skyledger.models import anomalies, climate
 from skyledger.models.climate import MEDIANS, climate_clusters
 from skyledger.models.mahalanobis import precision_matrices
 from skyledger.models.pm25 import Pm25Model, pm25_examples
@@ -109,6 +109,20 @@ def test_few_distinct_climates_get_a_cluster_each(spark):
     assert set(bag(found, "city", "cluster")) == {("a", 1), ("b", 1), ("c", 0)}
 
 
+def test_a_centre_without_cities_moves_to_the_farthest_one(spark):
+    points = spark.sql("SELECT array(double(x), 0D) AS point, 1 AS cities FROM VALUES 0, 1, 10, 30 AS cities(x)")
+    cost, centres = climate.settled(points, [[0.0, 0.0], [99.0, 99.0]], 3)
+    assert (cost, sorted(centres)) == (0.5, [[0.5, 0], [10, 0], [30, 0]])
+
+
+def test_clusters_that_explain_too_little_come_with_a_warning(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(climate, "EXPLAINED", 0.999)
+    monkeypatch.setattr(climate, "MAX_ATTEMPTS", 1)
+    with pytest.warns(climate.LooseClusters, match="explain only"):
+        found = models.city_climate_clusters(spark, str(sample_data / "sf0.01"))
+    assert len(bag(found, "cluster")) == 4
+
+
 def test_an_hour_is_an_anomaly_if_its_usual_values_do_not_fit_together(spark):
     rng, amounts = random.Random(5), {}
     for n in range(300):
@@ -121,10 +135,29 @@ def test_an_hour_is_an_anomaly_if_its_usual_values_do_not_fit_together(spark):
     rows = [{"event_time": hour(n), "metric": name, "value": amounts[n][name]} for n in amounts for name in amounts[n]]
     hours = anomalies.plausible_hours(readings(spark, []), readings(spark, [*rows, {"city": "too new"}]))
     scored = anomalies.score_hours(hours, anomalies.fit_robust_profiles(hours)).collect()
-    assert len(scored) == 298
+    assert len(scored) == 301
+    unscored = {(row.city, row.event_time, row.unscored_reason) for row in scored if row.score is None}
+    lone_metrics = ("Aldby", hour(101)), ("Aldby", hour(103)), ("too new", hour(0))
+    assert unscored == {(*city_hour, "too_few_metrics") for city_hour in lone_metrics}
     assert [(row.event_time, row.suspect_metric) for row in scored if row.is_anomaly] == [(hour(100), "pm10")]
 
 
+def test_a_short_history_is_scored_with_the_help_of_all_cities(spark):
+    rng, rows = random.Random(6), []
+    for city, count in {"old": 400, "new": 47, "newest": 1}.items():
+        for n in range(count):
+            fine = rng.uniform(10, 60)
+            amounts = {"pm2_5": fine, "pm10": fine * (0.5 if city == "newest" else rng.uniform(1.9, 2.1))}
+            rows += [{"city": city, "event_time": hour(n), "metric": m, "value": v} for m, v in amounts.items()]
+    hours = anomalies.plausible_hours(readings(spark, []), readings(spark, rows))
+    profiles = anomalies.fit_robust_profiles(hours).where("city != 'old'")
+    assert bag(anomalies.score_hours(hours, profiles), "city", "is_anomaly", "unscored_reason") == {
+        ("old", False, "no_profile"): 400,
+        ("new", False, None): 47,
+        ("newest", True, None): 1,
+    }
+
+
 def test_a_precision_matrix_inverts_the_covariance_of_the_present_variables():
     covariance = np.array([[4.0, 1.0, 0.5], [1.0, 9.0, -1.0], [0.5, -1.0, 2.0]])
     present = np.array([True, False, True])
