@@ -25,32 +25,51 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
     choices = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[commands.Options], None], on_warehouse: bool = True) -> Callable:
+    def command(name: str, run: Callable[[commands.Options], None], needs_warehouse: bool = True) -> Callable:
         added = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
-        if on_warehouse:
-            added.add_argument("--database", required=True, help="the warehouse's name in the catalog")
-            added.add_argument("--location", required=True, help="the warehouse's folder")
-            added.add_argument("--lake-format", default="parquet", help="parquet, or delta with its connector")
-            added.add_argument("--kafka", metavar="SERVERS", help="brokers to use in place of the topic tables")
+        added.add_argument("--database", required=needs_warehouse, help="the warehouse's name in the catalog")
+        added.add_argument("--location", required=needs_warehouse, help="the warehouse's folder")
+        added.add_argument("--lake-format", default="parquet", help="parquet, or delta with its connector")
+        added.add_argument("--kafka", metavar="SERVERS", help="brokers to use in place of the topic tables")
+        added.set_defaults(partitions=None)
         return added.add_argument
 
-    command("list", commands.list_jobs, on_warehouse=False)
+    def fetching_command(name: str, run: Callable[[commands.Options], None]) -> Callable:
+        option = command(name, run)
+        option("feed")
+        option("--data", required=True, help="the folder with the table cities, and feed_fields for an added feed")
+        option("--endpoint", required=True, help="the API's address for this feed")
+        option("--at", required=True, type=datetime.fromisoformat, help="the scheduled time, which names the run")
+        option("--past-days", type=int, default=PAST_DAYS, help="raise this to backfill")
+        option("--parser", metavar="MODULE:NAME", help="a registered parser, and the module that registers it")
+        option("--partitions", type=int, help="keep each city in one of this many partitions of the topic table")
+        return option
 
-    option = command("job", commands.run_job, on_warehouse=False)
+    choices.add_parser("list", help=commands.list_jobs.__doc__).set_defaults(command=commands.list_jobs)
+
+    option = command("job", commands.run_job, needs_warehouse=False)
     option("name", choices=all_jobs(), metavar="name")
     option("parameters", nargs="*", metavar="parameter=value")
-    option("--data", required=True, help="the folder of the input tables")
+    option("--data", required=True, help="the folder of the input tables; with a warehouse, of cities and feed_fields")
     option("--output", help="a new folder for the result; without it the first rows are printed")
 
-    option = command("run", commands.run_feed)
+    option = fetching_command("run", commands.run_feed)
+    option("--strict", action="store_true", help="fail if a request has failed or a message is not loaded")
+
+    fetching_command("publish", commands.publish_feed)
+
+    option = command("load", commands.load_feeds)
+    option("feeds", nargs="+", metavar="feed")
+    option("--deadline", type=float, metavar="SECONDS", help="hold what came later than this after its run's start")
+
+    option = command("catch-up", commands.catch_up)
     option("feed")
-    option("--data", required=True, help="the folder with the table cities, and feed_fields for an added feed")
-    option("--endpoint", required=True, help="the API's address for this feed")
-    option("--at", required=True, type=datetime.fromisoformat, help="the scheduled time, which names the run")
-    option("--past-days", type=int, default=PAST_DAYS, help="raise this to backfill")
-    option("--parser", metavar="MODULE:NAME", help="a registered parser, and the module that registers it")
-    option("--strict", action="store_true", help="fail if the loaded count is not the produced count")
+    option("--time-limit", type=float, metavar="SECONDS", help="start no further batch after this time")
+
+    option = command("status", commands.show_status)
+    option("--data", required=True, help="the folder with the table cities")
+    option("--as-of", type=datetime.fromisoformat, help="the time from which a city counts as stale; now by default")
 
     option = command("stream", commands.run_stream)
     option("target", choices=["stores", *commands.VIEWS])
@@ -81,6 +100,11 @@ def _parser() -> argparse.ArgumentParser:
     option("feed")
     option("--since", type=datetime.fromisoformat, help="leave earlier events alone, such as expired months")
 
+    option = command("rollback", commands.roll_back_runs)
+    option("feed")
+    option("run_ids", nargs="*", metavar="run_id", help="by default the logged runs that are short or doubled")
+    option("--apply", action="store_true", help="remove their rows; without this the runs are only listed")
+
     option = command("superseded", commands.list_superseded)
     option("--output", required=True, help="a new folder for the list, as CSV")
     return parser

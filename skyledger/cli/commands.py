@@ -8,22 +8,29 @@ import inspect
 import typing
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_now
 from skyledger.ingest.feed_run import ScheduledRun
+from skyledger.ingest.loader import Loader
+from skyledger.ingest.tasks import load_task
 from skyledger.jobs.catalog import Job, all_jobs
 from skyledger.maintenance.charts import refresh_charts
 from skyledger.maintenance.lake import archive_before, compact
 from skyledger.maintenance.months import apply_retention, expired_months
 from skyledger.maintenance.repair import replay_into_lake, restore_from_lake
+from skyledger.maintenance.rollback import bad_runs, roll_back
+from skyledger.maintenance.status import warehouse_status
 from skyledger.session import build_session
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import BUILT_IN_FEEDS, TOPIC_SUFFIX, feed_named
 from skyledger.sources.kafka import KafkaTopics
 from skyledger.sources.messages import valid_records
+from skyledger.stores.as_dataset import WarehouseTables
+from skyledger.stores.run_log import RunLog
 from skyledger.stores.table import Table
 from skyledger.stores.topics import TableTopics, Topics
 from skyledger.stores.warehouse import Warehouse
@@ -51,10 +58,16 @@ def list_jobs(options: Options) -> None:
 
 
 def run_job(options: Options) -> None:
-    """Run a ready-made job over a folder of tables."""
+    """Run a ready-made job over a folder of tables, or over a warehouse."""
     job = all_jobs()[options.name]
     parameters = _job_parameters(job, options.parameters)
-    result = job(_session(options), options.data, **parameters)
+    if bool(options.database) != bool(options.location):
+        raise SystemExit("a warehouse needs both --database and --location")
+    tables = options.data
+    if options.database:
+        warehouse = _warehouse(options)
+        tables = WarehouseTables(warehouse, options.data, _topics(warehouse, options))
+    result = job(_session(options), tables, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -63,15 +76,35 @@ def run_job(options: Options) -> None:
 
 def run_feed(options: Options) -> None:
     """Fetch one feed for all cities, publish it and load it into both stores."""
+    run, cities = _scheduled_run(options)
+    run.run(cities, _topics(run.warehouse, options), options.strict).show(truncate=False)
+
+
+def publish_feed(options: Options) -> None:
+    """Fetch one feed for all cities and publish it for a later load. Fails, and publishes nothing, if a city does."""
+    run, cities = _scheduled_run(options)
+    run.publish(cities, _topics(run.warehouse, options))
+    print(f"published {run.run_id}")
+
+
+def load_feeds(options: Options) -> None:
+    """Load the published runs of some feeds into both stores. A run that is left short stays open."""
     warehouse = _warehouse(options)
-    data = Dataset(warehouse.spark, options.data)
-    feed = feed_named(BUILT_IN_FEEDS if options.feed in BUILT_IN_FEEDS else data.feeds(), options.feed)
-    if options.parser:
-        module, _, name = options.parser.partition(":")
-        importlib.import_module(module)
-        feed = replace(feed, parser=name)
-    run = ScheduledRun(warehouse, feed, options.endpoint, options.at, options.past_days)
-    run.run(data.cities(), _topics(warehouse, options), options.strict).show(truncate=False)
+    load_task(warehouse, options.feeds, _topics(warehouse, options), _span(options.deadline)).show(truncate=False)
+
+
+def catch_up(options: Options) -> None:
+    """Load all that waits on a feed's topic, whatever its run, in batches."""
+    warehouse, topic = _warehouse(options), options.feed + TOPIC_SUFFIX
+    messages = _topics(warehouse, options).read([topic])
+    Loader(warehouse, topic).load_pending(messages, time_limit=_span(options.time_limit)).show(truncate=False)
+
+
+def show_status(options: Options) -> None:
+    """Show what each analytic table holds, what was rejected, and how many cities get no data."""
+    warehouse = _warehouse(options)
+    cities = Dataset(warehouse.spark, options.data).cities()
+    warehouse_status(warehouse, cities, options.as_of or utc_now()).show(truncate=False)
 
 
 def run_stream(options: Options) -> None:
@@ -126,6 +159,19 @@ def repair_analytic_table(options: Options) -> None:
     print(f"appended {appended.count()} rows")
 
 
+def roll_back_runs(options: Options) -> None:
+    """List some runs of a feed, or take them out of both stores."""
+    warehouse = _warehouse(options)
+    lake = _existing(warehouse.lake(options.feed + TOPIC_SUFFIX))
+    if options.run_ids:
+        run_ids = warehouse.spark.range(1).select(F.explode(F.lit(options.run_ids)).alias("run_id"))
+    else:
+        run_ids = bad_runs(lake.read(), RunLog(warehouse).read().where(F.col("state") == "success"), options.feed)
+    run_ids.show(truncate=False)
+    if options.apply:
+        print(f"removed rows: {roll_back(warehouse, options.feed, run_ids)}")
+
+
 def list_superseded(options: Options) -> None:
     """List the files that no table uses any more, for you to delete."""
     _warehouse(options).superseded_files().write.csv(options.output, header=True)
@@ -140,7 +186,22 @@ def _warehouse(options: Options) -> Warehouse:
 
 
 def _topics(warehouse: Warehouse, options: Options) -> Topics:
-    return KafkaTopics(warehouse.spark, options.kafka) if options.kafka else TableTopics(warehouse)
+    return KafkaTopics(warehouse.spark, options.kafka) if options.kafka else TableTopics(warehouse, options.partitions)
+
+
+def _scheduled_run(options: Options) -> tuple[ScheduledRun, DataFrame]:
+    warehouse = _warehouse(options)
+    data = Dataset(warehouse.spark, options.data)
+    feed = feed_named(BUILT_IN_FEEDS if options.feed in BUILT_IN_FEEDS else data.feeds(), options.feed)
+    if options.parser:
+        module, _, name = options.parser.partition(":")
+        importlib.import_module(module)
+        feed = replace(feed, parser=name)
+    return ScheduledRun(warehouse, feed, options.endpoint, options.at, options.past_days), data.cities()
+
+
+def _span(seconds: float | None) -> timedelta | None:
+    return None if seconds is None else timedelta(seconds=seconds)
 
 
 def _existing(table: Table) -> Table:

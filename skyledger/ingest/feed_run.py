@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import EPOCH, SECOND, in_utc
 from skyledger.ingest.loader import Loader
 from skyledger.ingest.publisher import Publisher
+from skyledger.ingest.tasks import publish_task
 from skyledger.session import run_together
 from skyledger.sources import api
 from skyledger.sources.feeds import BUILT_IN_FEEDS, Feed, Feeds, feed_named, feeds_of, topic_of
 from skyledger.sources.parsers import parser_named
+from skyledger.sources.payloads import HTTP_OK
 from skyledger.sources.runs import RUN
 from skyledger.stores.layouts import LOAD_ID
 from skyledger.stores.table import Load
@@ -28,16 +30,24 @@ log = logging.getLogger(__name__)
 
 
 class IncompleteRuns(RuntimeError):
-    """Some runs were loaded with more or fewer messages than they produced."""
+    """Some runs lack the answer for a city, or were loaded with more or fewer messages than they produced."""
 
 
-def run_report(warehouse: Warehouse, topics: Sequence[str]) -> DataFrame:
-    """Per topic and run: ``produced_count``, ``loaded_count`` and whether they agree, as ``complete``."""
-    produced = warehouse.produced_runs().read().withColumn("topic", topic_of("feed"))
-    parts = [produced.where(F.col("topic").isin(*topics)), *[warehouse.loaded_runs(topic).read() for topic in topics]]
-    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("produced_count", "loaded_count")]
-    return counts.groupBy(*RUN).agg(*totals).withColumn("complete", F.col("produced_count") == F.col("loaded_count"))
+def run_report(warehouse: Warehouse, topics: Sequence[str], payloads: DataFrame) -> DataFrame:
+    """For each run of the payloads: ``produced_count``, ``loaded_count``, ``failed_requests`` and ``complete``.
+
+    A request has failed if none of the attempts for its city got status 200.
+    """
+    answered = F.bool_or(F.col("http_status").eqNullSafe(HTTP_OK)).alias("answered")
+    requests = payloads.groupBy("feed", "run_id", "city").agg(answered)
+    of_feeds = requests.unionByName(warehouse.produced_runs().read(), True).withColumn("topic", topic_of("feed"))
+    totals = of_feeds.unionByName(warehouse.loaded_counts(topics), True).groupBy(*RUN).agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("produced_count", "loaded_count")],
+        F.count_if(~F.col("answered")).alias("failed_requests"),
+        F.count("answered").alias("requests"),
+    )
+    complete = (F.col("produced_count") == F.col("loaded_count")) & (F.col("failed_requests") == 0)
+    return totals.where(F.col("requests") > 0).drop("requests").withColumn("complete", complete)
 
 
 def run_feeds(
@@ -65,16 +75,17 @@ def run_feeds(
     loads = [partial(Loader(warehouse, topic).load_pending, topics.read([topic])) for topic in sent]
     run_together(warehouse.spark, loads)
 
-    own_runs = payloads.select(topic_of("feed").alias("topic"), "run_id").distinct()
-    report = run_report(warehouse, [feed.topic for feed in chosen.values()]).join(own_runs, list(RUN), "left_semi")
-    _check(report, ", ".join(chosen), strict)
+    report = run_report(warehouse, [feed.topic for feed in chosen.values()], payloads)
+    if strict:
+        _check(report, ", ".join(chosen), strict)
     return report
 
 
 def _check(report: DataFrame, feeds: str, strict: bool) -> None:
-    totals = report.agg(F.count("*"), F.sum("produced_count"), F.sum("loaded_count"), F.count_if(~F.col("complete")))
-    runs, produced, loaded, incomplete = totals.first()
-    summary = f"{feeds}: {runs} runs, {produced or 0} produced, {loaded or 0} loaded, {incomplete} incomplete"
+    sums = [F.zeroifnull(F.sum(name)) for name in ("produced_count", "loaded_count", "failed_requests")]
+    runs, incomplete, produced, loaded, failed = report.agg(F.count("*"), F.count_if(~F.col("complete")), *sums).first()
+    counts = f"{produced} produced, {loaded} loaded, {failed} requests failed"
+    summary = f"{feeds}: {incomplete} of {runs} runs incomplete; {counts}"
     if incomplete and strict:
         raise IncompleteRuns(summary)
     log.log(logging.WARNING if incomplete else logging.INFO, summary)
@@ -103,14 +114,22 @@ class ScheduledRun:
     def run(self, cities: DataFrame, topics: Topics | None = None, strict: bool = False) -> DataFrame:
         """Fetch, publish and load. Returns the run's report."""
         feeds, payloads = feeds_of([self.feed]), self.land(cities)
-        return run_feeds(self.warehouse, self.feed.name, payloads, cities, feeds, topics, self._load, strict)
+        report = run_feeds(self.warehouse, self.feed.name, payloads, cities, feeds, topics, self._load)
+        _check(report, self.feed.name, strict)
+        return report
+
+    def publish(self, cities: DataFrame, topics: Topics | None = None) -> None:
+        """Fetch and publish, and leave the run to ``load_task``. If a city fails, nothing is published."""
+        if publish_task(self.warehouse, self.feed, self.land(cities), cities, topics, self._load):
+            raise IncompleteRuns(f"{self.feed.name}: {self.run_id} has failed; its payloads are in the quarantine")
 
     def land(self, cities: DataFrame) -> DataFrame:
-        """Request the cities that this run has not requested yet, and return all its landed payloads."""
+        """Request the cities for which this run has no answer with status 200 yet, and return all that it has landed."""
         landing, load = self.warehouse.landing(), self._load.part(self.feed.name)
         plan = api.request_plan(cities, feeds_of([self.feed]), in_utc(self.scheduled_at).date(), self.past_days)
-        unasked = plan.join(landing.begin(load, plan.select("city")), "city", "left_semi")
-        answers = api.fetch(unasked, {self.feed.name: self.endpoint}, self.run_id, self.transport)
+        missing = landing.begin(load, plan.select("city", F.lit(HTTP_OK).alias("http_status")))
+        requests = plan.join(missing, "city", "left_semi")
+        answers = api.fetch(requests, {self.feed.name: self.endpoint}, self.run_id, self.transport)
         landing.insert(answers.withColumn(LOAD_ID, F.lit(load.id)))
         return landing.read_load(load.id)
 

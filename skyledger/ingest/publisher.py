@@ -70,6 +70,6 @@ class Publisher:
 
             # A run's count is saved last: it tells the loader that all its messages are on the topic.
             if any(total.feed is not None for total in totals):
-                runs = vetted.where(registered).groupBy("feed", "run_id")
-                self.warehouse.produced_runs().append(runs.agg(F.sum("record_count").alias("produced_count")), load)
+                produced = vetted.where(registered).withColumnRenamed("record_count", "produced_count")
+                self.warehouse.produced_runs().add_counts(produced, "produced_count", load)
         return sent

@@ -7,95 +7,100 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import air_quality, estimates, history, weather
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Location
 from skyledger.stores.warehouse import Warehouse
 
 
-def precipitation_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def precipitation_overcount(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How far overlapping loads inflate the precipitation chart, beside the corrected daily total."""
     return history.precipitation_overcount(Dataset(spark, data_dir).hourly_weather())
 
 
-def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_revision_history(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every version of every air-quality reading, with the interval in which it was the current one."""
     return history.revisions(Dataset(spark, data_dir).air_quality())
 
 
-def readings_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 2, 25, 12)) -> DataFrame:
+def readings_as_of(spark: SparkSession, data_dir: Location, as_of: datetime = datetime(2026, 2, 25, 12)) -> DataFrame:
     """What the air-quality lake knew at a past moment, and what has been revised since."""
     return history.known_as_of(Dataset(spark, data_dir).air_quality_lake(), as_of)
 
 
-def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_lead(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Stored weather forecasts scored against the values that later runs reported, by metric and hours of lead."""
     return history.forecast_errors(Dataset(spark, data_dir).hourly_weather())
 
 
-def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weather_summary(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each city's weather by day, undistorted by overlapping loads."""
     return weather.daily_summary(Dataset(spark, data_dir).hourly_weather())
 
 
-def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_day_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The typical daily cycle of each weather metric in each city, as exact quartiles by hour."""
     return weather.daily_cycle(Dataset(spark, data_dir).hourly_weather())
 
 
-def short_gap_interpolation(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) -> DataFrame:
+def short_gap_interpolation(spark: SparkSession, data_dir: Location, max_gap_hours: int = 6) -> DataFrame:
     """Values for the short holes in the hourly weather series, so that charts have no breaks."""
     return weather.interpolated_gaps(Dataset(spark, data_dir).hourly_weather(), max_gap_hours)
 
 
-def city_hour_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_hour_wide_table(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Store weather and air quality side by side, one row per city and hour, in month partitions."""
     data = Dataset(spark, data_dir)
     hours = weather.city_hours(data.hourly_weather(), data.air_quality())
     return Warehouse.scratch(spark).save("city_hours", hours, monthly=True)
 
 
-def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metric_percentiles(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Monthly percentiles of every metric over all stored rows, for chart scales and alert limits."""
     return estimates.percentiles(Dataset(spark, data_dir).analytic_tables())
 
 
-def monthly_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_metric_rollup(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Drill-down totals of each pollutant: by month and city, by month, and overall."""
     return air_quality.monthly_rollup(Dataset(spark, data_dir).air_quality())
 
 
-def air_quality_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_quality_rolling_means(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Trailing 24-hour means of PM2.5 and 8-hour means of ozone, the form in which air quality is assessed."""
     return air_quality.rolling_means(Dataset(spark, data_dir).air_quality())
 
 
-def pm25_episodes(spark: SparkSession, data_dir: str, above: float = 35) -> DataFrame:
+def daily_air_quality_index(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """One air-quality level from 1 to 6 per city and day, from all five pollutants, with the one that sets it."""
+    return air_quality.daily_index(Dataset(spark, data_dir).air_quality())
+
+
+def pm25_episodes(spark: SparkSession, data_dir: Location, above: float = 35) -> DataFrame:
     """Spells of high PM2.5 in each city, with their length, peak and mean."""
     return air_quality.episodes(Dataset(spark, data_dir).air_quality(), above)
 
 
-def most_polluted_cities(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def most_polluted_cities(spark: SparkSession, data_dir: Location, places: int = 10) -> DataFrame:
     """Each day's cities with the highest mean PM2.5, and their places of the day before."""
     return air_quality.daily_ranking(Dataset(spark, data_dir).air_quality(), places)
 
 
-def weather_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_pollution_correlation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How strongly each pollutant moves with each weather metric, per city."""
     data = Dataset(spark, data_dir)
     return air_quality.weather_correlation(data.hourly_weather(), data.air_quality())
 
 
-def robust_metric_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_metric_baselines(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The normal level and spread of each pollutant in each city, found by repeatedly discarding outliers."""
     return air_quality.baselines(Dataset(spark, data_dir).air_quality())
 
 
-def nearest_pm25_fill(spark: SparkSession, data_dir: str, radius_km: float = 100) -> DataFrame:
+def nearest_pm25_fill(spark: SparkSession, data_dir: Location, radius_km: float = 100) -> DataFrame:
     """Blank cells of the PM2.5 heat map, filled from the nearest city that has data on that day."""
     data = Dataset(spark, data_dir)
     return air_quality.nearest_fill(data.air_quality(), data.cities(), radius_km)
 
 
-def smog_regions(spark: SparkSession, data_dir: str, above: float = 25, link_km: float = 75) -> DataFrame:
+def smog_regions(spark: SparkSession, data_dir: Location, above: float = 25, link_km: float = 75) -> DataFrame:
     """Neighbouring polluted cities joined into regional smog events, day by day."""
     data = Dataset(spark, data_dir)
     return air_quality.smog_regions(data.air_quality(), data.cities(), above, link_km)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.readings import READING, stacked
 from skyledger.plans import estimates, payload_checks, quality, run_checks, store_checks
 from skyledger.session import run_together, spread
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Location
 from skyledger.sources.feeds import AIR_QUALITY, BUILT_IN_FEEDS, HOURLY_WEATHER
 from skyledger.sources.messages import MESSAGE_ID, dead_letters, decode, segment, valid_records
 from skyledger.sources.payloads import PositionalParser
@@ -19,7 +19,7 @@ from skyledger.stores.warehouse import Warehouse
 CHECKED_AT = datetime(2026, 3, 1)
 
 
-def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_quarantine(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Write every payload that yields no records to the quarantine, untouched. Returns each with its reason."""
     data, quarantine = Dataset(spark, data_dir), Warehouse.scratch(spark).payload_quarantine()
     vetted = PositionalParser(data.feeds()).vet(data.payloads(), data.cities())
@@ -27,99 +27,99 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("fetch_id", "feed", "run_id", "city", "reason")
 
 
-def payload_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_window_check(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Whether each hourly answer covers the days that were asked for. Exposes stale answers and backfills."""
     return payload_checks.window_coverage(Dataset(spark, data_dir).payloads(), BUILT_IN_FEEDS)
 
 
-def payload_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_series_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Per hourly feed and field: absent, short and long arrays and null values, which ingestion drops silently."""
     data = Dataset(spark, data_dir)
     return payload_checks.series_alignment(data.payloads(), data.feeds())
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The fields and units that the API really sends, including those that the registry does not list."""
     data = Dataset(spark, data_dir)
     return payload_checks.schema_drift(data.payloads(), data.feeds())
 
 
-def api_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_health_by_day(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Failed requests and unusable answers per feed and day, and how many cities were left without any data."""
     data = Dataset(spark, data_dir)
     return payload_checks.daily_api_health(data.payloads(), data.cities(), data.feeds())
 
 
-def run_states_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_states_by_day(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each feed's runs per day by state, including the days on which the scheduler started none."""
     return run_checks.daily_run_states(Dataset(spark, data_dir).runs())
 
 
-def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_dead_letters(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Write every message that cannot be loaded to a dead-letter table, untouched. Returns each with its reason."""
     decoded = decode(spread(Dataset(spark, data_dir).messages(), segment()))
     letters = Warehouse.scratch(spark).save("dead_letters", dead_letters(decoded))
     return letters.select(*MESSAGE_ID, "reason", F.octet_length("msg_value").cast("bigint").alias("value_bytes"))
 
 
-def run_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_completeness_report(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each run's produced count beside what reached its topic. Exposes short, resent and unlogged runs."""
     data = Dataset(spark, data_dir)
     return run_checks.topic_completeness(valid_records(data.messages()), data.runs())
 
 
-def loaded_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def loaded_run_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Finished air-quality runs whose rows are missing, short or doubled in the lake, whatever the scheduler says."""
     data = Dataset(spark, data_dir)
     return run_checks.lake_completeness(data.air_quality_lake(), data.runs(), AIR_QUALITY.name)
 
 
-def topic_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_lag(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The loader's backlog and the key skew of each topic partition, to decide on more partitions."""
     data = Dataset(spark, data_dir)
     return run_checks.partition_lag(data.messages(), data.offsets())
 
 
-def approx_heavy_message_keys(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
+def approx_heavy_message_keys(spark: SparkSession, data_dir: Location, share: float = 0.05) -> DataFrame:
     """The cities that send at least a given share of a topic's messages, and so overload single partitions."""
     return estimates.heavy_keys(Dataset(spark, data_dir).messages(), share, share / 10)
 
 
-def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_reconciliation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Where the air-quality table and its lake disagree, per city and day of ingestion."""
     data = Dataset(spark, data_dir)
     return store_checks.reconcile(data.air_quality(), data.air_quality_lake())
 
 
-def city_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CHECKED_AT) -> DataFrame:
+def city_freshness(spark: SparkSession, data_dir: Location, as_of: datetime = CHECKED_AT) -> DataFrame:
     """Which cities are fresh, stale or never loaded in each analytic table."""
     data = Dataset(spark, data_dir)
     return store_checks.freshness(data.analytic_tables(), data.cities(), as_of)
 
 
-def missing_hour_ranges(spark: SparkSession, data_dir: str, run_date: date = CHECKED_AT.date()) -> DataFrame:
+def missing_hour_ranges(spark: SparkSession, data_dir: Location, run_date: date = CHECKED_AT.date()) -> DataFrame:
     """The holes in the hourly series, and how many days back a backfill on ``run_date`` must reach for each."""
     hourly_tables = Dataset(spark, data_dir).analytic_tables(HOURLY_WEATHER.name, AIR_QUALITY.name)
     return store_checks.missing_hours(hourly_tables, run_date)
 
 
-def backfill_request_plan(spark: SparkSession, data_dir: str, run_date: date = CHECKED_AT.date()) -> DataFrame:
+def backfill_request_plan(spark: SparkSession, data_dir: Location, run_date: date = CHECKED_AT.date()) -> DataFrame:
     """The API requests that would close every hole in the hourly series: one per feed and city that has any."""
     data = Dataset(spark, data_dir)
     return store_checks.backfill_requests(missing_hour_ranges(spark, data_dir, run_date), data.cities(), data.feeds())
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How many days after their event rows arrive, which tells when a month is safe to compact or archive."""
     return store_checks.arrival_lags(Dataset(spark, data_dir).analytic_tables())
 
 
-def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_readings(spark: SparkSession, data_dir: Location) -> DataFrame:
     """An estimate of how many copies of each reading every month of every analytic table holds."""
     return estimates.duplication(Dataset(spark, data_dir).analytic_tables())
 
 
-def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def implausible_readings(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Split the analytic tables into a screened table and a quarantine of impossible values. Returns the latter."""
     warehouse = Warehouse.scratch(spark)
     rows = stacked(Dataset(spark, data_dir).analytic_tables()).withColumn("reason", quality.implausibility())
@@ -134,19 +134,19 @@ def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing.select("table_name", *READING, "ingested_at", "value", "reason")
 
 
-def unit_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_harmonization(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Write the hourly weather table in standard units. Returns the rows that were stored in any other."""
     rows = quality.in_standard_units(Dataset(spark, data_dir).hourly_weather())
     changed = Warehouse.scratch(spark).save("harmonized_weather", rows, monthly=True).where(F.col("status").isNotNull())
     return changed.select(*READING, "ingested_at", "stored_unit", "stored_value", "value", "status")
 
 
-def stuck_series(spark: SparkSession, data_dir: str, min_readings: int = 8) -> DataFrame:
+def stuck_series(spark: SparkSession, data_dir: Location, min_readings: int = 8) -> DataFrame:
     """Weather series that freeze on one value for hours, a sign of a faulty source."""
     return quality.stuck_stretches(Dataset(spark, data_dir).hourly_weather(), min_readings)
 
 
-def snapshot_vs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_vs_hourly(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each weather snapshot beside the last hourly value of the two hours before it, to cross-check the feeds."""
     data = Dataset(spark, data_dir)
     return quality.snapshots_beside_hourly(data.current_weather(), data.hourly_weather())

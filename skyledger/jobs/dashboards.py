@@ -7,41 +7,41 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import dashboards
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Location
 
 AS_OF = datetime(2026, 2, 28, 12)
 
 
-def current_kpi_cards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def current_kpi_cards(spark: SparkSession, data_dir: Location, as_of: datetime = AS_OF) -> DataFrame:
     """Each city's highest temperature, humidity and wind speed since one day before ``as_of``."""
     return dashboards.kpi_cards(Dataset(spark, data_dir).current_weather(), as_of)
 
 
-def latest_snapshot_cards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def latest_snapshot_cards(spark: SparkSession, data_dir: Location, as_of: datetime = AS_OF) -> DataFrame:
     """Each city's newest weather snapshot up to ``as_of``, and whether it is more than a day old."""
     return dashboards.snapshot_cards(Dataset(spark, data_dir).current_weather(), as_of)
 
 
-def daily_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_avg_temperature(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Mean temperature per day and city, newest day first."""
     return dashboards.daily_temperature(Dataset(spark, data_dir).hourly_weather())
 
 
-def daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_precipitation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Total precipitation per day and city over all stored copies, newest day first."""
     return dashboards.daily_precipitation(Dataset(spark, data_dir).hourly_weather())
 
 
-def pm25_latest_readings(spark: SparkSession, data_dir: str, rows: int = 3000) -> DataFrame:
+def pm25_latest_readings(spark: SparkSession, data_dir: Location, rows: int = 3000) -> DataFrame:
     """The most recent PM2.5 rows of all cities."""
     return dashboards.latest_pm25(Dataset(spark, data_dir).air_quality(), rows)
 
 
-def air_quality_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_quality_heat_map(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Mean PM2.5 and mean ozone per day and city, newest day first."""
     return dashboards.air_quality_heat_map(Dataset(spark, data_dir).air_quality())
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The number of rows in each analytic table: the quick check after a run."""
     return dashboards.row_counts(Dataset(spark, data_dir).analytic_tables())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,17 @@ from skyledger.functions.times import day_of
 from skyledger.ingest.feed_run import run_feeds
 from skyledger.ingest.loader import Loader
 from skyledger.ingest.publisher import Publisher
+from skyledger.ingest.run_loader import load_runs
+from skyledger.ingest.tasks import load_task, publish_task
 from skyledger.jobs.copies import copy_analytic_tables, rows_per_month
+from skyledger.maintenance.status import warehouse_status
 from skyledger.operators.readings import READING, stacked
 from skyledger.plans.dashboards import daily_trends
+from skyledger.plans.run_checks import key_positions
 from skyledger.scratch import materialize
 from skyledger.session import run_together
 from skyledger.sources.api import request_plan
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Location
 from skyledger.sources.feeds import (
     AIR_QUALITY,
     BUILT_IN_FEEDS,
@@ -35,14 +39,15 @@ from skyledger.sources.feeds import (
     topic_of,
 )
 from skyledger.sources.messages import topics_in, with_trusted_fields
-from skyledger.sources.runs import RUN
+from skyledger.sources.runs import LOAD_DEADLINE, RUN, waiting_runs
+from skyledger.stores.run_log import RunLog
 from skyledger.stores.topics import TableTopics
 from skyledger.stores.warehouse import Warehouse
 
 RUN_DATE = date(2026, 3, 9)
 
 
-def api_request_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def api_request_plan(spark: SparkSession, data_dir: Location, run_date: date = RUN_DATE) -> DataFrame:
     """The API requests of one run: for each city and feed, the fields and the range of time to ask for."""
     data = Dataset(spark, data_dir)
     return request_plan(data.cities(), data.feeds(), run_date)
@@ -54,22 +59,22 @@ def _ingest(data: Dataset, feeds: Sequence[Feed]) -> Warehouse:
     return warehouse
 
 
-def current_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_weather_ingest(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Take landed weather snapshots through their topic into empty stores. Returns the lake."""
     return _ingest(Dataset(spark, data_dir), [CURRENT_WEATHER]).lake(CURRENT_WEATHER.topic).read()
 
 
-def hourly_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_weather_ingest(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Take landed hourly weather through its topic into empty stores. Returns the analytic table."""
     return _ingest(Dataset(spark, data_dir), [HOURLY_WEATHER]).analytic(HOURLY_WEATHER.topic).read()
 
 
-def air_quality_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_quality_ingest(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Take landed hourly pollutants through their topic into empty stores. Returns the lake."""
     return _ingest(Dataset(spark, data_dir), [AIR_QUALITY]).lake(AIR_QUALITY.topic).read()
 
 
-def new_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_feed_ingest(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Ingest the feeds that are not built in, knowing nothing but their registry rows. Returns their lakes."""
     data = Dataset(spark, data_dir)
     added = [feed for feed in data.feeds().values() if feed.name not in BUILT_IN_FEEDS]
@@ -79,13 +84,13 @@ def new_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked({feed.name: warehouse.lake(feed.topic).read() for feed in added}, "feed")
 
 
-def custom_parser_ingest(spark: SparkSession, data_dir: str, parser: str = "daily_temperature_range") -> DataFrame:
+def custom_parser_ingest(spark: SparkSession, data_dir: Location, parser: str = "daily_temperature_range") -> DataFrame:
     """Ingest the hourly weather payloads with a registered parser in place of the built-in one. Returns the lake."""
     feed = replace(HOURLY_WEATHER, parser=parser)
     return _ingest(Dataset(spark, data_dir), [feed]).lake(feed.topic).read()
 
 
-def run_all_feeds(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(BUILT_IN_FEEDS)) -> DataFrame:
+def run_all_feeds(spark: SparkSession, data_dir: Location, names: Sequence[str] = tuple(BUILT_IN_FEEDS)) -> DataFrame:
     """Run feeds by name against copies of their analytic tables. Returns each month's rows before and after."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     feeds = data.feeds()
@@ -98,7 +103,7 @@ def run_all_feeds(spark: SparkSession, data_dir: str, names: Sequence[str] = tup
     return counts.select(*key, "rows_before", added.alias("rows_added"), "rows_after")
 
 
-def ingest_then_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_then_daily_dashboard(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Ingest hourly weather into a copy of its table, then chart daily temperature and precipitation from it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     (table,) = copy_analytic_tables(data, warehouse, [HOURLY_WEATHER]).values()
@@ -106,7 +111,7 @@ def ingest_then_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_trends(table.read())
 
 
-def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_feed_messages(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Publish the payloads of every registered feed. Returns what each run's messages look like when read back."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     topics = TableTopics(warehouse)
@@ -123,33 +128,101 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*runs.columns, *read_back.drop(*RUN).columns)
 
 
-def load_published_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_published_runs(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load every waiting run, up to its produced count, into empty stores. Returns the analytic tables."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    topics = [topic for topic in topics_in(data.messages()) if topic.endswith(TOPIC_SUFFIX)]
-    run_together(spark, [partial(Loader(warehouse, topic).load_runs, data.messages(), data.runs()) for topic in topics])
-    tables = {topic.removesuffix(TOPIC_SUFFIX): warehouse.analytic(topic).read() for topic in topics}
-    return stacked(tables, "feed") if tables else schemas.empty(spark, {"feed": "string", **schemas.MONTHLY_ANALYTIC})
+    topics = _topics_of_runs(data)
+    load_runs(warehouse, topics, data.messages(), data.runs())
+    return stacked({topic.removesuffix(TOPIC_SUFFIX): warehouse.analytic(topic).read() for topic in topics}, "feed")
 
 
-def resume_load_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_deadline_catch_up(
+    spark: SparkSession, data_dir: Location, deadline_seconds: float = LOAD_DEADLINE.total_seconds()
+) -> DataFrame:
+    """Load what reached the topics by each run's deadline, and the rest later. Returns what each run had by then."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    topics, report = _topics_of_runs(data), waiting_runs(data.runs())
+    for count, deadline in {"in_time_count": timedelta(seconds=deadline_seconds), "loaded_count": None}.items():
+        load_runs(warehouse, topics, data.messages(), data.runs(), deadline)
+        report = materialize(_with_lake_rows(report, warehouse, topics, count), "loaded")
+    produced, in_time, loaded = F.col("produced_count"), F.col("in_time_count"), F.col("loaded_count")
+    status = F.when(in_time == produced, "on_time").when(loaded == produced, "caught_up").otherwise("open")
+    return report.select("feed", "run_id", produced, in_time, loaded, status.alias("status"))
+
+
+def publish_and_load_tasks(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Publish and then load every feed, as tasks linked by the run log. Returns each run's outcome and lake rows."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    feeds = data.feeds()
+    for feed in feeds.values():
+        publish_task(warehouse, feed, data.payloads(), data.cities())
+    names = list(feeds) or [AIR_QUALITY.name]
+    load_task(warehouse, names)
+    runs = RunLog(warehouse).read().withColumn("topic", topic_of("feed"))
+    report = _with_lake_rows(runs, warehouse, [name + TOPIC_SUFFIX for name in names], "loaded_count")
+    return report.select("feed", "run_id", "city_count", "failed_cities", "state", "produced_count", "loaded_count")
+
+
+def _topics_of_runs(data: Dataset) -> list[str]:
+    return [topic for topic in topics_in(data.messages()) if topic.endswith(TOPIC_SUFFIX)] or [AIR_QUALITY.topic]
+
+
+def _with_lake_rows(runs: DataFrame, warehouse: Warehouse, topics: Sequence[str], name: str) -> DataFrame:
+    lakes = stacked({topic: warehouse.lake(topic).read() for topic in topics}, "topic")
+    return runs.join(lakes.groupBy(*RUN).agg(F.count("*").alias(name)), list(RUN), "left").fillna(0, [name])
+
+
+def topic_repartition_by_key(spark: SparkSession, data_dir: Location, factor: int = 2) -> DataFrame:
+    """Copy each topic to one with more partitions, in which a key stays in one and in order. Returns each message."""
+    messages, warehouse = Dataset(spark, data_dir).messages(), Warehouse.scratch(spark)
+    partitions = dict(messages.groupBy("topic").agg(F.count_distinct("partition_no")).collect()) or {AIR_QUALITY.topic: 1}
+
+    def copy(topic: str) -> DataFrame:
+        wider = TableTopics(warehouse, factor * partitions[topic])
+        wider.publish(topic, messages.where(F.col("topic") == topic))
+        return wider.table(topic).read().withColumn("value_bytes", F.length("msg_value").cast("bigint"))
+
+    copied = reduce(DataFrame.union, run_together(spark, [partial(copy, topic) for topic in partitions]))
+    return key_positions(copied.drop("msg_value")).select(
+        "topic",
+        F.col("origin_partition").alias("partition_no"),
+        F.col("origin_offset").alias("msg_offset"),
+        F.hex("msg_key").alias("key_hex"),
+        "value_bytes",
+        F.col("partition_no").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"),
+        "key_position",
+    )
+
+
+def resume_load_from_offsets(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load every topic from its committed positions on. Returns what was read, and the new position, per partition."""
+    data = Dataset(spark, data_dir)
+    return _resume(data, Warehouse.scratch(spark), topics_in(data.messages()) or [AIR_QUALITY.topic]).drop("caught_up")
+
+
+def warehouse_status_report(spark: SparkSession, data_dir: Location, as_of: datetime = datetime(2026, 3, 3)) -> DataFrame:
+    """Load the waiting messages into a copy of the analytic tables. Returns the operator's check of that warehouse."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    copy_analytic_tables(data, warehouse)
+    _resume(data, warehouse, [feed.topic for feed in BUILT_IN_FEEDS.values()])
+    return warehouse_status(Warehouse.open(spark, warehouse.database, warehouse.location), data.cities(), as_of)
+
 
+def _resume(data: Dataset, warehouse: Warehouse, topics: Sequence[str]) -> DataFrame:
     def resume(topic: str) -> DataFrame:
         loader = Loader(warehouse, topic)
         loader.positions.commit(data.offsets().where(F.col("topic") == topic))
         return loader.load_pending(data.messages())
 
-    topics = topics_in(data.messages()) or [AIR_QUALITY.topic]
-    return reduce(DataFrame.unionByName, run_together(spark, [partial(resume, topic) for topic in topics]))
+    return reduce(DataFrame.unionByName, run_together(data.spark, [partial(resume, topic) for topic in topics]))
 
 
 class _PlannedStop(Exception):
     """Ends a load on purpose."""
 
 
-def load_restart_between_sinks(spark: SparkSession, data_dir: str, topic: str = AIR_QUALITY.topic) -> DataFrame:
+def load_restart_between_sinks(spark: SparkSession, data_dir: Location, topic: str = AIR_QUALITY.topic) -> DataFrame:
     """A recovery drill: load a topic in two batches, stop the second between its two stores, and restart.
 
     Returns both stores' row counts per city, metric and day. They agree if nothing was lost or doubled.

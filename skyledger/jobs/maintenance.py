@@ -12,10 +12,11 @@ from skyledger.maintenance.derived import DailyRollup, LatestReadings
 from skyledger.maintenance.lake import archive_before, compact
 from skyledger.maintenance.months import apply_retention, read_range
 from skyledger.maintenance.repair import replay_into_lake, restore_from_lake
+from skyledger.maintenance.rollback import bad_runs, roll_back
 from skyledger.operators.readings import stacked, with_month
 from skyledger.plans.history import latest_with_copy_count
 from skyledger.scratch import materialize
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Location
 from skyledger.sources.feeds import AIR_QUALITY, HOURLY_WEATHER
 from skyledger.sources.messages import valid_records
 from skyledger.stores.table import Load
@@ -25,7 +26,7 @@ from skyledger.streaming.replay import split_by_time
 _FIRST_BATCH = Load("topic", 0)
 
 
-def monthly_retention(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 2, 10)) -> DataFrame:
+def monthly_retention(spark: SparkSession, data_dir: Location, cutoff: date = date(2026, 2, 10)) -> DataFrame:
     """Drop the months that end before the cutoff from each analytic table. Returns the rows before and after."""
     tables = copy_analytic_tables(Dataset(spark, data_dir), Warehouse.scratch(spark))
     before = materialize(rows_per_month(tables, "rows_before"), "rows-before")
@@ -38,7 +39,7 @@ def monthly_retention(spark: SparkSession, data_dir: str, cutoff: date = date(20
 
 def time_range_extract(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Location,
     since: datetime = datetime(2026, 1, 30, 6),
     until: datetime = datetime(2026, 2, 2, 6),
 ) -> DataFrame:
@@ -50,7 +51,7 @@ def time_range_extract(
     return warehouse.save("extract", extract)
 
 
-def lake_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+def lake_compaction(spark: SparkSession, data_dir: Location, appends: int = 3) -> DataFrame:
     """Load the lake in several appends, then merge the files that they leave. Returns each partition as read back."""
     rows, shares = Dataset(spark, data_dir).air_quality_lake(), [part / appends for part in range(1, appends)]
     lake = copy_lake(Warehouse.scratch(spark), *split_by_time(rows, "ingested_at", shares))
@@ -76,7 +77,7 @@ def lake_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> Dat
     return after.join(before, ["city", "domain"]).select(*after.columns[:-1], "files_before", "files_after")
 
 
-def lake_archive(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 2, 1)) -> DataFrame:
+def lake_archive(spark: SparkSession, data_dir: Location, cutoff: datetime = datetime(2026, 2, 1)) -> DataFrame:
     """Move the lake's rows from before the cutoff to its archive. Returns what each city has in both places."""
     warehouse = Warehouse.scratch(spark)
     lake = copy_lake(warehouse, Dataset(spark, data_dir).air_quality_lake())
@@ -95,27 +96,45 @@ def lake_archive(spark: SparkSession, data_dir: str, cutoff: datetime = datetime
     )
 
 
-def analytic_restore_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_run_rollback(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Take the air-quality runs that were loaded short or twice out of both stores. Returns the rows before and after."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    (analytic,) = copy_analytic_tables(data, warehouse, [AIR_QUALITY]).values()
+    lake, key = copy_lake(warehouse, data.air_quality_lake()), ["store", "city", "event_month"]
+
+    def counted(name: str) -> DataFrame:
+        stores = {"analytic": analytic.read(), "lake": with_month(lake.read())}
+        rows = stacked({store: rows.select("city", "event_month") for store, rows in stores.items()}, "store")
+        return rows.groupBy(*key).agg(F.count("*").alias(name))
+
+    before = materialize(counted("rows_before"), "rows-before")
+    roll_back(warehouse, AIR_QUALITY.name, bad_runs(lake.read(), data.runs(), AIR_QUALITY.name))
+    counts = before.join(counted("rows_after"), key, "left").fillna(0, ["rows_after"])
+    removed = F.col("rows_before") - F.col("rows_after")
+    return counts.select(*key, "rows_before", removed.alias("rows_removed"), "rows_after")
+
+
+def analytic_restore_from_lake(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Repair the air-quality table by appending the lake rows that it lacks. Returns the appended rows."""
     data = Dataset(spark, data_dir)
     (table,) = copy_analytic_tables(data, Warehouse.scratch(spark), [AIR_QUALITY]).values()
     return restore_from_lake(table, data.air_quality_lake())
 
 
-def replay_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_topic_into_lake(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Recover from lost offsets: replay the air-quality topic into its lake. Returns the records that were missing."""
     data = Dataset(spark, data_dir)
     lake = copy_lake(Warehouse.scratch(spark), data.air_quality_lake())
     return replay_into_lake(lake, valid_records(data.messages(), AIR_QUALITY.topic))
 
 
-def latest_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_readings_table(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Collapse the overlapping loads of hourly weather into a stored table with one row per reading."""
     readings = with_month(latest_with_copy_count(Dataset(spark, data_dir).hourly_weather()))
     return Warehouse.scratch(spark).save("latest_readings", readings, monthly=True)
 
 
-def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_readings_upsert(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Merge the air-quality topic into a table with one row per reading. Returns it, with what happened to each row."""
     data, target = Dataset(spark, data_dir), LatestReadings(Warehouse.scratch(spark), "latest_air_quality")
     target.initialize(data.air_quality())
@@ -123,7 +142,7 @@ def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.actions(_FIRST_BATCH)
 
 
-def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_rollup(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Fold the hourly weather topic into a stored daily summary. Returns it, marking the rows that were refreshed."""
     data, rollup = Dataset(spark, data_dir), DailyRollup(Warehouse.scratch(spark), "daily_weather")
     rollup.initialize(data.hourly_weather())

@@ -13,7 +13,7 @@ from skyledger.models.climate import climate_clusters
 from skyledger.models.pm25 import Pm25Model, pm25_examples
 from skyledger.models.temperature import DayAheadModel, day_ahead_examples, forecast_corrections
 from skyledger.scratch import materialize, new_folder
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Location
 
 TRAIN_UNTIL = datetime(2026, 2, 22)
 
@@ -23,18 +23,18 @@ def _split(examples: DataFrame, train_until: datetime) -> tuple[DataFrame, DataF
     return examples.where(is_past), examples.where(~is_past)
 
 
-def city_climate_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def city_climate_clusters(spark: SparkSession, data_dir: Location, clusters: int = 4) -> DataFrame:
     """Cities grouped by their median temperature and humidity, so that a chart needs only a few lines."""
     return climate_clusters(Dataset(spark, data_dir).hourly_weather(), clusters)
 
 
-def forecast_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_bias_fit(spark: SparkSession, data_dir: Location) -> DataFrame:
     """A linear correction of each city's temperature forecasts, and their error before and after it."""
     return forecast_corrections(Dataset(spark, data_dir).hourly_weather())
 
 
 def temperature_day_ahead_model(
-    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL, model_path: str | None = None
+    spark: SparkSession, data_dir: Location, train_until: datetime = TRAIN_UNTIL, model_path: str | None = None
 ) -> DataFrame:
     """Learn to predict temperature 24 hours ahead. Returns the predictions for the hours that it has not seen."""
     past, held_out = _split(day_ahead_examples(Dataset(spark, data_dir).hourly_weather()), train_until)
@@ -44,7 +44,7 @@ def temperature_day_ahead_model(
 
 
 def pm25_from_weather_model(
-    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL, model_path: str | None = None
+    spark: SparkSession, data_dir: Location, train_until: datetime = TRAIN_UNTIL, model_path: str | None = None
 ) -> DataFrame:
     """Learn to estimate PM2.5 from the weather. Returns the estimates for the hours that it has not seen."""
     data = Dataset(spark, data_dir)
@@ -54,7 +54,7 @@ def pm25_from_weather_model(
     return model.predict(held_out).select("city", "event_time", "actual", "baseline", "predicted")
 
 
-def reading_anomaly_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def reading_anomaly_model(spark: SparkSession, data_dir: Location, model_path: str | None = None) -> DataFrame:
     """Learn how each city's weather and pollutants move together, and score every hour for how unusual it is."""
     data, path = Dataset(spark, data_dir), model_path or new_folder(spark, "anomaly-model")
     hours = materialize(anomalies.plausible_hours(data.hourly_weather(), data.air_quality()), "hours")

@@ -2,34 +2,59 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.ingest.publisher import Publisher
 from skyledger.operators.readings import stacked
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Location
 from skyledger.sources.feeds import AIR_QUALITY, CURRENT_WEATHER, HOURLY_WEATHER
 from skyledger.sources.messages import segment, topics_in, with_trusted_fields
 from skyledger.stores.topics import TableTopics
 from skyledger.stores.warehouse import Warehouse
 from skyledger.streaming.ingest import load_continuously, publish_continuously
 from skyledger.streaming.records import Pm25WithWind, UniqueRecords
-from skyledger.streaming.replay import replay
-from skyledger.streaming.views import KpiWindows, LatestSnapshots, LiveHeatMap, Pm25Alerts, RunStatus, View
+from skyledger.streaming.replay import Files, JobFor, replay, replay_in_place
+from skyledger.streaming.views import BUCKETS, KpiWindows, LatestSnapshots, LiveHeatMap, Pm25Alerts, RunStatus, View
+
+# The bytes of topic for which a view gets one more bucket.
+BYTES_PER_BUCKET = 64 * 1024**3
+
+
+def _files(data: Dataset, table: str) -> Files | None:
+    return Files.under(data.spark, path) if (path := data.path(table)) else None
+
+
+def _replay_messages(data: Dataset, job_for: JobFor, *topics: str) -> None:
+    files, is_wanted = _files(data, "topic_messages"), F.col("topic").isin(*topics) if topics else F.lit(True)
+    if files and files.make_several_batches:
+        replay_in_place(data.spark, files, schemas.ddl(schemas.MESSAGE), lambda stream: job_for(stream.where(is_wanted)))
+    else:
+        replay(data.messages(*topics), "appended_at", segment(), job_for)
+
 
+def _buckets(data: Dataset) -> int:
+    files = _files(data, "topic_messages")
+    return 1 + files.size // BYTES_PER_BUCKET if files else BUCKETS
 
-def _after_replay(view: View, messages: DataFrame) -> DataFrame:
-    replay(messages, "appended_at", segment(), view.follow)
+
+def _after_replay(data: Dataset, view: View, *topics: str) -> DataFrame:
+    _replay_messages(data, view.follow, *topics)
     return view.read()
 
 
-def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payloads_to_topics(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Publish payloads as they land. Returns what the topics hold in the end, per key and metric."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     feeds, topics = data.feeds(), TableTopics(warehouse)
-    publisher = Publisher(warehouse, topics, feeds, data.cities())
-    replay(data.payloads(), "fetched_at", "fetch_id", lambda landed: publish_continuously(landed, publisher))
+    job_for = partial(publish_continuously, publisher=Publisher(warehouse, topics, feeds, data.cities()))
+    if (files := _files(data, "api_payloads")) and files.make_several_batches:
+        replay_in_place(spark, files, schemas.ddl(schemas.PAYLOAD), job_for)
+    else:
+        replay(data.payloads(), "fetched_at", "fetch_id", job_for)
     messages = topics.read([feed.topic for feed in feeds.values()])
     return (
         with_trusted_fields(messages, "metric", "run_id", "event_time", "value")
@@ -43,50 +68,50 @@ def stream_payloads_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_topics_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topics_to_stores(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load all topics into their analytic tables and lakes as messages arrive. Returns the lakes."""
-    messages, warehouse = Dataset(spark, data_dir).messages(), Warehouse.scratch(spark)
-    replay(messages, "appended_at", segment(), lambda stream: load_continuously(stream, warehouse))
-    lakes = {topic: warehouse.lake(topic).read() for topic in topics_in(messages)}
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    _replay_messages(data, partial(load_continuously, warehouse=warehouse))
+    lakes = {topic: warehouse.lake(topic).read() for topic in topics_in(data.messages())}
     return stacked(lakes, "topic") if lakes else schemas.empty(spark, {"topic": "string", **schemas.RECORD})
 
 
-def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redelivered(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Keep one message of every record that a retried publisher sent again. Overlap between runs stays."""
-    return _after_replay(UniqueRecords(Warehouse.scratch(spark)), Dataset(spark, data_dir).messages())
+    return _after_replay(Dataset(spark, data_dir), UniqueRecords(Warehouse.scratch(spark)))
 
 
-def stream_weather_air_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_air_join(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Give each PM2.5 message the wind speed that the same scheduled run fetched for that city and hour."""
-    messages = Dataset(spark, data_dir).messages(AIR_QUALITY.topic, HOURLY_WEATHER.topic)
-    return _after_replay(Pm25WithWind(Warehouse.scratch(spark)), messages)
+    pairs = Pm25WithWind(Warehouse.scratch(spark))
+    return _after_replay(Dataset(spark, data_dir), pairs, AIR_QUALITY.topic, HOURLY_WEATHER.topic)
 
 
-def stream_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_snapshots(spark: SparkSession, data_dir: Location) -> DataFrame:
     """A live table of each city's newest current-weather values."""
-    messages = Dataset(spark, data_dir).messages(CURRENT_WEATHER.topic)
-    return _after_replay(LatestSnapshots(Warehouse.scratch(spark)), messages)
+    data = Dataset(spark, data_dir)
+    return _after_replay(data, LatestSnapshots(Warehouse.scratch(spark), buckets=_buckets(data)), CURRENT_WEATHER.topic)
 
 
-def stream_kpi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kpi_windows(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The KPI cards as a stream: maxima over one-day windows that advance every six hours."""
-    messages = Dataset(spark, data_dir).messages(CURRENT_WEATHER.topic)
-    return _after_replay(KpiWindows(Warehouse.scratch(spark)), messages)
+    data = Dataset(spark, data_dir)
+    return _after_replay(data, KpiWindows(Warehouse.scratch(spark), buckets=_buckets(data)), CURRENT_WEATHER.topic)
 
 
-def stream_air_quality_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_air_quality_heat_map(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The city-by-day heat map kept current from its topic, with later runs correcting earlier values."""
-    messages = Dataset(spark, data_dir).messages(AIR_QUALITY.topic)
-    return _after_replay(LiveHeatMap(Warehouse.scratch(spark)), messages)
+    data = Dataset(spark, data_dir)
+    return _after_replay(data, LiveHeatMap(Warehouse.scratch(spark), buckets=_buckets(data)), AIR_QUALITY.topic)
 
 
-def stream_pm25_alerts(spark: SparkSession, data_dir: str, limit: float = 55) -> DataFrame:
+def stream_pm25_alerts(spark: SparkSession, data_dir: Location, limit: float = 55) -> DataFrame:
     """One alert per city and day on which PM2.5 passes a limit, however many runs repeat the reading."""
-    messages = Dataset(spark, data_dir).messages(AIR_QUALITY.topic)
-    return _after_replay(Pm25Alerts(Warehouse.scratch(spark), limit), messages)
+    data = Dataset(spark, data_dir)
+    return _after_replay(data, Pm25Alerts(Warehouse.scratch(spark), limit, buckets=_buckets(data)), AIR_QUALITY.topic)
 
 
-def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_completion(spark: SparkSession, data_dir: Location) -> DataFrame:
     """When each waiting run had fully arrived on its topic, and whether that took at most three minutes."""
     data = Dataset(spark, data_dir)
-    return _after_replay(RunStatus(Warehouse.scratch(spark), data.runs()), data.messages())
+    return _after_replay(data, RunStatus(Warehouse.scratch(spark), data.runs(), _buckets(data)))

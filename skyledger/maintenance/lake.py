@@ -1,20 +1,18 @@
-"""Compacting and archiving a lake. Both check what they wrote before anything old is given up."""
+"""Compacting and archiving a lake. Both work in waves, and check what they wrote before anything old is given up."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
 from datetime import datetime
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import checksum
-from skyledger.functions.times import at, month_of
-from skyledger.operators.joins import lookup
+from skyledger.functions.times import at, month_number
+from skyledger.maintenance.waves import WAVE_PARTITIONS, Fingerprint, Removal, content_of, replace_verified, waves
 from skyledger.operators.readings import with_month
-from skyledger.scratch import materialize_measured
+from skyledger.scratch import materialize, materialize_measured
 from skyledger.stores.layouts import ROWS_PER_FILE
 from skyledger.stores.table import Table
 
@@ -22,103 +20,61 @@ from skyledger.stores.table import Table
 TOLERATED_SCATTER = 1.25
 
 
-class VerificationFailed(RuntimeError):
-    """Rows that were written are not the rows that were read. Nothing has been removed."""
-
-
-class _Fingerprint(NamedTuple):
-    rows: int
-    checksum: int
-
-
-def _fingerprint(rows: DataFrame, columns: Sequence[str]) -> _Fingerprint:
-    count, total = rows.agg(F.count("*"), checksum(*columns)).first()
-    return _Fingerprint(count, int(total))
-
-
-def _verify(rows: DataFrame, columns: Sequence[str], expected: _Fingerprint, what: str) -> None:
-    found = _fingerprint(rows, columns)
-    if found != expected:
-        raise VerificationFailed(f"{what}: expected (rows, checksum) {tuple(expected)}, found {tuple(found)}")
-
-
-def compact(lake: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(lake: Table, rows_per_file: int = ROWS_PER_FILE, wave_partitions: int = WAVE_PARTITIONS) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for. A large one is shared among tasks.
 
     Returns each partition's ``rows`` and ``files`` as they were before.
     """
-    partition, columns = list(lake.layout.partition_by), list(lake.layout.stored)
-    stored = lake.read_with_files()
-    inventory = (
-        stored.groupBy(*partition, "file_name")
+    labels, columns = list(lake.layout.partition_by), content_of(lake)
+    inventory = materialize(
+        lake.read_with_files()
+        .groupBy("partition", *labels, "file_name")
         .agg(F.count("*").alias("rows"), checksum(*columns).alias("checksum"))
-        .groupBy(*partition)
-        .agg(F.count("*").alias("files"), F.sum("rows").alias("rows"), F.sum("checksum").alias("checksum"))
-        .withColumn("target_files", F.ceil(F.col("rows") / rows_per_file))
+        .groupBy("partition")
+        .agg(
+            *[F.max(label).alias(label) for label in labels],
+            F.count("*").alias("files"),
+            F.sum("rows").alias("rows"),
+            F.sum("checksum").alias("checksum"),
+            F.ceil(F.sum("rows") / rows_per_file).alias("target_files"),
+        ),
+        "inventory",
     )
-    is_scattered = F.col("files") > F.col("target_files") * TOLERATED_SCATTER
-    totals = {name: F.sum(F.when(is_scattered, F.col(name))) for name in ("rows", "checksum")}
-    inventory, scattered = materialize_measured(inventory, "inventory", **totals)
-    if scattered["rows"]:
-        rows = lookup(stored, inventory.where(is_scattered).select(*partition, "target_files"), partition)
-        file_no = F.pmod(F.xxhash64("file_name", "row_index"), F.col("target_files"))
-        rows = rows.select(*columns, file_no.alias("file_no"))
-        tasks = max(lake.spark.sparkContext.defaultParallelism, scattered["rows"] // rows_per_file)
-        expected = _Fingerprint(scattered["rows"], int(scattered["checksum"]))
-        lake.replace_partitions(
-            rows.repartition(tasks, *partition, "file_no"),
-            verify=partial(_verify, columns=columns, expected=expected, what=f"compacted rows of {lake.name}"),
-            shuffle=False,
-        )
-    return inventory.select(*partition, "rows", "files")
+    for wave in waves(inventory.where(F.col("files") > F.col("target_files") * TOLERATED_SCATTER), wave_partitions):
+        large = [{"key": entry.partition, "value": entry.target_files} for entry in wave if entry.target_files > 1]
+        targets = F.map_from_entries(F.from_json(F.lit(json.dumps(large)), "array<struct<key:array<string>,value:int>>"))
+        file_no = F.pmod(F.xxhash64("file_name", "row_index"), F.try_element_at(targets, "partition"))
+        tasks = max(lake.spark.sparkContext.defaultParallelism, sum(entry.rows for entry in wave) // rows_per_file)
+        rows = lake.read_with_files([entry.partition for entry in wave]).select(*columns, file_no.alias("file_no"))
+        replace_verified(lake, wave, rows.repartition(tasks, *labels, "file_no"))
+    return inventory.select(*labels, "rows", "files")
 
 
-def archive_before(lake: Table, archive: Table, cutoff: datetime) -> int:
+def archive_before(lake: Table, archive: Table, cutoff: datetime, wave_partitions: int = WAVE_PARTITIONS) -> int:
     """Move the rows with an ``event_time`` before the cutoff to the archive, and return how many there were.
 
     Rows keep their ``load_id``. A rerun can therefore tell a row that it has archived already from an equal
     row of a later load.
     """
-    partition, columns = list(lake.layout.partition_by), list(lake.layout.stored)
-    stored = lake.read_with_files()
     is_old = F.col("event_time") < at(cutoff)
-    touched = stored.groupBy(*partition).agg(
-        F.count_if(is_old).alias("old_rows"),
-        F.count_if(~is_old).alias("live_rows"),
-        checksum(*columns, where=is_old).alias("old_checksum"),
-        checksum(*columns, where=~is_old).alias("live_checksum"),
-        month_of(F.min("event_time")).alias("first_month"),
-    )
-    touched = touched.where(F.col("old_rows") > 0)
-    totals = {name: F.sum(name) for name in ("old_rows", "live_rows", "old_checksum", "live_checksum")}
-    touched, total = materialize_measured(touched, "touched", first_month=F.min("first_month"), **totals)
-    if not total["count"]:
+    removal = Removal(lake, lambda stored: stored.withColumn("is_removed", is_old))
+    if not removal.removed.rows:
         return 0
-
-    old = _Fingerprint(total["old_rows"], int(total["old_checksum"]))
-    _add_to_archive(archive, stored.where(is_old).select(*columns), old, total["first_month"])
-    if total["live_rows"]:
-        live = _Fingerprint(total["live_rows"], int(total["live_checksum"]))
-        lake.replace_partitions(
-            lookup(stored.where(~is_old), touched.select(*partition), partition),
-            verify=partial(_verify, columns=columns, expected=live, what=f"live rows of {lake.name}"),
-            shuffle=False,
-        )
-    lake.drop_partitions(touched.where(F.col("live_rows") == 0).select(*partition).toLocalIterator())
-    return old.rows
+    _add_to_archive(archive, lake.read_with_loads().where(is_old), removal.removed, month_number(removal.earliest))
+    return removal.apply(wave_partitions)
 
 
-def _add_to_archive(archive: Table, rows: DataFrame, added: _Fingerprint, first_month: int) -> None:
+def _add_to_archive(archive: Table, rows: DataFrame, added: Fingerprint, first_month: int) -> None:
     """Append those of the rows that the archive does not hold yet, and check that it has grown by exactly them."""
     columns = rows.columns
 
     def archived() -> DataFrame:
         return archive.read_with_loads().where(F.col("event_month") >= first_month).select(*columns)
 
-    before = _fingerprint(archived(), columns)
+    before = Fingerprint.of(archived(), columns)
     if before.rows:
         rows, missing = materialize_measured(rows.exceptAll(archived()), "unarchived", checksum=checksum(*columns))
-        added = _Fingerprint(missing["count"], int(missing["checksum"]))
+        added = Fingerprint(missing["count"], int(missing["checksum"]))
     archive.insert(archive.begin(None, with_month(rows)))
-    expected = _Fingerprint(before.rows + added.rows, before.checksum + added.checksum)
-    _verify(archived(), columns, expected, f"archived rows of {archive.name}")
+    expected = Fingerprint(before.rows + added.rows, before.checksum + added.checksum)
+    expected.verify(archived(), columns, f"archived rows of {archive.name}")

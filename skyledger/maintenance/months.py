@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import at, in_utc, month_number
-from skyledger.session import collect_few
-from skyledger.stores.table import MAX_CALENDAR_PARTITIONS, Table
+from skyledger.stores.table import Table
 
 
 def read_range(table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
@@ -28,7 +27,7 @@ def read_range(table: Table, since: datetime | None = None, until: datetime | No
 def expired_months(table: Table, cutoff: date) -> list[int]:
     """The table's months that end before the cutoff. The cutoff's own month is kept whole."""
     months = table.read().where(F.col("event_month") < month_number(cutoff)).select("event_month").distinct()
-    return sorted(row.event_month for row in collect_few(months, MAX_CALENDAR_PARTITIONS, "months"))
+    return sorted(row.event_month for row in months.collect())
 
 
 def apply_retention(table: Table, cutoff: date) -> list[int]:

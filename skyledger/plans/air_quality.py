@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.functions.aggregates import for_metric
 from skyledger.functions.expressions import named
-from skyledger.functions.times import HOUR, micros
+from skyledger.functions.times import HOUR, day_of, micros
 from skyledger.operators.clipping import sigma_clip
 from skyledger.operators.components import proximity_regions
 from skyledger.operators.nearest import cells_in_reach, nearest_within, search_side
@@ -22,9 +22,37 @@ from skyledger.scratch import materialize
 # The period over which each pollutant is assessed, and the readings needed in it: three quarters of its hours.
 AVERAGING = {"pm2_5": (24 * HOUR, 18), "ozone": (8 * HOUR, 6)}
 
+# The upper limits of index levels 1 to 5 in μg/m³. Of pollutants that set a level equally often, the first counts.
+INDEX_LIMITS = {
+    "pm2_5": [10, 20, 25, 50, 75],
+    "pm10": [20, 40, 50, 100, 150],
+    "ozone": [50, 100, 130, 240, 380],
+    "nitrogen_dioxide": [40, 90, 120, 230, 340],
+    "sulphur_dioxide": [100, 200, 350, 500, 750],
+}
+POOR_LEVEL = 4
+
 _IS_AMOUNT = "value >= 0"
 
 
+def daily_index(air_quality: DataFrame) -> DataFrame:
+    """Per day and city the highest level of any pollutant, the pollutant most often at it, and the hours of poor air."""
+    exceeded = F.filter(for_metric(INDEX_LIMITS), lambda limit: F.col("value") > limit)
+    readings = latest_of(air_quality, *INDEX_LIMITS).where(_IS_AMOUNT).withColumn("level", F.array_size(exceeded) + 1)
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("event_time"))
+    levels = readings.groupBy(day_of("event_time").alias("day"), *SERIES, "level").agg(
+        F.count("*").alias("readings"), F.bit_or(hour_bit).alias("hours")
+    )
+    precedence = for_metric({metric: -place for place, metric in enumerate(INDEX_LIMITS)})
+    poor_hours = F.bit_or(F.when(F.col("level") >= POOR_LEVEL, F.col("hours")).otherwise(0))
+    return levels.groupBy("day", "city").agg(
+        F.max("level").alias("index_level"),
+        F.max_by("metric", F.struct("level", "readings", precedence)).alias("main_pollutant"),
+        F.bit_count(poor_hours).cast("bigint").alias("poor_hours"),
+        F.size(F.collect_set("metric")).cast("bigint").alias("pollutant_count"),
+    )
+
+
 def daily_pm25(air_quality: DataFrame) -> DataFrame:
     """Mean PM2.5 and the number of its readings per day and city."""
     readings = latest_of(air_quality, "pm2_5").where(_IS_AMOUNT)

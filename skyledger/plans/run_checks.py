@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_of, epoch_micros, micros
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Measured, lookup
 from skyledger.operators.ordering import GroupOrder
 from skyledger.operators.readings import READING
-from skyledger.scratch import materialize_measured
-from skyledger.sources.runs import RUN, logged_runs, waiting_runs
+from skyledger.sources.runs import LOAD_DEADLINE, RUN, logged_runs
 from skyledger.stores.positions import PARTITION
 
-LOAD_DEADLINE = timedelta(seconds=180)
 RUN_STATES = ("queued", "published", "success", "failed")
 
 
@@ -62,17 +60,12 @@ def lake_completeness(lake: DataFrame, runs: DataFrame, feed: str) -> DataFrame:
     return compared.select("run_id", state, produced, stored, "distinct_count", status.alias("status"))
 
 
-def arrival_status(arrivals: DataFrame, runs: DataFrame, deadline: timedelta = LOAD_DEADLINE) -> DataFrame:
-    """For every waiting run, when its last expected message arrived and whether that was within the deadline.
+def arrival_status(arrivals: DataFrame, waiting: Measured, deadline: timedelta = LOAD_DEADLINE) -> DataFrame:
+    """For each of some waiting runs, when its last expected message arrived and whether that was within the deadline.
 
     ``arrivals`` holds ``messages``, a count, per run and ``appended_at``, possibly in several parts.
     """
-    waiting, ids = materialize_measured(
-        waiting_runs(runs).drop("state"), "waiting-runs", first=F.min("run_id"), last=F.max("run_id")
-    )
-    # Run ids mostly rise with time, so their range lets the scan skip the arrivals of runs that are long done.
-    recent = arrivals.where(F.col("run_id").between(F.lit(ids["first"]), F.lit(ids["last"])))
-    arrivals = lookup(recent, waiting.drop("feed"), RUN)
+    arrivals = waiting.joined_to(arrivals.select(*RUN, "appended_at", "messages"), RUN)
     per_moment = arrivals.groupBy(*RUN, "produced_count", "appended_at").agg(F.sum("messages").alias("messages"))
     so_far = GroupOrder.fitted_to(arrivals, RUN, ["appended_at"]).running_total(per_moment, F.col("messages"), "so_far")
     progress = so_far.groupBy(*RUN).agg(
@@ -82,7 +75,7 @@ def arrival_status(arrivals: DataFrame, runs: DataFrame, deadline: timedelta = L
     )
     took = epoch_micros("completed_at") - epoch_micros("first_at")
     status = F.when(took.isNull(), "incomplete").when(took <= micros(deadline), "on_time").otherwise("overdue")
-    joined = waiting.join(progress, list(RUN), "left").fillna(0, ["arrived_count"])
+    joined = waiting.rows.join(progress, list(RUN), "left").fillna(0, ["arrived_count"])
     return joined.select("feed", "run_id", "arrived_count", "first_at", "completed_at", status.alias("status"))
 
 
@@ -119,3 +112,11 @@ def partition_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
         F.coalesce(F.max(committed) < F.min("lowest"), F.lit(False)).alias("expired"),
         (top_key_messages / F.sum("messages")).alias("top_key_share"),
     )
+
+
+def key_positions(messages: DataFrame) -> DataFrame:
+    """Add ``key_position``, which numbers a key's messages in a topic from 1 by offset; null for a null key."""
+    keyed = messages.withColumn("key", F.coalesce(F.hex("msg_key"), F.lit("none")))
+    order = GroupOrder.fitted_to(keyed, ["topic", "key"], ["msg_offset", "partition_no"])
+    numbered = order.running_total(keyed, F.lit(1), "key_position").drop("key")
+    return numbered.withColumn("key_position", F.when(F.col("msg_key").isNotNull(), F.col("key_position")))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.expressions import named
 from skyledger.functions.times import DAY, HOUR, at, day_of, from_epoch_micros, micros, month_of
 from skyledger.operators.readings import READING, SERIES, count_on_each_side, narrowed, stacked
 from skyledger.sources.api import FORECAST_DAYS
@@ -38,8 +39,6 @@ def freshness(
     stored = stacked(tables).select("table_name", *READING, "ingested_at", F.lit(False).alias("registered"))
     every_table = F.explode(F.lit(list(tables))).alias("table_name")
     registered = cities.select(every_table, "city", F.lit(True).alias("registered"))
-    last = F.col("last_ingested_at")
-    status = F.when(last.isNull(), "never").when(last < at(as_of - max_age), "stale").otherwise("fresh")
     return (
         stored.unionByName(registered, allowMissingColumns=True)
         .groupBy("table_name", "city")
@@ -49,10 +48,33 @@ def freshness(
             F.max("event_time").alias("last_event_time"),
             F.count_distinct("metric").alias("metric_count"),
         )
-        .withColumn("status", status)
+        .withColumn("status", _freshness_of(F.col("last_ingested_at"), as_of, max_age))
     )
 
 
+def table_status(
+    tables: Mapping[str, DataFrame], dead_letters: Mapping[str, DataFrame], cities: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Per table its rows, last load and dead letters, and how many registered cities have each ``freshness``."""
+    stored = stacked(tables).select("table_name", "city", "ingested_at")
+    registered = cities.select(F.explode(F.lit(list(tables))).alias("table_name"), "city", F.lit(True).alias("listed"))
+    per_city = stored.unionByName(registered, allowMissingColumns=True).groupBy("table_name", "city").agg(
+        F.count("ingested_at").alias("rows"), F.max("ingested_at").alias("last"), F.bool_or("listed").alias("listed")
+    )
+    status = F.when(F.col("listed"), _freshness_of(F.col("last"), as_of, DAY))
+    city_counts = {f"{name}_cities": F.count_if(status == name) for name in ("fresh", "stale", "never")}
+    totals = per_city.groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"), F.max("last").alias("last_ingested_at"), *named(city_counts)
+    )
+    rejected = stacked({name: rows.agg(F.count("*").alias("dead_letters")) for name, rows in dead_letters.items()})
+    report = rejected.join(totals, "table_name", "left").fillna(0)
+    return report.select("table_name", "row_count", "last_ingested_at", "dead_letters", *city_counts)
+
+
+def _freshness_of(last_load: Column, as_of: datetime, max_age: timedelta) -> Column:
+    return F.when(last_load.isNull(), "never").when(last_load < at(as_of - max_age), "stale").otherwise("fresh")
+
+
 def missing_hours(tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """Every stretch of absent hours inside a series, and how many past days a refetch on ``run_date`` must ask for.
 

@@ -111,9 +111,10 @@ def spread(rows: DataFrame, by: Column | str, shares_per_core: int = 1) -> DataF
     parsing. ``by`` is a column with many different values. Any other input is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_few_files = not rows.isStreaming and 0 < 2 * len(rows.inputFiles()) <= cores
-    is_narrow = has_few_files and rows.rdd.getNumPartitions() <= 2 * cores
-    return rows.repartition(cores * shares_per_core, by) if is_narrow else rows
+    # The files are listed only once it is clear that they fit into a few tasks.
+    has_few_tasks = not rows.isStreaming and rows.rdd.getNumPartitions() <= 2 * cores
+    has_few_files = has_few_tasks and 0 < 2 * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores * shares_per_core, by) if has_few_files else rows
 
 
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol, runtime_checkable
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,18 @@ from skyledger.session import LOCAL_DISK_SETTINGS, is_local, set_defaults
 from skyledger.sources.feeds import BUILT_IN_FEEDS, TABLE_SUFFIX, Feeds, read_feeds
 
 
+@runtime_checkable
+class TableSource(Protocol):
+    """Something other than a folder that has the input tables, such as a warehouse."""
+
+    def table(self, name: str, columns: schemas.Columns) -> DataFrame:
+        """These columns of the table of that name."""
+
+
+# Where a job finds its tables.
+Location = str | TableSource
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Reads ``<folder>/<table>.parquet``, a file or a directory, against the declared schema of the table.
@@ -21,15 +34,22 @@ class Dataset:
     """
 
     spark: SparkSession
-    folder: str
+    folder: Location
 
     def __post_init__(self) -> None:
-        if is_local(self.spark) and urlsplit(str(self.folder)).scheme in ("", "file"):
+        is_folder = not isinstance(self.folder, TableSource)
+        if is_folder and is_local(self.spark) and urlsplit(str(self.folder)).scheme in ("", "file"):
             set_defaults(self.spark, LOCAL_DISK_SETTINGS)
 
+    def path(self, name: str) -> str | None:
+        """Where a table's files lie; None if the tables are not those of a folder."""
+        return None if isinstance(self.folder, TableSource) else f"{str(self.folder).rstrip('/')}/{name}.parquet"
+
     def table(self, name: str, columns: schemas.Columns) -> DataFrame:
-        """Any table of the folder."""
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(f"{str(self.folder).rstrip('/')}/{name}.parquet")
+        """Any table."""
+        if isinstance(self.folder, TableSource):
+            return self.folder.table(name, columns)
+        return self.spark.read.schema(schemas.ddl(columns)).parquet(self.path(name))
 
     def cities(self) -> DataFrame:
         """The registered cities and their coordinates."""

@@ -14,13 +14,12 @@ from skyledger import schemas
 from skyledger.functions.expressions import built_once, computed_once
 from skyledger.functions.json_text import parse_number, with_json_object
 from skyledger.functions.times import parse_time
-from skyledger.session import collect_few, spread
+from skyledger.session import spread
 from skyledger.sources.feeds import topic_of
 
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 ARRIVAL_ORDER = ("appended_at", "partition_no", "msg_offset")
 
-MAX_TOPICS = 10_000
 SEGMENT_MESSAGES = 256
 
 _NUMBERS = ("latitude", "longitude", "value")
@@ -30,8 +29,8 @@ _ESCAPED_ASCII = r"\\u00[3-7]"
 
 
 def topics_in(messages: DataFrame) -> list[str]:
-    """The names of the topics that occur among messages."""
-    return sorted(row.topic for row in collect_few(messages.select("topic").distinct(), MAX_TOPICS, "topics"))
+    """The names of the topics that occur among messages. Each has tables of its own, so they are few."""
+    return sorted(row.topic for row in messages.select("topic").distinct().collect())
 
 
 def segment() -> Column:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.expressions import built_once
 from skyledger.functions.times import day_of
+from skyledger.stores.catalog import EMPTY_PARTITION_VALUE
 
 # Every stored row names the write that added it.
 LOAD_ID = "load_id"
@@ -19,12 +21,17 @@ SMALL_WRITE_ROWS = 200_000
 MIN_TASK_ROWS = 25_000
 ROWS_PER_FILE = 10_000_000
 
+# A folder's name has at most 255 bytes, with the column's name, and with three for each character that is escaped.
+MAX_LABEL_BYTES = 230
+_KEPT_OF_LONG_LABEL = 40
+
 
 @dataclass(frozen=True)
 class Layout:
     """The columns of a table, its partitions, and the order of the rows in each file.
 
-    The rows of a table that is not ``shuffled`` are written by the tasks that they are in.
+    The rows of a table that is not ``shuffled`` are written by the tasks that they are in. A text that cannot name
+    a folder, such as a very long city, goes to one that ends in its hash, and is kept in a column ``whole_<name>``.
     """
 
     columns: schemas.Columns
@@ -33,11 +40,24 @@ class Layout:
     shuffled: bool = True
     file_format: str = "parquet"
 
+    @property
+    def labels(self) -> list[str]:
+        """The partition columns that hold text."""
+        return [name for name in self.partition_by if self.columns[name] == "string"]
+
     @property
     def stored(self) -> schemas.Columns:
         """The columns as the catalog has them: with ``load_id``, and the partition columns last."""
         data = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
-        return {**data, LOAD_ID: "string", **{name: self.columns[name] for name in self.partition_by}}
+        added = dict.fromkeys([LOAD_ID, *(f"whole_{name}" for name in self.labels)], "string")
+        return {**data, **added, **{name: self.columns[name] for name in self.partition_by}}
+
+    def restored(self, stored: DataFrame) -> DataFrame:
+        """Stored rows with their labels as they were given. Spark reads an empty one back as null."""
+        if not self.labels:
+            return stored
+        labels = {name: F.coalesce(f"whole_{name}", name, F.lit("")) for name in self.labels}
+        return stored.withColumns(labels).drop(*(f"whole_{name}" for name in labels))
 
     def shared_out(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """The rows in the tasks that are to write them. Give ``row_count`` only if they are cheap to read twice."""
@@ -64,10 +84,23 @@ class Layout:
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """The stored columns of the rows, sorted within each task."""
         order = [*self.partition_by, *self.order_by]
+        for name in self.labels:
+            rows = rows.withColumns(_stored_label(name))
         rows = rows.select(*self.stored)
         return rows.sortWithinPartitions(*order) if order else rows
 
 
+@built_once
+def _stored_label(name: str) -> dict[str, Column]:
+    label, size = F.col(name), F.octet_length(name)
+    escaped_size = size + 2 * F.regexp_count(label, F.lit(r"[\p{Cntrl}\p{Punct}]"))
+    is_long = (3 * size > MAX_LABEL_BYTES) & (escaped_size > MAX_LABEL_BYTES)
+    is_unfit = is_long | label.contains("\0") | (label == EMPTY_PARTITION_VALUE)
+    start = F.replace(F.substring(label, 1, _KEPT_OF_LONG_LABEL), F.lit("\0"))
+    stand_in = F.concat(start, F.lit("~"), F.sha2(label, 256))
+    return {name: F.when(is_unfit, stand_in).otherwise(label), f"whole_{name}": F.when(is_unfit, label)}
+
+
 def by_month(columns: schemas.Columns) -> Layout:
     """Month partitions whose files are sorted by city, time and metric, so a city's rows can be found by skipping."""
     order = tuple(column for column in ("city", "event_time", "metric") if column in columns)
@@ -79,13 +112,20 @@ def by_day(columns: schemas.Columns) -> Layout:
     return Layout({**columns, "day": "date"}, ("day",), ("city",))
 
 
+def in_buckets(layout: Layout) -> Layout:
+    """The layout with each partition divided by ``bucket``, a hash of some key, so that keys can be updated apart."""
+    return replace(layout, columns={**layout.columns, "bucket": "int"}, partition_by=(*layout.partition_by, "bucket"))
+
+
 ANALYTIC = by_month(schemas.ANALYTIC)
 LAKE = Layout(schemas.RECORD, ("city", "domain"), ("event_time", "metric"))
 ARCHIVE = by_month(schemas.RECORD)
 LANDING = Layout(schemas.PAYLOAD, shuffled=False)
-TOPIC = Layout(schemas.MESSAGE, shuffled=False)
+TOPIC = Layout({**schemas.MESSAGE, "origin_partition": "bigint", "origin_offset": "bigint"}, shuffled=False)
 POSITIONS = Layout(schemas.CONSUMER_OFFSET, shuffled=False)
 PAYLOAD_QUARANTINE = Layout({**schemas.PAYLOAD, "reason": "string"})
 DEAD_LETTERS = Layout({**schemas.MESSAGE, "reason": "string"})
 PRODUCED_RUNS = Layout({"feed": "string", "run_id": "string", "produced_count": "bigint"}, shuffled=False)
 LOADED_RUNS = Layout({"topic": "string", "run_id": "string", "loaded_count": "bigint"}, shuffled=False)
+HELD_MESSAGES = Layout({**schemas.MESSAGE, **schemas.RECORD, "reason": "string"}, shuffled=False)
+RUN_LOG = Layout({**schemas.FEED_RUN, "city_count": "bigint", "failed_cities": "bigint"}, shuffled=False)

@@ -8,7 +8,9 @@ Progress is noted in table properties. A table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import json
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -17,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.session import collect_few
-from skyledger.stores.catalog import CatalogEntry, Partition, identifier
+from skyledger.stores.catalog import CatalogEntry, Partition, identifier, quoted
 from skyledger.stores.layouts import LOAD_ID, Layout
 
-MAX_CALENDAR_PARTITIONS = 100_000
+# Up to this many partitions are named in a filter. More are found by their range and a join.
+MAX_LISTED_PARTITIONS = 2_000
 # Replacements are written beside the table's own folder, under its name and this ending.
 VERSIONS_SUFFIX = ".versions"
 
@@ -29,6 +31,8 @@ VERSIONS_SUFFIX = ".versions"
 _INCOMING = "skyledger.incoming"
 # The last version for which all of those older partitions were dropped.
 _CLEARED = "skyledger.cleared"
+# Spark hides the value of a property whose key holds one of these words, as "hourly" does.
+_REDACTED = re.compile("url|secret|password|token|accesskey")
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ class Table:
         columns = [*self.layout.columns, LOAD_ID]
         if not self.exists():
             return schemas.empty(self.spark, self.layout.stored).select(*columns)
-        rows = self._with_empty_labels(self._entry.scan()).select(*columns)
+        rows = self.layout.restored(self._entry.scan()).select(*columns)
         version = self._entry.properties().get(_INCOMING)
         if not version:
             return rows
@@ -88,18 +92,30 @@ class Table:
             return incoming
         return incoming.unionByName(rows.join(incoming.select(*partition).distinct(), partition, "left_anti"))
 
-    def read_with_files(self) -> DataFrame:
-        """The rows, their ``load_id``, and the ``file_name`` and ``row_index`` at which each is stored."""
+    def read_with_files(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The rows, their ``load_id``, and the ``partition``, ``file_name`` and ``row_index`` at which each is stored.
+
+        A partition is the texts that name its folders. If some are given, no other is read.
+        """
         self._ready_to_write()
-        return self._with_empty_labels(self._entry.scan().select("*", "_metadata.file_name", "_metadata.row_index"))
+        stored = self._entry.scan() if partitions is None else self._scan_of(partitions)
+        placed = stored.select("*", self._partition(), "_metadata.file_name", "_metadata.row_index")
+        return self.layout.restored(placed)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` fall into. The table has one per day or month, or none at all."""
-        if not self.layout.partition_by:
-            return F.lit(True)
-        (column,) = self.layout.partition_by
-        touched = collect_few(rows.select(column).distinct(), MAX_CALENDAR_PARTITIONS, f"values of {column}")
-        return F.col(column).isin([row[0] for row in touched])
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, with their ``load_id``, of the days, months or buckets that ``rows`` fall into."""
+        self._ready_to_write()
+        columns = list(self.layout.partition_by)
+        if not columns:
+            return self.read_with_loads()
+        touched = rows.select(*columns).distinct()
+        listed = [row.partition for row in touched.select(self._partition()).coalesce(1).take(MAX_LISTED_PARTITIONS + 1)]
+        if len(listed) <= MAX_LISTED_PARTITIONS and not self.layout.labels:
+            return self._scan_of(listed).select(*self.layout.columns, LOAD_ID)
+        stored = self.read_with_loads()
+        for column in columns:
+            stored = stored.where(F.col(column).between(*touched.agg(F.min(column), F.max(column)).first()))
+        return stored.join(touched, columns, "left_semi")
 
     def append(self, rows: DataFrame, load: Load | None = None, row_count: int | None = None) -> str:
         """Append rows and return their ``load_id``. Repeating a ``load`` adds only the rows that it still lacks.
@@ -111,6 +127,16 @@ class Table:
         self.insert(missing.withColumn(LOAD_ID, F.lit(load_id)), row_count)
         return load_id
 
+    def add_counts(self, rows: DataFrame, count: str, load: Load | None = None) -> None:
+        """Append the sums of ``count`` by the other columns. A retry may have counted more, and adds the difference."""
+        rows = rows.select(*self.layout.columns)
+        if load and self.has_begun(load):
+            rows = rows.union(self.read_load(load.id).withColumn(count, -F.col(count)))
+        self.begin(load, rows)
+        sums = rows.groupBy(*rows.drop(count).columns).agg(F.sum(count).alias(count), F.min(count).alias("least"))
+        is_news = (F.col(count) != 0) | (F.col("least") == 0)
+        self.insert(sums.where(is_news).withColumn(LOAD_ID, F.lit(load.id if load else uuid4().hex)))
+
     def begin(self, load: Load | None, rows: DataFrame) -> DataFrame:
         """Note that ``load`` has started, and return those of ``rows`` that no earlier attempt at it has written."""
         properties = self._ready_to_write()
@@ -160,8 +186,7 @@ class Table:
         Both arguments of ``combine`` have a ``load_id``. If the table has partitions, ``rows`` are read twice.
         """
         if _last_load(load.writer, self._ready_to_write()) < load.number:
-            stored = self.read_with_loads().where(self.partitions_of(rows))
-            self.replace_partitions(combine(stored, rows.withColumn(LOAD_ID, F.lit(load.id))), load)
+            self.replace_partitions(combine(self.read_beside(rows), rows.withColumn(LOAD_ID, F.lit(load.id))), load)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Take whole partitions out of the table. Only a managed table's files are deleted with them."""
@@ -177,6 +202,17 @@ class Table:
         """The highest load number noted for a writer; -1 if there is none."""
         return _last_load(writer, self._entry.properties() if self.exists() else {})
 
+    def has_begun(self, load: Load) -> bool:
+        """Whether some attempt at ``load`` may have written to the table."""
+        return self.last_load(load.writer) >= load.number
+
+    def fixed_setting(self, name: str, value: int) -> int:
+        """A number on which the stored rows depend: ``value`` when it is first asked for, and the same ever after."""
+        key, properties = f"skyledger.{name}", self._ready_to_write()
+        if key not in properties:
+            self._entry.set_properties({key: value})
+        return int(properties.get(key, value))
+
     def note(self, load: Load) -> None:
         """Record ``load`` as its writer's latest, in one catalog update."""
         self._entry.set_properties({_load_key(load.writer): load.number})
@@ -203,9 +239,24 @@ class Table:
             self._entry.add_partitions(folders)
         self._entry.set_properties({_INCOMING: ""})
 
+    def _partition(self) -> Column:
+        texts = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in self.layout.partition_by]
+        return F.array(*texts).alias("partition")
+
+    def _scan_of(self, partitions: Sequence[Partition]) -> DataFrame:
+        """Exactly these partitions. A metastore can apply the filters on single columns before it lists any."""
+        listed = F.from_json(F.lit(json.dumps(partitions)), "array<array<string>>")
+        stored = self._entry.scan().where(F.array_contains(listed, self._partition()))
+        for column, texts in zip(self.layout.partition_by, map(set, zip(*partitions))):
+            values = ", ".join(f"CAST({quoted(text)} AS {self.layout.columns[column]})" for text in sorted(texts))
+            stored = stored.where(f"{column} IN ({values})" + (f" OR {column} IS NULL" if "" in texts else ""))
+        return stored
+
     def _partition_folders(self, version: str) -> dict[Partition, str]:
         depth = len(self.layout.partition_by)
-        folders = {unquote(file).rpartition("/")[0] for file in self._read_version(version).inputFiles()}
+        files = self._scan_version(version).select("_metadata.file_path").distinct().coalesce(1)
+        paths = files.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
+        folders = [unquote(path) for (path,) in paths]
         return {
             tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[-depth:]): folder
             for folder in folders
@@ -214,14 +265,11 @@ class Table:
     def _folder_of(self, version: str) -> str:
         return f"{self.location}{VERSIONS_SUFFIX}/{version}"
 
-    def _read_version(self, version: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(self.layout.stored))
-        return self._with_empty_labels(reader.parquet(self._folder_of(version)))
+    def _scan_version(self, version: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(self.layout.stored)).parquet(self._folder_of(version))
 
-    def _with_empty_labels(self, rows: DataFrame) -> DataFrame:
-        """A folder name cannot hold an empty string, so Spark reads such a partition value back as null."""
-        labels = [column for column in self.layout.partition_by if self.layout.columns[column] == "string"]
-        return rows.fillna("", labels) if labels else rows
+    def _read_version(self, version: str) -> DataFrame:
+        return self.layout.restored(self._scan_version(version))
 
 
 def files_in_use(entry: CatalogEntry) -> DataFrame:
@@ -232,7 +280,8 @@ def files_in_use(entry: CatalogEntry) -> DataFrame:
 
 
 def _load_key(writer: str) -> str:
-    return f"skyledger.load.{identifier(writer)}"
+    name = identifier(writer)
+    return f"skyledger.load.{name.encode().hex() if _REDACTED.search(name) else name}"
 
 
 def _last_load(writer: str, properties: Mapping[str, str]) -> int:

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import at, utc_now
+from skyledger.operators.joins import Measured
+from skyledger.operators.ordering import GroupOrder
 from skyledger.stores.layouts import LOAD_ID, TOPIC
 from skyledger.stores.table import Load, Table
 from skyledger.stores.warehouse import Warehouse, store_name
@@ -19,6 +21,15 @@ from skyledger.stores.warehouse import Warehouse, store_name
 # ``monotonically_increasing_id`` numbers the rows of a task in its lowest 33 bits.
 _ROW_BITS = 33
 _PUBLISHER = "publisher"
+_ORIGIN = {"partition_no": "origin_partition", "msg_offset": "origin_offset"}
+
+# A stream takes at most this many bytes of files per core into a batch, so a backlog gives more batches, not larger.
+BATCH_BYTES_PER_CORE = 16 * 1024 * 1024
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files in one batch of a stream."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 class Topics(Protocol):
@@ -36,38 +47,62 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class TableTopics:
-    """One table per topic. Each writing task is a partition, so publishing needs no shuffle and has no hot key."""
+    """One table per topic.
+
+    Each writing task is a partition, so that publishing needs no shuffle. Given a number of ``partitions``, a key
+    always goes to the same one of them instead, where its messages keep their order.
+    """
 
     warehouse: Warehouse
+    partitions: int | None = None
 
     def table(self, topic: str) -> Table:
         """The table that holds a topic."""
         return self.warehouse.table(f"{store_name(topic)}_raw", TOPIC)
 
     def publish(self, topic: str, messages: DataFrame, load: Load | None = None) -> None:
-        """Add encoded messages, at offsets above all earlier ones. Repeating a ``load`` adds only what it lacks."""
-        table = self.table(topic)
-        unsent = table.begin(load, messages.select("topic", "msg_key", "msg_value"))
+        """Add encoded messages, at offsets above all earlier ones. Repeating a ``load`` adds only what it lacks.
+
+        Messages that come from another topic keep their time, and their place there as their origin.
+        """
+        table, is_copied = self.table(topic), "msg_offset" in messages.columns
+        given = ["topic", "msg_key", "msg_value", *(["appended_at", *_ORIGIN.values()] if is_copied else [])]
+        unsent = table.begin(load, messages.withColumnsRenamed(_ORIGIN).select(*given))
+        if not is_copied:
+            no_origin = dict.fromkeys(_ORIGIN.values(), F.lit(None).cast("bigint"))
+            unsent = unsent.withColumns({"appended_at": at(utc_now()), **no_origin})
         attempt = Load(_PUBLISHER, table.last_load(_PUBLISHER) + 1)
         table.note(attempt)
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        placed = {
-            "partition_no": F.spark_partition_id().cast("bigint"),
-            "msg_offset": row_in_task + (attempt.number << _ROW_BITS),
-            "appended_at": at(utc_now()),
-            LOAD_ID: F.lit((load or attempt).id),
-        }
-        table.insert(unsent.withColumns(placed))
+        placed = self._by_key(unsent, table) if self.partitions else _by_task(unsent, attempt)
+        table.insert(placed.withColumn(LOAD_ID, F.lit((load or attempt).id)))
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         """Everything that the topics hold now."""
-        nothing = schemas.empty(self.warehouse.spark, schemas.MESSAGE)
-        return reduce(DataFrame.unionByName, [self.table(topic).read() for topic in topics], nothing)
+        held = [self.table(topic).read().select(*schemas.MESSAGE) for topic in topics]
+        return reduce(DataFrame.unionByName, held, schemas.empty(self.warehouse.spark, schemas.MESSAGE))
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
-        """The topics as a stream, from their first message."""
-        tables = [self.table(topic) for topic in topics]
+        """The topics as a stream, from their first message. A long backlog is worked off in several batches."""
+        spark, tables = self.warehouse.spark, [self.table(topic) for topic in topics]
         for table in tables:
             table.create_if_absent()
-        streams = [self.warehouse.spark.readStream.table(table.name).select(*schemas.MESSAGE) for table in tables]
-        return reduce(DataFrame.unionByName, streams)
+        reader = spark.readStream.schema(schemas.ddl(schemas.MESSAGE)).option("maxBytesPerTrigger", batch_bytes(spark))
+        return reduce(DataFrame.unionByName, [reader.parquet(table.location) for table in tables])
+
+    def _by_key(self, messages: DataFrame, table: Table) -> DataFrame:
+        """Number each partition's new messages on from its end. A hot key is sorted in slices, by several tasks."""
+        content = F.xxhash64("msg_value", *_ORIGIN.values())
+        lot = F.when(F.col("msg_key").isNull(), content).otherwise(F.xxhash64("msg_key"))
+        # A record starts with its event time, which so orders the messages that have no earlier place.
+        place = F.struct("appended_at", *_ORIGIN.values(), F.substring("msg_value", 1, 48), content)
+        placed = messages.withColumns({"partition_no": F.pmod(lot, F.lit(self.partitions)), "place": place})
+        numbered = GroupOrder.fitted_to(placed, ["partition_no"], ["place"]).running_total(placed, F.lit(1), "number")
+        ends = Measured.written(table.read().groupBy("partition_no").agg(F.max("msg_offset").alias("last")), "ends")
+        offset = F.coalesce("last", F.lit(-1)) + F.col("number")
+        return ends.joined_to(numbered, ["partition_no"], "left").withColumn("msg_offset", offset)
+
+
+def _by_task(messages: DataFrame, attempt: Load) -> DataFrame:
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    offset = row_in_task + (attempt.number << _ROW_BITS)
+    return messages.withColumns({"partition_no": F.spark_partition_id().cast("bigint"), "msg_offset": offset})

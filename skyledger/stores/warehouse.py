@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.readings import with_month
@@ -90,6 +93,15 @@ class Warehouse:
         """How many of a topic's messages each write of a loader stored for each run."""
         return self.table(f"{store_name(topic)}_loaded_runs", layouts.LOADED_RUNS)
 
+    def loaded_counts(self, topics: Sequence[str]) -> DataFrame:
+        """The ``loaded_count`` of every run of some topics, over all writes."""
+        writes = reduce(DataFrame.union, [self.loaded_runs(topic).read() for topic in topics])
+        return writes.groupBy("topic", "run_id").agg(F.sum("loaded_count").alias("loaded_count"))
+
+    def run_log(self) -> Table:
+        """Every change of state of the runs that were published and loaded as separate tasks."""
+        return self.table("feed_runs", layouts.RUN_LOG)
+
     def landing(self) -> Table:
         """API answers as they were fetched."""
         return self.table("api_payloads", layouts.LANDING)

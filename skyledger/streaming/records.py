@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import HOUR, day_of
 from skyledger.operators.readings import READING, with_month
-from skyledger.session import cached
+from skyledger.session import cached, shuffle_partitions
 from skyledger.sources.feeds import AIR_QUALITY, HOURLY_WEATHER
 from skyledger.sources.messages import records_of, valid_records
 from skyledger.sources.runs import RUN
@@ -51,9 +51,10 @@ class Pm25WithWind:
 
     A stream-stream join would keep all repeats of a key in one task, and drop what falls behind its watermark.
     Here both sides are kept in a table by day of appending. A batch is joined to the days within its reach
-    only, by ordinary joins, in which Spark splits a hot key.
+    only. Repeats are joined as counts, and the pairs that they multiply to are spelled out by many tasks.
     """
 
+    COPIES_PER_TASK = 100_000
     KEY = ("run_id", "city", "event_time")
     METRICS = {AIR_QUALITY.topic: "pm2_5", HOURLY_WEATHER.topic: "wind_speed_kmh"}
 
@@ -82,13 +83,22 @@ class Pm25WithWind:
             in_reach = F.col("day").between((first - self.within).date(), (last + self.within).date())
             earlier = self.sides.read_with_loads().where(in_reach & (F.col(LOAD_ID) != load.id)).drop(LOAD_ID)
             pairs = self._pairs(batch, batch.unionByName(earlier)).unionByName(self._pairs(earlier, batch))
-            self.table.append(with_month(pairs), load)
+            self.table.append(with_month(self._spelled_out(pairs)), load)
             self.sides.append(batch, load)
 
     def _pairs(self, with_air: DataFrame, with_wind: DataFrame) -> DataFrame:
-        def side(rows: DataFrame, metric: str, time: str) -> DataFrame:
-            own = rows.where(F.col("metric") == metric)
-            return own.select(*self.KEY, F.col("value").alias(metric), F.col("appended_at").alias(time))
+        def side(rows: DataFrame, metric: str, name: str) -> DataFrame:
+            own = rows.where(F.col("metric") == metric).groupBy(*self.KEY, "value", "appended_at").count()
+            return own.toDF(*self.KEY, metric, f"{name}_at", f"{name}_copies")
 
-        air, wind = side(with_air, "pm2_5", "air_at"), side(with_wind, "wind_speed_kmh", "wind_at")
+        air, wind = side(with_air, "pm2_5", "air"), side(with_wind, "wind_speed_kmh", "wind")
         return air.join(wind, list(self.KEY)).where(F.abs(F.col("air_at") - F.col("wind_at")) <= F.lit(self.within))
+
+    def _spelled_out(self, pairs: DataFrame) -> DataFrame:
+        pair, copies, first = [*self.KEY, *self.METRICS.values()], F.col("copies"), F.col("first")
+        counted = pairs.groupBy(*pair).agg(F.sum(F.col("air_copies") * F.col("wind_copies")).alias("copies"))
+        shares = counted.withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(self.COPIES_PER_TASK))))
+        # With a stated number of tasks, Spark does not merge these few small rows into one again.
+        spread_out = shares.repartition(shuffle_partitions(pairs.sparkSession), *pair, first)
+        each_copy = F.explode(F.sequence(first, F.least(first + self.COPIES_PER_TASK - 1, copies)))
+        return spread_out.withColumn("copy", each_copy).select(*pair)

@@ -1,8 +1,10 @@
 """Stored results that are brought up to date after every batch of a topic.
 
 Late messages must count however late they are, so no watermark could ever release these aggregates
-from a state store. Tables are the state instead: each batch is condensed on its own and combined with
-the days that it touches, and all other days stay on disk unread.
+from a state store. Tables are the state instead, partitioned by day and by a hash of the city or run. Each batch
+is condensed on its own and combined with the partitions that it touches. All others stay on disk unread.
+
+A view's number of ``buckets`` is fixed by its first batch. Aim at a few hundred megabytes in each partition.
 """
 
 from __future__ import annotations
@@ -17,19 +19,23 @@ from skyledger import schemas
 from skyledger.functions.aggregates import greatest_row, value_of
 from skyledger.functions.expressions import named
 from skyledger.functions.times import day_of, midnight
+from skyledger.operators.joins import Measured
 from skyledger.operators.readings import READING, SERIES, latest_copies
 from skyledger.plans.dashboards import HEAT_MAP_METRICS, KPI_METRICS, heat_map_means, per_day_and_city
 from skyledger.plans.run_checks import arrival_status
 from skyledger.schemas import TIME
+from skyledger.scratch import materialize
 from skyledger.session import cached
 from skyledger.sources.feeds import AIR_QUALITY, CURRENT_WEATHER
 from skyledger.sources.messages import records_of, valid_records
-from skyledger.sources.runs import RUN
-from skyledger.stores.layouts import Layout, by_day
+from skyledger.sources.runs import RUN, waiting_runs
+from skyledger.stores.layouts import Layout, by_day, in_buckets
 from skyledger.stores.table import Load, Table
 from skyledger.stores.warehouse import Warehouse
 from skyledger.streaming.job import StreamJob
 
+BUCKETS = 16
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -45,36 +51,47 @@ class View(Protocol):
         """The result as of the last batch."""
 
 
-def _merging(records: DataFrame, table: Table, keys: Sequence[str], measures: dict[str, Column]) -> StreamJob:
-    """Keep ``table`` equal to ``records`` grouped by ``keys``.
+def _bucket(table: Table, buckets: int, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(table.fixed_setting("buckets", buckets))).cast("int")
+
+
+def _replacing(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    return lambda stored, fresh: stored.join(fresh, list(keys), "left_anti").unionByName(fresh)
+
+
+def _merging(records: DataFrame, table: Table, buckets: int, keys: Sequence[str], **measures: Column) -> StreamJob:
+    """Keep ``table`` equal to ``records`` grouped by ``keys``, one of which is the city.
 
     The measures must give their own input columns back, so that they apply to a batch and to earlier results alike.
     """
-    aggregates = named(measures)
 
-    def combined(stored: DataFrame, update: DataFrame) -> DataFrame:
-        return stored.unionByName(update).groupBy(*keys).agg(*aggregates)
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "bucket").agg(*named(measures))
 
     def merge_batch(batch: DataFrame, load: Load) -> None:
-        with cached(batch.groupBy(*keys).agg(*aggregates)) as update:
-            table.merge(update, combined, load)
+        with cached(grouped(batch)) as update:
+            table.merge(update, lambda stored, new: grouped(stored.unionByName(new)), load)
 
-    return StreamJob(records, merge_batch)
+    return StreamJob(records.withColumn("bucket", _bucket(table, buckets, "city")), merge_batch)
 
 
-def _summarizing(records: DataFrame, details: Table, condense: Step, table: Table, summarize: Step) -> StreamJob:
-    """Keep a daily ``table`` current whose rows cannot be updated from themselves, like a count of distinct values.
+def _summarizing(
+    records: DataFrame, details: Table, condense: Step, table: Table, summarize: Step, buckets: int
+) -> StreamJob:
+    """Keep a ``table`` by day and city current whose rows cannot be updated from themselves, like distinct counts.
 
-    Each batch is condensed and appended to ``details``. The days that it touches are then summarized afresh.
+    Each batch is condensed and appended to ``details``. The cells that it touches are then summarized afresh.
     """
+    bucket, cell = _bucket(table, buckets, "city"), ["day", "city"]
 
-    def refresh_days(batch: DataFrame, load: Load) -> None:
-        with cached(condense(batch).withColumn("day", day_of("event_time"))) as update:
-            touched_days = details.partitions_of(update)
+    def refresh_cells(batch: DataFrame, load: Load) -> None:
+        with cached(condense(batch).withColumns({"day": day_of("event_time"), "bucket": bucket})) as update:
             details.append(update, load)
-        table.replace_partitions(summarize(condense(details.read().where(touched_days))), load)
+            touched = details.read_beside(update).join(update.select(*cell).distinct(), cell, "left_semi")
+            fresh = materialize(summarize(condense(touched)).withColumn("bucket", bucket), "cells")
+        table.merge(fresh, _replacing(*cell), load)
 
-    return StreamJob(records, refresh_days)
+    return StreamJob(records, refresh_cells)
 
 
 class LatestSnapshots:
@@ -82,27 +99,29 @@ class LatestSnapshots:
 
     ORDER = ("event_time", "ingested_at", "value")
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS):
+        self.buckets = buckets
         self.columns = schemas.pick(schemas.RECORD, *SERIES, *self.ORDER)
-        self.table = warehouse.table("latest_snapshots", Layout(self.columns, order_by=SERIES, shuffled=False))
+        self.table = warehouse.table("latest_snapshots", in_buckets(Layout(self.columns, order_by=SERIES)))
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
         records, newest = valid_records(messages, CURRENT_WEATHER.topic), greatest_row(*self.ORDER)
-        return _merging(records.select(*self.columns), self.table, SERIES, {name: newest[name] for name in self.ORDER})
+        measures = {name: newest[name] for name in self.ORDER}
+        return _merging(records.select(*self.columns), self.table, self.buckets, SERIES, **measures)
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
-        return self.table.read()
+        return self.table.read().drop("bucket")
 
 
 class KpiWindows:
     """Each city's KPI maxima over sliding windows of event time."""
 
-    def __init__(self, warehouse: Warehouse, length: str = "24 hours", slide: str = "6 hours"):
-        self.length, self.slide = length, slide
+    def __init__(self, warehouse: Warehouse, length: str = "24 hours", slide: str = "6 hours", buckets: int = BUCKETS):
+        self.length, self.slide, self.buckets = length, slide, buckets
         columns = {"city": "string", "window_start": TIME, **dict.fromkeys(KPI_METRICS, "double")}
-        self.table = warehouse.table("kpi_windows", by_day(columns))
+        self.table = warehouse.table("kpi_windows", in_buckets(by_day(columns)))
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
@@ -113,28 +132,28 @@ class KpiWindows:
         )
         windowed = windowed.withColumn("day", day_of("window_start"))
         maxima = {name: F.max(name) for name in KPI_METRICS}
-        return _merging(windowed, self.table, ["day", "city", "window_start"], maxima)
+        return _merging(windowed, self.table, self.buckets, ["day", "city", "window_start"], **maxima)
 
     def read(self) -> DataFrame:
         """The cards as of the last batch. A missing metric is stored as null, so that a negative value can follow."""
-        return self.table.read().drop("day").fillna(0.0, list(KPI_METRICS))
+        return self.table.read().drop("day", "bucket").fillna(0.0, list(KPI_METRICS))
 
 
 class Pm25Alerts:
     """One alert per city and day on which some message put PM2.5 above a limit. A lower revision withdraws nothing."""
 
-    def __init__(self, warehouse: Warehouse, limit: float = 55):
-        self.limit = limit
+    def __init__(self, warehouse: Warehouse, limit: float = 55, buckets: int = BUCKETS):
+        self.limit, self.buckets = limit, buckets
         excesses = {"city": "string", "event_time": TIME, "appended_at": TIME, "value": "double"}
         alerts = {"city": "string", "raised_at": TIME, "first_event_time": TIME, "hours_over": "bigint"}
-        self.excesses = warehouse.table("pm25_excesses", by_day(excesses))
-        self.table = warehouse.table("pm25_alerts", by_day({**alerts, "peak_value": "double"}))
+        self.excesses = warehouse.table("pm25_excesses", in_buckets(by_day(excesses)))
+        self.table = warehouse.table("pm25_alerts", in_buckets(by_day({**alerts, "peak_value": "double"})))
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current."""
         over = records_of(messages, {AIR_QUALITY.topic: "pm2_5"}).where(F.col("value") > self.limit)
         over = over.select("city", "event_time", "appended_at", "value")
-        return _summarizing(over, self.excesses, self._per_time, self.table, self._per_day)
+        return _summarizing(over, self.excesses, self._per_time, self.table, self._per_day, self.buckets)
 
     def read(self) -> DataFrame:
         """The alerts as of the last batch."""
@@ -160,11 +179,12 @@ class Pm25Alerts:
 class LiveHeatMap:
     """The air-quality heat map over the newest copy of each reading, so that later runs correct earlier ones."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS):
+        self.buckets = buckets
         self.columns = schemas.pick(schemas.RECORD, *READING, "ingested_at", "value")
         cells = {"city": "string", "avg_pm2_5": "double", "avg_ozone": "double"}
-        self.copies = warehouse.table("heat_map_copies", by_day(self.columns))
-        self.table = warehouse.table("heat_map", by_day(cells))
+        self.copies = warehouse.table("heat_map_copies", in_buckets(by_day(self.columns)))
+        self.table = warehouse.table("heat_map", in_buckets(by_day(cells)))
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current. Other pollutants only make a cell exist, so one row stands for them."""
@@ -174,7 +194,7 @@ class LiveHeatMap:
         records = records.withColumns(
             {name: F.when(is_shown, F.col(name)).otherwise(value) for name, value in stand_in.items()}
         )
-        return _summarizing(records, self.copies, latest_copies, self.table, self._cells)
+        return _summarizing(records, self.copies, latest_copies, self.table, self._cells, self.buckets)
 
     def read(self) -> DataFrame:
         """The heat map as of the last batch."""
@@ -188,21 +208,38 @@ class LiveHeatMap:
 class RunStatus:
     """Whether each run that waits for its load has fully arrived on its topic, and whether it did so in time."""
 
-    def __init__(self, warehouse: Warehouse, runs: DataFrame):
-        self.runs = runs
+    def __init__(self, warehouse: Warehouse, runs: DataFrame, buckets: int = BUCKETS):
+        self.runs, self.buckets = runs, buckets
         arrivals = {"topic": "string", "run_id": "string", "appended_at": TIME, "messages": "bigint"}
         progress = {"arrived_count": "bigint", "first_at": TIME, "completed_at": TIME, "status": "string"}
-        self.arrivals = warehouse.table("run_arrivals", Layout(arrivals, order_by=RUN, shuffled=False))
-        self.table = warehouse.table("run_status", Layout({"feed": "string", "run_id": "string", **progress}))
+        self.arrivals = warehouse.table("run_arrivals", in_buckets(Layout(arrivals, order_by=RUN)))
+        self.table = warehouse.table("run_status", in_buckets(Layout({"feed": "string", "run_id": "string", **progress})))
 
     def follow(self, messages: DataFrame) -> StreamJob:
-        """The job that keeps the table current. It counts all runs, as messages arrive before a run is published."""
-        return StreamJob(valid_records(messages).select(*RUN, "appended_at"), self._update)
+        """The job that keeps the table current. It counts all runs, as messages arrive before a run is published.
+
+        The table is brought in line with the log now. After that, a batch works out only the runs that it holds.
+        """
+        bucket, waiting = _bucket(self.table, self.buckets, "run_id"), Measured.written(waiting_runs(self.runs), "waiting")
+
+        def status(arrivals: DataFrame, runs: Measured) -> Measured:
+            rows = arrival_status(arrivals, runs).withColumn("bucket", bucket)
+            return Measured.written(rows, "status", buckets=F.collect_set("bucket"))
+
+        def update(records: DataFrame, load: Load) -> None:
+            with cached(records.groupBy(*records.columns).agg(F.count("*").alias("messages"))) as arrived:
+                self.arrivals.append(arrived, load)
+                touched = Measured.written(waiting.joined_to(arrived.select(*RUN, "bucket").distinct(), RUN), "touched")
+            if touched.count:
+                fresh = status(self.arrivals.read_beside(touched.rows), touched)
+                self.table.merge(fresh.rows, _replacing("feed", "run_id"), load)
+
+        of_all = status(self.arrivals.read(), waiting)
+        emptied = self.table.read().select("bucket").where(~F.col("bucket").isin(of_all.measures["buckets"]))
+        self.table.drop_partitions(emptied.distinct().collect())
+        self.table.replace_partitions(of_all.rows)
+        return StreamJob(valid_records(messages).select(*RUN, "appended_at", bucket.alias("bucket")), update)
 
     def read(self) -> DataFrame:
         """The status as of the last batch."""
-        return self.table.read()
-
-    def _update(self, records: DataFrame, load: Load) -> None:
-        self.arrivals.append(records.groupBy(*RUN, "appended_at").agg(F.count("*").alias("messages")), load)
-        self.table.replace_partitions(arrival_status(self.arrivals.read(), self.runs), load)
+        return self.table.read().drop("bucket")

@@ -18,3 +18,13 @@ def answer(url: str, timeout: float) -> tuple[int, str]:
 def refuse(url: str, timeout: float) -> tuple[int, str]:
     """For runs that must not send any request."""
     raise AssertionError(f"unexpected request {url}")
+
+
+def outage(url: str, timeout: float) -> tuple[int, str]:
+    """An error status for every request."""
+    return 503, "down"
+
+
+def answer_the_south(url: str, timeout: float) -> tuple[int, str]:
+    """For a retry that must ask only for the cities that ``answer`` failed."""
+    return answer(url.replace("latitude=-", "latitude="), timeout) if "latitude=-" in url else refuse(url, timeout)

@@ -1,15 +1,17 @@
 """The command line, on the session of the tests."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from skyledger import schemas
-from skyledger.cli import main
-from skyledger.ingest.feed_run import run_feeds
+from skyledger.cli import commands, main
+from skyledger.ingest.feed_run import ScheduledRun, run_feeds
 from skyledger.jobs.catalog import all_jobs
 from skyledger.stores.topics import TableTopics
+from tests import fake_api
 from tests.awkward_tables import write_tables
 from tests.building import CITIES, bag, column, frame, message, payload
 
@@ -58,6 +60,30 @@ def test_a_run_takes_a_parser_and_refuses_an_unknown_one_before_it_fetches(lasti
     assert bag(lasting.payload_quarantine().read(), "reason") == {("http_error",): 2}
 
 
+def test_the_checks_see_what_publish_and_load_have_stored(spark, command, tmp_path, monkeypatch):
+    monkeypatch.setattr(commands, "ScheduledRun", partial(ScheduledRun, transport=fake_api.answer))
+    data = ["--data", str(write_tables(tmp_path, {"cities": CITIES[:1]}))]
+    run = ["--endpoint", "https://api.invalid", "--at", "2026-02-01T06:00", "--partitions", "4"]
+
+    def job(name, *columns):
+        command("job", name, *data, "--output", str(tmp_path / name))
+        return set(bag(spark.read.parquet(str(tmp_path / name)), *columns))
+
+    command("publish", "air_quality", *data, *run)
+    assert job("topic_partition_lag", "pending_count", "top_key_share") == {(10, 1)}
+    assert "true" in command("load", "air_quality", "--deadline", "180")
+    others = ("current_weather_metrics", "hourly_weather_metrics")
+    assert job("table_row_counts") == {("air_quality_metrics", 10), *((name, 0) for name in others)}
+    statuses = {("air_quality_metrics", "fresh"), *((name, "never") for name in others)}
+    assert job("city_freshness", "table_name", "status") == statuses
+    assert job("sink_reconciliation", "lake_rows", "in_sync") == {(10, True)}
+    assert job("loaded_run_audit", "state", "status") == {("success", "complete")}
+    assert "true" in command("catch-up", "air_quality", "--time-limit", "60")
+    assert "|10 " in command("status", *data) and "scheduled__" not in command("rollback", "air_quality")
+    printed = command("rollback", "air_quality", "scheduled__2026-02-01T06:00:00+00:00", "--apply")
+    assert "{'analytic': 10, 'lake': 10}" in printed
+
+
 def test_a_topic_is_streamed_into_a_view_and_repairs_both_stores(spark, lasting, command, tmp_path):
     TableTopics(lasting).publish("air_quality_raw", frame(spark, schemas.MESSAGE, [message(0, value=60)] * 2))
     command("stream", "pm25_alerts", "air_quality", "--checkpoint", str(tmp_path / "alerts"))

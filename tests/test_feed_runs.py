@@ -7,10 +7,12 @@ import pytest
 
 from skyledger import schemas
 from skyledger.ingest.feed_run import IncompleteRuns, ScheduledRun, run_feeds
-from skyledger.sources.feeds import AIR_QUALITY
+from skyledger.ingest.tasks import load_task, publish_task
+from skyledger.sources.feeds import AIR_QUALITY, HOURLY_WEATHER
+from skyledger.stores.run_log import RunLog
 from skyledger.stores.topics import TableTopics
 from tests import fake_api
-from tests.building import CITIES, bag, column, frame, payload, stopping
+from tests.building import CITIES, bag, column, frame, hour, payload, stopping
 
 BODY = {"hourly": {"time": ["2026-01-01T00:00", "2026-01-01T01:00"], "precipitation": [1, 2]}}
 
@@ -33,7 +35,7 @@ def test_an_unknown_feed_is_refused_before_anything_is_written(spark, warehouse,
 def test_overlapping_runs_both_stay_and_each_reports_only_itself(spark, warehouse, cities):
     for run_id in ("r1", "r2"):
         report = run_feeds(warehouse, "hourly_weather", landed(spark, run_id=run_id), cities)
-        assert bag(report) == {("hourly_weather_raw", run_id, 2, 2, True): 1}
+        assert bag(report) == {("hourly_weather_raw", run_id, 2, 2, 0, True): 1}
     assert column(warehouse.analytic("hourly_weather_raw").read(), "value") == [1, 1, 2, 2]
 
 
@@ -50,13 +52,51 @@ def test_a_short_load_is_kept_and_is_an_error_only_if_strict(spark, warehouse, c
         run_feeds(warehouse, "hourly_weather", landed(spark, run_id="r2"), cities, topics=topics, strict=True)
 
 
-def test_a_retried_run_asks_and_stores_nothing_twice(lasting, cities):
-    run = ScheduledRun(lasting, AIR_QUALITY, "https://api.invalid", datetime(2026, 2, 1, 6), transport=fake_api.answer)
+@pytest.fixture
+def run(lasting):
+    return ScheduledRun(lasting, AIR_QUALITY, "https://api.invalid", datetime(2026, 2, 1, 6), transport=fake_api.answer)
+
+
+def test_a_retried_run_asks_only_for_what_failed_and_stores_nothing_twice(lasting, run, cities):
     with stopping(TableTopics, "publish", done=True):
         run.run(cities)
-    for _ in range(2):
-        report = replace(run, transport=fake_api.refuse).run(cities, strict=True)
-    assert bag(report) == {("air_quality_raw", "scheduled__2026-02-01T06:00:00+00:00", 10, 10, True): 1}
-    assert lasting.lake(AIR_QUALITY.topic).read().count() == 10
-    assert bag(lasting.analytic(AIR_QUALITY.topic).read(), "event_month") == {(202601,): 5, (202602,): 5}
-    assert bag(lasting.payload_quarantine().read(), "city", "body", "reason") == {("ALDBY", "busy", "http_error"): 1}
+    assert bag(run.run(cities), "loaded_count", "failed_requests", "complete") == {(10, 1, False): 1}
+    for transport in (fake_api.answer_the_south, fake_api.refuse):
+        report = replace(run, transport=transport).run(cities, strict=True)
+        assert bag(report) == {("air_quality_raw", "scheduled__2026-02-01T06:00:00+00:00", 20, 20, 0, True): 1}
+    assert bag(lasting.lake(AIR_QUALITY.topic).read(), "city") == {("Aldby",): 10, ("ALDBY",): 10}
+    assert bag(lasting.analytic(AIR_QUALITY.topic).read(), "event_month") == {(202601,): 10, (202602,): 10}
+    assert bag(lasting.payload_quarantine().read(), "city", "body", "reason") == {("ALDBY", "busy", "http_error"): 2}
+
+
+def test_an_outage_fails_a_strict_run(run, cities):
+    with pytest.raises(IncompleteRuns, match="0 produced, 0 loaded, 2 requests failed"):
+        replace(run, transport=fake_api.outage).run(cities, strict=True)
+
+
+def test_a_failed_publish_blocks_the_load_until_a_retry_mends_it(lasting, run, cities):
+    def logged():
+        return set(bag(RunLog(lasting).read(), "state", "city_count", "failed_cities", "produced_count"))
+
+    with pytest.raises(IncompleteRuns):
+        run.publish(cities)
+    load_task(lasting, ["air_quality"])
+    assert logged() == {("failed", 2, 1, None)} and not lasting.lake(AIR_QUALITY.topic).exists()
+    replace(run, transport=fake_api.answer_the_south).publish(cities)
+    assert logged() == {("published", 2, 0, 20)}
+    with stopping(RunLog, "record"):
+        load_task(lasting, ["air_quality"])
+    replace(run, transport=fake_api.refuse).publish(cities)
+    load_task(lasting, ["air_quality"])
+    assert logged() == {("success", 2, 0, 20)} and lasting.lake(AIR_QUALITY.topic).read().count() == 20
+
+
+def test_a_load_in_the_middle_of_a_publish_loses_nothing_and_only_the_last_answer_counts(spark, warehouse, cities):
+    answers = [payload(2, None, fetched_at=hour(1)), payload(1, BODY), payload(3, {}, city="ALDBY")]
+    payloads = frame(spark, schemas.PAYLOAD, [*answers, payload(4, None, city="unlisted")])
+    with stopping(TableTopics, "publish", done=True):
+        publish_task(warehouse, HOURLY_WEATHER, payloads, cities)
+    assert load_task(warehouse, ["hourly_weather"]).isEmpty()
+    assert publish_task(warehouse, HOURLY_WEATHER, payloads, cities) == 0
+    assert bag(load_task(warehouse, ["hourly_weather"]), "loaded_count", "complete") == {(2, True): 1}
+    assert TableTopics(warehouse).read([HOURLY_WEATHER.topic]).count() == 2

@@ -10,18 +10,19 @@ import pytest
 
 from skyledger import schemas
 from skyledger.ingest.publisher import Publisher
-from skyledger.jobs.streams import stream_drop_redelivered
+from skyledger.jobs.streams import stream_drop_redelivered, stream_topics_to_stores
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import BUILT_IN_FEEDS
 from skyledger.sources.messages import valid_records
+from skyledger.stores import topics as topic_tables
 from skyledger.stores.table import Table
 from skyledger.stores.topics import TableTopics
 from skyledger.streaming.ingest import load_continuously, publish_continuously
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.records import Pm25WithWind, UniqueRecords
-from skyledger.streaming.replay import replay
+from skyledger.streaming.replay import Files, replay, replay_in_place
 from skyledger.streaming.views import KpiWindows, LatestSnapshots, LiveHeatMap, Pm25Alerts, RunStatus
-from tests.building import CITIES, arrow_table, bag, column, frame, hour, message, payload, stopping
+from tests.building import CITIES, arrow_table, bag, column, frame, hour, message, payload, stopping, stored_files
 
 
 class Inbox:
@@ -160,6 +161,64 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, sample_data)
     assert sum(batches[1:], batches[0]) == bag(messages, "topic", "partition_no", "msg_offset")
 
 
+@pytest.mark.parametrize("files", [4, 7])
+def test_more_files_give_more_batches_and_are_streamed_in_place(spark, inbox, monkeypatch, files):
+    monkeypatch.setattr(topic_tables, "BATCH_BYTES_PER_CORE", 1)
+    for offset in range(files):
+        inbox.land(message(offset))
+    batches = []
+
+    def job_for(stream):
+        return StreamJob(stream, lambda batch, load: batches.append(column(batch, "msg_offset")))
+
+    replay_in_place(spark, Files.under(spark, str(inbox.folder)), schemas.ddl(schemas.MESSAGE), job_for)
+    assert sorted(batches) == [[offset] for offset in range(files)]
+
+
+def test_a_topic_in_many_files_reaches_the_stores_once(spark, tmp_path):
+    messages = frame(spark, schemas.MESSAGE, [message(offset, value=offset) for offset in range(40)])
+    messages.repartition(4).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    assert column(stream_topics_to_stores(spark, str(tmp_path)), "value") == list(range(40))
+
+
+def test_a_backlog_on_a_topic_table_is_streamed_in_bounded_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_tables, "BATCH_BYTES_PER_CORE", 1)
+    topics, sizes = TableTopics(warehouse), []
+    for _ in range(3):
+        topics.publish("air_quality_raw", frame(spark, schemas.MESSAGE, [message(0)] * 2).coalesce(1))
+    job = StreamJob(topics.stream(["air_quality_raw"]), lambda batch, load: sizes.append(batch.count()))
+    job.catch_up(str(tmp_path))
+    assert sizes == [2, 2, 2]
+
+
+@pytest.mark.parametrize("kind", [LatestSnapshots, KpiWindows, LiveHeatMap, Pm25Alerts, RunStatus])
+def test_a_batch_leaves_the_state_of_other_keys_unread_and_unwritten(spark, inbox, warehouse, kind):
+    waiting = [{"feed": "air_quality", "run_id": key, "state": "published", "produced_count": 1} for key in "ab"]
+    view = kind(warehouse, *([frame(spark, schemas.FEED_RUN, waiting)] if kind is RunStatus else []), buckets=1000)
+    job, send = view.follow(inbox.stream), snapshot if kind in (LatestSnapshots, KpiWindows) else message
+    inbox.land(send(0, city="a", run_id="a", value=60))
+    job.catch_up(inbox.checkpoint)
+    (bucket,) = set(column(view.table.read().where("run_id = 'a'" if kind is RunStatus else "city = 'a'"), "bucket"))
+    tables = [table for table in vars(view).values() if isinstance(table, Table)]
+    state = {f: f.read_bytes() for table in tables for f in stored_files(table) if f.parent.name == f"bucket={bucket}"}
+    for file in state:
+        file.write_bytes(b"made unreadable for the test")
+    inbox.land(send(1, city="b", run_id="b", value=70))
+    job.catch_up(inbox.checkpoint)
+    assert state and all(file.read_bytes() == b"made unreadable for the test" for file in state)
+    for file, content in state.items():
+        file.write_bytes(content)
+    assert set(column(view.read(), "run_id" if kind is RunStatus else "city")) == {"a", "b"}
+
+
+def test_repeats_on_both_sides_of_one_key_multiply(inbox, warehouse, monkeypatch):
+    monkeypatch.setattr(Pm25WithWind, "COPIES_PER_TASK", 700)
+    view = Pm25WithWind(warehouse)
+    inbox.land(*[message(n % 3, value=1) for n in range(300)], *[wind(n % 2, value=n % 2) for n in range(200)])
+    view.follow(inbox.stream).catch_up(inbox.checkpoint)
+    assert bag(view.read(), "pm2_5", "wind_speed_kmh") == {(1, 0): 30_000, (1, 1): 30_000}
+
+
 def test_catching_up_gives_up_at_its_deadline(inbox):
     inbox.land(message(0))
     assert not StreamJob(inbox.stream, lambda batch, load: time.sleep(3)).catch_up(inbox.checkpoint, timeout_seconds=1)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.readings import with_month
+from skyledger.stores import table as tables
 from skyledger.stores.catalog import CatalogEntry, identifier
 from skyledger.stores.table import Load
 from skyledger.stores.warehouse import Warehouse
@@ -37,13 +38,22 @@ def test_analytic_files_lie_in_month_folders_and_are_sorted(spark, warehouse):
         assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("listed", [1, tables.MAX_LISTED_PARTITIONS])
+def test_the_partitions_beside_some_rows_are_found_however_many_they_are(spark, warehouse, monkeypatch, listed):
+    monkeypatch.setattr(tables, "MAX_LISTED_PARTITIONS", listed)
+    table, rows = warehouse.analytic(TOPIC), with_month(readings(spark, [{"event_time": hour(n)} for n in (0, 48, 999)]))
+    table.append(rows)
+    assert column(table.read_beside(rows.where("event_month != 202602")), "event_month") == [202601, 202603]
+    assert table.read_beside(rows.limit(0)).isEmpty()
+
+
 def test_a_repeated_load_adds_only_what_it_lacks(spark, warehouse):
     lake, rows = warehouse.lake(TOPIC), [{"value": 1.0, "unit": None}] * 3 + [{"value": 2.0}]
-    lake.append(records(spark, rows[:2]), Load("writer", 0))
+    lake.append(records(spark, rows[:2]), Load("hourly_weather", 0))
     for _ in range(2):
-        lake.append(records(spark, rows), Load("writer", 0))
+        lake.append(records(spark, rows), Load("hourly_weather", 0))
     assert column(lake.read(), "value") == [1, 1, 1, 2]
-    lake.append(records(spark, rows), Load("writer", 1))
+    lake.append(records(spark, rows), Load("hourly_weather", 1))
     assert lake.read().count() == 8
 
 
