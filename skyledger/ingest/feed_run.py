@@ -124,7 +124,7 @@ class ScheduledRun:
             raise IncompleteRuns(f"{self.feed.name}: {self.run_id} has failed; its payloads are in the quarantine")
 
     def land(self, cities: DataFrame) -> DataFrame:
-        """Request the cities for which this run has no answer with status 200 yet, and return all that it has landed."""
+        """Request the cities for which this run has no answer with status 200 yet, and return all its payloads."""
         landing, load = self.warehouse.landing(), self._load.part(self.feed.name)
         plan = api.request_plan(cities, feeds_of([self.feed]), in_utc(self.scheduled_at).date(), self.past_days)
         missing = landing.begin(load, plan.select("city", F.lit(HTTP_OK).alias("http_status")))

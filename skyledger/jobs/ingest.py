@@ -175,7 +175,8 @@ def _with_lake_rows(runs: DataFrame, warehouse: Warehouse, topics: Sequence[str]
 def topic_repartition_by_key(spark: SparkSession, data_dir: Location, factor: int = 2) -> DataFrame:
     """Copy each topic to one with more partitions, in which a key stays in one and in order. Returns each message."""
     messages, warehouse = Dataset(spark, data_dir).messages(), Warehouse.scratch(spark)
-    partitions = dict(messages.groupBy("topic").agg(F.count_distinct("partition_no")).collect()) or {AIR_QUALITY.topic: 1}
+    counted = messages.groupBy("topic").agg(F.count_distinct("partition_no"))
+    partitions = dict(counted.collect()) or {AIR_QUALITY.topic: 1}
 
     def copy(topic: str) -> DataFrame:
         wider = TableTopics(warehouse, factor * partitions[topic])
@@ -201,7 +202,9 @@ def resume_load_from_offsets(spark: SparkSession, data_dir: Location) -> DataFra
     return _resume(data, Warehouse.scratch(spark), topics_in(data.messages()) or [AIR_QUALITY.topic]).drop("caught_up")
 
 
-def warehouse_status_report(spark: SparkSession, data_dir: Location, as_of: datetime = datetime(2026, 3, 3)) -> DataFrame:
+def warehouse_status_report(
+    spark: SparkSession, data_dir: Location, as_of: datetime = datetime(2026, 3, 3)
+) -> DataFrame:
     """Load the waiting messages into a copy of the analytic tables. Returns the operator's check of that warehouse."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     copy_analytic_tables(data, warehouse)

@@ -97,7 +97,7 @@ def lake_archive(spark: SparkSession, data_dir: Location, cutoff: datetime = dat
 
 
 def bad_run_rollback(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Take the air-quality runs that were loaded short or twice out of both stores. Returns the rows before and after."""
+    """Take air-quality runs that were loaded short or twice out of both stores. Returns the rows before and after."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     (analytic,) = copy_analytic_tables(data, warehouse, [AIR_QUALITY]).values()
     lake, key = copy_lake(warehouse, data.air_quality_lake()), ["store", "city", "event_month"]

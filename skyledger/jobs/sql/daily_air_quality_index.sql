@@ -1,7 +1,8 @@
 -- uses: latest_air
 WITH limits(metric, precedence, bounds) AS (
-    VALUES ('pm2_5', 1, [10, 20, 25, 50, 75]), ('pm10', 2, [20, 40, 50, 100, 150]), ('ozone', 3, [50, 100, 130, 240, 380]),
-        ('nitrogen_dioxide', 4, [40, 90, 120, 230, 340]), ('sulphur_dioxide', 5, [100, 200, 350, 500, 750])
+    VALUES ('pm2_5', 1, [10, 20, 25, 50, 75]), ('pm10', 2, [20, 40, 50, 100, 150]),
+        ('ozone', 3, [50, 100, 130, 240, 380]), ('nitrogen_dioxide', 4, [40, 90, 120, 230, 340]),
+        ('sulphur_dioxide', 5, [100, 200, 350, 500, 750])
 ),
 levels AS (
     SELECT event_time::DATE AS day, city, metric, precedence, hour(event_time) AS clock_hour,

@@ -10,5 +10,6 @@ counted AS (
     FROM runs LEFT JOIN valid_messages AS sent ON topic = feed || '_raw' AND sent.run_id = runs.run_id
     GROUP BY feed, runs.run_id, produced_count
 )
-SELECT *, CASE produced_count WHEN in_time_count THEN 'on_time' WHEN loaded_count THEN 'caught_up' ELSE 'open' END AS status
+SELECT *,
+    CASE produced_count WHEN in_time_count THEN 'on_time' WHEN loaded_count THEN 'caught_up' ELSE 'open' END AS status
 FROM counted

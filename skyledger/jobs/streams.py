@@ -31,7 +31,7 @@ def _files(data: Dataset, table: str) -> Files | None:
 def _replay_messages(data: Dataset, job_for: JobFor, *topics: str) -> None:
     files, is_wanted = _files(data, "topic_messages"), F.col("topic").isin(*topics) if topics else F.lit(True)
     if files and files.make_several_batches:
-        replay_in_place(data.spark, files, schemas.ddl(schemas.MESSAGE), lambda stream: job_for(stream.where(is_wanted)))
+        replay_in_place(data.spark, files, schemas.ddl(schemas.MESSAGE), lambda sent: job_for(sent.where(is_wanted)))
     else:
         replay(data.messages(*topics), "appended_at", segment(), job_for)
 

@@ -42,7 +42,8 @@ def compact(lake: Table, rows_per_file: int = ROWS_PER_FILE, wave_partitions: in
     )
     for wave in waves(inventory.where(F.col("files") > F.col("target_files") * TOLERATED_SCATTER), wave_partitions):
         large = [{"key": entry.partition, "value": entry.target_files} for entry in wave if entry.target_files > 1]
-        targets = F.map_from_entries(F.from_json(F.lit(json.dumps(large)), "array<struct<key:array<string>,value:int>>"))
+        entries = F.from_json(F.lit(json.dumps(large)), "array<struct<key:array<string>,value:int>>")
+        targets = F.map_from_entries(entries)
         file_no = F.pmod(F.xxhash64("file_name", "row_index"), F.try_element_at(targets, "partition"))
         tasks = max(lake.spark.sparkContext.defaultParallelism, sum(entry.rows for entry in wave) // rows_per_file)
         rows = lake.read_with_files([entry.partition for entry in wave]).select(*columns, file_no.alias("file_no"))

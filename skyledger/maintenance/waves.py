@@ -67,7 +67,7 @@ def replace_verified(table: Table, wave: Sequence[Row], rows: DataFrame, shuffle
 
 
 class Removal:
-    """Taking rows out of a table. ``marked`` adds ``is_removed`` to stored rows. Partitions without any stay untouched."""
+    """Taking rows out of a table. ``marked`` adds ``is_removed`` to stored rows. Other partitions stay untouched."""
 
     def __init__(self, table: Table, marked: Callable[[DataFrame], DataFrame]):
         self.table, self.marked = table, marked

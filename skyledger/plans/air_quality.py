@@ -36,7 +36,7 @@ _IS_AMOUNT = "value >= 0"
 
 
 def daily_index(air_quality: DataFrame) -> DataFrame:
-    """Per day and city the highest level of any pollutant, the pollutant most often at it, and the hours of poor air."""
+    """Per day and city the highest level of any pollutant, the one most often at it, and the hours of poor air."""
     exceeded = F.filter(for_metric(INDEX_LIMITS), lambda limit: F.col("value") > limit)
     readings = latest_of(air_quality, *INDEX_LIMITS).where(_IS_AMOUNT).withColumn("level", F.array_size(exceeded) + 1)
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("event_time"))

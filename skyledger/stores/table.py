@@ -109,7 +109,8 @@ class Table:
         if not columns:
             return self.read_with_loads()
         touched = rows.select(*columns).distinct()
-        listed = [row.partition for row in touched.select(self._partition()).coalesce(1).take(MAX_LISTED_PARTITIONS + 1)]
+        found = touched.select(self._partition()).coalesce(1).take(MAX_LISTED_PARTITIONS + 1)
+        listed = [row.partition for row in found]
         if len(listed) <= MAX_LISTED_PARTITIONS and not self.layout.labels:
             return self._scan_of(listed).select(*self.layout.columns, LOAD_ID)
         stored = self.read_with_loads()

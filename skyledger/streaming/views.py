@@ -212,15 +212,17 @@ class RunStatus:
         self.runs, self.buckets = runs, buckets
         arrivals = {"topic": "string", "run_id": "string", "appended_at": TIME, "messages": "bigint"}
         progress = {"arrived_count": "bigint", "first_at": TIME, "completed_at": TIME, "status": "string"}
+        status = {"feed": "string", "run_id": "string", **progress}
         self.arrivals = warehouse.table("run_arrivals", in_buckets(Layout(arrivals, order_by=RUN)))
-        self.table = warehouse.table("run_status", in_buckets(Layout({"feed": "string", "run_id": "string", **progress})))
+        self.table = warehouse.table("run_status", in_buckets(Layout(status)))
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current. It counts all runs, as messages arrive before a run is published.
 
         The table is brought in line with the log now. After that, a batch works out only the runs that it holds.
         """
-        bucket, waiting = _bucket(self.table, self.buckets, "run_id"), Measured.written(waiting_runs(self.runs), "waiting")
+        bucket = _bucket(self.table, self.buckets, "run_id")
+        waiting = Measured.written(waiting_runs(self.runs), "waiting")
 
         def status(arrivals: DataFrame, runs: Measured) -> Measured:
             rows = arrival_status(arrivals, runs).withColumn("bucket", bucket)

@@ -41,7 +41,8 @@ def test_analytic_files_lie_in_month_folders_and_are_sorted(spark, warehouse):
 @pytest.mark.parametrize("listed", [1, tables.MAX_LISTED_PARTITIONS])
 def test_the_partitions_beside_some_rows_are_found_however_many_they_are(spark, warehouse, monkeypatch, listed):
     monkeypatch.setattr(tables, "MAX_LISTED_PARTITIONS", listed)
-    table, rows = warehouse.analytic(TOPIC), with_month(readings(spark, [{"event_time": hour(n)} for n in (0, 48, 999)]))
+    table = warehouse.analytic(TOPIC)
+    rows = with_month(readings(spark, [{"event_time": hour(n)} for n in (0, 48, 999)]))
     table.append(rows)
     assert column(table.read_beside(rows.where("event_month != 202602")), "event_month") == [202601, 202603]
     assert table.read_beside(rows.limit(0)).isEmpty()

@@ -191,9 +191,9 @@ def test_repeated_rows_do_not_hide_that_a_run_is_short(check):
 
 
 def test_a_day_without_runs_is_listed_with_zeros(check):
-    runs = run_log(("a", hour(0), "success", 5), ("b", hour(24) - TICK, "failed", None), ("c", hour(48), "queued", None))
+    runs = ("a", hour(0), "success", 5), ("b", hour(24) - TICK, "failed", None), ("c", hour(48), "queued", None)
     days = [(DAY_1, 2, 0, 0, 1, 1, 5), (DAY_2, 0, 0, 0, 0, 0, 0), (DAY_3, 1, 1, 0, 0, 0, 0)]
-    check("run_states_by_day", [("air_quality", *day) for day in days], feed_runs=runs)
+    check("run_states_by_day", [("air_quality", *day) for day in days], feed_runs=run_log(*runs))
 
 
 def test_a_position_has_expired_only_below_the_oldest_message(check):
