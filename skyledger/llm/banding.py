@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Kernel, over_texts, struct_array
+from skyledger.llm.batches import Kernel, over_texts, over_texts_with_state, struct_array
 from skyledger.llm.words import Ragged, shingle_sets
 from skyledger.operators.components import least_connected
 from skyledger.operators.joins import Measured, lookup
@@ -112,7 +112,8 @@ def _sketches(documents: DataFrame, signature: Signature, width: int) -> DataFra
 
         return sketch
 
-    sketched = over_texts(documents.sparkSession, "text", "size long, digest binary, buckets array<long>", start)
+    returns = "size long, digest binary, buckets array<long>"
+    sketched = over_texts_with_state(documents.sparkSession, "text", returns, start)
     return documents.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
 
 
@@ -154,7 +155,7 @@ def _full_sets(documents: DataFrame, members: DataFrame, width: int) -> DataFram
         sets = shingle_sets(texts, width)
         return Ragged(sets.values.view(np.int64), sets.bounds).to_arrow()
 
-    shingles = over_texts(documents.sparkSession, "text", "array<long>", lambda: shingle)
+    shingles = over_texts(documents.sparkSession, "text", "array<long>", shingle)
     candidates = _among(documents.select("doc_id", "text"), members)
     return materialize(candidates.select("doc_id", shingles.alias("shingles")), "shingles")
 

@@ -28,11 +28,19 @@ def prepare_workers(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def over_texts(spark: SparkSession, text: Column | str, returns: str, start: Callable[[], Kernel]) -> Column:
-    """A column of type ``returns``, computed from batches of texts. A null text arrives as an empty one.
+def over_texts(spark: SparkSession, text: Column | str, returns: str, kernel: Kernel) -> Column:
+    """A column of type ``returns``, computed from batches of texts. A null text arrives as an empty one."""
+    prepare_workers(spark)
+
+    @F.arrow_udf(returns)
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return kernel(texts)
+
+    return of_texts(F.coalesce(text, F.lit("")))
+
 
-    Each task that has rows calls ``start`` once, for the function that it then applies to every batch.
-    """
+def over_texts_with_state(spark: SparkSession, text: Column | str, returns: str, start: Callable[[], Kernel]) -> Column:
+    """``over_texts`` for a kernel that each task sets up once, by ``start``. Such a column takes a worker to itself."""
     prepare_workers(spark)
 
     @F.arrow_udf(returns)

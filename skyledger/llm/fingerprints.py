@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.banding import NO_SHINGLE, Similarity, similarity_classes
-from skyledger.llm.batches import Kernel, over_texts
+from skyledger.llm.batches import over_texts
 from skyledger.llm.words import Ragged, shingle_sets
 
 _COORDINATE_BYTES = 4
@@ -58,20 +58,23 @@ class MinHash:
         return sign
 
 
-def with_fingerprint(
-    rows: DataFrame, text: str = "text", name: str = "fingerprint", width: int = 5, signature: MinHash = MinHash()
+def with_fingerprints(
+    rows: DataFrame, columns: Mapping[str, str] | None = None, width: int = 5, signature: MinHash = MinHash()
 ) -> DataFrame:
-    """Add or replace the binary column ``name``: the signature of the ``width``-word shingles of the whole text.
+    """Add or replace ``fingerprint`` for ``text``, or each key of ``columns`` for the text column that it maps to.
 
+    A fingerprint is the signature of the ``width``-word shingles of the whole text, as big-endian 32-bit numbers.
     It depends on the text and the parameters alone, so it can be stored and compared with later ones. Null, empty
     and blank texts all have the fingerprint of the empty set. Every row is kept, with its other columns.
     """
+    sign = signature.signer()
 
-    def start() -> Kernel:
-        sign = signature.signer()
-        return lambda texts: pa.array(map(bytes, sign(shingle_sets(texts, width)).astype(">u4")), pa.binary())
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array(map(bytes, sign(shingle_sets(texts, width)).astype(">u4")), pa.binary())
 
-    return rows.withColumn(name, over_texts(rows.sparkSession, text, "binary", start))
+    # The columns of one projection share one Python worker.
+    wanted = (columns or {"fingerprint": "text"}).items()
+    return rows.withColumns({name: over_texts(rows.sparkSession, text, "binary", of_texts) for name, text in wanted})
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Kernel, over_texts, struct_array
+from skyledger.llm.batches import Kernel, over_texts_with_state, struct_array
 from skyledger.llm.tables import with_fields
 from skyledger.operators.joins import Measured
 
@@ -87,7 +87,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, min_margin: fl
 
         return identify
 
-    predicted = over_texts(documents.sparkSession, "text", "lang_pred string, score double", start)
+    predicted = over_texts_with_state(documents.sparkSession, "text", "lang_pred string, score double", start)
     rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_margin)
     return with_fields(documents, predicted).withColumn("rejected", rejected)
 

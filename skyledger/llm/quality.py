@@ -60,7 +60,7 @@ def fit_line_model(
     judged = labels.select("doc_id", (F.col("quality") > 0).alias("is_content")).dropna()
     chosen = judged.orderBy(lot, "is_content").limit(max_documents)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    features = over_texts(documents.sparkSession, "text", "array<array<double>>", lambda: _feature_lists)
+    features = over_texts(documents.sparkSession, "text", "array<array<double>>", _feature_lists)
     lines = sample.select("doc_id", "is_content", F.posexplode(features).alias("line", "features"))
     # Every document gives its first run of lines before any gives a second, so a long one cannot fill the sample.
     found = lines.orderBy(F.floor(F.col("line") / _TRAINING_RUN), lot, "line").limit(max_lines).collect()
@@ -102,7 +102,7 @@ def assess_quality(documents: DataFrame, model: ChainModel, rules: QualityRules
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "content_lines array<boolean>, content_share double"
     )
-    assessed = with_fields(documents, over_texts(documents.sparkSession, "text", returns, lambda: assess))
+    assessed = with_fields(documents, over_texts(documents.sparkSession, "text", returns, assess))
     words = F.col("n_words")
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     kept = ~failed & (F.col("content_share") >= rules.min_content_share)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from skyledger.llm.batches import Kernel, over_texts
+from skyledger.llm.batches import Kernel, over_texts_with_state
 from skyledger.llm.words import Ragged, running_sum, split_words
 
 ID_TYPE = np.dtype("<u4")
@@ -51,7 +51,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
 
         return cut
 
-    pieces = F.posexplode(over_texts(spark, "text", "array<binary>", start)).alias("piece", "ids")
+    pieces = F.posexplode(over_texts_with_state(spark, "text", "array<binary>", start)).alias("piece", "ids")
     return documents.select("doc_id", pieces).select(
         "doc_id",
         "piece",
