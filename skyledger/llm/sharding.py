@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _LEAST = -(2**63)
 Position = tuple[int, int]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Bucket:
     """The documents from the probe ``start`` up to the next one that has any: their extent, and what precedes them."""
 
@@ -94,6 +95,7 @@ def shard_documents(
     sort_key, part = unused_name(documents, "key"), unused_name(documents, "part")
     keyed = documents.withColumns({sort_key: key, "size": size})
     placed = keyed.withColumn(part, _locate(spark, [start.start for start in starts], F.col(sort_key), doc_id))
+    placed = placed.repartitionById(len(starts), part)
     first_slot = F.from_json(F.lit(str(first_slots)), "array<long>")[F.col(part)]
     slot = first_slot + F.row_number().over(Window.partitionBy(part).orderBy(sort_key, "doc_id")) - 1
     return placed.withColumns({"shard": F.floor(F.col(part) / parts).cast("int"), "slot": slot}).drop(sort_key, part)
@@ -109,28 +111,38 @@ def _part_starts(outline: DataFrame, shards: int, parts: int, tolerance: float,
     outline, whole = materialize_measured(outline, "outline", **_extent())
     total = whole["size"] or 0
     buckets = [Bucket((_LEAST, _LEAST), (whole["key"], whole["last_key"]), (whole["id"], whole["last_id"]), total)]
+    starts: dict[int, Bucket] = {}
     while True:
-        sizes_before = [bucket.size_before for bucket in buckets]
-        starts, probes, unsettled = [], {(_LEAST, _LEAST)}, Counter()
-        for part in range(shards * parts):
+        sizes_before, probes, unsettled = [bucket.size_before for bucket in buckets], {(_LEAST, _LEAST)}, Counter()
+        for part in range(shards * parts) - starts.keys():
             ideal = total * part // (shards * parts)
             index = bisect_right(sizes_before, ideal) - 1
             around, edges = buckets[index], buckets[index : index + 2]
             nearest = min(edges, key=lambda bucket: abs(bucket.size_before - ideal))
-            starts.append(nearest)
-            probes.update(edge.start for edge in edges)
             allowed = group_tolerance if around.has_one_key else tolerance
             if part % parts:
                 allowed = PART_TOLERANCE / parts
             if around.is_divisible and abs(nearest.size_before - ideal) > allowed * total / shards:
                 unsettled[around] += 1
+                probes.update(edge.start for edge in edges)
+            else:
+                starts[part] = nearest
         if not unsettled:
-            return starts
+            return _nested([starts[part] for part in range(shards * parts)], parts)
         for bucket, boundaries in unsettled.items():
             probes |= bucket.probes(PROBES_PER_BOUNDARY * boundaries)
         buckets = _histogram(outline, sorted(probes))
 
 
+def _nested(starts: Sequence[Bucket], parts: int) -> list[Bucket]:
+    """Keep the parts inside their shard, whose boundary may have moved past some of theirs to keep a group whole."""
+    of_shards, nested = sorted(starts[::parts]), []
+    for shard, (first, following) in enumerate(pairwise([*of_shards, max(starts)])):
+        inner = starts[shard * parts + 1 : (shard + 1) * parts]
+        nested += [first, *sorted(min(max(start, first), following) for start in inner)]
+    return nested
+
+
 def _extent() -> dict[str, Column]:
     return {
         "key": F.min("key"),
@@ -156,10 +168,10 @@ def _locate(spark: SparkSession, probes: Sequence[Position], key: Column, doc_id
     prepare_workers(spark)
     ordered = _comparable(np.array(probes, np.int64))
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def locate(keys: pa.Array, ids: pa.Array) -> pa.Array:
         positions = _comparable(np.column_stack([keys.to_numpy(), ids.to_numpy()]))
-        return pa.array(np.searchsorted(ordered, positions, side="right") - 1)
+        return pa.array(np.searchsorted(ordered, positions, side="right") - 1, pa.int32())
 
     return locate(key, doc_id)
 

@@ -49,6 +49,13 @@ def test_a_group_of_copies_too_large_for_a_shard_is_divided(spark):
     assert bag(shard_documents(rows.repartition(3), 8)) == bag(sharded)
 
 
+def test_a_small_group_stays_whole_however_finely_the_work_is_divided(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = session.range(1000).selectExpr("id AS doc_id", "'' AS text", "if(id BETWEEN 430 AND 599, 430, id) AS topic")
+    assert shard_sizes(shard_documents(rows, 2, F.col("topic"), group_tolerance=0.2).collect()) == {0: 430, 1: 570}
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 30])
 def test_odd_and_few_rows_all_get_a_slot(spark, count):
     odd = [{"doc_id": doc_id, "text": text} for text in ("x" * 3_000_000, *ODD_TEXTS) for doc_id in (None, 2**63 - 1)]
