@@ -149,7 +149,7 @@ def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _full_sets(documents: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """The ``shingles`` of those documents that share a bucket. Most documents do not, and are never shuffled."""
+    """The ``shingles`` of those documents that share a bucket. Texts are shuffled only if these are very many."""
 
     def shingle(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Kernel, over_texts_with_state, struct_array
 from skyledger.llm.tables import with_fields
-from skyledger.operators.joins import Measured
 
 UNDETERMINED = "und"
 
@@ -42,17 +41,18 @@ class LanguageModel:
     dictionaries: Mapping[str, bytes]
 
 
-def fit_language_model(documents: DataFrame, passages: int = 1024) -> LanguageModel:
+def fit_language_model(documents: DataFrame, passages: int = 1024, max_languages: int = 256) -> LanguageModel:
     """Build a dictionary for each ``lang`` from at most that many ``passages`` of ``PASSAGE_CHARS`` characters.
 
     Each is from another text. The texts and the places in them are chosen by hash, so the same documents give the
-    same model. Rows without a language or without a letter are ignored.
+    same model. Rows without a language or without a letter are ignored. The sample is bounded by learning only the
+    ``max_languages`` most frequent labels.
     """
     labelled = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    counts = Measured.written(labelled.groupBy("lang").count(), "languages")
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
     # Only a few times the sample is drawn before the shuffle, however common a language is.
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.col("count"))
-    drawn = counts.joined_to(labelled, ["lang"]).where(F.when(lot < 4 * passages, F.col("text").rlike(_LETTER)))
+    drawn = labelled.join(F.broadcast(counts), "lang").where(F.when(lot < 4 * passages, F.col("text").rlike(_LETTER)))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
     distinct = drawn.select("lang", F.substring("text", start, PASSAGE_CHARS).alias("passage")).distinct()
     shuffled = F.sort_array(F.collect_list(F.struct(F.xxhash64("passage"), "passage")))
