@@ -8,8 +8,9 @@ their length, and each finds its sequence and offset from its number.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,14 +22,14 @@ from skyledger.session import shuffle_partitions
 _RUN = ("run_length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
 
-def fullest_combination(available: Mapping[int, int], room: int) -> Counter[int]:
-    """How many of each length fill ``room`` best. ``available`` gives the counts, from the longest length down.
+def fullest_combination(available: Iterable[tuple[int, int]], room: int) -> Counter[int]:
+    """How many of each length fill ``room`` best. ``available`` has lengths and counts, from the longest down.
 
     Bit ``s`` of ``sums`` says that some of the lengths seen so far add up to ``s``. The search ends at the first exact
     fit, and so leaves the short pieces, which fit anywhere, for later.
     """
     sums, all_bits, steps = 1, (2 << room) - 1, []
-    for length, count in available.items():
+    for length, count in available:
         left, bundle = min(count, room // length), 1
         # Bundles of 1, 2, 4, ... copies can make up any number of them.
         while left:
@@ -52,16 +53,17 @@ def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counte
     A bin takes the longest piece left, which is the hardest to place, and the fullest combination beside it. That
     stays the fullest for as long as its pieces last, so all its repeats are removed at once.
     """
-    available = dict(sorted(counts.items(), reverse=True))
-    while available:
-        longest = next(iter(available))
-        combination = fullest_combination({**available, longest: available[longest] - 1}, capacity - longest)
+    left, lengths = dict(counts), sorted(counts)
+    while lengths:
+        longest, room = lengths[-1], capacity - lengths[-1]
+        fitting = (lengths[at] for at in reversed(range(bisect_right(lengths, room))))
+        combination = fullest_combination(((length, left[length] - (length == longest)) for length in fitting), room)
         combination[longest] += 1
-        bins = min(available[length] // copies for length, copies in combination.items())
+        bins = min(left[length] // copies for length, copies in combination.items())
         for length, copies in combination.items():
-            available[length] -= bins * copies
-            if not available[length]:
-                del available[length]
+            left[length] -= bins * copies
+            if not left[length]:
+                del lengths[bisect_left(lengths, length)]
         yield combination, bins
 
 

@@ -46,7 +46,7 @@ def count_sequences(rows, capacity):
 @settings(deadline=None, database=None)
 @given(COUNTS, st.integers(0, 60))
 def test_no_combination_is_fuller_than_the_one_found(counts, room):
-    chosen = fullest_combination(dict(sorted(counts.items(), reverse=True)), room)
+    chosen = fullest_combination(sorted(counts.items(), reverse=True), room)
     totals = [np.dot(list(counts), taken) for taken in product(*[range(count + 1) for count in counts.values()])]
     assert chosen <= Counter(counts) and sum(chosen.elements()) == max(total for total in totals if total <= room)
 
