@@ -18,7 +18,7 @@ from skyledger.llm.words import Ragged, running_sum, split_words
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 1_000
+_WORDS_AT_ONCE = 32
 _PROBE = " It's  twelve\n\n12,\tok?\r\nok ? "
 
 

@@ -69,7 +69,8 @@ def test_bins_are_filled_where_taking_the_longest_that_fits_would_need_one_more(
 def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, goes_by_words):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
     rng, path = random.Random(1), tokenizer_file(name)
-    parts = [*ODD_TEXTS[1:], " ", " ", "\n", "\u0301", "ΟΔΟΣ", "'s", "it", "42", "<|endoftext|>", "\x85", "!?", "\u1100", "\u1161"]
+    parts = [*ODD_TEXTS[1:], " ", " ", "\n", "\u0301", "ΟΔΟΣ", "'s", "it", "42", "<|endoftext|>"]
+    parts += ["\x85", "!?", "\u1100", "\u1161"]
     encoder, tokenizer = Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
     assert encoder.goes_by_words == goes_by_words
     for size in (0, 1, 12, 12, 0, 12, 12):
