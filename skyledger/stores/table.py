@@ -255,8 +255,8 @@ class Table:
 
     def _partition_folders(self, version: str) -> dict[Partition, str]:
         depth = len(self.layout.partition_by)
-        files = self._scan_version(version).select("_metadata.file_path").distinct().coalesce(1)
-        paths = files.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._folder_of(version))
+        paths = files.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).coalesce(1).distinct().collect()
         folders = [unquote(path) for (path,) in paths]
         return {
             tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[-depth:]): folder
@@ -266,11 +266,9 @@ class Table:
     def _folder_of(self, version: str) -> str:
         return f"{self.location}{VERSIONS_SUFFIX}/{version}"
 
-    def _scan_version(self, version: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(self.layout.stored)).parquet(self._folder_of(version))
-
     def _read_version(self, version: str) -> DataFrame:
-        return self.layout.restored(self._scan_version(version))
+        reader = self.spark.read.schema(schemas.ddl(self.layout.stored))
+        return self.layout.restored(reader.parquet(self._folder_of(version)))
 
 
 def files_in_use(entry: CatalogEntry) -> DataFrame:
