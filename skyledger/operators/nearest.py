@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
+from skyledger.operators.joins import lookup
 from skyledger.scratch import materialize, materialize_measured
 
 LEAF_SITES = 32
@@ -61,9 +62,9 @@ def nearest_within(
         too_full = (F.col("count") > leaf_sites) & F.lit(side > geo.SLACK)
         crowded, measured = materialize_measured(sites.groupBy(*cell).count().where(too_full).drop("count"), "cells")
         if not measured["count"]:
-            candidates.append(probes.join(sites.drop("point"), cell))
+            candidates.append(lookup(probes, sites.drop("point"), cell))
             break
-        candidates.append(probes.join(sites.drop("point").join(crowded, cell, "left_anti"), cell))
+        candidates.append(lookup(probes, sites.drop("point").join(crowded, cell, "left_anti"), cell))
         side /= SHRINK
         sites = sites.join(crowded, cell, "left_semi")
         sites = materialize(sites.withColumn("part", geo.cell_of(point, side)), "sites")
@@ -92,7 +93,7 @@ def _promising_parts(
     parts = sites.groupBy(*cell, "part").agg(*geo.bounding_box(point), F.min(point).alias("sample"))
     nearest_seen = F.min(geo.box_gap(point, point, sample, sample)).over(Window.partitionBy(*identity))
     return (
-        probes.join(parts, cell)
+        lookup(probes, parts, cell)
         .withColumn("bound", F.least(nearest_seen, F.lit(geo.chord(radius_km))) + geo.SLACK)
         .where(geo.box_gap(point, point, F.col("low"), F.col("high")) <= F.col("bound"))
         .withColumn("cell", F.col("part"))

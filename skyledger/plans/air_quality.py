@@ -13,6 +13,7 @@ from skyledger.functions.expressions import named
 from skyledger.functions.times import HOUR, day_of, micros
 from skyledger.operators.clipping import sigma_clip
 from skyledger.operators.components import proximity_regions
+from skyledger.operators.joins import lookup
 from skyledger.operators.nearest import cells_in_reach, nearest_within, search_side
 from skyledger.operators.readings import READING, SERIES, latest_copies, latest_of, with_month, without_sentinels
 from skyledger.operators.series import stretches, trailing_means
@@ -152,14 +153,9 @@ def nearest_fill(air_quality: DataFrame, cities: DataFrame, radius_km: float = 1
     point = F.col("point")
     home_cell = geo.cell_of(point, search_side(radius_km))
     covered_cells = geo.with_point(covered).select("day", home_cell.alias("cell")).distinct()
-    blank = (
-        geo.with_point(cities)
-        .withColumn("cell", F.explode(cells_in_reach(point, radius_km)))
-        .join(covered_cells, "cell")
-        .select("day", *cities.columns)
-        .distinct()
-        .join(covered, ["day", "city"], "left_anti")
-    )
+    around = geo.with_point(cities).withColumn("cell", F.explode(cells_in_reach(point, radius_km)))
+    tried = lookup(around, covered_cells, ["cell"]).select("day", *cities.columns).distinct()
+    blank = materialize(tried.join(covered, ["day", "city"], "left_anti"), "blank")
     donors = covered.select("day", F.struct("city", "avg_pm2_5").alias("site"), "latitude", "longitude")
     return nearest_within(blank, donors, ["day"], radius_km).select(
         "day", "city", F.col("site.city").alias("donor_city"), "distance_km", "site.avg_pm2_5"
