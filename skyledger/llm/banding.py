@@ -75,7 +75,8 @@ def similarity_classes(documents: DataFrame, signature: Signature, similarity: S
     sets = _full_sets(documents, members, similarity.width)
     roots = least_connected(_pivot_links(members, sets, similarity).unionByName(_copy_links(usable)), [])
 
-    members = _prefix_buckets(_undecided(members.where(~F.col("is_pivot")), roots, similarity), sets, similarity)
+    sets = materialize(_among(sets, _undecided(members.where(~F.col("is_pivot")), roots, similarity)), "shingles")
+    members = _prefix_buckets(sets, similarity)
     for step in count(1):
         chance = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(2**40)) / 2**40
         is_pivot = F.col("is_smallest") | (chance * F.col("crowd") < float(PIVOT_GROWTH**step))
@@ -219,12 +220,12 @@ def _undecided(members: DataFrame, roots: Measured, similarity: Similarity) -> D
     return undecided.where(may_link).withColumns(marks).drop("largest", "smallest")
 
 
-def _prefix_buckets(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """New buckets for some documents: each shingle that may be the rarest that two linked ones have in common.
 
     Their overlap is then at most its ``reach``, the number of a document's shingles that are no rarer.
     """
-    shingles = _among(sets, members).select(
+    shingles = sets.select(
         "doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
     )
     shared = Measured.written(shingles.groupBy("bucket").count().where(F.col("count") > 1), "shared-shingles")
