@@ -25,6 +25,9 @@ def least_connected(edges: DataFrame, by: Sequence[str], known: Measured | None
     to the roots. Two such steps at least halve the number of roots in a component.
     """
     key, roots = [*by, "node"], known
+    if known is not None:
+        # A lookup that cannot broadcast reads them several times.
+        edges = materialize(edges, "links")
     while True:
         if roots is not None:
             for end in ("node", "other"):
