@@ -49,6 +49,9 @@ def over_texts_with_state(spark: SparkSession, text: Column | str, returns: str,
         for texts in batches:
             kernel = kernel or start()
             yield kernel(texts)
+        # The worker outlives the task, and would keep the memory of its state.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     return of_texts(F.coalesce(text, F.lit("")))
 
