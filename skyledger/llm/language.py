@@ -65,8 +65,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, min_margin: fl
 
     ``score`` is the share of bytes that the best dictionary saves over the second best, or over none if there is
     no other. A prediction is ``rejected`` if that is below ``min_margin``. On a tie the first language by name is
-    given, with score 0. A text that is null or has no letter is ``UNDETERMINED`` and rejected, with score 0, and so
-    is every text if the model has no language. All rows are returned, with their other columns.
+    given, with score 0. A text that is null or has no letter is ``UNDETERMINED`` and rejected, with score 0. A model
+    without any language has nothing to judge the others by: they are ``UNDETERMINED`` too, but not rejected. All
+    rows are returned, with their other columns.
     """
     languages = sorted(model.dictionaries)
     names = pa.array([*languages, UNDETERMINED])
@@ -82,14 +83,15 @@ def identify_language(documents: DataFrame, model: LanguageModel, min_margin: fl
             margin = 1 - sizes[np.arange(len(sizes)), best] / runner_up
             has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             return struct_array(
-                lang_pred=names.take(np.where(has_letter, best, len(languages))), score=margin * has_letter
+                lang_pred=names.take(np.where(has_letter, best, len(languages))),
+                score=margin * has_letter,
+                rejected=~has_letter | (margin < (min_margin if languages else 0)),
             )
 
         return identify
 
-    predicted = over_texts_with_state(documents.sparkSession, "text", "lang_pred string, score double", start)
-    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_margin)
-    return with_fields(documents, predicted).withColumn("rejected", rejected)
+    returns = "lang_pred string, score double, rejected boolean"
+    return with_fields(documents, over_texts_with_state(documents.sparkSession, "text", returns, start))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_margin: float = 0.01) -> DataFrame:

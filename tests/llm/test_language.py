@@ -59,7 +59,8 @@ def test_a_dictionary_is_bounded_repeatable_and_not_filled_with_copies(spark):
 def test_one_language_or_none_is_enough_for_an_answer(spark):
     texts = [prose("a", 50, "ka"), "湖水很深"]
     assert predicted(spark, fit_language_model(documents(spark, TRAINING[::2])), texts) == [("ka", False), ("ka", True)]
-    assert predicted(spark, fit_language_model(documents(spark, [])), texts) == [("und", True)] * 2
+    untrained = fit_language_model(documents(spark, []))
+    assert predicted(spark, untrained, [*texts, None]) == [("und", False), ("und", False), ("und", True)]
 
 
 def test_rejected_documents_go_and_a_missing_language_is_filled_in(spark, model):
