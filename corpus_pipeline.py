@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.llm.language import fit_language_model, keep_identified
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import drop_near_duplicates
-from skyledger.llm.queries import TRAINING_MIX, packing_layout
+from skyledger.llm.packing import pack_pieces
+from skyledger.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, TRAINING_MIX
 from skyledger.llm.secret_scan import redact_secrets
 from skyledger.llm.tables import read_table
+from skyledger.llm.tokens import token_pieces, tokenizer_file
 from skyledger.scratch import materialize
 
 
@@ -39,8 +41,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its sequence and offset."""
-    return packing_layout(docs)
+    """Cut every copy into pieces of 16-bit ``ids``, each with its sequence and offset, for ``assemble_sequences``."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT, id_bytes=2)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -86,12 +86,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
-def packing_layout(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where every piece of the documents lies in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_folder)
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(read_table(spark, folder, "documents"))

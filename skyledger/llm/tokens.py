@@ -27,25 +27,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
-    """Rows of ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian 32-bit numbers.
+def token_pieces(
+    documents: DataFrame, tokenizer_path: str, max_length: int, end_id: int, id_bytes: int = ID_TYPE.itemsize
+) -> DataFrame:
+    """Rows of ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, unsigned and little-endian.
 
     A document is the tokens of its whole text, without special ones, and then ``end_id``. It is cut only if it is
     longer than ``max_length``, into full pieces and a rest. A null or empty text is the end id alone. Every row is
     tokenized, whatever its id, and other columns are ignored. The tokenizer's JSON file is read here and sent to the
-    tasks, so executors need not have it.
+    tasks, so executors need not have it. Two ``id_bytes`` halve the size, and suit up to 65,536 ids.
     """
     if max_length < 1:
         raise ValueError("a piece holds at least one token")
+    id_type = np.dtype(f"<u{id_bytes}")
+    if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) > np.iinfo(id_type).max:
+        raise ValueError(f"the ids do not fit into {id_bytes} bytes")
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def start() -> Kernel:
         encoder = Encoder(definition.value)
-        end, step = np.array(end_id, ID_TYPE).tobytes(), max_length * ID_TYPE.itemsize
+        end, step = np.array(end_id, id_type).tobytes(), max_length * id_bytes
 
         def cut(texts: pa.Array) -> pa.Array:
-            ended = (ids.tobytes() + end for ids in encoder.encode(texts))
+            ended = (ids.astype(id_type, copy=False).tobytes() + end for ids in encoder.encode(texts))
             pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
             return pa.array(pieces, pa.list_(pa.binary()))
 
@@ -56,7 +61,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * max_length).alias("start"),
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
+        (F.length("ids") / id_bytes).cast("long").alias("length"),
         "ids",
     )
 

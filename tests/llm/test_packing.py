@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm import tokens
 from skyledger.llm.packing import assemble_sequences, fullest_combination, pack_pieces, plan_bins
-from skyledger.llm.queries import TOKENIZER, packed_pieces, packing_layout
+from skyledger.llm.queries import TOKENIZER, packed_pieces
 from skyledger.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.building import bag
 from tests.llm.building import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -108,4 +108,9 @@ def test_one_very_common_length_is_packed_alike_whatever_the_partitioning(spark)
 
 
 def test_nothing_is_packed_from_nothing(spark):
-    assert packing_layout(documents(spark, [])).isEmpty()
+    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(TOKENIZER), 64, 0), 64).isEmpty()
+
+
+def test_ids_are_never_cut_down_to_fit(spark):
+    with pytest.raises(ValueError, match="do not fit"):
+        token_pieces(documents(spark, []), tokenizer_file(TOKENIZER), 64, 0, id_bytes=1)

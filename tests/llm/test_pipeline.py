@@ -2,7 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from skyledger.llm.queries import TOKENIZER
+from skyledger.llm.tokens import tokenizer_file
 from skyledger.scratch import materialize
 from tests.building import bag
 from tests.llm.building import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -30,7 +35,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     redacted = planted[102].replace("hunter2hunter2", "[REDACTED]")
     assert [row.text for row in sorted(after["secret_scan"])] == [*(row["text"] for row in clean), redacted]
     assert ids["source_mix"].keys() < ids["secret_scan"].keys() and max(ids["source_mix"].values()) == 2
-    assert ids["packing"] == ids["source_mix"]
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    packed = [(row.doc_id, np.frombuffer(row.ids, "<u2").tolist()) for row in after["packing"]]
+    assert sorted(packed) == sorted((row.doc_id, [*tokenizer.encode(row.text).ids, 0]) for row in after["source_mix"])
 
 
 def test_the_sample_corpus_runs_through(spark, sample_data):
