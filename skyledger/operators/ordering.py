@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.sampling import MAX_SLICES, MIN_SLICE_ROWS, SAMPLED_PER_SLICE, sample_for_slicing
+from skyledger.operators.sampling import MIN_SLICE_ROWS, SAMPLED_PER_SLICE, sample_for_slicing
 from skyledger.scratch import materialize, materialize_measured
 
 
@@ -24,6 +24,7 @@ class GroupOrder:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def fitted_to(
@@ -36,8 +37,8 @@ class GroupOrder:
         in_order = F.sort_array(F.collect_list("cut"))
         spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLED_PER_SLICE == 0)
         cuts = sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
-        cuts, found = materialize_measured(cuts, "cuts")
-        return cls(keys, order, cuts if found["count"] else None)
+        cuts, found = materialize_measured(cuts, "cuts", most=F.max(F.size("_cuts")))
+        return cls(keys, order, cuts, found["most"]) if found["count"] else cls(keys, order)
 
     def applied_to(self, rows: DataFrame, work: Callable[[DataFrame, GroupOrder], DataFrame]) -> DataFrame:
         """Do ``work`` on the cut groups and on the others apart, so that only the cut ones pay for extra passes."""
@@ -91,14 +92,16 @@ class GroupOrder:
         """Add ``_slice``: the number of cuts at or before the row, by binary search; null in an uncut group."""
         if self.cuts is None:
             return rows.withColumn("_slice", F.lit(None).cast("int"))
-        cuts, position = F.col("_cuts"), F.struct(*self.order)
-        steps = F.lit([2**power for power in reversed(range(MAX_SLICES.bit_length()))])
-        passed = F.aggregate(
-            steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n)
+        cuts, passed = F.col("_cuts"), F.col("_slice")
+        searched = rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumns(
+            {"_position": F.struct(*self.order), "_slice": F.when(cuts.isNotNull(), 0)}
         )
-        joined = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
+        # A fold over the steps would end the generated code at the join, and so copy all cuts into every row.
+        for power in reversed(range(self.most_cuts.bit_length())):
+            is_reached = F.get(cuts, passed + (2**power - 1)) <= F.col("_position")
+            searched = searched.withColumn("_slice", F.when(is_reached, passed + 2**power).otherwise(passed))
         # The rows are read twice from here on: for the summaries of the slices, and for the windows.
-        return materialize(joined.select(*rows.columns, F.when(cuts.isNotNull(), passed).alias("_slice")), "sliced")
+        return materialize(searched.select(*rows.columns, "_slice"), "sliced")
 
     def _carried(self, result: DataFrame, sliced: DataFrame, summary: Column, **carries: Column) -> DataFrame:
         """Join ``carries``, which are windows over one ``_summary`` per slice, to the rows of each slice."""
