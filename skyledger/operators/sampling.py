@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from skyledger.session import shuffle_partitions
+
 MIN_SLICE_ROWS = 50_000
+# Enough rows make this many slices, or one for each shuffle partition if the session has more.
+USUAL_SLICES = 4096
 # Bounds the sample and all that is derived from it, such as the list of hot keys, so these can be broadcast.
-MAX_SLICES = 4096
+MAX_SLICES = 32_768
 SAMPLED_PER_SLICE = 32
 
 
 def sample_for_slicing(rows: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame | None:
     """A sample in which ``SAMPLED_PER_SLICE`` rows stand for one task's slice; None if all rows fit into one."""
     total = rows.count()
-    slice_rows = max(min_slice_rows, total // MAX_SLICES, SAMPLED_PER_SLICE)
+    slices = min(max(USUAL_SLICES, shuffle_partitions(rows.sparkSession)), MAX_SLICES)
+    slice_rows = max(min_slice_rows, total // slices, SAMPLED_PER_SLICE)
     return rows.sample(SAMPLED_PER_SLICE / slice_rows, seed=1) if total > slice_rows else None
