@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -73,13 +75,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_slice_rows: int = MIN_SLI
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """A shuffled join in which each of the ``hot_keys`` is shared among tasks. Only their dimension rows are copied."""
+    """A shuffled join in which each of the ``hot_keys`` is shared among tasks. Only their dimension rows are copied.
+
+    Rows that are equal in every column are shared out too, and so are those with a null key, which match nothing.
+    """
     keys = list(keys)
     if hot is None:
         return facts.join(dimension, keys, how)
     salts = F.coalesce("_salts", F.lit(1))
     # Any copy gives the same answer, but a retried task must pick the same one, so the salt is a hash.
-    one_salt = F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
+    lot = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    one_salt = F.when(reduce(or_, map(F.isnull, keys)), lot).otherwise(F.pmod(lot, salts)).alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     salted = facts.join(F.broadcast(hot), keys, "left").select(*facts.columns, one_salt)
     copied = dimension.join(F.broadcast(hot), keys, "left").select(*dimension.columns, every_salt)

@@ -15,8 +15,10 @@ from skyledger.operators.clipping import sigma_clip
 from skyledger.operators.joins import hot_keys, lookup, salted_join
 from skyledger.operators.ordering import GroupOrder, exact_quantiles
 from skyledger.operators.readings import READING
+from skyledger.operators.sampling import SAMPLED_PER_SLICE, sample_for_slicing
 from skyledger.operators.series import stretches, trailing_means
 from skyledger.plans.history import revisions
+from skyledger.scratch import materialize
 from tests.building import bag, column, frame, hour, readings
 
 VALUES = {"key": "string", "place": "int", "value": "double"}
@@ -53,6 +55,18 @@ def test_every_way_of_looking_up_gives_the_rows_of_a_plain_join(spark, groups, h
     assert bag(lookup(facts, dimension, ["key"], how, broadcast_bytes=0)) == expected
 
 
+@pytest.mark.parametrize("key", ["hot", None])
+def test_equal_rows_of_a_hot_key_are_shared_among_tasks(spark, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = materialize(session.range(0, 4000, 1, 8).select(F.lit(key).cast("string").alias("key")), "facts")
+    dimension = materialize(session.sql("VALUES ('hot', 1), ('other', 2) AS t(key, label)"), "dimension")
+    joined = salted_join(facts, dimension, ["key"], hot_keys(facts, ["key"], min_slice_rows=100), "left")
+    assert bag(joined) == {(key, key and 1): 4000}
+    assert max(bag(joined.withColumn("task", F.spark_partition_id())).values()) <= 2000
+
+
 def test_totals_and_neighbours_carry_over_the_cuts_of_a_hot_group(spark, groups):
     rows = groups_frame(spark, groups)
     order = GroupOrder.fitted_to(rows, ["key"], ["place"], min_slice_rows=100)
@@ -68,6 +82,23 @@ def test_totals_and_neighbours_carry_over_the_cuts_of_a_hot_group(spark, groups)
     )
 
 
+@pytest.mark.parametrize("slice_rows", [1500, 700, 32])
+def test_rows_are_numbered_alike_for_any_number_of_cuts(spark, slice_rows):
+    places = [None, *range(1999)]
+    rows = frame(spark, VALUES, [{"key": "hot", "place": place} for place in places])
+    order = GroupOrder.fitted_to(rows, ["key"], ["place"], slice_rows)
+    assert order.cuts is not None
+    assert bag(order.running_total(rows, F.lit(1), "n"), "n", "place") == Counter(enumerate(places, 1))
+
+
+@pytest.mark.parametrize(("partitions", "slices"), [(8, 4096), (10_000, 10_000), (1_000_000, 32_768)])
+def test_a_larger_cluster_gets_more_slices_within_a_bound(spark, partitions, slices):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    sample = sample_for_slicing(session.range(10_000_000), min_slice_rows=1)
+    assert sample.count() / SAMPLED_PER_SLICE == pytest.approx(slices, rel=0.02)
+
+
 def test_quantiles_are_the_values_at_their_exact_positions(spark, groups):
     rows = groups_frame(spark, groups)
     order = GroupOrder.fitted_to(rows, ["key"], ["value"], min_slice_rows=100)
