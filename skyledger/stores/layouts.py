@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ ROWS_PER_FILE = 10_000_000
 # A folder's name has at most 255 bytes, with the column's name, and with three for each character that is escaped.
 MAX_LABEL_BYTES = 230
 _KEPT_OF_LONG_LABEL = 40
+_STAND_IN_ENDING = r"~[0-9a-f]{64}\z"
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,17 @@ class Layout:
         labels = {name: F.coalesce(f"whole_{name}", name, F.lit("")) for name in self.labels}
         return stored.withColumns(labels).drop(*(f"whole_{name}" for name in labels))
 
+    def restored_apart(self, stored: DataFrame) -> DataFrame:
+        """``restored``, such that a filter on a label still prunes partitions.
+
+        Spark prunes only by the stored column itself, so the few folders whose names differ are read on their own.
+        """
+        if not self.labels:
+            return stored
+        may_differ = reduce(or_, [F.isnull(name) | F.col(name).rlike(_STAND_IN_ENDING) for name in self.labels])
+        restored = self.restored(stored.where(may_differ))
+        return stored.where(~may_differ).select(*restored.columns).union(restored)
+
     def shared_out(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """The rows in the tasks that are to write them. Give ``row_count`` only if they are cheap to read twice."""
         if not self.shuffled:

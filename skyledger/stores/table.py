@@ -83,7 +83,7 @@ class Table:
         columns = [*self.layout.columns, LOAD_ID]
         if not self.exists():
             return schemas.empty(self.spark, self.layout.stored).select(*columns)
-        rows = self.layout.restored(self._entry.scan()).select(*columns)
+        rows = self.layout.restored_apart(self._entry.scan()).select(*columns)
         version = self._entry.properties().get(_INCOMING)
         if not version:
             return rows

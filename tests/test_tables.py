@@ -23,6 +23,15 @@ def test_a_table_reads_as_empty_until_it_is_written(warehouse):
     assert dict(table.read().dtypes) == table.layout.columns
 
 
+def test_reading_one_city_of_a_lake_leaves_the_others_unread(spark, warehouse):
+    lake, unfit = warehouse.lake(TOPIC), ["", "long " * 60, "only like a stand-in~" + "0" * 64]
+    lake.append(records(spark, [{"city": city} for city in [*"abcdef", *unfit]]))
+    for city in ["a", *unfit]:
+        found = lake.read().where(F.col("city") == city)
+        assert column(found, "city") == [city]
+        assert len(found.inputFiles()) <= 1 + len(unfit)
+
+
 def test_analytic_files_lie_in_month_folders_and_are_sorted(spark, warehouse):
     rows = [
         {"city": city, "event_time": hour(n), "metric": metric}
