@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import whole_seconds
+from skyledger.functions.times import SECOND, at, whole_seconds
 from skyledger.maintenance.waves import WAVE_PARTITIONS, Removal
 from skyledger.operators.joins import Measured
 from skyledger.operators.readings import READING, SERIES
@@ -43,8 +43,7 @@ def roll_back(
         return {"analytic": 0, "lake": 0}
     noted.replace_partitions(runs.rows)
 
-    copies = _marking(runs, "run_id")(_with_copy(lake.read())).groupBy("copy").agg(F.every("is_removed").alias("goes"))
-    by_copy = _marking(_to_remove(copies.where("goes").select("copy")), "copy")
+    by_copy = _marking(_to_remove(_copies_only_of(runs, lake.read())), "copy")
     removed = {
         "analytic": Removal(warehouse.analytic(topic), lambda rows: by_copy(_with_copy(rows))).apply(wave_partitions),
         "lake": Removal(lake, _marking(runs, "run_id")).apply(wave_partitions),
@@ -53,6 +52,17 @@ def roll_back(
     return removed
 
 
+def _copies_only_of(runs: Measured, lake: DataFrame) -> DataFrame:
+    """Each ``copy`` that these runs have and no other has. Of the rest, only what was ingested meanwhile is read."""
+    own = _with_copy(runs.joined_to(lake, ["run_id"], "left_semi")).select("copy").distinct()
+    copies = Measured.written(own, "copies", first=F.min("copy.ingested_at"), last=F.max("copy.ingested_at"))
+    if not copies.count:
+        return copies.rows
+    meanwhile = F.col("ingested_at").between(at(copies.measures["first"]), at(copies.measures["last"] + SECOND))
+    others = _with_copy(runs.joined_to(lake.where(meanwhile), ["run_id"], "left_anti")).select("copy")
+    return copies.rows.join(copies.joined_to(others, ["copy"], "left_semi").distinct(), "copy", "left_anti")
+
+
 def _with_copy(rows: DataFrame) -> DataFrame:
     times = [whole_seconds(name).alias(name) for name in ("event_time", "ingested_at")]
     return rows.withColumn("copy", F.struct(*SERIES, *times))
