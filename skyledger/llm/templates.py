@@ -10,6 +10,7 @@
 A minus just inside a bracket trims the white space outside it. Expressions have strings, whole numbers, lists,
 ``true``, ``false``, ``none``, ``a.field``, ``a[key]``, ``a | filter(arguments)``, ``a if b else c``, ``not`` and
 the ``OPERATORS``. A template reaches only the plain values that it is given: it has no attributes and no calls.
+The time and memory that it may take are not limited.
 
 ``messages`` occurs once, in a loop at the top level. Nothing carries over from one turn to the next, so any
 stretch of a conversation can be rendered on its own.
@@ -81,6 +82,7 @@ class Node:
     name       the variable
     call       the function      arguments
     choice                       condition, then, otherwise
+    shortcut   a deciding truth  first operand, second operand
     emit                         expression
     block                        statements
     set        the variable      expression, the rest of the enclosing block
@@ -142,11 +144,11 @@ class _Tag:
 
     def _either(self) -> Node:
         node = self._both()
-        return Node("choice", children=(node, node, self._either())) if self.takes("or") else node
+        return Node("shortcut", True, (node, self._either())) if self.takes("or") else node
 
     def _both(self) -> Node:
         node = self._negation()
-        return Node("choice", children=(node, self._both(), node)) if self.takes("and") else node
+        return Node("shortcut", False, (node, self._both())) if self.takes("and") else node
 
     def _negation(self) -> Node:
         return Node("call", operator.not_, (self._negation(),)) if self.takes("not") else self._binary(0)
@@ -261,8 +263,13 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
     """Work out all that depends on constants only: values, dead branches, and neighbouring pieces of text."""
     if node.kind == "name":
         return _constant(constants[node.value]) if node.value in constants else node
-    if node.kind == "choice" and (condition := fold(node.children[0], constants)).kind == "constant":
-        return fold(node.children[1 if condition.value else 2], constants)
+    if node.kind in ("choice", "shortcut"):
+        first, rest = fold(node.children[0], constants), node.children[1:]
+        if first.kind != "constant":
+            return Node(node.kind, node.value, (first, *(fold(child, constants) for child in rest)))
+        if node.kind == "choice":
+            return fold(rest[0 if first.value else 1], constants)
+        return first if bool(first.value) == node.value else fold(rest[0], constants)
     if node.kind in ("set", "for"):
         value, body = fold(node.children[0], constants), node.children[1]
         if node.kind == "set" and value.kind == "constant":
@@ -350,6 +357,8 @@ def _generate(node: Node, names: frozenset[str], is_top: bool = False) -> Closur
             return lambda scope, out: value(*[part(scope, out) for part in parts])
         case "choice", [condition, then, otherwise]:
             return lambda scope, out: (then if condition(scope, out) else otherwise)(scope, out)
+        case "shortcut", [first, second]:
+            return lambda scope, out: found if bool(found := first(scope, out)) == value else second(scope, out)
         case "emit", [expression]:
             return lambda scope, out: out.emit(_text(expression(scope, out)))
         case "block", _:
@@ -401,7 +410,10 @@ class Template:
     ) -> Template:
         """Compile ``source`` with values for its free names, and with filters besides the built-in ones."""
         known = {**(constants or {}), "true": True, "false": False, "none": None}
-        tree = fold(parse(source, {**FILTERS, **(filters or {})}), known)
+        try:
+            tree = fold(parse(source, {**FILTERS, **(filters or {})}), known)
+        except (SyntaxError, RecursionError) as error:
+            raise TemplateError(f"a string is malformed, or the nesting is too deep: {error}") from error
         if _turn_loops(tree) != 1:
             raise TemplateError("a template has exactly one loop over messages, at its top level")
         return cls(tree, _generate(tree, frozenset(), is_top=True))

@@ -45,6 +45,8 @@ def test_a_template_means_what_it_says(source, expected):
                 "{{ 'a' * 99 }}",
                 "{{ '%9d' % 1 }}",
                 "{{ 1 + }}",
+                r"{{ '\x' }}",
+                "{{ " + "(" * 1000 + "1" + ")" * 1000 + " }}",
                 "{{ 1",
                 "{{ 1 %}",
                 "{% if true %}",
@@ -65,6 +67,15 @@ def test_constants_are_folded_into_one_piece_of_text():
     assert head == Node("emit", children=(Node("constant", "a<S>2c"),)) and loop.kind == "for"
 
 
+@pytest.mark.parametrize("operator", ["or", "and"])
+def test_an_operand_is_evaluated_once_however_deeply_it_is_nested(operator):
+    seen = []
+    nested = "(" * 12 + "message.role | noted" + f" {operator} message.role)" * 12
+    source = "{% for message in messages %}{{ " + nested + " }}{% endfor %}"
+    template = Template.compile(source, filters={"noted": lambda value: seen.append(value) or value})
+    assert (template.render(TURNS[:1]).text, len(seen)) == ("user", 1)
+
+
 def test_stretches_of_a_conversation_add_up_to_the_whole():
     template = Template.compile(
         "^{% for turn in messages %}{{ loop.index }}/{{ loop.length }}{% generation %}{% generation %}"
