@@ -144,21 +144,34 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     and ``loss_sha256``, of the unescaped text under the mask; and ``formatted_chars``. A digest cannot be taken in
     pieces, so the parts of a long conversation stream through one task, one at a time.
     """
-    in_parts = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return over_rows(formatted.where("is_whole"), _DIGESTS, _digests).union(over_rows(in_parts, _DIGESTS, _digests))
-
-
-def _digests(ordered_parts: Iterable[dict]) -> Iterator[tuple]:
-    for conv_id, parts in groupby(ordered_parts, itemgetter("conv_id")):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            formatted_chars += len(part["text"])
-            for role, text in read_turns(part["text"]):
-                of_turns.update(f"{role}\n{text}\n".encode())
-                turns += 1
-            for span in part["loss_spans"]:
-                masked = INSTRUCT.unescape(part["text"][span["start"] : span["end"]])
-                of_loss.update(masked.encode())
-                loss_chars += len(masked)
-        yield conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+    begun = over_rows(formatted, f"{_FORMATTED}, digests struct<{_DIGESTS}>", _digest_whole).repartition("conv_id")
+    return over_rows(begun.sortWithinPartitions("conv_id", "first_turn"), _DIGESTS, _digest_parts)
+
+
+def _digest_whole(formatted: Iterable[dict]) -> Iterator[tuple]:
+    """Replace each whole conversation by its digests, so that only the texts of long ones are shuffled."""
+    for row in formatted:
+        if row["is_whole"]:
+            yield row["conv_id"], 0, True, None, None, _digests(row["conv_id"], [row])
+        else:
+            yield row["conv_id"], row["first_turn"], False, row["text"], row["loss_spans"], None
+
+
+def _digest_parts(ordered: Iterable[dict]) -> Iterator[tuple]:
+    for (conv_id, known), rows in groupby(ordered, itemgetter("conv_id", "digests")):
+        yield tuple(known.values()) if known else _digests(conv_id, rows)
+
+
+def _digests(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for role, text in read_turns(part["text"]):
+            of_turns.update(f"{role}\n{text}\n".encode())
+            turns += 1
+        for span in part["loss_spans"]:
+            masked = INSTRUCT.unescape(part["text"][span["start"] : span["end"]])
+            of_loss.update(masked.encode())
+            loss_chars += len(masked)
+    return conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars

@@ -84,3 +84,8 @@ def test_a_huge_conversation_is_shared_among_tasks_with_the_same_text(spark):
     assert "".join(part.text for part in sorted(found)) == whole.text
     assert len({part.task for part in found}) > 2 and max(len(part.text) for part in found) < 8000
     assert bag(audit_formatted(parts)) == {(*digest, len(whole.text)): 1 for digest in digests(rows)}
+
+
+def test_an_audit_renders_the_conversations_only_once(spark, plan_of):
+    turns = spark.range(3).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "'hello' AS text")
+    assert plan_of(audit_formatted(format_conversations(turns))).count("Range (") == 1
