@@ -24,7 +24,7 @@ KEY = "q7Zp0Lm4Xv9RtB2yKc8WnH5sJd1GfA6u"
 
 def known_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (regex, group, least)) in enumerate(KINDS.items())
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -135,3 +135,8 @@ def test_a_long_text_with_thousands_of_secrets_is_redacted_to_its_end(spark):
 def test_scanning_needs_no_python_and_no_shuffle(spark, corpus, plan_of):
     assert not re.search("Python|Arrow|Exchange", plan_of(secret_report(spark, corpus)))
     assert redact_secrets(documents(spark, [])).isEmpty()
+
+
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark):
+    texts = ["😀 Token = '12345678'", "password = 1234567", f"api_key:{HEX}"]
+    assert scanned(spark, texts) == [[("assign", 2, 19)], [], [("assign", 0, 40), ("hex", 8, 40)]]
