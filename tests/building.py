@@ -13,6 +13,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -102,6 +103,17 @@ def column(rows: DataFrame, name: str) -> list:
     return sorted(row[0] for row in rows.select(name).collect())
 
 
+def counting(rows: DataFrame, computed: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``computed`` whenever it is computed."""
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def stored_files(table: Table) -> set[Path]:
     """All Parquet files that the table has in storage, in use or not."""
     folder = Path(urlsplit(table.location).path)
