@@ -56,9 +56,11 @@ class CatalogEntry:
         """False for a managed table that someone else has created, since its files are not ours to delete."""
         return self.managed or self.spark.catalog.getTable(self.name).tableType == "EXTERNAL"
 
-    def create_if_absent(self, columns: schemas.Columns, file_format: str) -> None:
+    def create_if_absent(self, columns: schemas.Columns, file_format: str, options: Mapping[str, str]) -> None:
         """Create the table; an existing one is left as it is."""
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({schemas.ddl(columns)}) USING {file_format}"]
+        if options:
+            clauses.append(f"OPTIONS ({_assignments(options)})")
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
         if not self.managed:
@@ -76,8 +78,7 @@ class CatalogEntry:
 
     def set_properties(self, properties: Mapping[str, object]) -> None:
         """Set several properties in one step."""
-        assignments = ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in properties.items())
-        self._alter(f"SET TBLPROPERTIES ({assignments})")
+        self._alter(f"SET TBLPROPERTIES ({_assignments(properties)})")
 
     def set_location(self, folder: str, partition: Partition = ()) -> None:
         """Point the table, or one of its partitions, at another folder."""
@@ -102,6 +103,10 @@ class CatalogEntry:
         return f"PARTITION ({', '.join(map(' = '.join, zip(self.partition_by, values, strict=True)))})"
 
 
+def _assignments(values: Mapping[str, object]) -> str:
+    return ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in values.items())
+
+
 def _chunks(clauses: Iterator[str]) -> Iterator[list[str]]:
     while chunk := list(islice(clauses, PARTITIONS_PER_STATEMENT)):
         yield chunk

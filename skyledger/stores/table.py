@@ -68,7 +68,7 @@ class Table:
 
     def create_if_absent(self) -> None:
         """Create the table; an existing one is left as it is."""
-        self._entry.create_if_absent(self.layout.stored, self.layout.file_format)
+        self._entry.create_if_absent(self.layout.stored, self.layout.file_format, self.layout.options)
 
     def read(self) -> DataFrame:
         """The rows under the declared columns."""
@@ -175,7 +175,8 @@ class Table:
         if LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(load.id if load else version))
         rows = self.layout.in_file_order(self.layout.shared_out(rows) if shuffle else rows)
-        rows.write.partitionBy(*self.layout.partition_by).parquet(self._folder_of(version))
+        writer = rows.write.options(**self.layout.options).partitionBy(*self.layout.partition_by)
+        writer.parquet(self._folder_of(version))
         if verify:
             verify(self._read_version(version))
         self._entry.set_properties({_INCOMING: version, **({_load_key(load.writer): load.number} if load else {})})
@@ -267,7 +268,7 @@ class Table:
         return f"{self.location}{VERSIONS_SUFFIX}/{version}"
 
     def _read_version(self, version: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(self.layout.stored))
+        reader = self.spark.read.options(**self.layout.options).schema(schemas.ddl(self.layout.stored))
         return self.layout.restored(reader.parquet(self._folder_of(version)))
 
 

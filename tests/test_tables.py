@@ -132,3 +132,17 @@ def test_a_managed_table_in_a_lasting_warehouse_is_not_replaced(spark, lasting):
 def test_names_that_differ_get_tables_that_differ():
     assert identifier("air_quality") == "air_quality"
     assert len({identifier(name) for name in ("soil", "Soil", "so il", "so_il", "so.il")}) == 5
+
+
+def test_lake_files_have_no_side_files_and_damage_is_still_noticed(spark, any_warehouse):
+    lake = any_warehouse.lake(TOPIC)
+    lake.append(records(spark, [{"city": "appended"}]))
+    lake.replace_partitions(records(spark, [{"city": "replaced"}]))
+    files = sorted(stored_files(lake))
+    assert len(files) == 2 and all(list(file.parent.iterdir()) == [file] for file in files)
+    # The damage is made up for the test: one bit in the last byte of the first column.
+    first, content = pq.ParquetFile(files[0]).metadata.row_group(0).column(0), bytearray(files[0].read_bytes())
+    content[(first.dictionary_page_offset or first.data_page_offset) + first.total_compressed_size - 1] ^= 1
+    files[0].write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum"):
+        lake.read().collect()
