@@ -43,6 +43,9 @@ LOCAL_DISK_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
+# Spark would start a task for each folder that it lists, up to 10,000, and a lake has a folder for every city.
+LISTING_TASKS_PER_CORE = 2
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores of this machine.
@@ -74,6 +77,12 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def list_folders_in_bulk(spark: SparkSession) -> None:
+    """Share the listing of a table's folders among a few tasks per core, unless the session has chosen otherwise."""
+    tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """``set_defaults`` for the length of the block."""

@@ -8,7 +8,6 @@ Progress is noted in table properties. A table must have one writer at a time.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -247,8 +246,10 @@ class Table:
 
     def _scan_of(self, partitions: Sequence[Partition]) -> DataFrame:
         """Exactly these partitions. A metastore can apply the filters on single columns before it lists any."""
-        listed = F.from_json(F.lit(json.dumps(partitions)), "array<array<string>>")
-        stored = self._entry.scan().where(F.array_contains(listed, self._partition()))
+        # Spark looks a text up in a set, but would compare an array to each of the listed ones in turn.
+        key = ", ".join(f"hex(coalesce(CAST({column} AS string), ''))" for column in self.layout.partition_by)
+        keys = ", ".join(quoted("/".join(text.encode().hex().upper() for text in texts)) for texts in partitions)
+        stored = self._entry.scan().where(f"concat_ws('/', {key}) IN ({keys})" if partitions else "false")
         for column, texts in zip(self.layout.partition_by, map(set, zip(*partitions))):
             values = ", ".join(f"CAST({quoted(text)} AS {self.layout.columns[column]})" for text in sorted(texts))
             stored = stored.where(f"{column} IN ({values})" + (f" OR {column} IS NULL" if "" in texts else ""))

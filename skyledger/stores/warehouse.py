@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators.readings import with_month
 from skyledger.scratch import new_folder
+from skyledger.session import list_folders_in_bulk
 from skyledger.sources.feeds import TABLE_SUFFIX, TOPIC_SUFFIX
 from skyledger.stores import layouts
 from skyledger.stores.catalog import CatalogEntry, identifier, quoted
@@ -39,6 +40,7 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.lake_format = lake_format
         self._is_scratch = False
+        list_folders_in_bulk(spark)
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str, lake_format: str = "parquet") -> Warehouse:

@@ -6,7 +6,8 @@ from skyledger.operators import joins
 from skyledger.sources.feeds import HOURLY_WEATHER
 from skyledger.sources.payloads import PositionalParser
 from skyledger.stores.run_log import RunLog
-from tests.building import CITIES, bag, counting, frame, payload
+from skyledger.stores.warehouse import Warehouse
+from tests.building import CITIES, bag, counting, frame, payload, records
 
 
 def test_payloads_are_parsed_once_even_if_the_last_answers_are_too_many_to_broadcast(spark, warehouse, monkeypatch):
@@ -18,3 +19,28 @@ def test_payloads_are_parsed_once_even_if_the_last_answers_are_too_many_to_broad
     publish_task(warehouse, HOURLY_WEATHER, payloads, frame(spark, schemas.CITY, CITIES))
     assert parsed.value == 3
     assert bag(RunLog(warehouse).read(), "state", "produced_count") == {("published", 2): 1}
+
+
+def test_listing_a_lake_takes_fewer_tasks_than_it_has_cities(spark):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1")
+    lake, cities = Warehouse.scratch(session).lake(HOURLY_WEATHER.topic), 5 * context.defaultParallelism
+    lake.append(records(session, [{"city": f"c{number}"} for number in range(cities)]))
+    context.setLocalProperty("spark.jobGroup.id", lake.name)
+    try:
+        assert lake.read().count() == cities
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(lake.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < cities
+
+
+def test_listed_partitions_are_looked_up_in_a_set_and_match_exactly(spark, warehouse, capsys):
+    wanted = [("a/b", "c"), ("a", "d"), ("e", "b/c"), ("", "湖"), *((f"c{number}", "c") for number in range(10))]
+    lake = warehouse.lake(HOURLY_WEATHER.topic)
+    lake.append(records(spark, [{"city": city, "domain": domain} for city, domain in [*wanted, ("a", "b/c")]]))
+    found = lake.read_with_files(wanted)
+    assert bag(found, "city", "domain") == dict.fromkeys(wanted, 1)
+    found.explain(extended=True)
+    assert "array_contains" not in capsys.readouterr().out
