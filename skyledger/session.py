@@ -43,6 +43,16 @@ LOCAL_DISK_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
+# Readings take about two bytes each in Parquet, so a task that scans Spark's usual 128 MB would sort or group tens
+# of millions of them. A table of more than some hundred gigabytes gets larger splits instead of ever more tasks.
+SPLIT_BYTES = 4 * 1024 * 1024
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+SCAN_SETTINGS = {
+    SPLIT_SIZE: str(SPLIT_BYTES),
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.maxPartitionNum": "100000",
+}
+
 # Spark would start a task for each folder that it lists, up to 10,000, and a lake has a folder for every city.
 LISTING_TASKS_PER_CORE = 2
 
@@ -120,8 +130,8 @@ def spread(rows: DataFrame, by: Column | str, shares_per_core: int = 1) -> DataF
     parsing. ``by`` is a column with many different values. Any other input is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # The files are listed only once it is clear that they fit into a few tasks.
-    has_few_tasks = not rows.isStreaming and rows.rdd.getNumPartitions() <= 2 * cores
+    # The files are listed only once it is clear that they are few. One large row group spans dozens of splits.
+    has_few_tasks = not rows.isStreaming and rows.rdd.getNumPartitions() <= 64 * cores
     has_few_files = has_few_tasks and 0 < 2 * len(rows.inputFiles()) <= cores
     return rows.repartition(cores * shares_per_core, by) if has_few_files else rows
 

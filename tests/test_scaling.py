@@ -1,8 +1,11 @@
 """Work that must not grow faster than the data, and tasks that must not grow with it. All rows are made up."""
 
+from pyspark.sql import functions as F
+
 from skyledger import schemas
 from skyledger.ingest.tasks import publish_task
 from skyledger.operators import joins
+from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import HOURLY_WEATHER
 from skyledger.sources.payloads import PositionalParser
 from skyledger.stores.run_log import RunLog
@@ -44,3 +47,17 @@ def test_listed_partitions_are_looked_up_in_a_set_and_match_exactly(spark, wareh
     assert bag(found, "city", "domain") == dict.fromkeys(wanted, 1)
     found.explain(extended=True)
     assert "array_contains" not in capsys.readouterr().out
+
+
+def test_a_larger_table_is_scanned_by_more_tasks_unless_the_session_has_chosen(spark, tmp_path):
+    values = spark.range(2_000_000).select(F.rand(1).alias("value"))
+    values.write.parquet(str(tmp_path / "air_quality_lake.parquet"))
+
+    def tasks(settings):
+        session = spark.newSession()
+        for key, value in {"spark.sql.files.minPartitionNum": "1", **settings}.items():
+            session.conf.set(key, value)
+        return Dataset(session, str(tmp_path)).air_quality_lake().rdd.getNumPartitions()
+
+    assert tasks({}) >= 4
+    assert tasks({"spark.sql.files.maxPartitionBytes": "128m"}) == 1
