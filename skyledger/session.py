@@ -53,6 +53,9 @@ SCAN_SETTINGS = {
     "spark.sql.files.maxPartitionNum": "100000",
 }
 
+# Shuffled readings take some twenty times their compressed size in the task that sorts or groups them.
+SHUFFLE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 # Spark would start a task for each folder that it lists, up to 10,000, and a lake has a folder for every city.
 LISTING_TASKS_PER_CORE = 2
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.session import LOCAL_DISK_SETTINGS, SCAN_SETTINGS, SPLIT_SIZE, is_local, set_defaults
+from skyledger.session import LOCAL_DISK_SETTINGS, SCAN_SETTINGS, SHUFFLE_SETTINGS, SPLIT_SIZE, is_local, set_defaults
 from skyledger.sources.feeds import BUILT_IN_FEEDS, TABLE_SUFFIX, Feeds, read_feeds
 
 
@@ -31,7 +31,7 @@ class Dataset:
     """Reads ``<folder>/<table>.parquet``, a file or a directory, against the declared schema of the table.
 
     A local session that reads a local folder gets the ``LOCAL_DISK_SETTINGS`` that it has not chosen itself.
-    Any session that has not chosen the size of its splits gets the ``SCAN_SETTINGS``.
+    Any session that has not chosen the size of its tasks gets the ``SCAN_SETTINGS`` and ``SHUFFLE_SETTINGS``.
     """
 
     spark: SparkSession
@@ -43,6 +43,7 @@ class Dataset:
             set_defaults(self.spark, LOCAL_DISK_SETTINGS)
         if self.spark.conf.get(SPLIT_SIZE, None) is None:
             set_defaults(self.spark, SCAN_SETTINGS)
+        set_defaults(self.spark, SHUFFLE_SETTINGS)
 
     def path(self, name: str) -> str | None:
         """Where a table's files lie; None if the tables are not those of a folder."""

@@ -8,6 +8,7 @@ from skyledger.operators import joins
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.feeds import HOURLY_WEATHER
 from skyledger.sources.payloads import PositionalParser
+from skyledger.stores import layouts
 from skyledger.stores.run_log import RunLog
 from skyledger.stores.warehouse import Warehouse
 from tests.building import CITIES, bag, counting, frame, payload, records
@@ -61,3 +62,11 @@ def test_a_larger_table_is_scanned_by_more_tasks_unless_the_session_has_chosen(s
 
     assert tasks({}) >= 4
     assert tasks({"spark.sql.files.maxPartitionBytes": "128m"}) == 1
+
+
+def test_a_larger_write_is_sorted_by_more_tasks(spark, tmp_path):
+    session = Dataset(spark.newSession(), str(tmp_path)).spark
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    city, time = F.sha2(F.col("id").cast("string"), 512), F.lit("2026-01-01").cast("timestamp_ntz")
+    rows = session.range(300_000).withColumns({"city": city, "event_time": time, "event_month": F.lit(202601)})
+    assert layouts.ANALYTIC.shared_out(rows).rdd.getNumPartitions() >= 3
