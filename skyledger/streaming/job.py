@@ -34,12 +34,14 @@ LOCAL_SETTINGS = {
 class StreamJob:
     """``write`` gets each batch and a ``Load`` that is the same if the batch is run again after a stop.
 
-    Spark commits a batch to the checkpoint only after ``write`` has returned.
+    Spark commits a batch to the checkpoint only after ``write`` has returned. A batch is shuffled to one task
+    per core, or to ``min_tasks`` if that is more.
     """
 
     stream: DataFrame
     write: Callable[[DataFrame, Load], object]
     output_mode: str = "append"
+    min_tasks: int = 1
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``; without it, stop once all input is processed."""
@@ -54,7 +56,7 @@ class StreamJob:
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         settings = {
             # Adaptive execution cannot merge state partitions, so their number should follow the cluster's size.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, self.min_tasks)),
             # No result here waits for a watermark, so a batch without data would have nothing to write.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             **({} if spark.conf.get(STATE_STORE, None) else ROCKSDB_SETTINGS),

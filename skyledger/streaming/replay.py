@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import at
 from skyledger.scratch import new_folder
-from skyledger.session import spread
+from skyledger.session import SPLIT_BYTES, spread
 from skyledger.stores.table import Load
 from skyledger.stores.topics import batch_bytes
 from skyledger.streaming.job import StreamJob
@@ -52,6 +52,7 @@ def replay_in_place(spark: SparkSession, files: Files, schema: str, job_for: Job
     limit = min(batch_bytes(spark), files.size // MIN_BATCHES)
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(files.path)
     checkpoint, job = new_folder(spark, "checkpoint"), job_for(stream)
+    tasks = math.ceil(limit / SPLIT_BYTES)
 
     def first_batch_only(batch: DataFrame, load: Load) -> None:
         if load.number:
@@ -59,11 +60,11 @@ def replay_in_place(spark: SparkSession, files: Files, schema: str, job_for: Job
         job.write(batch, load)
 
     try:
-        replace(job, write=first_batch_only).catch_up(checkpoint)
+        replace(job, write=first_batch_only, min_tasks=tasks).catch_up(checkpoint)
     except StreamingQueryException as error:
         if _Pause.__name__ not in str(error):
             raise
-    job_for(stream).catch_up(checkpoint)
+    replace(job_for(stream), min_tasks=tasks).catch_up(checkpoint)
 
 
 def replay(rows: DataFrame, arrival: str, position: Column | str, job_for: JobFor, batches: int = MIN_BATCHES) -> None:

@@ -11,6 +11,8 @@ from skyledger.sources.payloads import PositionalParser
 from skyledger.stores import layouts
 from skyledger.stores.run_log import RunLog
 from skyledger.stores.warehouse import Warehouse
+from skyledger.streaming.job import StreamJob
+from skyledger.streaming.replay import MIN_BATCHES, Files, replay_in_place
 from tests.building import CITIES, bag, counting, frame, payload, records
 
 
@@ -70,3 +72,17 @@ def test_a_larger_write_is_sorted_by_more_tasks(spark, tmp_path):
     city, time = F.sha2(F.col("id").cast("string"), 512), F.lit("2026-01-01").cast("timestamp_ntz")
     rows = session.range(300_000).withColumns({"city": city, "event_time": time, "event_month": F.lit(202601)})
     assert layouts.ANALYTIC.shared_out(rows).rdd.getNumPartitions() >= 3
+
+
+def test_a_larger_batch_of_a_stream_is_shuffled_to_more_tasks(spark, tmp_path, monkeypatch):
+    session, folder, tasks = spark.newSession(), str(tmp_path / "topic"), []
+    session.conf.unset("spark.sql.shuffle.partitions")
+    session.range(0, 6000, 1, 6).write.parquet(folder)
+    files, wanted = Files.under(session, folder), 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("skyledger.streaming.replay.SPLIT_BYTES", files.size // MIN_BATCHES // wanted)
+
+    def note(batch, load):
+        tasks.append(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    replay_in_place(session, files, "id bigint", lambda stream: StreamJob(stream, note))
+    assert len(tasks) >= MIN_BATCHES and min(tasks) >= wanted
