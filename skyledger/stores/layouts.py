@@ -21,6 +21,8 @@ LOAD_ID = "load_id"
 # One task writes this many rows in about a second, so such a write has no city worth splitting.
 SMALL_WRITE_ROWS = 200_000
 MIN_TASK_ROWS = 25_000
+# A task sorts its rows before it writes them, at about 250 bytes each.
+MAX_TASK_ROWS = 1_000_000
 ROWS_PER_FILE = 10_000_000
 
 # A folder's name has at most 255 bytes, with the column's name, and with three for each character that is escaped.
@@ -97,7 +99,7 @@ class Layout:
             # Spark would merge so few rows into one task, which then opens every city's file in turn.
             return rows.repartition(cores, *self.partition_by)
         # Equal ranges split a hot city and leave a small one whole. Their last key splits even equal rows.
-        tasks = max(min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / ROWS_PER_FILE))
+        tasks = max(min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
         return rows.repartitionByRange(tasks, *self.partition_by, *self.order_by, F.spark_partition_id())
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:

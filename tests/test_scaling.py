@@ -1,5 +1,7 @@
 """Work that must not grow faster than the data, and tasks that must not grow with it. All rows are made up."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -86,3 +88,8 @@ def test_a_larger_batch_of_a_stream_is_shuffled_to_more_tasks(spark, tmp_path, m
 
     replay_in_place(session, files, "id bigint", lambda stream: StreamJob(stream, note))
     assert len(tasks) >= MIN_BATCHES and min(tasks) >= wanted
+
+
+def test_no_task_of_a_lake_write_sorts_more_than_a_million_rows(spark, capsys):
+    layouts.LAKE.shared_out(records(spark, [{}, {}]), row_count=500_000_000).explain(extended=True)
+    assert re.search(r"RepartitionByExpression .*, 500$", capsys.readouterr().out, re.MULTILINE)
