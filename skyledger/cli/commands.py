@@ -94,7 +94,7 @@ def load_feeds(options: Options) -> None:
 
 
 def catch_up(options: Options) -> None:
-    """Load all that waits on a feed's topic, whatever its run, in batches."""
+    """Load all that waits on a feed's topic, whatever its run; in batches if there is a time limit."""
     warehouse, topic = _warehouse(options), options.feed + TOPIC_SUFFIX
     messages = _topics(warehouse, options).read([topic])
     Loader(warehouse, topic).load_pending(messages, time_limit=_span(options.time_limit)).show(truncate=False)
