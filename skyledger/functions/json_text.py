@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from skyledger.functions.expressions import built_once, computed_once
+from skyledger.functions.expressions import built_once, computed_once, let
 
 JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
@@ -32,20 +32,30 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[
     of two elements of an array, under a key and before an element that it cannot imitate.
     """
     # Whatever shares an operator with ``from_json`` is interpreted, so the text is prepared in one of its own.
-    wrapped = rows.withColumn("_wrapped", F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}')))
-    parsed = computed_once(wrapped, _wrapper=_parsed_wrapper(tuple(fields)))
-    return parsed.withColumn(name, _only_document()).drop("_wrapped", "_wrapper")
+    parsed = computed_once(rows.withColumn("_wrapped", _wrapped(text)), _wrapper=_parsed_column(tuple(fields)))
+    return parsed.withColumn(name, _only_document(F.col("_wrapper"))).drop("_wrapped", "_wrapper")
 
 
-@built_once
-def _parsed_wrapper(fields: tuple[str, ...]) -> Column:
+def json_object(text: Column, fields: Sequence[str]) -> Column:
+    """The struct of ``with_json_object`` as one expression, which a condition can skip."""
+    return let(_parsed(_wrapped(text), fields), _only_document)
+
+
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+
+
+def _parsed(wrapped: Column, fields: Sequence[str]) -> Column:
     document = StructType([StructField(field, StringType()) for field in (*fields, _MARK)])
-    return F.from_json("_wrapped", StructType().add(_MARK, ArrayType(document)).add(_CORRUPT, StringType()), _STRICT)
+    return F.from_json(wrapped, StructType().add(_MARK, ArrayType(document)).add(_CORRUPT, StringType()), _STRICT)
 
 
 @built_once
-def _only_document() -> Column:
-    wrapper = F.col("_wrapper")
+def _parsed_column(fields: tuple[str, ...]) -> Column:
+    return _parsed(F.col("_wrapped"), fields)
+
+
+def _only_document(wrapper: Column) -> Column:
     is_one_object = wrapper[_CORRUPT].isNull() & F.get(wrapper[_MARK], 1)[_MARK].isNotNull()
     return F.when(is_one_object, F.get(wrapper[_MARK], 0).dropFields(_MARK))
 

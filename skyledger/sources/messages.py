@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.expressions import built_once, computed_once
-from skyledger.functions.json_text import parse_number, with_json_object
+from skyledger.functions.expressions import built_once, let, named
+from skyledger.functions.json_text import json_object, parse_number
 from skyledger.functions.times import parse_time
 from skyledger.session import spread
 from skyledger.sources.feeds import topic_of
+from skyledger.sources.plain_messages import plain_fields
 
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 ARRIVAL_ORDER = ("appended_at", "partition_no", "msg_offset")
@@ -24,6 +25,8 @@ SEGMENT_MESSAGES = 256
 
 _NUMBERS = ("latitude", "longitude", "value")
 _TIMES = ("event_time", "ingested_at")
+_LABELS = tuple(name for name in schemas.RECORD if name not in _NUMBERS + _TIMES)
+_REQUIRED = tuple(name for name in schemas.RECORD if name != "unit")
 # The start of a JSON escape that may stand for a letter, a digit or an underscore.
 _ESCAPED_ASCII = r"\\u00[3-7]"
 
@@ -53,36 +56,46 @@ def decode(messages: DataFrame) -> DataFrame:
     The reason is the first of ``no_value``, ``bad_json``, ``missing_field``, ``bad_number`` and
     ``bad_time`` that applies. Only ``unit`` may be absent. Key and value are kept for invalid messages only.
     """
-    text = F.col("msg_value").cast("string")
-    opened = with_json_object(messages, "json", F.when(F.is_valid_utf8(text), text), list(schemas.RECORD))
-    typed = computed_once(opened, **_typed_fields())
-    return typed.withColumns(_labels_and_reason()).withColumns(_evidence()).drop("json")
+    read = messages.withColumn("_plain", plain_fields(F.col("msg_value"))).withColumn("_record", _record())
+    # The generator keeps a filter on the fields from parsing the message again.
+    opened = read.select(*messages.columns, F.inline(F.array("_record")))
+    return opened.withColumn("reason", _reason()).withColumns(_evidence())
 
 
 @built_once
-def _typed_fields() -> dict[str, Column]:
-    return {
-        **{name: parse_number(F.col(f"json.{name}")) for name in _NUMBERS},
-        **{name: parse_time(F.col(f"json.{name}")) for name in _TIMES},
+def _record() -> Column:
+    """The record's fields, null where unreadable, and the ``reason`` if the message does not have them all."""
+    plain = {name: F.col("_plain")[name] for name in _NUMBERS + _TIMES + _LABELS}
+    complete = {**plain, "unit": F.coalesce(plain["unit"], F.lit("")), "reason": F.lit(None).cast("string")}
+    checked = let(json_object(_utf8_value(), list(schemas.RECORD)), _checked_record)
+    return F.when(_any_null(plain[name] for name in _REQUIRED), checked).otherwise(F.struct(*named(complete)))
+
+
+def _checked_record(json: Column) -> Column:
+    fields = {
+        **{name: parse_number(json[name]) for name in _NUMBERS},
+        **{name: parse_time(json[name]) for name in _TIMES},
+        **{name: json[name] for name in _LABELS},
+        "unit": F.coalesce(json["unit"], F.lit("")),
+        "reason": F.when(F.isnull("msg_value"), "no_value")
+        .when(json.isNull(), "bad_json")
+        .when(_any_null(json[name] for name in _REQUIRED), "missing_field"),
     }
+    return F.struct(*named(fields))
 
 
 @built_once
-def _labels_and_reason() -> dict[str, Column]:
-    """The record's text fields and the ``reason``."""
-
-    def any_null(*names: str) -> Column:
-        return reduce(or_, map(F.isnull, names))
-
-    reason = (
-        F.when(any_null("msg_value"), "no_value")
-        .when(any_null("json"), "bad_json")
-        .when(any_null(*[f"json.{name}" for name in schemas.RECORD if name != "unit"]), "missing_field")
-        .when(any_null(*_NUMBERS), "bad_number")
-        .when(any_null(*_TIMES), "bad_time")
-    )
-    labels = {name: F.col(f"json.{name}") for name in schemas.RECORD if name not in _NUMBERS + _TIMES}
-    return {**labels, "unit": F.coalesce("json.unit", F.lit("")), "reason": reason}
+def _reason() -> Column:
+    return F.coalesce("reason", F.when(_any_null(_NUMBERS), "bad_number").when(_any_null(_TIMES), "bad_time"))
+
+
+def _utf8_value() -> Column:
+    text = F.col("msg_value").cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
+def _any_null(columns: Iterable[Column | str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))
 
 
 def _evidence() -> dict[str, Column]:

@@ -1,10 +1,15 @@
 """Decoding topic messages. The messages, including the damaged ones, are made up."""
 
+import json
 from datetime import datetime
+from random import Random
+
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.sources.kafka import as_kafka_rows, as_messages
 from skyledger.sources.messages import dead_letters, decode, records_of
+from skyledger.sources.plain_messages import plain_fields
 from tests.building import bag, column, frame, message
 
 
@@ -28,6 +33,39 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
     assert set(bag(dead_letters(decoded), "msg_key", "msg_value")) == untouched
 
 
+def test_plain_messages_are_read_in_bulk_in_any_order_and_beside_any_other(spark):
+    whole = message(0)["msg_value"]
+    turned = json.dumps(dict(reversed(json.loads(whole).items())), separators=(",", ":"), ensure_ascii=False).encode()
+    values = [whole, None, whole[:-1] + b', "value": 1}', turned, whole + b"\n" + whole, b"\xff"]
+    messages = frame(spark, schemas.MESSAGE, [message(offset, msg_value=value) for offset, value in enumerate(values)])
+    found = messages.coalesce(1).select("msg_offset", plain_fields(F.col("msg_value"))["value"])
+    assert dict(found.collect()) == {0: 12.5, 1: None, 2: None, 3: 12.5, 4: None, 5: None}
+
+
+def test_a_message_read_in_bulk_gives_what_it_gives_when_read_alone(spark):
+    whole, random = message(0)["msg_value"], Random(1)
+    numbers = ["-0", "-0.0", "0e0", "01", "1.", "1E+99", "1e999", "9007199254740993", "9" * 18, "NaN", "null", '"1"']
+    numbers += [repr(random.uniform(-1, 1) * 10 ** random.randint(-30, 30)) for _ in range(200)]
+    days = [f"{year}-{day}" for year in ("0000", "1000", "1900", "2000", "2024") for day in ("02-29", "04-31", "12-31")]
+    clocks = ["", "T23:59", "T24:00", "T01:02:60", "T01:02:03.5Z", "T01:02:03.1234567", "T02:30+00:00", "T02:30-01:00"]
+    cities = [b"", rb"\"\\\/\b\n", rb"\u0000", rb"\ud83d\ude00", rb"\ud83d", rb"\x", b"\t", "湖😀".encode()]
+    cities += [b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b'a", "city": "b']
+    values = [
+        *(whole.replace(b"12.5", number.encode()) for number in numbers),
+        *(message(0, event_time=day + clock)["msg_value"] for day in [*days, "2026-03-08"] for clock in clocks),
+        *(whole.replace(b"Aldby", city) for city in cities),
+        *(message(0, **{name: ...})["msg_value"] for name in schemas.RECORD),
+    ]
+
+    def decoded(ending):
+        messages = [message(offset, msg_value=value + ending) for offset, value in enumerate(values)]
+        rows = decode(frame(spark, schemas.MESSAGE, messages)).drop("msg_value").toArrow().sort_by("msg_offset")
+        return [repr(row) for row in rows.to_pylist()]
+
+    # A trailing blank changes nothing in JSON, but such a message is not plain.
+    assert decoded(b"") == decoded(b" ")
+
+
 def test_skipping_messages_before_parsing_loses_none(spark):
     escaped = message(0)["msg_value"].replace(b"pm2_5", b"pm2\\u005F5")
     messages = [
