@@ -28,12 +28,13 @@ def _files(data: Dataset, table: str) -> Files | None:
     return Files.under(data.spark, path) if (path := data.path(table)) else None
 
 
-def _replay_messages(data: Dataset, job_for: JobFor, *topics: str) -> None:
+def _replay_messages(data: Dataset, job_for: JobFor, *topics: str, bounded: bool = True) -> None:
     files, is_wanted = _files(data, "topic_messages"), F.col("topic").isin(*topics) if topics else F.lit(True)
     if files and files.make_several_batches:
-        replay_in_place(data.spark, files, schemas.ddl(schemas.MESSAGE), lambda sent: job_for(sent.where(is_wanted)))
+        schema = schemas.ddl(schemas.MESSAGE)
+        replay_in_place(data.spark, files, schema, lambda sent: job_for(sent.where(is_wanted)), bounded)
     else:
-        replay(data.messages(*topics), "appended_at", segment(), job_for)
+        replay(data.messages(*topics), "appended_at", segment(), job_for, bounded=bounded)
 
 
 def _buckets(data: Dataset) -> int:
@@ -71,7 +72,8 @@ def stream_payloads_to_topics(spark: SparkSession, data_dir: Location) -> DataFr
 def stream_topics_to_stores(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load all topics into their analytic tables and lakes as messages arrive. Returns the lakes."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    _replay_messages(data, partial(load_continuously, warehouse=warehouse))
+    # Every batch adds a file to each of its cities, so the number of batches must not grow with the backlog.
+    _replay_messages(data, partial(load_continuously, warehouse=warehouse), bounded=False)
     lakes = {topic: warehouse.lake(topic).read() for topic in topics_in(data.messages())}
     return stacked(lakes, "topic") if lakes else schemas.empty(spark, {"topic": "string", **schemas.RECORD})
 

@@ -47,9 +47,12 @@ class _Pause(Exception):
     """Ends a stream on purpose."""
 
 
-def replay_in_place(spark: SparkSession, files: Files, schema: str, job_for: JobFor) -> None:
-    """Stream Parquet files through a job from where they lie, in as many batches of bounded size as they need."""
-    limit = min(batch_bytes(spark), files.size // MIN_BATCHES)
+def replay_in_place(spark: SparkSession, files: Files, schema: str, job_for: JobFor, bounded: bool = True) -> None:
+    """Stream Parquet files through a job from where they lie, in as many batches of bounded size as they need.
+
+    Unless ``bounded``, more input gives larger batches, not more: for a job in which each batch has a cost per city.
+    """
+    limit = min(batch_bytes(spark) if bounded else math.inf, files.size // MIN_BATCHES)
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(files.path)
     checkpoint, job = new_folder(spark, "checkpoint"), job_for(stream)
     tasks = math.ceil(limit / SPLIT_BYTES)
@@ -67,8 +70,15 @@ def replay_in_place(spark: SparkSession, files: Files, schema: str, job_for: Job
     replace(job_for(stream), min_tasks=tasks).catch_up(checkpoint)
 
 
-def replay(rows: DataFrame, arrival: str, position: Column | str, job_for: JobFor, batches: int = MIN_BATCHES) -> None:
-    """Stream rows that cannot be streamed in place through a job, in at least so many batches of bounded size.
+def replay(
+    rows: DataFrame,
+    arrival: str,
+    position: Column | str,
+    job_for: JobFor,
+    batches: int = MIN_BATCHES,
+    bounded: bool = True,
+) -> None:
+    """Stream rows that cannot be streamed in place through a job, in so many batches, or more of ``bounded`` size.
 
     The earlier rows by ``arrival`` land in a folder, and the job works through them and stops. Then the rest
     lands, and the job resumes from its checkpoint, as it would under a scheduler. ``position`` has many
@@ -80,7 +90,8 @@ def replay(rows: DataFrame, arrival: str, position: Column | str, job_for: JobFo
     for part, part_batches in zip(split_by_time(rows, arrival, [1 - 1 / batches]), (batches - 1, 1)):
         spread(part, position, part_batches).write.mode("append").parquet(inbox)
         files = Files.under(spark, inbox)
-        at_once = min(math.ceil(files.count / part_batches), math.ceil(batch_bytes(spark) / files.largest))
+        most = math.ceil(batch_bytes(spark) / files.largest) if bounded else files.count
+        at_once = min(math.ceil(files.count / part_batches), most)
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", at_once)
         job_for(reader.parquet(inbox)).catch_up(f"{folder}/checkpoint")
 

@@ -181,6 +181,16 @@ def test_a_topic_in_many_files_reaches_the_stores_once(spark, tmp_path):
     assert column(stream_topics_to_stores(spark, str(tmp_path)), "value") == list(range(40))
 
 
+@pytest.mark.parametrize("files", [1, 9])
+def test_a_longer_backlog_adds_no_more_files_to_a_city(spark, warehouse, tmp_path, monkeypatch, files):
+    monkeypatch.setattr(topic_tables, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("skyledger.jobs.streams.Warehouse.scratch", lambda session: warehouse)
+    messages = frame(spark, schemas.MESSAGE, [message(1000 * number, value=number) for number in range(45)])
+    messages.repartition(files).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    assert column(stream_topics_to_stores(spark, str(tmp_path)), "value") == list(range(45))
+    assert 3 <= len(stored_files(warehouse.lake("air_quality_raw"))) <= 5
+
+
 def test_a_backlog_on_a_topic_table_is_streamed_in_bounded_batches(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(topic_tables, "BATCH_BYTES_PER_CORE", 1)
     topics, sizes = TableTopics(warehouse), []
