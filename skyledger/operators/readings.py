@@ -6,6 +6,7 @@ every run that fetched it, often with a revised value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -15,11 +16,27 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.aggregates import greatest_row
 from skyledger.functions.expressions import built_once
-from skyledger.functions.times import month_of, whole_seconds
+from skyledger.functions.times import day_of, month_of, whole_seconds
 
 SERIES = ("city", "metric")
 READING = (*SERIES, "event_time")
 
+# A task sorts all its rows to find their newest copies, at about 150 bytes each.
+MAX_SORTED_ROWS = 2_500_000
+
+
+def in_sortable_tasks(stored: DataFrame) -> DataFrame:
+    """Stored readings, shuffled to more tasks if the session's splits would give each too many to sort.
+
+    The copies of a city's day that were read together stay together, so they are still combined before they are
+    grouped, and a hot city is not gathered in one task.
+    """
+    count = stored.count()
+    if count <= MAX_SORTED_ROWS or count <= MAX_SORTED_ROWS * stored.rdd.getNumPartitions():
+        return stored
+    tasks = math.ceil(2 * count / MAX_SORTED_ROWS)
+    return stored.repartition(tasks, "city", day_of("event_time"), F.spark_partition_id())
+
 
 def latest_copies(rows: DataFrame) -> DataFrame:
     """One row per reading, with the ``ingested_at`` and ``value`` of its newest copy; on a tie the greatest value."""

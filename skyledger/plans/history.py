@@ -11,7 +11,7 @@ from skyledger.functions.aggregates import greatest_row
 from skyledger.functions.times import HOUR, at, epoch_micros, whole_spans
 from skyledger.operators.joins import hot_keys, salted_join
 from skyledger.operators.ordering import GroupOrder
-from skyledger.operators.readings import READING, latest_copies, without_sentinels
+from skyledger.operators.readings import READING, in_sortable_tasks, latest_copies, without_sentinels
 from skyledger.plans.dashboards import per_day_and_city
 
 # Below this a day counts as dry, and a ratio to it says nothing.
@@ -26,7 +26,7 @@ def is_forecast() -> Column:
 def latest_with_copy_count(rows: DataFrame) -> DataFrame:
     """One row per reading: its newest copy's value, unit and ``ingested_at``, and the number of ``copies``."""
     latest = greatest_row("ingested_at", "value", "unit").alias("latest")
-    grouped = rows.groupBy(*READING).agg(latest, F.count("*").alias("copies"))
+    grouped = in_sortable_tasks(rows).groupBy(*READING).agg(latest, F.count("*").alias("copies"))
     return grouped.select(*READING, "latest.value", "latest.unit", "latest.ingested_at", "copies")
 
 
