@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.aggregates import greatest_row
 from skyledger.functions.times import day_of
-from skyledger.operators.readings import READING, SERIES, latest_copies, narrowed, with_month
+from skyledger.operators.readings import READING, SERIES, in_sortable_tasks, latest_copies, narrowed, with_month
 from skyledger.scratch import materialize
 from skyledger.stores.layouts import LOAD_ID, Layout, by_month
 from skyledger.stores.table import Load
@@ -27,7 +27,8 @@ class LatestReadings:
 
     def initialize(self, analytic: DataFrame) -> None:
         """Fill the empty table from an analytic table."""
-        self.table.append(with_month(latest_copies(analytic)).withColumn("inserted_by", F.lit(_INITIAL.id)), _INITIAL)
+        latest = latest_copies(in_sortable_tasks(analytic))
+        self.table.append(with_month(latest).withColumn("inserted_by", F.lit(_INITIAL.id)), _INITIAL)
 
     def upsert(self, records: DataFrame, load: Load) -> None:
         """Merge records in. The newer copy of a reading wins, and only the months that they fall into are rewritten."""
@@ -42,6 +43,7 @@ class LatestReadings:
 
     @staticmethod
     def _newer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        stored, incoming = in_sortable_tasks(stored), in_sortable_tasks(incoming)
         # On a tie the stored row wins, so that it keeps its load.
         both = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming.withColumn("is_stored", F.lit(False)))
         merged = both.groupBy(*READING, "event_month").agg(

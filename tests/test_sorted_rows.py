@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.maintenance.derived import LatestReadings
 from skyledger.operators.readings import in_sortable_tasks
 from skyledger.plans.history import latest_with_copy_count
-from tests.building import bag, column, hour, readings
+from skyledger.stores.layouts import Layout
+from skyledger.stores.table import Load
+from tests.building import bag, column, hour, readings, records
 
 
 @pytest.fixture
@@ -29,3 +32,20 @@ def test_copies_are_collapsed_after_a_large_split_is_divided(one_large_split, ca
     latest.explain(extended=True)
     assert re.search(r"RepartitionByExpression .*, 8$", capsys.readouterr().out, re.MULTILINE)
     assert bag(latest, "value", "copies") == {(2, 2): 200}
+
+
+def test_a_table_is_filled_and_merged_after_its_large_splits_are_divided(
+    spark, warehouse, one_large_split, monkeypatch, capsys
+):
+    shared_out, target, load = Layout.shared_out, LatestReadings(warehouse, "latest"), Load("topic", 0)
+
+    def explained(layout, rows, *arguments):
+        rows.explain(extended=True)
+        return shared_out(layout, rows, *arguments)
+
+    monkeypatch.setattr(Layout, "shared_out", explained)
+    target.initialize(one_large_split)
+    assert re.search(r"RepartitionByExpression .*, 8$", capsys.readouterr().out, re.MULTILINE)
+    target.upsert(records(spark, [{"city": "c0", "value": 3}, {"city": "new", "value": 4}]), load)
+    assert re.search(r"RepartitionByExpression .*, 4$", capsys.readouterr().out, re.MULTILINE)
+    assert bag(target.actions(load), "value", "action") == {(2, "kept"): 199, (3, "updated"): 1, (4, "inserted"): 1}
