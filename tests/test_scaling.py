@@ -29,6 +29,16 @@ def test_payloads_are_parsed_once_even_if_the_last_answers_are_too_many_to_broad
     assert bag(RunLog(warehouse).read(), "state", "produced_count") == {("published", 2): 1}
 
 
+def test_a_vetted_payload_holds_its_times_once_however_many_series_it_has(spark):
+    times, parser = ["2026-01-01T00:00", "2026-01-01T01:00"], PositionalParser({HOURLY_WEATHER.name: HOURLY_WEATHER})
+    series = {"precipitation": [1, None, 9], "temperature_2m": ["2", 3e-20], "wind_speed_10m": [4.5]}
+    payloads = frame(spark, schemas.PAYLOAD, [payload(1, {"hourly": {"time": times, **series}})])
+    vetted = parser.vet(payloads, frame(spark, schemas.CITY, CITIES))
+    assert str(vetted.first()).count(times[0]) == 1
+    expected = [(times[0], 1), (times[0], 2), (times[1], 3e-20), (times[0], 4.5)]
+    assert bag(parser.records(vetted), "event_time", "value") == dict.fromkeys(expected, 1)
+
+
 def test_listing_a_lake_takes_fewer_tasks_than_it_has_cities(spark):
     session, context = spark.newSession(), spark.sparkContext
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1")
