@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from skyledger.session import cached, run_together
 from skyledger.sources.feeds import Feeds, feeds_of
-from skyledger.sources.messages import encode
 from skyledger.sources.parsers import CustomParser
 from skyledger.sources.payloads import PayloadParser, PositionalParser
 from skyledger.stores.table import Load
@@ -61,7 +60,7 @@ class Publisher:
             for total in totals:
                 if total.records:
                     topic = feeds[total.feed].topic
-                    messages = encode(parser.records(vetted.where(F.col("feed") == total.feed)))
+                    messages = parser.messages(vetted.where(F.col("feed") == total.feed))
                     writes.append(partial(self.topics.publish, topic, messages, load))
                     sent[topic] = total.records
             if any(total.rejected for total in totals):
