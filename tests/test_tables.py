@@ -146,3 +146,12 @@ def test_lake_files_have_no_side_files_and_damage_is_still_noticed(spark, any_wa
     files[0].write_bytes(content)
     with pytest.raises(Exception, match="CRC checksum"):
         lake.read().collect()
+
+
+def test_a_load_has_finished_only_if_it_wrote_the_very_same_rows(spark, warehouse):
+    lake, load, rows = warehouse.lake(TOPIC), Load("loader", 0), [{"unit": None, "source": "a"}, {}]
+    lake.append(records(spark, rows), load)
+    assert lake.has_finished(load, records(spark, rows[::-1]))
+    assert not lake.has_finished(Load("loader", 1), records(spark, rows))
+    for others in ([*rows, {}], [{"unit": "a", "source": None}, {}]):
+        assert not lake.has_finished(load, records(spark, others))
