@@ -47,9 +47,10 @@ LOCAL_DISK_SETTINGS = {
 # of millions of them. A table of more than some hundred gigabytes gets larger splits instead of ever more tasks.
 SPLIT_BYTES = 4 * 1024 * 1024
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+OPEN_COST = "spark.sql.files.openCostInBytes"
 SCAN_SETTINGS = {
     SPLIT_SIZE: str(SPLIT_BYTES),
-    "spark.sql.files.openCostInBytes": "128k",
+    OPEN_COST: "128k",
     "spark.sql.files.maxPartitionNum": "100000",
 }
 
@@ -96,6 +97,20 @@ def list_folders_in_bulk(spark: SparkSession) -> None:
     set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session whose scans give a task dozens of small files: this one, if it has chosen what opening a file costs.
+
+    Spark counts each file as 4 MB at least. Lowering that in the given session would enlarge the tasks of all its
+    other scans, so it is lowered in a copy.
+    """
+    if spark.conf.get(OPEN_COST, None) is not None:
+        return spark
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, OPEN_COST: SCAN_SETTINGS[OPEN_COST]}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """``set_defaults`` for the length of the block."""

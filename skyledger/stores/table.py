@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.aggregates import checksum
+from skyledger.session import for_small_files
 from skyledger.stores.catalog import CatalogEntry, Partition, identifier, quoted
 from skyledger.stores.layouts import LOAD_ID, Layout
 
@@ -83,7 +84,7 @@ class Table:
         columns = [*self.layout.columns, LOAD_ID]
         if not self.exists():
             return schemas.empty(self.spark, self.layout.stored).select(*columns)
-        rows = self.layout.restored_apart(self._entry.scan()).select(*columns)
+        rows = self._in_own_session(self.layout.restored_apart(self._scan()).select(*columns))
         version = self._entry.properties().get(_INCOMING)
         if not version:
             return rows
@@ -98,9 +99,9 @@ class Table:
         A partition is the texts that name its folders. If some are given, no other is read.
         """
         self._ready_to_write()
-        stored = self._entry.scan() if partitions is None else self._scan_of(partitions)
+        stored = self._scan() if partitions is None else self._scan_of(partitions)
         placed = stored.select("*", self._partition(), "_metadata.file_name", "_metadata.row_index")
-        return self.layout.restored(placed)
+        return self._in_own_session(self.layout.restored(placed))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows, with their ``load_id``, of the days, months or buckets that ``rows`` fall into."""
@@ -255,12 +256,23 @@ class Table:
         texts = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in self.layout.partition_by]
         return F.array(*texts).alias("partition")
 
+    def _scan(self) -> DataFrame:
+        """The stored rows. Where each city has files of its own, they are opened in the session ``for_small_files``."""
+        session = for_small_files(self.spark) if "city" in self.layout.partition_by else self.spark
+        return replace(self._entry, spark=session).scan()
+
+    def _in_own_session(self, rows: DataFrame) -> DataFrame:
+        """Rows of ``_scan``, such that all further work on them follows the settings of the table's session."""
+        if rows.sparkSession is self.spark:
+            return rows
+        return schemas.empty(self.spark, dict(rows.dtypes)).union(rows)
+
     def _scan_of(self, partitions: Sequence[Partition]) -> DataFrame:
         """Exactly these partitions. A metastore can apply the filters on single columns before it lists any."""
         # Spark looks a text up in a set, but would compare an array to each of the listed ones in turn.
         key = ", ".join(f"hex(coalesce(CAST({column} AS string), ''))" for column in self.layout.partition_by)
         keys = ", ".join(quoted("/".join(text.encode().hex().upper() for text in texts)) for texts in partitions)
-        stored = self._entry.scan().where(f"concat_ws('/', {key}) IN ({keys})" if partitions else "false")
+        stored = self._scan().where(f"concat_ws('/', {key}) IN ({keys})" if partitions else "false")
         for column, texts in zip(self.layout.partition_by, map(set, zip(*partitions))):
             values = ", ".join(f"CAST({quoted(text)} AS {self.layout.columns[column]})" for text in sorted(texts))
             stored = stored.where(f"{column} IN ({values})" + (f" OR {column} IS NULL" if "" in texts else ""))

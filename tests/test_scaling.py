@@ -103,3 +103,16 @@ def test_a_larger_batch_of_a_stream_is_shuffled_to_more_tasks(spark, tmp_path, m
 def test_no_task_of_a_lake_write_sorts_more_than_a_million_rows(spark, capsys):
     layouts.LAKE.shared_out(records(spark, [{}, {}]), row_count=500_000_000).explain(extended=True)
     assert re.search(r"RepartitionByExpression .*, 500$", capsys.readouterr().out, re.MULTILINE)
+
+
+def test_a_task_reads_many_small_lake_files_and_the_session_keeps_its_settings(spark):
+    session, settings = spark.newSession(), "spark.sql.files."
+    session.conf.unset(settings + "openCostInBytes")
+    session.conf.set(settings + "maxPartitionBytes", "16m")
+    session.conf.set(settings + "minPartitionNum", "1")
+    lake, rows = Warehouse.scratch(session).lake(HOURLY_WEATHER.topic), [{"city": f"c{n}"} for n in range(40)]
+    lake.append(records(session, rows))
+    for found in (lake.read(), lake.read_with_files()):
+        assert found.sparkSession is session and found.rdd.getNumPartitions() == 1
+        assert bag(found, *schemas.RECORD) == bag(records(session, rows))
+    assert session.conf.get(settings + "openCostInBytes", None) is None
