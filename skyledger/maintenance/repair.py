@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import at
 from skyledger.maintenance.months import read_range
-from skyledger.operators.readings import READING, count_on_each_side, narrowed, with_month
+from skyledger.operators.readings import READING, count_on_each_side, has_hour, narrowed, with_hour_bit, with_month
 from skyledger.scratch import materialize_measured
 from skyledger.sources.messages import ARRIVAL_ORDER
 from skyledger.stores.table import Table
@@ -41,5 +41,8 @@ def replay_into_lake(lake: Table, records: DataFrame) -> DataFrame:
         return lake.read().limit(0)
     # A topic holds days and a lake years: the range lets the scan skip all but the newest files.
     held = lake.read().where(F.col("event_time").between(at(span["since"]), at(span["until"])))
-    missing = first.join(held.select(*RECORD_ID).distinct(), list(RECORD_ID), "left_anti")
-    return lake.read_load(lake.append(missing, row_count=span["count"]))
+    key = ["run_id", "city", "metric", "span"]
+    held_hours = with_hour_bit(held).groupBy(*key).agg(F.bit_or("hour_bit").alias("held"))
+    missing = with_hour_bit(first).join(held_hours.hint("shuffle_hash"), key, "left").where(~has_hour("held"))
+    missing, found = materialize_measured(missing.select(*schemas.RECORD), "missing")
+    return lake.read_load(lake.append(missing, row_count=found["count"]))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ MIN_TASK_ROWS = 25_000
 # A task sorts its rows before it writes them, at about 250 bytes each.
 MAX_TASK_ROWS = 1_000_000
 ROWS_PER_FILE = 10_000_000
+# A hash shares out evenly enough those cities of which a task has room for this many.
+SMALL_CITIES_PER_TASK = 8
 
 # A folder's name has at most 255 bytes, with the column's name, and with three for each character that is escaped.
 MAX_LABEL_BYTES = 230
@@ -98,9 +102,32 @@ class Layout:
         if row_count <= SMALL_WRITE_ROWS:
             # Spark would merge so few rows into one task, which then opens every city's file in turn.
             return rows.repartition(cores, *self.partition_by)
-        # Equal ranges split a hot city and leave a small one whole. Their last key splits even equal rows.
         tasks = max(min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
-        return rows.repartitionByRange(tasks, *self.partition_by, *self.order_by, F.spark_partition_id())
+        return self._in_equal_shares(rows, tasks)
+
+    def _in_equal_shares(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Give each row a place on a line as long as there are rows, and each task an equal stretch of it.
+
+        A large city is spread over as many places as it has rows, equal ones included. A small one stays whole, at
+        the place of its hash. This takes a count of one column, whereas Spark would read whole rows to find ranges.
+        """
+        sizes = rows.groupBy("city").count().select(F.xxhash64("city").alias("_city"), "count").rollup("_city")
+        by_size = sizes.agg(F.sum("count").alias("size")).orderBy(F.isnotnull("_city"), F.desc("size"), "_city")
+        if not (largest := by_size.take(1 + SMALL_CITIES_PER_TASK * tasks)):
+            return rows
+        total = largest.pop(0).size
+        large = {city: size for city, size in largest if size * SMALL_CITIES_PER_TASK * tasks > total}
+        *starts, taken = accumulate(large.values(), initial=0)
+        stretches = {"_city": large, "_start": starts, "_size": large.values()}
+        table = pa.table({name: pa.array(list(values), pa.int64()) for name, values in stretches.items()})
+        known = F.broadcast(rows.sparkSession.createDataFrame(table))
+        place = F.coalesce(
+            F.col("_start") + F.pmod(F.xxhash64(*self.order_by, "_task"), "_size"),
+            taken + F.pmod("_city", F.lit(max(total - taken, 1))),
+        )
+        keyed = rows.withColumns({"_city": F.xxhash64("city"), "_task": F.spark_partition_id()})
+        placed = keyed.join(known, "_city", "left").select(*rows.columns, (place * (tasks / total)).alias("_share"))
+        return placed.repartitionById(tasks, F.col("_share").cast("int")).drop("_share")
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Keep a partition, or where cities share files a city's day, in one task, unless Spark finds it too large."""
