@@ -24,7 +24,8 @@ def copy_analytic_tables(
     tables = {feed.name + TABLE_SUFFIX: warehouse.analytic(feed.topic) for feed in feeds}
 
     def copy(name: str) -> None:
-        tables[name].append(with_month(data.table(name, schemas.ANALYTIC)))
+        rows = with_month(data.table(name, schemas.ANALYTIC))
+        tables[name].append(rows, row_count=rows.count())
 
     run_together(data.spark, [partial(copy, name) for name in tables])
     return tables

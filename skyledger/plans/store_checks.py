@@ -56,10 +56,11 @@ def table_status(
     tables: Mapping[str, DataFrame], dead_letters: Mapping[str, DataFrame], cities: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Per table its rows, last load and dead letters, and how many registered cities have each ``freshness``."""
-    stored = stacked(tables).select("table_name", "city", "ingested_at")
+    loads = F.count("ingested_at").alias("rows"), F.max("ingested_at").alias("last")
+    stored = stacked({name: rows.groupBy("city").agg(*loads) for name, rows in tables.items()})
     registered = cities.select(F.explode(F.lit(list(tables))).alias("table_name"), "city", F.lit(True).alias("listed"))
     per_city = stored.unionByName(registered, allowMissingColumns=True).groupBy("table_name", "city").agg(
-        F.count("ingested_at").alias("rows"), F.max("ingested_at").alias("last"), F.bool_or("listed").alias("listed")
+        F.zeroifnull(F.sum("rows")).alias("rows"), F.max("last").alias("last"), F.bool_or("listed").alias("listed")
     )
     status = F.when(F.col("listed"), _freshness_of(F.col("last"), as_of, DAY))
     city_counts = {f"{name}_cities": F.count_if(status == name) for name in ("fresh", "stale", "never")}

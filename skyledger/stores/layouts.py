@@ -26,6 +26,9 @@ MIN_TASK_ROWS = 25_000
 # A task sorts its rows before it writes them, at about 250 bytes each.
 MAX_TASK_ROWS = 1_000_000
 ROWS_PER_FILE = 10_000_000
+# Within these bounds a shuffle costs more than it improves the files of a table in which cities share them.
+MAX_UNSHUFFLED_TASK_ROWS = 2 * MAX_TASK_ROWS
+MIN_MEAN_FILE_ROWS = 100_000
 # A hash shares out evenly enough those cities of which a task has room for this many.
 SMALL_CITIES_PER_TASK = 8
 
@@ -96,8 +99,10 @@ class Layout:
         """The rows in the tasks that are to write them. Give ``row_count`` only if they are cheap to read twice."""
         if not self.shuffled:
             return rows
-        if row_count is None or "city" not in self.partition_by:
+        if row_count is None:
             return self._rebalanced(rows)
+        if "city" not in self.partition_by:
+            return rows if row_count > SMALL_WRITE_ROWS and self._are_well_placed(rows) else self._rebalanced(rows)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if row_count <= SMALL_WRITE_ROWS:
             # Spark would merge so few rows into one task, which then opens every city's file in turn.
@@ -105,6 +110,13 @@ class Layout:
         tasks = max(min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
         return self._in_equal_shares(rows, tasks)
 
+    def _are_well_placed(self, rows: DataFrame) -> bool:
+        """Whether the tasks that the rows are in can sort them, and would not write them as many small files."""
+        files = rows.withColumn("_task", F.spark_partition_id()).groupBy("_task", *self.partition_by).count()
+        tasks = files.groupBy("_task").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+        fit = (F.max("rows") <= MAX_UNSHUFFLED_TASK_ROWS) & (F.sum("rows") >= F.sum("files") * MIN_MEAN_FILE_ROWS)
+        return bool(tasks.agg(fit).first()[0])
+
     def _in_equal_shares(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Give each row a place on a line as long as there are rows, and each task an equal stretch of it.
 

@@ -122,7 +122,7 @@ class Table:
     def append(self, rows: DataFrame, load: Load | None = None, row_count: int | None = None) -> str:
         """Append rows and return their ``load_id``. Repeating a ``load`` adds only the rows that it still lacks.
 
-        ``row_count``, or a bound on it, balances the write of a lake, for which the rows may be read twice.
+        ``row_count``, or a bound on it, lets the write read the rows twice, to see first how to share them out.
         """
         load_id = load.id if load else uuid4().hex
         missing = self.begin(load, rows.select(*self.layout.columns))
